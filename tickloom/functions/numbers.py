@@ -34,3 +34,14 @@ def round_half_away(value: Column, digits: int) -> Column:
     is_half = F.abs(scaled - F.rint(scaled)) == 0.5
     whole = F.when(is_half, scaled + F.signum(scaled) * 0.5).otherwise(F.rint(scaled))
     return whole / scale + 0.0  # Adding zero turns -0.0 into 0.0.
+
+
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """The nearest number in a range; null stays null."""
+    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
+
+
+def middle_of_three(a: Column, b: Column, c: Column) -> Column:
+    """The median of three values, which no single outlier can set; null if any is null."""
+    middle = F.greatest(F.least(a, b), F.least(F.greatest(a, b), c))
+    return F.when(a.isNotNull() & b.isNotNull() & c.isNotNull(), middle)

@@ -6,7 +6,8 @@ moves times that fall in a daylight-saving gap. Nothing here depends on that zon
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -80,6 +81,18 @@ def hour_ceiling(time: Column) -> Column:
     return F.when(hour["start"] == time, time).otherwise(hour["end"])
 
 
+def widen_days(days: Iterable[date], before: int = 0, after: int = 0) -> list[date]:
+    """The days together with so many days before and after each, in order."""
+    ordinals = {day.toordinal() + shift for day in days for shift in range(-before, after + 1)}
+    return [date.fromordinal(n) for n in sorted(ordinals) if 1 <= n <= date.max.toordinal()]
+
+
+def on_days(time: str, days: Iterable[date]) -> Column:
+    """True where the named time or date column falls on one of the days."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"CAST(`{time}` AS DATE) IN ({listed})" if listed else "false")
+
+
 def parse_feed_time(text: Column) -> Column:
     """Read a feed's text as a time cut to microseconds; null if it is not a real ISO-like time."""
     trimmed = F.trim(text)

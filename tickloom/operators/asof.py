@@ -12,6 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.nulls import present
 from tickloom.functions.times import DAY, MICROSECOND, interval, steps_between
 from tickloom.operators.cells import CELL, cell_width, in_cells, in_reached_cells
 from tickloom.operators.checks import require_joinable, require_positive
@@ -42,7 +43,7 @@ def asof_join(
     require_joinable(left, right, by)
     added = [right_time, *(name for name in right.columns if name not in (*by, right_time))]
     probes = left.withColumn("_is_left", F.lit(True))
-    candidates = right.dropna(subset=[*by, right_time]).select(
+    candidates = right.where(present(*by, right_time)).select(
         *by,
         F.col(right_time).alias(left_time),
         F.struct(*added).alias("_match"),
@@ -92,8 +93,10 @@ def interpolate(
     """
     require_positive(tolerance=tolerance)
     width = cell_width(tolerance)
-    asked = probes.select(*by, time).dropna().withColumn("_is_probe", F.lit(True))
-    known = points.select(*by, time, value).dropna().withColumn("_is_probe", F.lit(False))
+    asked = probes.where(present(*by, time)).select(*by, time, F.lit(True).alias("_is_probe"))
+    known = points.where(present(*by, time, value)).select(
+        *by, time, value, F.lit(False).alias("_is_probe")
+    )
     timeline = in_cells(asked, time, width).unionByName(
         in_reached_cells(known, time, width, tolerance, both_ways=True), allowMissingColumns=True
     )

@@ -1,0 +1,21 @@
+"""Exact medians by sorting. ``F.median`` would hold every value of a group in one task's memory."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.operators.ordered import OrderedGroups, overall, place
+
+
+def aggregate_with_median(
+    rows: DataFrame, by: Sequence[str], value: str, name: str, *others: Column
+) -> DataFrame:
+    """Per group, the median of the non-null values as ``name``, and any other aggregates."""
+    ranked = OrderedGroups(rows, by, [value], nulls_last=True).with_totals(
+        _place=place(), _count=overall(F.sum, F.isnotnull(value).cast("int"))
+    )
+    is_middle = F.expr("abs(2 * _place - _count - 1) <= 1")
+    return ranked.groupBy(*by).agg(F.avg(F.when(is_middle, F.col(value))).alias(name), *others)

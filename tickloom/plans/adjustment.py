@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.conversion import Conversion
+from tickloom.functions.nulls import present
 from tickloom.functions.times import DAY, HOUR, elapsed_seconds
 from tickloom.operators.asof import asof_join
 from tickloom.operators.crowding import materialize_if_large
@@ -96,8 +97,8 @@ def adjust_snapshots(
 ) -> DataFrame:
     """Convert bid, mid and ask. Snapshots name no pair, so each takes that of the last tick."""
     paired = asof_join(
-        snapshots.dropna(subset=["security_id", "snap_time"]),
-        ticks.select("security_id", "timestamp", "ccy_pair").dropna(),
+        snapshots.where(present("security_id", "snap_time")),
+        ticks.where(present("ccy_pair")).select("security_id", "timestamp", "ccy_pair"),
         by=["security_id"],
         left_time="snap_time",
         right_time="timestamp",

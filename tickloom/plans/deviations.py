@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.functions.nulls import present
 from tickloom.functions.times import (
     DAY,
     HOUR,
@@ -98,7 +99,7 @@ def deviation_grid(
 ) -> DataFrame:
     """For every security and whole hour of the range, its most recent gap-free window."""
     first, last, lookback = _checked_range(start, end, lookback_days, window)
-    history = snapshots_between(snapshots, first - lookback, last).dropna(subset="security_id")
+    history = snapshots_between(snapshots, first - lookback, last).where(present("security_id"))
     first_hour = time_literal(first + (datetime.min - first) % HOUR)
 
     def whole_window(series: WindowSpec, place: Column) -> dict[str, Column]:

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickloom.functions.times import on_days
 
 TICKS = "timestamp timestamp_ntz, security_id string, price double, ccy_pair string"
 QUOTES = "timestamp timestamp_ntz, ccy_pair string, spot_mid_rate double"
@@ -20,17 +26,57 @@ SCHEMAS = {
     "snapshot_revisions": f"{SNAPSHOTS}, received_at timestamp_ntz",
 }
 
+# Each feed's time column, and the date of that time by which its directory may be partitioned.
+_CALENDARS = {
+    "price_ticks": ("timestamp", "tick_date"),
+    "spot_quotes": ("timestamp", "quote_date"),
+    "price_snapshots": ("snap_time", "snap_date"),
+}
+
+
+def column_names(schema: str) -> list[str]:
+    """The names in a schema of plain columns."""
+    return [column.split()[0] for column in schema.split(",")]
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a table lies in a folder of tables."""
     return f"{folder}/{name}.parquet"
 
 
+def _open(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which spares a job to inspect the files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return _open(spark, folder, name).selectExpr(*column_names(SCHEMAS[name]))
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Read several tables, in the order named."""
     return [read_table(spark, folder, name) for name in names]
+
+
+def _open_feed(spark: SparkSession, folder: str, feed: str) -> tuple[DataFrame, str]:
+    """A feed, and the cheapest column that tells a row's day."""
+    rows = _open(spark, folder, feed)
+    time, partition = _CALENDARS[feed]
+    return rows, partition if partition in rows.columns else time
+
+
+def read_feed_days(spark: SparkSession, folder: str, feed: str, days: Iterable[date]) -> DataFrame:
+    """A feed's rows on some days. A feed partitioned by date opens only those days."""
+    rows, day = _open_feed(spark, folder, feed)
+    return rows.where(on_days(day, days)).selectExpr(*column_names(SCHEMAS[feed]))
+
+
+def list_feed_days(spark: SparkSession, folder: str, feed: str) -> list[date]:
+    """The days on which a feed has rows, in order."""
+    return list_days(*_open_feed(spark, folder, feed))
+
+
+def list_days(rows: DataFrame, time: str) -> list[date]:
+    """The days that a time column covers, in order. The calendar bounds their number."""
+    days = rows.select(F.col(time).cast("date")).distinct().collect()
+    return sorted(day for (day,) in days if day is not None)
