@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import clamp, is_finite_positive, middle_of_three
 from tickloom.functions.times import HOUR, interval, parse_bound, time_literal
-from tickloom.operators.rolling import DEFAULT_WINDOW, last_rows
+from tickloom.operators.rolling import DEFAULT_WINDOW
 from tickloom.plans.series import hourly_mids, security_hours
 from tickloom.sources.tables import read_table
 
@@ -36,30 +36,29 @@ def _features(snapshots: DataFrame, window: int) -> DataFrame:
     """Per hour with a positive deviation: the features, from that hour or earlier, and the outcome."""
     hours = security_hours()
     move, typical, deviation = F.col("move"), F.col("typical"), F.col("current_stdev")
-    level = middle_of_three(*(F.lag("mid", n).over(hours.window) for n in range(3)))
-    capped = F.when(move.isNotNull(), F.least(move, _MOST_TYPICAL_MOVES * typical))
+    level = middle_of_three(*(F.col(f"mid_{n}") for n in range(3)))
+    capped = F.least(F.coalesce(move, typical), _MOST_TYPICAL_MOVES * typical)
 
     def activity(rows: int) -> Column:
-        return F.log(F.avg(capped).over(last_rows(hours.window, rows)) / typical + 0.2)
-
-    def one_window_on(column: str) -> Column:
-        return F.lead(column, window).over(hours.window)
-
-    is_next_window = one_window_on("snap_time") - F.col("snap_time") == interval(window * HOUR)
+        recent = F.col("moved") - F.coalesce(hours.lag("moved", rows), F.lit(0.0))
+        return F.log(recent / F.least("place", F.lit(rows)) / typical + 0.2)
+
+    is_next_window = hours.lead("snap_time", window) - F.col("snap_time") == interval(window * HOUR)
+    moves = hourly_mids(snapshots, positive=True).withColumns(
+        {
+            "move": F.abs(hours.log_return("mid")),
+            "place": hours.place(),
+            **{f"mid_{n}": hours.lag("mid", n) for n in range(3)},
+        }
+    )
     return (
-        hourly_mids(snapshots, positive=True)
-        .withColumns(
-            {
-                "move": F.abs(hours.log_return("mid")),
-                "level": level,
-                "current_stdev": hours.over_hours(F.stddev_samp("mid"), window),
-            }
-        )
+        hours.with_stdev(moves.withColumn("level", level), "mid", window, "current_stdev")
         .withColumn("typical", F.exp(hours.so_far(F.avg(F.log(move)))))
+        .withColumn("moved", hours.so_far(F.sum(capped)))
         .withColumns(
             {
                 "unit": typical * F.col("level"),
-                "actual_stdev": F.when(is_next_window, one_window_on("current_stdev")),
+                "actual_stdev": F.when(is_next_window, hours.lead("current_stdev", window)),
                 **{f"activity_{n}": activity(n) for n in _ACTIVITY_ROWS},
             }
         )

@@ -12,37 +12,40 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.checks import require_positive
-from tickloom.operators.rolling import is_contiguous, last_rows
+from tickloom.operators.moments import RollingMoments
+from tickloom.operators.series import Series
 
 # Within a block, weights grow to e ** this at most: inside the range of a double, yet so large
 # that whatever lies two blocks back has decayed to nothing.
 _LOG_WEIGHT_PER_BLOCK = 500
 
 
-class HourlySeries:
+class HourlySeries(Series):
     """Window expressions over each key's hours, in time order."""
 
     def __init__(self, *by: str, time: str) -> None:
-        self.by = by
+        super().__init__(by, [time])
         self.time = time
-        self.window = Window.partitionBy(*by).orderBy(time)
 
     def has_hours(self, hours: int) -> Column:
         """True where this hour and the ``hours - 1`` before it are all present."""
         require_positive(hours=hours)
-        return is_contiguous(self.window, self.time, hours)
-
-    def over_hours(self, aggregate: Column, hours: int) -> Column:
-        """An aggregate over this hour and the ``hours - 1`` before it; null if one is missing."""
-        return F.when(self.has_hours(hours), aggregate.over(last_rows(self.window, hours)))
-
-    def so_far(self, aggregate: Column) -> Column:
-        """An aggregate over this hour and all earlier ones."""
-        return aggregate.over(self.window.rowsBetween(Window.unboundedPreceding, 0))
+        return self.is_contiguous(self.time, hours)
 
     def log_return(self, value: str) -> Column:
         """The log of a positive value over that of one hour earlier; null after a gap."""
-        return F.when(self.has_hours(2), F.log(F.col(value) / F.lag(value).over(self.window)))
+        return F.when(self.has_hours(2), F.log(F.col(value) / self.lag(value)))
+
+    def with_stdev(
+        self, rows: DataFrame, value: str, hours: int, name: str, mean_name: str | None = None
+    ) -> DataFrame:
+        """Add a value's deviation over the last ``hours``, and if wanted its mean; null in a gap."""
+        flagged = rows.withColumn("_is_whole", self.has_hours(hours))
+        moments, is_whole = RollingMoments(flagged, self, [value], hours), F.col("_is_whole")
+        statistics = {mean_name: moments.mean(value)} if mean_name else {}
+        statistics[name] = moments.stdev(value)
+        gated = {key: F.when(is_whole, statistic) for key, statistic in statistics.items()}
+        return moments.with_columns(gated).drop("_is_whole")
 
     def with_exponential_mean(self, rows: DataFrame, name: str, value: Column, decay: float) -> DataFrame:
         """Add ``name``: the first value, and from then on ``decay * last + (1 - decay) * value``.

@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import period_of
+from tickloom.operators.checks import require_positive
 from tickloom.operators.crowding import PART, split_crowded
+from tickloom.operators.series import Series
 
 Merge = Callable[[Column | str], Column]
-TrailingColumns = Callable[[WindowSpec, Column], dict[str, Column]]
+Trailing = Callable[[DataFrame, Series], DataFrame]
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 _FRONT_SEED, _DATA, _BACK_SEED = -1, 0, 1
@@ -86,6 +88,7 @@ class OrderedGroups:
     ) -> None:
         self._by = list(by)
         self._order = list(order)
+        self._nulls_last = nulls_last
         self._ascending = F.asc_nulls_last if nulls_last else F.asc_nulls_first
         self._descending = F.desc_nulls_first if nulls_last else F.desc_nulls_last
         self._slices: list[str] = []
@@ -114,24 +117,20 @@ class OrderedGroups:
             .drop("_role", *self._slices)
         )
 
-    def with_trailing(self, size: int, columns: TrailingColumns) -> DataFrame:
-        """Add window columns that look at a row and at most ``size - 1`` rows before it.
+    def with_trailing(self, size: int, compute: Trailing) -> DataFrame:
+        """Let ``compute`` add columns that look at a row and at most ``size - 1`` rows before it.
 
-        ``columns`` is given an ordered window without a frame, and the row's place in its group.
+        A group that is spread over slices is first numbered, and then dealt into overlapping blocks.
         """
+        require_positive(window=size)
         if not self._slices:
-            window = self._window(self._order, self._ascending)
-            return self._rows.withColumns(columns(window, F.row_number().over(window).cast("long")))
+            return compute(self._rows, Series(self._by, self._order, self._nulls_last))
         block_rows = _WINDOWS_PER_BLOCK * size
-        blocks = f"sequence(_place div {block_rows}, (_place + {size - 1}) div {block_rows})"
-        window = Window.partitionBy(*self._by, "_block").orderBy("_place")
-        return (
-            self.with_totals(_place=place())
-            .withColumn("_block", F.explode(F.expr(blocks)))
-            .withColumns(columns(window, F.col("_place")))
-            .where(f"_block = _place div {block_rows}")
-            .drop("_block", "_place")
-        )
+        reached = f"sequence(_place div {block_rows}, (_place + {size - 1}) div {block_rows})"
+        blocks = self.with_totals(_place=place()).selectExpr("*", f"explode({reached}) AS _block")
+        series = Series(["_block", *self._by], ["_place"], place_column="_place")
+        own_rows = compute(blocks, series).where(f"_block = _place div {block_rows}")
+        return own_rows.drop("_block", "_place")
 
     def _window(self, order: Sequence[str], direction: Callable[[str], Column]) -> WindowSpec:
         return Window.partitionBy(*self._by, *self._slices).orderBy(*map(direction, order))

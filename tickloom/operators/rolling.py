@@ -7,43 +7,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import DAY, HOUR, interval
+from tickloom.functions.times import DAY, HOUR
 from tickloom.operators.cells import CELL, cell_width, in_reached_cells
 from tickloom.operators.checks import require_positive
-from tickloom.operators.ordered import OrderedGroups, TrailingColumns
+from tickloom.operators.moments import RollingMoments
+from tickloom.operators.ordered import OrderedGroups, Trailing
+from tickloom.operators.series import Series
 
 DEFAULT_WINDOW = 20
 
 
-def last_rows(series: WindowSpec, size: int) -> WindowSpec:
-    """The frame of a row and the ``size - 1`` rows before it."""
-    return series.rowsBetween(1 - size, 0)
-
-
-def is_contiguous(series: WindowSpec, time: str, size: int, step: timedelta = HOUR) -> Column:
-    """True where the last ``size`` rows exist and span exactly ``size - 1`` steps; never null.
-
-    Only the two ends are compared, so a repeated or off-grid row can stand in for a missing one.
-    """
-    span = F.col(time) - F.lag(time, size - 1).over(series)
-    return span.eqNullSafe(interval((size - 1) * step))
-
-
 def with_recent(
     rows: DataFrame,
     by: Sequence[str],
     order: Sequence[str],
     size: int,
     reach: timedelta,
-    columns: TrailingColumns,
+    compute: Trailing,
     *,
     sort: bool = False,
 ) -> DataFrame:
-    """Add window columns that look back over at most ``size`` rows and ``reach`` in time.
+    """Let ``compute`` add columns that look back over at most ``size`` rows and ``reach`` in time.
 
     The first order column is the time. A window may lack rows that are older than ``reach``.
     ``sort`` returns the rows ordered by key and time, which the window's own shuffle then provides.
@@ -53,21 +42,27 @@ def with_recent(
     spread = in_reached_cells(rows, time, cell_width(reach), reach)
     if sort:
         spread = spread.repartitionByRange(*map(F.asc_nulls_last, group))
-    computed = OrderedGroups(spread, group, order, nulls_last=True).with_trailing(size, columns)
-    own_rows = computed.where(F.isnull(time) | (F.col(time) >= F.col(CELL)))
+    computed = OrderedGroups(spread, group, order, nulls_last=True).with_trailing(size, compute)
+    own_rows = computed.where(f"`{time}` IS NULL OR `{time}` >= {CELL}")
     if sort:
         own_rows = own_rows.orderBy(*map(F.asc_nulls_last, [*group, time]))
     return own_rows.drop(CELL)
 
 
-def contiguous_stdevs(
-    series: WindowSpec, time: str, values: Sequence[str], size: int, step: timedelta = HOUR
-) -> dict[str, Column]:
-    """``is_contiguous``, and each value's ``<value>_stdev`` where that holds."""
-    is_whole = is_contiguous(series, time, size, step)
-    frame = last_rows(series, size)
-    stdevs = {f"{name}_stdev": F.when(is_whole, F.stddev_samp(name).over(frame)) for name in values}
-    return {"is_contiguous": is_whole, **stdevs}
+def with_contiguous_stdevs(
+    rows: DataFrame,
+    series: Series,
+    time: str,
+    values: Sequence[str],
+    size: int,
+    step: timedelta = HOUR,
+) -> DataFrame:
+    """Add ``is_contiguous``, and each value's ``<value>_stdev`` where that holds."""
+    flagged = rows.withColumn("is_contiguous", series.is_contiguous(time, size, step))
+    moments, is_whole = RollingMoments(flagged, series, values, size), F.col("is_contiguous")
+    return moments.with_columns(
+        {f"{name}_stdev": F.when(is_whole, moments.stdev(name)) for name in values}
+    )
 
 
 def contiguous_rolling_stdev(
@@ -85,15 +80,8 @@ def contiguous_rolling_stdev(
     Nulls are skipped. A deviation is null below two values and NaN if any value is not finite.
     """
     require_positive(window=size, step=step)
-    return with_recent(
-        rows,
-        by,
-        [time, *values],
-        size,
-        (size - 1) * step,
-        lambda series, _: contiguous_stdevs(series, time, values, size, step),
-        sort=sort,
-    )
+    compute = partial(with_contiguous_stdevs, time=time, values=values, size=size, step=step)
+    return with_recent(rows, by, [time, *values], size, (size - 1) * step, compute, sort=sort)
 
 
 def rolling_stdev(
@@ -105,11 +93,10 @@ def rolling_stdev(
     period: timedelta = 7 * DAY,
 ) -> DataFrame:
     """Add each value's ``<value>_stdev`` over the last ``size`` rows, however far apart in time."""
-    require_positive(window=size)
+
+    def compute(block: DataFrame, series: Series) -> DataFrame:
+        moments = RollingMoments(block, series, values, size)
+        return moments.with_columns({f"{name}_stdev": moments.stdev(name) for name in values})
+
     groups = OrderedGroups(rows, by, [time, *values], period=period, nulls_last=True)
-    return groups.with_trailing(
-        size,
-        lambda series, _: {
-            f"{name}_stdev": F.stddev_samp(name).over(last_rows(series, size)) for name in values
-        },
-    )
+    return groups.with_trailing(size, compute)

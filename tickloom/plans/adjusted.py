@@ -53,13 +53,10 @@ def hourly_bars(adjusted_ticks: DataFrame) -> DataFrame:
 def close_deviations(bars: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
     """The deviation of each series' hourly closes over gap-free windows."""
     hours = HourlySeries("security_id", "ccy_pair", time="hour_start")
-    return bars.where(present("close_price")).select(
-        *hours.by,
-        "hour_start",
-        "close_price",
-        hours.has_hours(window).alias("is_contiguous"),
-        hours.over_hours(F.stddev_samp("close_price"), window).alias("close_stdev"),
+    closes = bars.where(present("close_price")).select(
+        *hours.by, "hour_start", "close_price", hours.has_hours(window).alias("is_contiguous")
     )
+    return hours.with_stdev(closes, "close_price", window, "close_stdev")
 
 
 def fx_quality_by_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.kernels import map_groups
-from tickloom.operators.rolling import DEFAULT_WINDOW, last_rows
+from tickloom.operators.moments import RollingMoments
+from tickloom.operators.rolling import DEFAULT_WINDOW
 from tickloom.plans.series import hourly_returns, hourly_spot_returns, main_pairs, security_hours
 from tickloom.sources.storage import materialize
 from tickloom.sources.tables import read_table, read_tables
@@ -34,13 +35,11 @@ def paired_returns(snapshots: DataFrame, ticks: DataFrame, quotes: DataFrame) ->
 
 def rolling_correlations(returns: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
     """The correlation of paired returns over gap-free windows; null if a side never varies."""
-    hours = security_hours()
-    frame = last_rows(hours.window, window)
-    # F.corr raises an error in ANSI mode when one side is constant.
-    scale = F.stddev_samp("log_return").over(frame) * F.stddev_samp("spot_return").over(frame)
-    correlation = F.try_divide(F.covar_samp("log_return", "spot_return").over(frame), scale)
+    hours, both = security_hours(), ("log_return", "spot_return")
+    flagged = returns.withColumn("is_whole", hours.has_hours(window))
+    moments = RollingMoments(flagged, hours, both, window, correlated=[both])
     return (
-        returns.withColumns({"is_whole": hours.has_hours(window), "correlation": correlation})
+        moments.with_columns({"correlation": moments.correlation(*both)})
         .where("is_whole")
         .selectExpr("security_id", "snap_time", "ccy_pair", "correlation")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.nulls import present
@@ -20,9 +20,10 @@ from tickloom.operators.checks import require_positive
 from tickloom.operators.rolling import (
     DEFAULT_WINDOW,
     contiguous_rolling_stdev,
-    contiguous_stdevs,
+    with_contiguous_stdevs,
     with_recent,
 )
+from tickloom.operators.series import Series
 from tickloom.sources.delimited import read_report, write_csv
 from tickloom.sources.parquet import read_parquet
 from tickloom.sources.storage import new_work_folder
@@ -102,10 +103,11 @@ def deviation_grid(
     history = snapshots_between(snapshots, first - lookback, last).where(present("security_id"))
     first_hour = time_literal(first + (datetime.min - first) % HOUR)
 
-    def whole_window(series: WindowSpec, place: Column) -> dict[str, Column]:
-        found = contiguous_stdevs(series, "snap_time", SIDES, window)
-        stdevs = (found[name].alias(name) for name in STDEVS)
-        return {"found": F.when(found["is_contiguous"], F.struct("snap_time", place, *stdevs))}
+    def whole_window(rows: DataFrame, series: Series) -> DataFrame:
+        placed = rows.withColumn("place", series.place())
+        found = F.when(F.col("is_contiguous"), F.struct("snap_time", "place", *STDEVS))
+        deviations = with_contiguous_stdevs(placed, series, "snap_time", SIDES, window)
+        return deviations.withColumn("found", found)
 
     windows = with_recent(
         history, ["security_id"], ["snap_time", *SIDES], window, (window - 1) * HOUR, whole_window

@@ -19,32 +19,30 @@ _QUANTILE_ACCURACY = 2000
 # Distinct counts use 2 ** 14 registers, for a standard error of 0.8%.
 _REGISTER_BITS = 14
 
-# Frequent-item sketches are merged in this many lanes first, so that no one task reads them all.
-_MERGE_LANES = 256
+# Frequent-item sketches are merged in this many lanes, so that no one task reads them all.
+_LANES = 256
 
 
 def busiest_securities(ticks: DataFrame, share: float = 0.005) -> DataFrame:
     """Every security with at least ``share`` of the ticks, and none with under four fifths of it.
 
-    A frequent-items sketch that tracks ``k`` items miscounts by at most ``3.5 / k`` of the total,
-    whatever the order. That is kept below a tenth of the share, and the cut is at nine tenths.
+    Each lane of the input reports its ``k`` most frequent securities. One that is left out has at
+    most ``1 / k`` of the lane, and the sketch miscounts by at most ``3.5 / k``, whatever the order.
+    ``k`` keeps the two together within a tenth of the share, and the cut is at nine tenths.
     """
-    tracked, candidates = math.ceil(35 / share), math.ceil(1.25 / share)
+    k = math.ceil(45 / share)
     lanes = (
         ticks.where(present("security_id"))
-        .select("security_id", (F.spark_partition_id() % _MERGE_LANES).alias("lane"))
+        .select("security_id", (F.spark_partition_id() % _LANES).alias("lane"))
         .groupBy("lane")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(security_id, {tracked}) AS sketch"),
-            F.expr("count(*) AS n_ticks"),
-        )
+        .agg(F.expr(f"approx_top_k(security_id, {k}, {k}) AS top"))
     )
+    total = ticks.selectExpr("count(security_id)").scalar()
     return (
-        lanes.selectExpr(
-            f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {candidates}) AS top",
-            "sum(n_ticks) AS total_ticks",
-        )
-        .selectExpr("inline(top) AS (security_id, est_ticks)", "total_ticks")
+        lanes.selectExpr("inline(top) AS (security_id, n_ticks)")
+        .groupBy("security_id")
+        .agg(F.expr("sum(n_ticks) AS est_ticks"))
+        .withColumn("total_ticks", total)
         .where(F.col("est_ticks") >= 0.9 * share * F.col("total_ticks"))
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.nulls import present
@@ -16,7 +16,8 @@ from tickloom.functions.times import (
 )
 from tickloom.operators.hourly import HourlySeries
 from tickloom.operators.ordered import OrderedGroups
-from tickloom.operators.rolling import DEFAULT_WINDOW, is_contiguous
+from tickloom.operators.rolling import DEFAULT_WINDOW
+from tickloom.operators.series import Series
 from tickloom.plans.series import hourly_mids, on_the_hour, security_hours
 from tickloom.sources.tables import read_table
 
@@ -26,15 +27,17 @@ def audit_contiguity(snapshots: DataFrame, window: int = DEFAULT_WINDOW) -> Data
     key = ["security_id", "snap_time"]
     times = snapshots.where(present(*key)).selectExpr(*key)
 
-    def by_ends(series: WindowSpec, place: Column) -> dict[str, Column]:
-        start = F.lag("snap_time", window - 1).over(series)
-        return {
-            "seq_no": place,
-            "span_seconds": elapsed_seconds(F.col("snap_time"), start),
-            "is_contiguous": is_contiguous(series, "snap_time", window),
-        }
+    def by_ends(block: DataFrame, series: Series) -> DataFrame:
+        start = series.lag("snap_time", window - 1)
+        return block.withColumns(
+            {
+                "seq_no": series.place(),
+                "span_seconds": elapsed_seconds(F.col("snap_time"), start),
+                "is_contiguous": series.is_contiguous("snap_time", window),
+            }
+        )
 
-    series = OrderedGroups(times, ["security_id"], ["snap_time"], period=7 * DAY)
+    securities = OrderedGroups(times, ["security_id"], ["snap_time"], period=7 * DAY)
     # The times that lie equally far past the hour form an hourly series of their own.
     phases = HourlySeries("security_id", "phase", time="snap_time")
     by_hours = (
@@ -43,7 +46,7 @@ def audit_contiguity(snapshots: DataFrame, window: int = DEFAULT_WINDOW) -> Data
         .select(*key, phases.has_hours(window).alias("hours_complete"))
     )
     return (
-        series.with_trailing(window, by_ends)
+        securities.with_trailing(window, by_ends)
         .join(by_hours, key)
         .where("is_contiguous != hours_complete")
         .selectExpr(
@@ -61,7 +64,7 @@ def find_gaps(snapshots: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
         .distinct()
         .withColumns(
             {
-                "gap_start": F.lag("snap_time").over(hours.window) + hour,
+                "gap_start": hours.lag("snap_time") + hour,
                 "recovers": hours.has_hours(window) & ~hours.has_hours(window + 1),
             }
         )
@@ -84,7 +87,7 @@ def find_frozen_runs(
 ) -> DataFrame:
     """Each longest stretch of at least ``min_hours`` consecutive hours with the very same mid."""
     hours = security_hours()
-    repeats = hours.has_hours(2) & (F.col("mid") == F.lag("mid").over(hours.window))
+    repeats = hours.has_hours(2) & (F.col("mid") == hours.lag("mid"))
     return (
         hourly_mids(snapshots)
         .withColumn("changed_at", F.when(~repeats, F.col("snap_time")))
@@ -106,7 +109,7 @@ def gap_filled_deviations(
 ) -> DataFrame:
     """Rolling deviations after carrying each mid into the first ``fill_hours`` of a gap."""
     hours = security_hours()
-    missing = steps_between(F.lead("snap_time").over(hours.window), F.col("snap_time"), HOUR) - 1
+    missing = steps_between(hours.lead("snap_time"), F.col("snap_time"), HOUR) - 1
     filled = (
         hourly_mids(snapshots)
         .withColumn("n_missing", missing)
@@ -118,12 +121,14 @@ def gap_filled_deviations(
             "age > 0 AS is_filled",
         )
     )
-    return filled.withColumns(
-        {
-            "n_filled": hours.over_hours(F.count_if("is_filled"), window).cast("int"),
-            "mid_stdev": hours.over_hours(F.stddev_samp("mid"), window),
-        }
+    counted = filled.withColumn("filled_so_far", hours.so_far(F.count_if("is_filled"))).selectExpr(
+        "*", "filled_so_far - int(is_filled) AS filled_before"
+    )
+    n_filled = F.col("filled_so_far") - hours.lag("filled_before", window - 1)
+    marked = counted.select(
+        *filled.columns, F.when(hours.has_hours(window), n_filled.cast("int")).alias("n_filled")
     )
+    return hours.with_stdev(marked, "mid", window, "mid_stdev")
 
 
 def contiguity_audit(spark: SparkSession, folder: str) -> DataFrame:

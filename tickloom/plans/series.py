@@ -43,10 +43,8 @@ def hourly_returns(snapshots: DataFrame) -> DataFrame:
 
 def relative_deviations(mids: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
     """``relative_stdev``, the deviation of positive hourly mids over their mean, per full window."""
-    hours = security_hours()
-    relative = hours.over_hours(F.stddev_samp("mid"), window) / hours.over_hours(F.avg("mid"), window)
-    deviations = mids.select("security_id", "snap_time", relative.alias("relative_stdev"))
-    return deviations.where(present("relative_stdev"))
+    windows = security_hours().with_stdev(mids, "mid", window, "stdev", "mean").where(present("stdev"))
+    return windows.selectExpr("security_id", "snap_time", "stdev / mean AS relative_stdev")
 
 
 def usable_quotes(quotes: DataFrame) -> DataFrame:

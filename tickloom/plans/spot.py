@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.nulls import present
@@ -15,11 +15,12 @@ from tickloom.functions.times import (
 )
 from tickloom.operators.asof import interpolate
 from tickloom.operators.cells import CELL, in_reached_cells
-from tickloom.operators.checks import require_positive
 from tickloom.operators.crowding import materialize_if_large
 from tickloom.operators.interval import band_summary
+from tickloom.operators.moments import RollingMoments
 from tickloom.operators.ordered import OrderedGroups, following
-from tickloom.operators.rolling import DEFAULT_WINDOW, last_rows, with_recent
+from tickloom.operators.rolling import DEFAULT_WINDOW, with_recent
+from tickloom.operators.series import Series
 from tickloom.plans.adjustment import QUOTE_LIFE
 from tickloom.plans.series import usable_quotes
 from tickloom.sources.tables import read_table, read_tables
@@ -70,16 +71,16 @@ def interpolated_rates(ticks: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def quote_deviations(quotes: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
     """The deviation of each pair's last ``window`` quotes, however far apart they lie in time."""
-    require_positive(window=window)
-
-    def statistics(series: WindowSpec, place: Column) -> dict[str, Column]:
-        frame = last_rows(series, window)
-        return {
-            "seq_no": place,
-            "n_values": F.count("spot_mid_rate").over(frame).cast("int"),
-            "rate_stdev": F.stddev_samp("spot_mid_rate").over(frame),
-            "span_seconds": elapsed_seconds(F.col("timestamp"), F.min("timestamp").over(frame)),
-        }
+
+    def statistics(block: DataFrame, series: Series) -> DataFrame:
+        start = F.coalesce(series.lag("timestamp", window - 1), series.so_far(F.min("timestamp")))
+        spanned = block.withColumns(
+            {"seq_no": series.place(), "span_seconds": elapsed_seconds(F.col("timestamp"), start)}
+        )
+        rates = RollingMoments(spanned, series, ["spot_mid_rate"], window)
+        return rates.with_columns(
+            {"n_values": rates.count("spot_mid_rate"), "rate_stdev": rates.stdev("spot_mid_rate")}
+        )
 
     dated = quotes.where(present("ccy_pair", "timestamp"))
     order = ["timestamp", "spot_mid_rate"]
@@ -114,9 +115,9 @@ def realized_volatility(quotes: DataFrame) -> DataFrame:
     """Each pair's daily volatility from quote-to-quote log moves, none of them across an outage."""
     rates = usable_quotes(quotes).groupBy("ccy_pair", "timestamp").agg(F.max("rate").alias("rate"))
 
-    def move(series: WindowSpec, _: Column) -> dict[str, Column]:
-        is_live = F.col("timestamp") - F.lag("timestamp").over(series) < interval(QUOTE_LIFE)
-        return {"move": F.when(is_live, F.log(F.col("rate") / F.lag("rate").over(series)))}
+    def move(cell: DataFrame, series: Series) -> DataFrame:
+        is_live = F.col("timestamp") - series.lag("timestamp") < interval(QUOTE_LIFE)
+        return cell.withColumn("move", F.when(is_live, F.log(F.col("rate") / series.lag("rate"))))
 
     return (
         with_recent(materialize_if_large(rates), ["ccy_pair"], ["timestamp"], 2, QUOTE_LIFE, move)

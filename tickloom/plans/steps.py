@@ -19,7 +19,7 @@ from tickloom.functions.times import (
 from tickloom.operators.interval import interval_join
 from tickloom.operators.latest import latest_per_key
 from tickloom.operators.ordered import OrderedGroups, place
-from tickloom.operators.rolling import DEFAULT_WINDOW, is_contiguous, rolling_stdev, with_recent
+from tickloom.operators.rolling import DEFAULT_WINDOW, rolling_stdev, with_recent
 from tickloom.plans.adjustment import (
     INPUTS,
     PRICES,
@@ -169,7 +169,9 @@ def window_starts(spark: SparkSession, folder: str) -> DataFrame:
     """Each snapshot with the time of the first row of its window, if the window is full."""
     return _whole_series(spark, folder).with_trailing(
         DEFAULT_WINDOW,
-        lambda series, _: {"window_start": F.lag("snap_time", DEFAULT_WINDOW - 1).over(series)},
+        lambda rows, series: rows.withColumn(
+            "window_start", series.lag("snap_time", DEFAULT_WINDOW - 1)
+        ),
     )
 
 
@@ -187,7 +189,9 @@ def contiguity_flags(spark: SparkSession, folder: str) -> DataFrame:
         _ORDER,
         DEFAULT_WINDOW,
         (DEFAULT_WINDOW - 1) * HOUR,
-        lambda series, _: {"is_contiguous": is_contiguous(series, "snap_time", DEFAULT_WINDOW)},
+        lambda rows, series: rows.withColumn(
+            "is_contiguous", series.is_contiguous("snap_time", DEFAULT_WINDOW)
+        ),
     )
 
 

@@ -77,15 +77,11 @@ def find_off_market(
     ticks: DataFrame, snapshots: DataFrame, limit: float = 5.0, window: int = DEFAULT_WINDOW
 ) -> DataFrame:
     """The ticks more than ``limit`` rolling deviations from the mid at the start of their hour."""
-    yardsticks = (
-        hourly_mids(snapshots)
-        .withColumn("mid_stdev", security_hours().over_hours(F.stddev_samp("mid"), window))
-        .where("mid_stdev > 0")
-    )
+    mids = security_hours().with_stdev(hourly_mids(snapshots), "mid", window, "mid_stdev")
     return (
         ticks.where(present("security_id", "timestamp") & is_finite("price"))
         .withColumn("snap_time", hour_start(F.col("timestamp")))
-        .join(yardsticks, ["snap_time", "security_id"])
+        .join(mids.where("mid_stdev > 0"), ["snap_time", "security_id"])
         .selectExpr(
             "security_id",
             "ccy_pair",

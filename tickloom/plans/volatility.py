@@ -19,13 +19,11 @@ def multi_window_deviations(
     snapshots: DataFrame, windows: Sequence[int] = (5, DEFAULT_WINDOW, 168)
 ) -> DataFrame:
     """A ``stdev_<n>`` per window length, and the ratio of the shortest to the longest."""
-    hours = security_hours()
-    stdevs = (hours.over_hours(F.stddev_samp("mid"), n).alias(f"stdev_{n}") for n in windows)
-    return (
-        hourly_mids(snapshots)
-        .select("security_id", "snap_time", *stdevs)
-        .withColumn("short_long_ratio", F.try_divide(f"stdev_{min(windows)}", f"stdev_{max(windows)}"))
-    )
+    hours, rows = security_hours(), hourly_mids(snapshots)
+    for window in windows:
+        rows = hours.with_stdev(rows, "mid", window, f"stdev_{window}")
+    ratio = F.try_divide(f"stdev_{min(windows)}", f"stdev_{max(windows)}")
+    return rows.drop("mid").withColumn("short_long_ratio", ratio)
 
 
 def find_band_breaches(
@@ -33,15 +31,10 @@ def find_band_breaches(
 ) -> DataFrame:
     """The mids more than ``limit`` deviations from the mean of the ``window`` hours before them."""
     hours = security_hours()
-    prior = hours.window.rowsBetween(-window, -1)
+    follows = hours.has_hours(2)
     return (
-        hourly_mids(snapshots)
-        .withColumns(
-            {
-                "prior_mean": F.avg("mid").over(prior),
-                "prior_stdev": F.when(hours.has_hours(window + 1), F.stddev_samp("mid").over(prior)),
-            }
-        )
+        hours.with_stdev(hourly_mids(snapshots), "mid", window, "prior_stdev", "prior_mean")
+        .withColumns({name: F.when(follows, hours.lag(name)) for name in ("prior_mean", "prior_stdev")})
         .selectExpr("*", "try_divide(mid - prior_mean, prior_stdev) AS z_score")
         .where(F.abs("z_score") > limit)
     )
