@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import importlib
+import importlib.util
+import itertools
 import math
-import pkgutil
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
-import tickloom
 from tickloom.sources.tables import SCHEMAS, table_path
 
 NOON = datetime(2021, 11, 21, 12)
@@ -62,16 +64,39 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def queries_with_sql() -> dict:
-    """Each query that has a constant of its own name in the ``*_sql`` module beside it."""
-    found = {}
-    for module in pkgutil.walk_packages(tickloom.__path__, "tickloom."):
-        if module.name.endswith("_sql"):
-            code = importlib.import_module(module.name.removesuffix("_sql"))
-            for name, sql in vars(importlib.import_module(module.name)).items():
-                if name.isupper() and callable(query := getattr(code, name.lower(), None)):
-                    found[query.__name__] = (query, sql)
-    return found
+def sql_of(query) -> str | None:
+    """The constant of the query's own name in the ``*_sql`` module beside it, if there is one."""
+    twin = f"{query.__module__}_sql"
+    if importlib.util.find_spec(twin) is None:
+        return None
+    return getattr(importlib.import_module(twin), query.__name__.upper(), None)
+
+
+def data_files(folder) -> dict[str, set[str]]:
+    """The names of the Parquet files in each partition of a table."""
+    partitions = (path for path in Path(folder).iterdir() if "=" in path.name)
+    return {path.name: {file.name for file in path.glob("*.parquet")} for path in partitions}
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopped_at(owner, method: str, call: int = 1, *, after: bool = False):
+    """Kill the job just before, or just after, the given call of a method."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def stopping(*arguments, **options):
+        if next(calls) != call:
+            return original(*arguments, **options)
+        if after:
+            original(*arguments, **options)
+        raise Stopped("stopped for the test")
+
+    with mock.patch.object(owner, method, stopping):
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
 
 
 @contextmanager

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import assert_matches_sql, queries_with_sql
+from tests.support import assert_matches_sql, sql_of
+from tickloom.catalog import find_queries
 
-QUERIES = queries_with_sql()
+QUERIES = find_queries()
 
 # One query for each way of using a window whose groups can be cut into parts.
 CUT_INTO_PARTS = [
@@ -28,13 +29,18 @@ CUT_INTO_PARTS = [
 ]
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if sql_of(query)])
 def test_query_matches_its_sql(spark, folder, name):
-    query, sql = QUERIES[name]
-    assert_matches_sql(query(spark, folder), sql, folder)
+    query = QUERIES[name]
+    assert_matches_sql(query(spark, folder), sql_of(query), folder)
 
 
 @pytest.mark.parametrize("name", CUT_INTO_PARTS)
 def test_cutting_groups_into_parts_changes_nothing(spark, crowded, awkward_folder, name):
-    query, sql = QUERIES[name]
-    assert_matches_sql(query(spark, awkward_folder), sql, awkward_folder)
+    query = QUERIES[name]
+    assert_matches_sql(query(spark, awkward_folder), sql_of(query), awkward_folder)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_no_rows(spark, empty_folder, name):
+    assert QUERIES[name](spark, empty_folder).collect() == []

@@ -42,11 +42,11 @@ def materialize_if_large(rows: DataFrame) -> DataFrame:
 def split_crowded(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame | None:
-    """Number the parts of each group in ``PART``, or return None if no group needs cutting.
+    """Number the parts of each large group in ``PART``, or return None if no group needs cutting.
 
-    ``PART`` never falls along ``order``, taken ascending with nulls first. A part is about half an
-    average shuffle partition. So the cuts, which are broadcast, number about twice
-    ``spark.sql.shuffle.partitions`` at most, however large the data is.
+    ``PART`` never falls along ``order``, taken ascending with nulls first, and is null in a group
+    that is left whole. A part is about half an average shuffle partition. So the cuts, which are
+    broadcast, number about twice ``spark.sql.shuffle.partitions`` at most, whatever the data's size.
     """
     if not is_large(rows):
         return None
@@ -58,16 +58,10 @@ def split_crowded(
         "coalesce(max(size(_cuts)), 0)",
         "bool_or(size(array_distinct(_cuts._order)) < size(_cuts))",
     ).first()
+    drawn = _draw_lots(keyed, cuts) if has_tied_cuts else keyed.withColumn("_lot", F.lit(0.0))
 
-    if has_tied_cuts:
-        # Equal rows fill several parts, so they draw lots. The lots are stored, so that a retried
-        # task and a second reader both see the same draw.
-        keyed = materialize(keyed.withColumn("_lot", F.rand()))
-    else:
-        keyed = keyed.withColumn("_lot", F.lit(0.0))
-
-    parts = keyed.join(F.broadcast(cuts), "_group", "left").withColumns(
-        {"_position": F.struct("_order", "_lot"), PART: F.lit(0)}
+    parts = drawn.join(F.broadcast(cuts), "_group", "left").selectExpr(
+        "*", "struct(_order, _lot) AS _position", f"if(_cuts IS NULL, NULL, 0) AS {PART}"
     )
     # A binary search for the number of cuts below the row, unrolled to stay in generated code.
     for step in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
@@ -76,6 +70,18 @@ def split_crowded(
     return parts.select(*rows.columns, PART)
 
 
+def _draw_lots(keyed: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Give a random ``_lot`` to rows that tie in such numbers that they must fill several parts.
+
+    Only those rows are stored, so that a retried task and a second reader see the same draw.
+    """
+    place = ["_group", "_order"]
+    ties = cuts.selectExpr("_group", "explode(_cuts._order) AS _order").groupBy(*place).count()
+    ties = F.broadcast(ties.where("count > 1"))
+    tied = materialize(keyed.join(ties, place, "left_semi").withColumn("_lot", F.rand()))
+    return keyed.join(ties, place, "left_anti").withColumn("_lot", F.lit(0.0)).unionByName(tied)
+
+
 def _find_cuts(keys: DataFrame) -> DataFrame | None:
     """The sorted ``_cuts`` of each large ``_group``, or None if the groups are small enough."""
     settings = keys.sparkSession.conf

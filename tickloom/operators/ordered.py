@@ -38,6 +38,15 @@ class Total:
     value: Column | str
     scope: Literal["so_far", "ahead", "overall", "previous", "following"]
 
+    def over(self, window: WindowSpec) -> Column:
+        """The total within one ordered window, which runs backward for a total ``ahead``."""
+        if self.scope == "previous":
+            return F.lag(self.value).over(window)
+        if self.scope == "following":
+            return F.lead(self.value).over(window)
+        end = _LAST if self.scope == "overall" else Window.currentRow
+        return self.merge(self.value).over(window.rowsBetween(_FIRST, end))
+
 
 def so_far(merge: Merge, value: Column | str) -> Total:
     """Over this row and all rows before it."""
@@ -117,14 +126,18 @@ class OrderedGroups:
             .drop("_role", *self._slices)
         )
 
-    def with_trailing(self, size: int, compute: Trailing) -> DataFrame:
+    def with_trailing(self, size: int, compute: Trailing, *, by_range: bool = False) -> DataFrame:
         """Let ``compute`` add columns that look at a row and at most ``size - 1`` rows before it.
 
         A group that is spread over slices is first numbered, and then dealt into overlapping blocks.
+        ``by_range`` deals out whole groups in order, so that sorting by group needs no new shuffle.
         """
         require_positive(window=size)
         if not self._slices:
-            return compute(self._rows, Series(self._by, self._order, self._nulls_last))
+            rows = self._rows
+            if by_range:
+                rows = rows.repartitionByRange(*map(self._ascending, self._by))
+            return compute(rows, Series(self._by, self._order, self._nulls_last))
         block_rows = _WINDOWS_PER_BLOCK * size
         reached = f"sequence(_place div {block_rows}, (_place + {size - 1}) div {block_rows})"
         blocks = self.with_totals(_place=place()).selectExpr("*", f"explode({reached}) AS _block")
@@ -132,28 +145,26 @@ class OrderedGroups:
         own_rows = compute(blocks, series).where(f"_block = _place div {block_rows}")
         return own_rows.drop("_block", "_place")
 
-    def _window(self, order: Sequence[str], direction: Callable[[str], Column]) -> WindowSpec:
-        return Window.partitionBy(*self._by, *self._slices).orderBy(*map(direction, order))
-
     def _windowed(
         self, rows: DataFrame, totals: Mapping[str, Total], order: Sequence[str]
     ) -> DataFrame:
-        forward = self._window(order, self._ascending)
-
-        def evaluate(total: Total) -> Column:
-            if total.scope == "previous":
-                return F.lag(total.value).over(forward)
-            if total.scope == "following":
-                return F.lead(total.value).over(forward)
-            # Spark recomputes a frame that runs to the end for every row, so reverse the order.
-            window = self._window(order, self._descending) if total.scope == "ahead" else forward
-            end = _LAST if total.scope == "overall" else Window.currentRow
-            return total.merge(total.value).over(window.rowsBetween(_FIRST, end))
-
-        return rows.withColumns({name: evaluate(total) for name, total in totals.items()})
+        partition = Window.partitionBy(*self._by, *self._slices)
+        forward = partition.orderBy(*map(self._ascending, order))
+        first_pass = {name: t.over(forward) for name, t in totals.items() if t.scope != "ahead"}
+        if len(first_pass) == len(totals):
+            return rows.withColumns(first_pass)
+        # Spark recomputes a frame that runs to the end for every row, so walk the rows backward.
+        backward = partition.orderBy(F.desc("_row"))
+        return (
+            rows.withColumns(first_pass | {"_row": F.row_number().over(forward)})
+            .withColumns({name: t.over(backward) for name, t in totals.items() if t.scope == "ahead"})
+            .select(*dict.fromkeys([*rows.columns, *totals]))
+        )
 
     def _seeds(self, rows: DataFrame, totals: Mapping[str, Total]) -> DataFrame:
         """For each slice, one row for all the slices before it and one for all after it."""
+        if self._slices == [PART]:
+            rows = rows.where(F.isnotnull(PART))
         summaries = rows.groupBy(*self._by, *self._slices).agg(
             *(total.merge(name).alias(name) for name, total in totals.items())
         )

@@ -40,9 +40,8 @@ def with_recent(
     time = order[0]
     group = [*by, CELL]
     spread = in_reached_cells(rows, time, cell_width(reach), reach)
-    if sort:
-        spread = spread.repartitionByRange(*map(F.asc_nulls_last, group))
-    computed = OrderedGroups(spread, group, order, nulls_last=True).with_trailing(size, compute)
+    cells = OrderedGroups(spread, group, order, nulls_last=True)
+    computed = cells.with_trailing(size, compute, by_range=sort)
     own_rows = computed.where(f"`{time}` IS NULL OR `{time}` >= {CELL}")
     if sort:
         own_rows = own_rows.orderBy(*map(F.asc_nulls_last, [*group, time]))

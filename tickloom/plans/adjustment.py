@@ -134,11 +134,11 @@ def run_price_adjustment(
     write_csv(adjusted, output_file)
 
 
-def write_tick_audit(spark: SparkSession, folder: str, audit_table: str) -> DataFrame:
+def write_tick_audit(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Write every adjusted tick, with its quote and factor, to a new audit table."""
     adjusted = adjust_ticks(*read_tables(spark, folder, *INPUTS))
-    adjusted.write.parquet(audit_table)
-    return spark.read.schema(adjusted.schema).parquet(audit_table)
+    adjusted.write.parquet(table)
+    return spark.read.schema(adjusted.schema).parquet(table)
 
 
 def fx_adjusted_prices(spark: SparkSession, folder: str) -> DataFrame:

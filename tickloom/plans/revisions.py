@@ -106,7 +106,7 @@ class PriceBook:
         ruled = attach_rules(quoted_prices(ticks, self.quotes.read()), rules)
         self.prices.replace_partitions(ruled.select("*", *Conversion().outcome()))
 
-    def restate(self, revisions: DataFrame, delivery: str) -> DataFrame:
+    def revise(self, revisions: DataFrame, delivery: str) -> DataFrame:
         """Apply revised quotes, update the prices, and return those that changed."""
         self.quotes.revise(revisions, delivery)
         self.prices.finish_stopped_upsert()
@@ -152,7 +152,7 @@ class DeviationBook:
         self.snapshots.load(snapshots)
         self.deviations.replace_partitions(snapshot_deviations(self.snapshots.read()))
 
-    def restate(self, revisions: DataFrame, delivery: str) -> DataFrame:
+    def revise(self, revisions: DataFrame, delivery: str) -> DataFrame:
         """Apply revised snapshots, and return every window that they touch, before and after."""
         self.snapshots.revise(revisions, delivery)
         self.deviations.finish_stopped_upsert()
@@ -197,11 +197,11 @@ def fx_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """Store the adjusted prices, apply the revised quotes, and list the prices that change."""
     book = PriceBook(spark, new_work_folder(spark, "price-book"))
     book.load(*read_tables(spark, folder, *INPUTS))
-    return book.restate(read_table(spark, folder, "spot_revisions"), "revisions")
+    return book.revise(read_table(spark, folder, "spot_revisions"), "revisions")
 
 
 def rolling_stdev_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """Store the deviations, apply the revised snapshots, and list the windows they touch."""
     book = DeviationBook(spark, new_work_folder(spark, "deviation-book"))
     book.load(read_table(spark, folder, "price_snapshots"))
-    return book.restate(read_table(spark, folder, "snapshot_revisions"), "revisions")
+    return book.revise(read_table(spark, folder, "snapshot_revisions"), "revisions")

@@ -59,12 +59,8 @@ def accumulate(
     """Upsert a micro-batch's summary into the stream's own table, exactly once."""
     if batch_id == 0:  # The backlog has nothing to merge with, and its replay writes the same.
         table.replace_partitions(summary)
-        return
-    summary.persist()
-    try:
-        table.upsert(summary, key, combine, update_id=f"batch {batch_id}")
-    finally:
-        summary.unpersist()
+    else:
+        table.upsert(storage.materialize(summary), key, combine, update_id=f"batch {batch_id}")
 
 
 class ArrivalLog:
