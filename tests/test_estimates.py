@@ -6,10 +6,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from tests.support import frame, rows_of, run_sql
+from tests.support import assert_same_rows, at, frame, rows_of, run_sql
 from tickloom.plans import estimates
 from tickloom.plans.adjustment_sql import quoted_sql
 from tickloom.plans.series_sql import RELATIVE_STDEVS, seconds_sql
+from tickloom.sources.tables import TICKS
 
 
 def assert_is_quantile(estimate, values, quantile, slack):
@@ -60,6 +61,15 @@ def test_distinct_activity(spark, folder):
             assert abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
+def test_repeats_and_order_do_not_change_distinct_estimates(spark):
+    rows = [(at(seconds=n), f"sec_{n % 9000}", 1.0, "AVOBEX") for n in range(30_000)]
+    once = rows_of(estimates.distinct_activity(frame(spark, rows, TICKS).coalesce(1)))
+    assert all(abs(row[4] / 9000 - 1) < 0.03 and abs(row[5] / 30_000 - 1) < 0.03 for row in once)
+    for partitions in (1, 5):
+        twice = estimates.distinct_activity(frame(spark, rows[::-1] * 2, TICKS).coalesce(partitions))
+        assert_same_rows(twice, [(*row[:3], 2 * row[3], *row[4:]) for row in once])
+
+
 def test_quote_age_quantiles(spark, folder):
     sql = f"""SELECT ccy_pair, list({seconds_sql("timestamp", "quote_time")})
               FROM ({quoted_sql("FROM price_ticks", max_age="10000 YEAR")})

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from tests.support import NAN, assert_same_rows, at, frame, rows_of, run_sql
+from tickloom.functions.times import HOUR
 from tickloom.models import bad_ticks, clipping, clusters, forecast, garch, regimes
 from tickloom.plans.currencies import implied_currency_values
 from tickloom.plans.series_sql import POSITIVE_MIDS, RATES_BY_HOUR, RETURNS, hours_sql, stdev_sql
@@ -218,6 +219,22 @@ def test_regimes_alternate_and_do_not_overlap(spark, folder):
         assert all(a[1] <= a[2] < b[1] and a[3] != b[3] for a, b in itertools.pairwise(own))
 
 
+def test_a_stressed_regime_foretells_larger_moves_in_the_next_hour(spark, sample_folder):
+    regime_before = {
+        (security, start + (n + 1) * HOUR): regime
+        for security, start, end, regime, *_ in rows_of(regimes.volatility_regimes(spark, sample_folder))
+        for n in range((end - start) // HOUR + 1)
+    }
+    sql = f"""SELECT security_id, snap_time,
+                     percent_rank() OVER (PARTITION BY security_id ORDER BY abs(log_return))
+              FROM ({RETURNS})"""
+    ranks = defaultdict(list)
+    for *key, rank in rows_of(run_sql(sql, sample_folder)):
+        ranks[regime_before.get(tuple(key))].append(rank)
+    assert 0.1 < len(ranks["stressed"]) / len(ranks["calm"]) < 2
+    assert statistics.fmean(ranks["stressed"]) > statistics.fmean(ranks["calm"]) + 0.05
+
+
 def test_a_planted_storm_is_dated_and_a_bad_print_is_not_taken_for_one(spark):
     rng = np.random.default_rng(6)
     hours = np.arange(600)
@@ -234,5 +251,5 @@ def test_a_planted_storm_is_dated_and_a_bad_print_is_not_taken_for_one(spark):
         return statistics.fmean(now)
 
     assert statistics.fmean(map(share_stressed, range(320, 420))) > 0.95
-    assert statistics.fmean(map(share_stressed, [*range(19, 300), *range(450, 600)])) < 0.03
+    assert statistics.fmean(map(share_stressed, [*range(20, 300), *range(450, 600)])) < 0.03
     assert share_stressed(110) < 0.1

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tests.support import INF, NAN, assert_same_rows, at, frame, rows_of
 from tickloom.functions.times import HOUR
 from tickloom.operators.asof import asof_join
-from tickloom.operators.crowding import PART, split_crowded
+from tickloom.operators.crowding import IS_CUT, PART, split_crowded
 from tickloom.operators.hourly import HourlySeries
 from tickloom.operators.interval import band_summary, interval_join
 from tickloom.operators.median import aggregate_with_median
@@ -105,7 +105,7 @@ def skewed_rows(copies: int) -> list[tuple]:
 def test_parts_are_small_and_follow_the_order(spark, crowded, copies):
     rows = skewed_rows(copies)
     parts = split_crowded(frame(spark, rows, LEFT), ["key"], ["time"])
-    assert_same_rows(parts.drop(PART), rows)
+    assert_same_rows(parts.drop(PART, IS_CUT), rows)
     spans = rows_of(parts.groupBy("key", PART).agg(F.min("time"), F.max("time"), F.count("*")))
     assert max(span[-1] for span in spans) < 35
     hot = sorted(span[1:4] for span in spans if span[0] == "hot")

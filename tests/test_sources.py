@@ -90,8 +90,8 @@ def test_a_report_reads_back_exactly(spark, tmp_path):
 def test_a_report_is_plain_text_and_replaces_its_earlier_self(spark, tmp_path):
     report = tmp_path / "report.csv"
     report.write_text("timestamp;security_id;price;ccy_pair\n;old;;\n")
-    for price in (1.5, 2.5):
-        write_csv(frame(spark, [(TIMES[0], "", price, None)], TICKS).coalesce(1), str(report))
+    for rows in ([], [(None, "a", 1.5, "b")], [(TIMES[0], "", 2.5, None)]):
+        write_csv(frame(spark, rows, TICKS).coalesce(1), str(report))
     (part,) = report.glob("part-*")
     assert part.read_text().splitlines() == [
         "timestamp;security_id;price;ccy_pair",

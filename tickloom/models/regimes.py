@@ -1,8 +1,9 @@
 """Calm and stressed spells of each security.
 
-A security's *stress* is the log of its relative rolling deviation over its own median one. Over all
-securities, stress is modelled as a mixture of two normal distributions with one variance, fitted to
-a histogram of fixed size. A security changes regime only on strong evidence, so it does not flicker.
+The measure is the rolling deviation of hourly returns, which is far less noisy than that of prices.
+A security's *stress* is the log of that deviation over its own median one. The stress of all
+securities is pooled in a histogram of fixed size and split into the two classes that differ most.
+A security changes regime only on strong evidence, so that it does not flicker near the boundary.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.nulls import present
 from tickloom.functions.numbers import middle_of_three
-from tickloom.plans.series import hourly_mids, relative_deviations, security_hours
+from tickloom.operators.rolling import DEFAULT_WINDOW
+from tickloom.plans.series import hourly_mids, security_hours
 from tickloom.sources.storage import materialize
 from tickloom.sources.tables import read_table
 
@@ -30,64 +32,76 @@ _SPIKE = 0.1
 
 @dataclass(frozen=True)
 class RegimeModel:
-    """The mean stress in each regime, their shared variance, and the share of stressed hours."""
+    """Two normal distributions of stress with one variance, and the share of the stressed one."""
 
     calm_mean: float = 0.0
     stressed_mean: float = 1.0
-    variance: float = 0.15
+    variance: float = 0.1
     stressed_share: float = 0.2
 
-    def log_odds(self, stress: Column | np.ndarray) -> Column | np.ndarray:
+    def log_odds(self, stress: Column) -> Column:
         """The log odds that an hour with this stress belongs to the stressed regime."""
         midpoint = (self.calm_mean + self.stressed_mean) / 2
         slope = (self.stressed_mean - self.calm_mean) / self.variance
-        return (stress - midpoint) * slope + math.log(self.stressed_share / (1 - self.stressed_share))
-
+        prior = math.log(self.stressed_share / (1 - self.stressed_share))
+        return (stress - midpoint) * slope + prior
+
+
+def stress_levels(snapshots: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
+    """``volatility`` and ``stress`` for each gap-free window, with lone bad mids smoothed out."""
+    hours, mid = security_hours(), F.col("mid")
+    middle = middle_of_three(F.col("before"), mid, F.col("after"))
+    returns = (
+        hourly_mids(snapshots, positive=True)
+        .withColumns({"before": hours.lag("mid"), "after": hours.lead("mid")})
+        .withColumn("mid", F.when(F.abs(F.log(mid / middle)) > _SPIKE, middle).otherwise(mid))
+        .select("security_id", "snap_time", hours.log_return("mid").alias("log_return"))
+        .where(present("log_return"))
+    )
+    usual = F.expr("median(ln(volatility))").over(Window.partitionBy("security_id"))
+    stress = F.coalesce(F.log("volatility") - usual, F.lit(-math.inf))
+    return (
+        hours.with_stdev(returns, "log_return", window, "volatility")
+        .where(present("volatility"))
+        .select("security_id", "snap_time", "volatility", stress.alias("stress"))
+    )
 
-def stress_levels(snapshots: DataFrame) -> DataFrame:
-    """``relative_stdev`` and ``stress`` for each gap-free window, with lone bad mids smoothed out."""
-    series, mid = security_hours().window, F.col("mid")
-    middle = middle_of_three(F.lag(mid).over(series), mid, F.lead(mid).over(series))
-    smoothed = F.when(F.abs(F.log(mid / middle)) > _SPIKE, middle).otherwise(mid)
-    mids = hourly_mids(snapshots, positive=True).withColumn("mid", smoothed)
-    usual = F.expr("median(ln(relative_stdev))").over(Window.partitionBy("security_id"))
-    stress = F.coalesce(F.log("relative_stdev") - usual, F.lit(-math.inf))
-    return relative_deviations(mids).withColumn("stress", stress)
 
+def fit_regimes(levels: DataFrame) -> RegimeModel:
+    """Split stress where the variance within the two classes is least (Otsu, 1979).
 
-def fit_regimes(levels: DataFrame, passes: int = 500) -> RegimeModel:
-    """Fit the mixture by expectation maximization; the default model if there is too little data."""
-    bins = F.round(F.col("stress") * _BINS_PER_UNIT) / _BINS_PER_UNIT
+    A mixture fitted by likelihood would shrink one class to almost nothing if volatility drifts
+    rather than jumps. With too little data, this gives the default model.
+    """
+    bins = F.rint(F.col("stress") * _BINS_PER_UNIT) / _BINS_PER_UNIT
     histogram = levels.where(F.abs("stress") <= _LEARNED_RANGE).groupBy(bins).count().collect()
-    model = RegimeModel()
     if len(histogram) < 10:
-        return model
+        return RegimeModel()
     stress, counts = np.array(sorted(histogram), dtype=float).T
-    for _ in range(passes):
-        stressed = counts / (1 + np.exp(-model.log_odds(stress).clip(-30, 30)))
-        calm = counts - stressed
-        low, high = (float(np.average(stress, weights=weights)) for weights in (calm, stressed))
-        variance = (calm @ (stress - low) ** 2 + stressed @ (stress - high) ** 2) / counts.sum()
-        model = RegimeModel(low, high, float(variance), float(stressed.sum() / counts.sum()))
-    return model
+
+    def split_at(boundary: float) -> RegimeModel:
+        is_high = stress >= boundary
+        low, high = (float(np.average(stress, weights=counts * side)) for side in (~is_high, is_high))
+        variance = np.average((stress - np.where(is_high, high, low)) ** 2, weights=counts)
+        return RegimeModel(low, high, float(variance), float(np.average(is_high, weights=counts)))
+
+    return min(map(split_at, stress[1:]), key=lambda model: model.variance)
 
 
-def date_regimes(levels: DataFrame, model: RegimeModel, confidence: float = 0.9) -> DataFrame:
+def date_regimes(levels: DataFrame, model: RegimeModel, confidence: float = 0.95) -> DataFrame:
     """One row per spell. A security switches when the other regime is ``confidence`` likely.
 
     ``regime_start`` and ``regime_end`` are the ends of the spell's first and last window, so a
-    switch is dated when it shows in the rolling deviation. ``is_switch`` is false for a first spell.
+    switch is dated when it shows in the rolling deviation. A first spell is not ``is_switch``.
     """
     hours = security_hours()
     odds = model.log_odds(F.col("stress"))
-    is_first = F.row_number().over(hours.window) == 1
+    is_first = hours.place() == 1
     is_sure = F.abs(odds) >= math.log(confidence / (1 - confidence))
-    stressed = F.col("stressed")
-    has_changed = ~F.lag(stressed).over(hours.window).eqNullSafe(stressed)
+    has_changed = ~F.equal_null(hours.lag("stressed"), "stressed")
     return (
-        levels.where(present("stress"))
-        .withColumns({"is_first": is_first, "stressed": F.when(is_first | is_sure, odds > 0)})
-        .withColumn("stressed", hours.so_far(F.last(stressed, ignorenulls=True)))
+        levels.withColumns({"is_first": is_first, "stressed": F.when(is_first | is_sure, odds > 0)})
+        .withColumn("stressed", hours.so_far(F.last("stressed", ignorenulls=True)))
         .withColumn("changed_at", F.when(has_changed, F.col("snap_time")))
         .withColumn("regime_start", hours.so_far(F.max("changed_at")))
         .groupBy("security_id", "regime_start")
@@ -96,7 +110,7 @@ def date_regimes(levels: DataFrame, model: RegimeModel, confidence: float = 0.9)
             F.expr("if(bool_or(stressed), 'stressed', 'calm') AS regime"),
             F.expr("NOT bool_or(is_first) AS is_switch"),
             F.expr("count(*) AS n_windows"),
-            F.expr("avg(relative_stdev) AS mean_relative_stdev"),
+            F.expr("avg(volatility) AS mean_volatility"),
         )
     )
 

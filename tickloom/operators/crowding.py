@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tickloom.sources.storage import largest_input_bytes, materialize
 
 PART = "_part"
+IS_CUT = "_is_cut"
 
 # Inputs up to this size fit one task as a whole, so they are not sampled.
 SMALL_INPUT_BYTES = "spark.tickloom.smallInputBytes"
@@ -42,54 +43,65 @@ def materialize_if_large(rows: DataFrame) -> DataFrame:
 def split_crowded(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame | None:
-    """Number the parts of each large group in ``PART``, or return None if no group needs cutting.
+    """Number the parts of each group in ``PART``, or return None if no group needs cutting.
 
-    ``PART`` never falls along ``order``, taken ascending with nulls first, and is null in a group
-    that is left whole. A part is about half an average shuffle partition. So the cuts, which are
-    broadcast, number about twice ``spark.sql.shuffle.partitions`` at most, whatever the data's size.
+    ``PART`` never falls along ``order``, taken ascending with nulls first. ``IS_CUT`` is false in a
+    group that is left whole. A part is about half an average shuffle partition. So the cuts, which
+    are broadcast, number about twice ``spark.sql.shuffle.partitions`` at most, whatever the data.
     """
     if not is_large(rows):
         return None
-    keyed = rows.withColumns({"_group": F.struct(*group), "_order": F.struct(*order)})
-    cuts = _find_cuts(keyed.select("_group", "_order"))
+    # Groups that share a hash merely share their cuts.
+    group_hash, sort_key = F.xxhash64(*group), F.struct(*order).alias("_order")
+    cuts = _find_cuts(rows, group_hash, sort_key)
     if cuts is None:
         return None
     most_cuts, has_tied_cuts = cuts.selectExpr(
         "coalesce(max(size(_cuts)), 0)",
-        "bool_or(size(array_distinct(_cuts._order)) < size(_cuts))",
+        "bool_or(size(array_distinct(transform(_cuts._order, cut -> xxhash64(cut)))) < size(_cuts))",
     ).first()
-    drawn = _draw_lots(keyed, cuts) if has_tied_cuts else keyed.withColumn("_lot", F.lit(0.0))
-
-    parts = drawn.join(F.broadcast(cuts), "_group", "left").selectExpr(
-        "*", "struct(_order, _lot) AS _position", f"if(_cuts IS NULL, NULL, 0) AS {PART}"
+    if has_tied_cuts:
+        drawn = _draw_lots(rows, F.xxhash64(group_hash, sort_key), cuts)
+    else:
+        drawn = rows.withColumn("_lot", F.lit(0.0))
+
+    parts = (
+        drawn.withColumn("_group", group_hash)
+        .join(F.broadcast(cuts), "_group", "left")
+        .withColumns({IS_CUT: F.isnotnull("_cuts"), PART: F.lit(0)})
+        .withColumn("_position", F.when(F.col(IS_CUT), F.struct(sort_key, "_lot")))
     )
     # A binary search for the number of cuts below the row, unrolled to stay in generated code.
+    # Do not filter on PART: Spark would inline each step twice into the next.
     for step in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
         passes = f"get(_cuts, {PART} + {step - 1}) < _position"
         parts = parts.withColumn(PART, F.expr(f"{PART} + if({passes}, {step}, 0)"))
-    return parts.select(*rows.columns, PART)
+    return parts.select(*rows.columns, PART, IS_CUT)
 
 
-def _draw_lots(keyed: DataFrame, cuts: DataFrame) -> DataFrame:
+def _draw_lots(rows: DataFrame, tie: Column, cuts: DataFrame) -> DataFrame:
     """Give a random ``_lot`` to rows that tie in such numbers that they must fill several parts.
 
     Only those rows are stored, so that a retried task and a second reader see the same draw.
     """
-    place = ["_group", "_order"]
-    ties = cuts.selectExpr("_group", "explode(_cuts._order) AS _order").groupBy(*place).count()
-    ties = F.broadcast(ties.where("count > 1"))
-    tied = materialize(keyed.join(ties, place, "left_semi").withColumn("_lot", F.rand()))
-    return keyed.join(ties, place, "left_anti").withColumn("_lot", F.lit(0.0)).unionByName(tied)
+    cut_points = cuts.selectExpr("_group", "explode(_cuts._order) AS _order")
+    ties = cut_points.groupBy(F.xxhash64("_group", "_order").alias("_tie")).count().where("count > 1")
+    tied, untied = (
+        rows.join(F.broadcast(ties), tie == F.col("_tie"), how) for how in ("left_semi", "left_anti")
+    )
+    lots = materialize(tied.withColumn("_lot", F.rand()))
+    return untied.withColumn("_lot", F.lit(0.0)).unionByName(lots)
 
 
-def _find_cuts(keys: DataFrame) -> DataFrame | None:
+def _find_cuts(rows: DataFrame, group_hash: Column, sort_key: Column) -> DataFrame | None:
     """The sorted ``_cuts`` of each large ``_group``, or None if the groups are small enough."""
-    settings = keys.sparkSession.conf
+    settings = rows.sparkSession.conf
     min_part_rows = int(settings.get(MIN_PART_ROWS, str(_DEFAULT_MIN_PART_ROWS)))
     most_parts = 2 * int(settings.get("spark.sql.shuffle.partitions"))
     spacing = min(_SAMPLES_PER_PART, min_part_rows)
 
-    sample = keys.sample(spacing / min_part_rows, seed=1).persist()
+    sample = rows.sample(spacing / min_part_rows, seed=1)
+    sample = sample.select(group_hash.alias("_group"), sort_key).persist()
     try:
         sizes = sample.groupBy("_group").count()
         total, largest = sizes.agg(F.sum("count"), F.max("count")).first()

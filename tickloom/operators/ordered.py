@@ -7,17 +7,18 @@ front or back. An ordinary window over the seeded slice gives the answer for the
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.functions.times import period_of
 from tickloom.operators.checks import require_positive
-from tickloom.operators.crowding import PART, split_crowded
+from tickloom.operators.crowding import IS_CUT, PART, split_crowded
 from tickloom.operators.series import Series
 
 Merge = Callable[[Column | str], Column]
@@ -123,7 +124,7 @@ class OrderedGroups:
         return (
             self._windowed(seeded, in_place, ["_role", *self._order])
             .where(f"_role = {_DATA}")
-            .drop("_role", *self._slices)
+            .drop("_role", IS_CUT, *self._slices)
         )
 
     def with_trailing(self, size: int, compute: Trailing, *, by_range: bool = False) -> DataFrame:
@@ -163,11 +164,6 @@ class OrderedGroups:
 
     def _seeds(self, rows: DataFrame, totals: Mapping[str, Total]) -> DataFrame:
         """For each slice, one row for all the slices before it and one for all after it."""
-        if self._slices == [PART]:
-            rows = rows.where(F.isnotnull(PART))
-        summaries = rows.groupBy(*self._by, *self._slices).agg(
-            *(total.merge(name).alias(name) for name, total in totals.items())
-        )
         seeds = []
         for role, direction, scopes in (
             (_FRONT_SEED, self._ascending, {"so_far", "overall", "previous"}),
@@ -178,9 +174,25 @@ class OrderedGroups:
                 others = slices.rowsBetween(_FIRST, -1)
                 values = [total.merge(name).over(others).alias(name) for name, total in totals.items()]
                 seeds.append(F.struct(F.lit(role).alias("_role"), *values))
-        return summaries.withColumn("_seeds", F.array(*seeds)).select(
-            *self._by, *self._slices, F.inline("_seeds")
-        )
+        summaries = self._summaries(rows, totals).withColumn("_seeds", F.array(*seeds))
+        return summaries.select(*self._by, *self._slices, F.inline("_seeds"))
+
+    def _summaries(self, rows: DataFrame, totals: Mapping[str, Total]) -> DataFrame:
+        """Each slice's own totals."""
+
+        def summarize(source: DataFrame, names: Iterable[str]) -> DataFrame:
+            merged = (totals[name].merge(name).alias(name) for name in names)
+            return source.groupBy(*self._by, *self._slices).agg(F.count("*").alias("_rows"), *merged)
+
+        if self._slices == [PART]:
+            rows = rows.where(IS_CUT)
+        structs = [name for name in totals if isinstance(rows.schema[name].dataType, StructType)]
+        summaries = summarize(rows, (name for name in totals if name not in structs))
+        # Spark sorts rows to aggregate a struct, so it is given only those that have one.
+        for name in structs:
+            sparse = summarize(rows.where(F.isnotnull(name)), [name])
+            summaries = summaries.unionByName(sparse, allowMissingColumns=True)
+        return summarize(summaries, totals) if structs else summaries
 
 
 def _column(value: Column | str) -> Column:

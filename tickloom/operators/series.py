@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
 
@@ -13,17 +12,23 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import HOUR, interval
 
 
-@dataclass(frozen=True)
 class Series:
     """Rows partitioned by ``by`` and sorted ascending by ``order``.
 
     ``place_column`` holds each row's place if the partitions are only blocks of a longer series.
     """
 
-    by: Sequence[str]
-    order: Sequence[str]
-    nulls_last: bool = False
-    place_column: str | None = None
+    def __init__(
+        self,
+        by: Sequence[str],
+        order: Sequence[str],
+        nulls_last: bool = False,
+        place_column: str | None = None,
+    ) -> None:
+        self.by = by
+        self.order = order
+        self.nulls_last = nulls_last
+        self.place_column = place_column
 
     @cached_property
     def window(self) -> WindowSpec:

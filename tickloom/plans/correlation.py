@@ -49,13 +49,15 @@ def fit_sensitivities(returns: DataFrame, min_hours: int = MIN_SHARED_HOURS) ->
     """Per security, the least-squares line that predicts its return from its pair's."""
     moments = returns.groupBy("security_id", "ccy_pair").agg(
         F.expr("count(*) AS n_hours"),
+        F.expr("min(spot_return) < max(spot_return) AS x_varies"),
+        F.expr("min(log_return) < max(log_return) AS y_varies"),
         F.expr("avg(spot_return) AS mean_x"),
         F.expr("avg(log_return) AS mean_y"),
         F.expr("var_pop(spot_return) AS var_x"),
         F.expr("var_pop(log_return) AS var_y"),
         F.expr("covar_pop(spot_return, log_return) AS covariance"),
     )
-    return moments.where(f"n_hours >= {min_hours:d} AND var_x > 0 AND var_y > 0").selectExpr(
+    return moments.where(f"n_hours >= {min_hours:d} AND x_varies AND y_varies").selectExpr(
         "security_id",
         "ccy_pair",
         "n_hours",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.nulls import present
@@ -47,6 +47,11 @@ def busiest_securities(ticks: DataFrame, share: float = 0.005) -> DataFrame:
     )
 
 
+def _distinct_count(sketch: Column) -> Column:
+    # A sketch's estimate depends on the order of its input until it has been through a merge.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def distinct_activity(ticks: DataFrame) -> DataFrame:
     """Distinct securities and priced instants per pair and day, per pair, per day and overall.
 
@@ -67,8 +72,8 @@ def distinct_activity(ticks: DataFrame) -> DataFrame:
         sketches.cube("ccy_pair", "tick_date")
         .agg(
             F.expr("sum(n_ticks) AS n_ticks"),
-            F.expr("hll_sketch_estimate(hll_union_agg(securities)) AS est_securities"),
-            F.expr("hll_sketch_estimate(hll_union_agg(instants)) AS est_instants"),
+            _distinct_count(F.hll_union_agg("securities")).alias("est_securities"),
+            _distinct_count(F.hll_union_agg("instants")).alias("est_instants"),
         )
         .select(
             F.when(present("ccy_pair", "tick_date"), "pair_day")

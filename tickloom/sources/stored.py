@@ -7,6 +7,7 @@ readers skip.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
@@ -135,7 +136,7 @@ class DayTable(StoredTable):
         for run in runs:
             if not run.endswith(".done"):
                 listed = storage.read_first_line(self.spark, f"{self.path}/_runs/{run}") or ""
-                days = {date.fromisoformat(day) for day in listed.split()}
+                days = {date.fromisoformat(day) for day in re.findall(r"\S{10}", listed)}
                 finished = finished | days if f"{run}.done" in runs else finished - days
         return finished
 

@@ -59,8 +59,11 @@ def accumulate(
     """Upsert a micro-batch's summary into the stream's own table, exactly once."""
     if batch_id == 0:  # The backlog has nothing to merge with, and its replay writes the same.
         table.replace_partitions(summary)
-    else:
-        table.upsert(storage.materialize(summary), key, combine, update_id=f"batch {batch_id}")
+        return
+    path = f"{table.path}/_last_batch/summary"
+    summary.write.parquet(path, mode="overwrite")
+    saved = table.spark.read.schema(summary.schema).parquet(path)
+    table.upsert(saved, key, combine, update_id=f"batch {batch_id}")
 
 
 class ArrivalLog:
