@@ -1,4 +1,4 @@
-"""Small tables full of edge cases. Every row, the corrupted text included, is made up for the tests.
+"""Small tables full of edge cases. All of it, the corrupted text too, is made up for the tests.
 
 Times lie on a coarse grid, so ties and ages of exactly one hour are common. A third of each feed
 sits on one key and instant.
@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import math
 import random
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from tests.support import INF, NAN, at
 
 _VALUES = {"AVO": 1.0, "BEX": 1.3, "CIR": 0.4, "DUV": 7.0, "ELQ": 2.0, "XEB": 5.0, "YUN": 3.0}
 _PAIRS = ["AVOBEX", "BEXAVO", "BEXCIR", "CIRAVO", "DUVBEX", "CIRDUV", "ELQDUV", "XEBYUN"]
 _ODD_PAIRS = [None, "", " AVOBEX ", "avobex", "AVOAVO", "AVOBEX\n", 'A;"B",\\', "#x\r\ny", "\\N"]
-_SECURITIES = ["sec_1", "sec_10", "sec_2", "é;\"x\"", "", "\U0001f4c8", "Ｓ"]
+_SECURITIES = ["sec_1", "sec_10", "sec_2", 'é;"x"', "", "\U0001f4c8", "Ｓ"]
 _ODD_NUMBERS = [None, NAN, INF, -INF, 0.0, -3.5]
 _ODD_TIMES = [
     None,
@@ -50,13 +50,13 @@ _RULE_FILES = [
     (
         "b.csv",
         at(0),
-        '﻿note,"conversion_factor",ccy_pair,convert_price\r\n"a, ""b""",-2.5,AVOBEX,tRuE\r\n'
+        '\ufeffnote,"conversion_factor",ccy_pair,convert_price\r\n"a, ""b""",-2.5,AVOBEX,tRuE\r\n'
         '\r\n,1e3,BEXCIR,true\r\nx,5\r\n,"",CIRAVO,true,surplus\r\n,7, AVOBEX ,true\r\n \r\n,,,',
     ),
     ("a2.csv", at(0), "ccy_pair,convert_price,conversion_factor\nAVOBEX,false,\n"),
     ("c.csv", at(5), "ccy_pair,convert_price,factor\nAVOBEX,true,3\n"),
     ("d.csv", at(6), ""),
-    ("e.csv", at(7), 'conversion_factor,convert_price,ccy_pair\n0,TRUE,"BEXCIR"\n1.,true,X\n1,no,Y'),
+    ("e.csv", at(7), 'conversion_factor,convert_price,ccy_pair\n0,TRUE,"BEXCIR"\n1.,true,X\n,no,Y'),
     ("f.csv", at(8), "\nccy_pair,convert_price,conversion_factor\nAVOBEX,true,3"),
 ]
 
@@ -122,11 +122,13 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
             if is_clean:
                 snapshots.append((at(hour), security, *prices))
             elif rng.random() > 0.015 and not (number == 2 and 50 < hour < 58):
-                time = sometimes(at(hour), [*_ODD_TIMES, at(hour, microseconds=1), at(hour + 0.5)], 0.02)
+                off_hour = [at(hour, microseconds=1), at(hour + 0.5)]
+                time = sometimes(at(hour), _ODD_TIMES + off_hour, 0.02)
                 row = (time, security, *(sometimes(price, _ODD_NUMBERS, 0.015) for price in prices))
                 snapshots += [row] * (2 if rng.random() < 0.03 else 1)
     snapshots += [(at(hour + 0.25), "quarter past", None, 5.0 + hour, 9.0) for hour in range(25)]
-    snapshots += [(at(h), "doubled ends", 1.0, 2.0 + h, 30.0) for h in (0, 0, *range(3, 20), 19, 19)]
+    doubled_ends = (0, 0, *range(3, 20), 19, 19)
+    snapshots += [(at(hour), "doubled ends", 1.0, 2.0 + hour, 30.0) for hour in doubled_ends]
     snapshots += [(at(40), "sec_1", 1.0, rng.choice([2.0, 2.0, None]), 3.0) for _ in range(700)]
 
     ticks = []
@@ -137,14 +139,15 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         price = sometimes(round(level * rng.gauss(1, 0.03), 1), [*_ODD_NUMBERS, 1e4], 0.1)
         pair = sometimes(_PAIRS[number], _PAIRS + _ODD_PAIRS, 0.15)
         ticks.append((time, sometimes(security, [None, "lone"]), price, pair))
-    ticks += [(at(1), "sec_1", rng.choice([9.5, 9.5, 9.5, 9.7, None]), "AVOBEX") for _ in range(700)]
+    hot_prices = [9.5, 9.5, 9.5, 9.7, None]
+    ticks += [(at(1), "sec_1", rng.choice(hot_prices), "AVOBEX") for _ in range(700)]
     ticks += [(None, "sec_2", float(n % 3), "AVOBEX") for n in range(60)]
 
     def received() -> datetime | None:
         return rng.choice([None, at(100), at(101)])
 
     revised_quotes = [spoil(quote(time, rng.choice(_PAIRS))) for time, *_ in rng.sample(quotes, 90)]
-    revised_quotes += [(time, pair, 0.5) for time, pair, _ in rng.sample(quotes + revised_quotes, 60)]
+    revised_quotes += [(*row[:2], 0.5) for row in rng.sample(quotes + revised_quotes, 60)]
     revised_snapshots = [
         (
             sometimes(at(rng.randrange(-62, 58, 3)), [None, at(0.5)], 0.1),

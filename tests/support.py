@@ -147,6 +147,14 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-7) -> None:
 def assert_matches_sql(result, sql: str, folder: str) -> None:
     """Compare a DataFrame's column names, types and rows with those of a DuckDB query."""
     actual, expected = result.toArrow(), run_sql(sql, folder)
-    assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
-    assert actual.schema.types == expected.schema.types, (actual.schema.types, expected.schema.types)
-    assert_same_rows(actual, expected)
+    got, wanted = (list(zip(t.column_names, t.schema.types)) for t in (actual, expected))
+    assert got == wanted, f"{got} != {wanted}"
+    assert_same_rows(_without(actual, expected), _without(expected, actual))
+
+
+def _without(rows: pa.Table, others: pa.Table) -> pa.Table:
+    """The rows that have no exact twin among the others, and so need the slower comparison."""
+    with duckdb.connect() as connection:
+        connection.register("these", rows)
+        connection.register("those", others)
+        return connection.sql("FROM these EXCEPT ALL FROM those").to_arrow_table()

@@ -26,7 +26,8 @@ def test_adjust_prices_as_its_own_process_with_default_paths(tmp_path, monkeypat
     quotes = {"timestamp": [at(-0.5)], "ccy_pair": "AVOBEX", "spot_mid_rate": 0.002}
     pd.DataFrame(ticks).to_parquet(data / "price_ticks.parquet")
     pd.DataFrame(quotes).to_parquet(data / "spot_quotes.parquet")
-    (data / "ccy_rules.csv").write_text("ccy_pair,conversion_factor,convert_price\nAVOBEX,1000,True")
+    rules = {"ccy_pair": ["AVOBEX"], "conversion_factor": 1000, "convert_price": True}
+    pd.DataFrame(rules).to_csv(data / "ccy_rules.csv", index=False)
     monkeypatch.setenv("PYTHONPATH", str(Path(cli.__file__).parents[1]))
     command = [sys.executable, "-m", "tickloom", "adjust-prices"]
     subprocess.run(command, cwd=tmp_path, check=True, timeout=300)
@@ -49,7 +50,8 @@ def test_rolling_stdev_with_integer_prices_and_unpadded_bounds(spark, tmp_path,
         tmp_path / "in.parq", partition_cols=["day"] if is_partitioned else None
     )
     command = [
-        *("rolling-stdev", "--input-file", f"{tmp_path}/in.parq", "--output-file", f"{tmp_path}/out"),
+        "rolling-stdev",
+        *("--input-file", f"{tmp_path}/in.parq", "--output-file", f"{tmp_path}/out"),
         *("--start-date", "2021-11-2 00:00:00", "--end-date", "2021-11-2 1:00"),
         *("--lookback-days", "1", "--rolling-window", "3"),
         *(["--date-column", "day"] if is_partitioned else []),

@@ -28,7 +28,7 @@ CASES = {
 
 
 def snapshots(spark, **series):
-    rows = [(at(hour), name, bid, bid, bid) for name, points in series.items() for hour, bid in points]
+    rows = [(at(hour), name, bid, bid, bid) for name in series for hour, bid in series[name]]
     return frame(spark, rows, SNAPSHOTS)
 
 
@@ -45,7 +45,8 @@ def test_window_of_three(last_rows, case):
 
 def test_thirty_hours_give_eleven_windows_unless_one_is_missing(spark):
     whole = [(hour, 100 + hour) for hour in range(30)]
-    report = rows_of(deviation_report(snapshots(spark, whole=whole, broken=whole[:15] + whole[16:])))
+    broken = whole[:15] + whole[16:]
+    report = rows_of(deviation_report(snapshots(spark, whole=whole, broken=broken)))
     blank, full = (False, None, None, None), (True, *[math.sqrt(35)] * 3)
     assert [row[2:] for row in report] == [blank] * 29 + [blank] * 19 + [full] * 11
 

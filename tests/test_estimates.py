@@ -31,7 +31,8 @@ def assert_busiest(result, securities):
 
 def test_busiest_securities(spark, folder):
     named = run_sql("SELECT security_id FROM price_ticks WHERE security_id IS NOT NULL", folder)
-    assert_busiest(rows_of(estimates.approx_busiest_securities(spark, folder)), named[0].to_pylist())
+    result = rows_of(estimates.approx_busiest_securities(spark, folder))
+    assert_busiest(result, named["security_id"].to_pylist())
 
 
 def test_busiest_securities_stand_out_from_far_more_names_than_the_sketch_holds(spark):
@@ -66,7 +67,8 @@ def test_repeats_and_order_do_not_change_distinct_estimates(spark):
     once = rows_of(estimates.distinct_activity(frame(spark, rows, TICKS).coalesce(1)))
     assert all(abs(row[4] / 9000 - 1) < 0.03 and abs(row[5] / 30_000 - 1) < 0.03 for row in once)
     for partitions in (1, 5):
-        twice = estimates.distinct_activity(frame(spark, rows[::-1] * 2, TICKS).coalesce(partitions))
+        doubled = frame(spark, rows[::-1] * 2, TICKS).coalesce(partitions)
+        twice = estimates.distinct_activity(doubled)
         assert_same_rows(twice, [(*row[:3], 2 * row[3], *row[4:]) for row in once])
 
 

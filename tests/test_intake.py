@@ -13,7 +13,8 @@ def test_text_ticks_go_to_a_tick_table_or_to_the_quarantine(spark, tmp_path):
     load_text_ticks(frame(spark, rows, SCHEMAS["text_price_ticks"]), table, quarantine)
     assert spark.read.parquet(table).dtypes == frame(spark, [], TICKS).dtypes
     assert rows_of(spark.read.parquet(table)) == [(at(), "s", 1.0, "p")]
-    assert_same_rows(spark.read.parquet(quarantine), [(*rows[1], "missing"), (*rows[2], "unreadable")])
+    rejected = [(*rows[1], "missing"), (*rows[2], "unreadable")]
+    assert_same_rows(spark.read.parquet(quarantine), rejected)
 
 
 def test_validation_loses_no_row_and_its_clean_table_stays_clean(spark, awkward_folder, tmp_path):

@@ -220,9 +220,10 @@ def test_regimes_alternate_and_do_not_overlap(spark, folder):
 
 
 def test_a_stressed_regime_foretells_larger_moves_in_the_next_hour(spark, sample_folder):
+    spells = rows_of(regimes.volatility_regimes(spark, sample_folder))
     regime_before = {
         (security, start + (n + 1) * HOUR): regime
-        for security, start, end, regime, *_ in rows_of(regimes.volatility_regimes(spark, sample_folder))
+        for security, start, end, regime, *_ in spells
         for n in range((end - start) // HOUR + 1)
     }
     sql = f"""SELECT security_id, snap_time,

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import INF, NAN, assert_same_rows, at, frame, rows_of
-from tickloom.functions.times import HOUR
+from tickloom.functions.times import HOUR, period_start
 from tickloom.operators.asof import asof_join
 from tickloom.operators.crowding import IS_CUT, PART, split_crowded
 from tickloom.operators.hourly import HourlySeries
@@ -65,7 +65,8 @@ def test_asof_join_takes_the_latest_and_then_the_highest(spark, left, right, tol
 @given(points, points, tolerances)
 def test_interval_join_lists_the_band_or_pads_once(spark, left, right, tolerance):
     sides = frame(spark, left, LEFT), frame(spark, right, RIGHT)
-    expected = [row + found for row in left for found in band(row, right, tolerance) or [(None, None)]]
+    padding = [(None, None)]
+    expected = [row + found for row in left for found in band(row, right, tolerance) or padding]
     assert_same_rows(interval_join(*sides, **SIDES, tolerance=tolerance), expected)
 
 
@@ -128,7 +129,8 @@ def test_totals_carry_across_periods_and_parts(spark, crowded, period, copies):
             (key, time, sizes[n], n + 1, around[n], around[n + 2], sum(sizes[n:]), sum(sizes))
             for n, time in enumerate(times)
         ]
-    groups = OrderedGroups(frame(spark, rows, LEFT), ["key"], ["time", "size"], period=period)
+    spread_by = period_start("time", period) if period else None
+    groups = OrderedGroups(frame(spark, rows, LEFT), ["key"], ["time", "size"], spread_by=spread_by)
     totals = groups.with_totals(
         number=place(),
         before=previous("time"),

@@ -59,7 +59,7 @@ def test_unusable_parquet_is_an_error(spark, tmp_path, columns, message):
     "text",
     [
         "ccy_pair,convert_price,conversion_factor\nAVOBEX,True,10\nAVOCIR,False,\n,,2.5\n",
-        "﻿conversion_factor,note,convert_price,ccy_pair\r\n"
+        "\ufeffconversion_factor,note,convert_price,ccy_pair\r\n"
         '10.0,"a, ""b""",TRUE,AVOBEX\r\n\r\n"",,false,"AVOCIR"\r\n2.5,,,',
     ],
 )
@@ -110,7 +110,7 @@ def test_a_report_never_replaces_anything_else(spark, tmp_path, name):
 
 def test_rule_files_mark_each_line_that_cannot_be_used(spark):
     content = (
-        '﻿note,conversion_factor,ccy_pair,convert_price\r\n"a, ""b""",-2.5," A""B",tRuE\r\n'
+        '\ufeffnote,conversion_factor,ccy_pair,convert_price\r\n"a, ""b""",-2.5," A""B",tRuE\r\n'
         "\r\n,1e3,B,true\r\nshort,5\r\n,,C,,surplus\r\n,1,D,yes"
     )
     files = [("a", at(), content), ("b", at(), "ccy_pair,factor\nE,1"), ("c", at(), "")]
@@ -134,7 +134,8 @@ def test_a_feed_partitioned_by_date_opens_only_the_days_asked_for(spark, tmp_pat
     assert read_table(spark, folder, "price_ticks").columns == ticks.columns
     for file in tmp_path.glob(f"*/tick_date={at(24).date()}/*.parquet"):
         file.write_text("unreadable, so that opening it would fail")
-    assert rows_of(read_feed_days(spark, folder, "price_ticks", [at().date()])) == [(at(), "s", 1, "p")]
+    one_day = read_feed_days(spark, folder, "price_ticks", [at().date()])
+    assert rows_of(one_day) == [(at(), "s", 1.0, "p")]
 
 
 def session_on(master: str, conf: dict):

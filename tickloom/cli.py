@@ -111,7 +111,7 @@ def _build_parser() -> argparse.ArgumentParser:
         defaults = {key: p.default for key, p in parameters.items() if p.default is not p.empty}
         added.set_defaults(job=job, **defaults)
         if "folder" in parameters:
-            added.add_argument("--from", dest="folder", required=True, help="folder of input tables")
+            added.add_argument("--from", dest="folder", required=True, help="folder of tables")
             added.add_argument("--to", dest="table", required=True, help="where the result lies")
         return added
 

@@ -70,15 +70,21 @@ def period_of(time: Column, period: timedelta) -> Column:
     return F.when(time.isNotNull(), bounds)
 
 
-def hour_start(time: Column) -> Column:
-    """The last whole hour at or before a time."""
-    return period_of(time, HOUR)["start"]
+def period_start(time: str, period: timedelta) -> Column:
+    """The start of the period that holds the named time."""
+    return period_of(F.col(time), period)["start"]
 
 
-def hour_ceiling(time: Column) -> Column:
-    """The first whole hour at or after a time."""
-    hour = period_of(time, HOUR)
-    return F.when(hour["start"] == time, time).otherwise(hour["end"])
+def hour_start(time: str) -> Column:
+    """The last whole hour at or before the named time."""
+    return period_start(time, HOUR)
+
+
+def hour_ceiling(time: str) -> Column:
+    """The first whole hour at or after the named time."""
+    moment = F.col(time)
+    hour = period_of(moment, HOUR)
+    return F.when(hour["start"] == moment, moment).otherwise(hour["end"])
 
 
 def widen_days(days: Iterable[date], before: int = 0, after: int = 0) -> list[date]:

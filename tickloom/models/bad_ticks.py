@@ -41,7 +41,7 @@ def _hourly_levels(ticks: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per security and hour with ticks: its ``level``, and its relative ``noise`` around that."""
     quartiles = (
         ticks.where(present("security_id", "timestamp") & is_finite("price"))
-        .groupBy("security_id", hour_start(F.col("timestamp")).alias("snap_time"))
+        .groupBy("security_id", hour_start("timestamp").alias("snap_time"))
         .agg(
             F.expr("percentile_approx(price, array(0.25, 0.5, 0.75), 100) AS quartiles"),
             F.expr("count(*) AS n_ticks"),
@@ -68,16 +68,16 @@ def _hourly_levels(ticks: DataFrame, snapshots: DataFrame) -> DataFrame:
         }
     ).withColumn("level", middle_of_three(*(F.get("witnesses", n) for n in range(3))))
 
-    miss = "try_divide(abs(quartiles[0] - level) + abs(quartiles[2] - level), 2 * abs(level) * slack)"
+    distance = "(abs(quartiles[0] - level) + abs(quartiles[2] - level)) / 2"
     usual = F.expr("percentile_approx(miss, 0.5, 1000)")
     whole_history = Window.partitionBy("security_id")
     same_day = Window.partitionBy("security_id", hour.cast("date"))
     on_a_full_day = F.when(F.count("miss").over(same_day) >= 8, usual.over(same_day))
     # 1.5 turns a median absolute error into a standard deviation.
-    noise = F.greatest(1.5 * F.greatest(usual.over(whole_history), on_a_full_day), F.lit(_LEAST_NOISE))
+    noise = F.greatest(1.5 * usual.over(whole_history), 1.5 * on_a_full_day, F.lit(_LEAST_NOISE))
     return (
         levels.where(present("quartiles"))
-        .selectExpr(*_KEY, "level", "slack", f"{miss} AS miss")
+        .selectExpr(*_KEY, "level", "slack", f"try_divide({distance}, abs(level) * slack) AS miss")
         .select(*_KEY, "level", (noise * F.col("slack")).alias("noise"))
     )
 
@@ -106,11 +106,12 @@ def score_ticks(ticks: DataFrame, snapshots: DataFrame, quotes: DataFrame) -> Da
         .join(spot_moves, ["ccy_pair", "snap_time"], "left")
         .selectExpr(*_KEY, "level", "noise", "level * exp(nvl(slope * spot_return, 0)) AS drifted")
     )
+    # The spot move may have come before the tick or after it, so the kinder reading counts.
+    nearer_reading = F.expr("if(abs(price - drifted) < abs(price - level), drifted, level)")
     judged = (
-        ticks.withColumn("snap_time", hour_start(F.col("timestamp")))
+        ticks.withColumn("snap_time", hour_start("timestamp"))
         .join(normal, _KEY, "left")
-        # The spot move may have come before the tick or after it, so the kinder reading counts.
-        .selectExpr("*", "if(abs(price - drifted) < abs(price - level), drifted, level) AS expected_price")
+        .withColumn("expected_price", nearer_reading)
         .selectExpr("*", "try_divide(price - expected_price, abs(expected_price)) AS error")
     )
     chance = F.coalesce(_bad_print_chance(F.col("error"), F.col("noise")), F.lit(_BAD_SHARE))

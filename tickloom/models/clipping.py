@@ -32,7 +32,7 @@ def _clip(returns: np.ndarray, limit: float, min_returns: int) -> Iterator[tuple
 def clip_volatility(snapshots: DataFrame, limit: float = 3.0, min_returns: int = 20) -> DataFrame:
     """Drop the hourly returns beyond ``limit`` deviations, again and again until none is.
 
-    Each security iterates on its own in one task, so a slow one costs no further pass over the rest.
+    Each security iterates on its own, so a slow one costs no further pass over the others.
     """
     if limit < 1:
         raise ValueError(f"a limit of {limit} deviations could drop every return")

@@ -33,6 +33,7 @@ def security_traits(snapshots: DataFrame) -> DataFrame:
         ["security_id"],
         "spread",
         "typical_spread",
+        spread_by=F.expr("signum(spread) * rint(4 * log1p(abs(spread) * 1e9))"),
     )
     return moves.join(spreads, "security_id").where(
         is_finite_positive(F.col("typical_move")) & is_finite_positive(F.col("typical_spread"))
@@ -42,10 +43,10 @@ def security_traits(snapshots: DataFrame) -> DataFrame:
 def _grid_summary(points: DataFrame) -> np.ndarray:
     """The mean x, mean y and count of the points in each square of a grid laid over them."""
     extent = points.selectExpr("greatest(max(x) - min(x), max(y) - min(y))").scalar()
-    squares = [F.floor(F.try_divide(axis, extent) * _GRID_SIDE).alias(f"{axis}_square") for axis in "xy"]
-    summary = points.select("x", "y", *squares).groupBy("x_square", "y_square")
+    square = F.array(*(F.floor(F.try_divide(axis, extent) * _GRID_SIDE) for axis in ("x", "y")))
+    summary = points.withColumn("square", square).groupBy("square")
     rows = summary.agg(F.avg("x"), F.avg("y"), F.count("*")).collect()
-    return np.array(sorted(row[2:] for row in rows), dtype=float).reshape(-1, 3)
+    return np.array(sorted(row[1:] for row in rows), dtype=float).reshape(-1, 3)
 
 
 def _starting_centres(summary: np.ndarray, k: int) -> np.ndarray:

@@ -33,7 +33,7 @@ _PLAUSIBLE_LOG_RANGE = (-1.5, 3.5)
 
 
 def _features(snapshots: DataFrame, window: int) -> DataFrame:
-    """Per hour with a positive deviation: the features, from that hour or earlier, and the outcome."""
+    """Per hour with a positive deviation: features from that hour or earlier, and the outcome."""
     hours = security_hours()
     move, typical, deviation = F.col("move"), F.col("typical"), F.col("current_stdev")
     level = middle_of_three(*(F.col(f"mid_{n}") for n in range(3)))
@@ -89,16 +89,22 @@ def train_forecast(snapshots: DataFrame, window: int = DEFAULT_WINDOW) -> dict[s
 def apply_forecast(
     snapshots: DataFrame, weights: Mapping[str, float], window: int = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Each positive deviation, its forecast one window later, and what came true if that is known."""
+    """Each positive deviation, its forecast one window later, and what came true, if known."""
     score = sum(F.col(name) * weight for name, weight in weights.items())
     forecast = F.col("unit") * F.exp(score)
     predicted = F.when(is_finite_positive(forecast), forecast).otherwise(F.col("current_stdev"))
     return _features(snapshots, window).select(
-        "security_id", "snap_time", "current_stdev", predicted.alias("predicted_stdev"), "actual_stdev"
+        "security_id",
+        "snap_time",
+        "current_stdev",
+        predicted.alias("predicted_stdev"),
+        "actual_stdev",
     )
 
 
-def backtest_forecast(snapshots: DataFrame, training_end: str | datetime = TRAINING_END) -> DataFrame:
+def backtest_forecast(
+    snapshots: DataFrame, training_end: str | datetime = TRAINING_END
+) -> DataFrame:
     """Train on the snapshots before ``training_end``, and forecast from then on."""
     is_training = F.col("snap_time") < time_literal(parse_bound(training_end))
     weights = train_forecast(snapshots.where(is_training))

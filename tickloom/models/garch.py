@@ -1,6 +1,9 @@
 """GARCH(1,1) per security, with the long-run variance fixed at the mean squared return.
 
-After a return ``r`` with variance ``v`` comes ``(1 - alpha - beta) * base + alpha * r**2 + beta * v``.
+After a return ``r`` with variance ``v`` comes the variance::
+
+    (1 - alpha - beta) * base + alpha * r**2 + beta * v
+
 In units of ``base`` that is ``1 + alpha * memory``, where the memory depends on ``beta`` alone. So
 one recurrence per ``beta`` serves every ``alpha``, and a whole grid is cheap to try.
 """
@@ -50,7 +53,7 @@ def _best_on_grid(
 
 
 def _fit(_hours: np.ndarray, returns: np.ndarray, min_returns: int) -> Iterator[tuple]:
-    """Search a coarse grid, since the likelihood can have several peaks, then climb from its best."""
+    """Search a coarse grid, as the likelihood can have several peaks, and climb from its best."""
     base = float(np.mean(returns**2))
     if len(returns) < min_returns or base == 0:
         return

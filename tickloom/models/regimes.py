@@ -81,7 +81,8 @@ def fit_regimes(levels: DataFrame) -> RegimeModel:
 
     def split_at(boundary: float) -> RegimeModel:
         is_high = stress >= boundary
-        low, high = (float(np.average(stress, weights=counts * side)) for side in (~is_high, is_high))
+        low = float(np.average(stress, weights=counts * ~is_high))
+        high = float(np.average(stress, weights=counts * is_high))
         variance = np.average((stress - np.where(is_high, high, low)) ** 2, weights=counts)
         return RegimeModel(low, high, float(variance), float(np.average(is_high, weights=counts)))
 

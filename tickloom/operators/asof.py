@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.nulls import present
-from tickloom.functions.times import DAY, MICROSECOND, interval, steps_between
+from tickloom.functions.times import DAY, MICROSECOND, interval, period_start, steps_between
 from tickloom.operators.cells import CELL, cell_width, in_cells, in_reached_cells
 from tickloom.operators.checks import require_joinable, require_positive
 from tickloom.operators.ordered import OrderedGroups, ahead, following, so_far
@@ -49,13 +49,14 @@ def asof_join(
         F.struct(*added).alias("_match"),
         F.lit(False).alias("_is_left"),
     )
-    group = list(by)
-    if tolerance is not None:
+    if tolerance is None:
+        group, spread_by = by, period_start(left_time, period)
+    else:
         require_positive(tolerance=tolerance)
         width = cell_width(tolerance)
         probes = in_cells(probes, left_time, width)
         candidates = in_reached_cells(candidates, left_time, width, tolerance)
-        group = [CELL, *by]
+        group, spread_by = [CELL, *by], None
 
     order = [left_time, "_is_left"]
     totals = {"_match": so_far(F.max, "_match")}
@@ -67,7 +68,7 @@ def asof_join(
         is_kept &= ~F.equal_null("_next_instant", instant)
 
     timeline = probes.unionByName(candidates, allowMissingColumns=True)
-    groups = OrderedGroups(timeline, group, order, period=period if tolerance is None else None)
+    groups = OrderedGroups(timeline, group, order, spread_by=spread_by)
     matched = groups.with_totals(**totals).where(is_kept)
     if tolerance is not None:
         match = F.col("_match")
@@ -89,7 +90,7 @@ def interpolate(
 
     ``before_time`` is the time of the latest point at or before it and ``after_time`` that of the
     earliest point after it, each less than ``tolerance`` away. ``estimate`` lies on the straight
-    line between the two, or is the value of the only one. Of simultaneous points the highest counts.
+    line between the two, or is the value of the only one. Of simultaneous points the highest wins.
     """
     require_positive(tolerance=tolerance)
     width = cell_width(tolerance)

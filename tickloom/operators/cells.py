@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import HOUR, interval, period_of
+from tickloom.functions.times import HOUR, interval, period_of, period_start
 
 CELL = "_cell"
 
@@ -26,7 +26,7 @@ def cell_width(reach: timedelta) -> timedelta:
 
 def in_cells(rows: DataFrame, time: str, width: timedelta) -> DataFrame:
     """Add ``CELL``, the start of the row's cell; null for a row without a time."""
-    return rows.withColumn(CELL, period_of(F.col(time), width)["start"])
+    return rows.withColumn(CELL, period_start(time, width))
 
 
 def in_reached_cells(
@@ -40,8 +40,8 @@ def in_reached_cells(
     start, end = F.col("_bounds.start"), F.col("_bounds.end")
     cells = F.when(moment + interval(reach) >= end, F.array(start, end)).otherwise(F.array(start))
     if both_ways:
-        reaches_back = moment - interval(reach) < start
-        cells = F.when(reaches_back, F.array_append(cells, start - interval(width))).otherwise(cells)
+        with_previous = F.array_append(cells, start - interval(width))
+        cells = F.when(moment - interval(reach) < start, with_previous).otherwise(cells)
     return (
         rows.withColumn("_bounds", period_of(moment, width))
         .withColumn(CELL, F.explode(cells))

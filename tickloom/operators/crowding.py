@@ -58,7 +58,7 @@ def split_crowded(
         return None
     most_cuts, has_tied_cuts = cuts.selectExpr(
         "coalesce(max(size(_cuts)), 0)",
-        "bool_or(size(array_distinct(transform(_cuts._order, cut -> xxhash64(cut)))) < size(_cuts))",
+        "bool_or(size(array_distinct(transform(_cuts._order, c -> xxhash64(c)))) < size(_cuts))",
     ).first()
     if has_tied_cuts:
         drawn = _draw_lots(rows, F.xxhash64(group_hash, sort_key), cuts)
@@ -85,12 +85,10 @@ def _draw_lots(rows: DataFrame, tie: Column, cuts: DataFrame) -> DataFrame:
     Only those rows are stored, so that a retried task and a second reader see the same draw.
     """
     cut_points = cuts.selectExpr("_group", "explode(_cuts._order) AS _order")
-    ties = cut_points.groupBy(F.xxhash64("_group", "_order").alias("_tie")).count().where("count > 1")
-    tied, untied = (
-        rows.join(F.broadcast(ties), tie == F.col("_tie"), how) for how in ("left_semi", "left_anti")
-    )
-    lots = materialize(tied.withColumn("_lot", F.rand()))
-    return untied.withColumn("_lot", F.lit(0.0)).unionByName(lots)
+    repeats = cut_points.groupBy(F.xxhash64("_group", "_order").alias("_tie")).count()
+    ties, is_tied = F.broadcast(repeats.where("count > 1")), tie == F.col("_tie")
+    tied = materialize(rows.join(ties, is_tied, "left_semi").withColumn("_lot", F.rand()))
+    return rows.join(ties, is_tied, "left_anti").withColumn("_lot", F.lit(0.0)).unionByName(tied)
 
 
 def _find_cuts(rows: DataFrame, group_hash: Column, sort_key: Column) -> DataFrame | None:

@@ -39,7 +39,7 @@ class HourlySeries(Series):
     def with_stdev(
         self, rows: DataFrame, value: str, hours: int, name: str, mean_name: str | None = None
     ) -> DataFrame:
-        """Add a value's deviation over the last ``hours``, and if wanted its mean; null in a gap."""
+        """Add a value's deviation, and perhaps its mean, over the last ``hours``; null in a gap."""
         flagged = rows.withColumn("_is_whole", self.has_hours(hours))
         moments, is_whole = RollingMoments(flagged, self, [value], hours), F.col("_is_whole")
         statistics = {mean_name: moments.mean(value)} if mean_name else {}
@@ -47,7 +47,9 @@ class HourlySeries(Series):
         gated = {key: F.when(is_whole, statistic) for key, statistic in statistics.items()}
         return moments.with_columns(gated).drop("_is_whole")
 
-    def with_exponential_mean(self, rows: DataFrame, name: str, value: Column, decay: float) -> DataFrame:
+    def with_exponential_mean(
+        self, rows: DataFrame, name: str, value: Column, decay: float
+    ) -> DataFrame:
         """Add ``name``: the first value, and from then on ``decay * last + (1 - decay) * value``.
 
         Unrolled, the recurrence is a running sum with growing weights, which a window computes

@@ -45,25 +45,16 @@ def interval_join(
     both_cells = probes.withColumn(CELL, F.explode(F.array(cell - width, cell)))
     matched = both_cells.join(points, [*by, CELL]).where(in_band)
 
-    # A band that holds any row holds the first or the last row of some cell.
-    edges = (
-        points.groupBy(*by, CELL)
-        .agg(F.min(right_time).alias("_first"), F.max(right_time).alias("_last"))
-        .select(
-            F.inline(
-                F.array(
-                    *(
-                        F.struct(
-                            F.struct(*by, start.alias(CELL)).alias("_seen_from"),
-                            F.col(edge).alias(right_time),
-                        )
-                        for start, edge in ((cell, "_first"), (cell + width, "_last"))
-                    )
-                )
-            )
-        )
+    # A band that holds any row holds the first row of its own cell or the last of the cell before.
+    cells = points.groupBy(*by, CELL).agg(
+        F.min(right_time).alias("_first"), F.max(right_time).alias("_last")
+    )
+    first, last = (
+        F.struct(F.struct(*by, start.alias(CELL)).alias("_viewer"), F.col(edge).alias(right_time))
+        for start, edge in ((cell, "_first"), (cell + width, "_last"))
     )
-    unmatched = probes.join(edges, (F.struct(*by, CELL) == F.col("_seen_from")) & in_band, "left_anti")
+    edges = cells.select(F.inline(F.array(first, last)))
+    unmatched = probes.join(edges, (F.struct(*by, CELL) == F.col("_viewer")) & in_band, "left_anti")
     added = [name for name in right.columns if name not in by]
     return matched.unionByName(unmatched, allowMissingColumns=True).select(*left.columns, *added)
 

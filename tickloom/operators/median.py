@@ -11,11 +11,19 @@ from tickloom.operators.ordered import OrderedGroups, overall, place
 
 
 def aggregate_with_median(
-    rows: DataFrame, by: Sequence[str], value: str, name: str, *others: Column
+    rows: DataFrame,
+    by: Sequence[str],
+    value: str,
+    name: str,
+    *others: Column,
+    spread_by: Column | None = None,
 ) -> DataFrame:
-    """Per group, the median of the non-null values as ``name``, and any other aggregates."""
-    ranked = OrderedGroups(rows, by, [value], nulls_last=True).with_totals(
-        _place=place(), _count=overall(F.sum, F.isnotnull(value).cast("int"))
-    )
+    """Per group, the median of the non-null values as ``name``, and any other aggregates.
+
+    ``spread_by`` is a coarse form of the value, by which long groups are spread over tasks.
+    """
+    groups = OrderedGroups(rows, by, [value], spread_by=spread_by, nulls_last=True)
+    n_values = overall(F.sum, F.isnotnull(value).cast("int"))
+    ranked = groups.with_totals(_place=place(), _count=n_values)
     is_middle = F.expr("abs(2 * _place - _count - 1) <= 1")
     return ranked.groupBy(*by).agg(F.avg(F.when(is_middle, F.col(value))).alias(name), *others)

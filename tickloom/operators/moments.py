@@ -11,7 +11,7 @@ measured from the run's *origin*, its own last value, so they are small, and zer
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ _MOST_RUNS_PER_MERGE = 7
 
 
 def _merge_steps(size: int) -> list[tuple[range, range]]:
-    """How to build a window: per step, the offsets of runs from the step before and of single rows."""
+    """For each step, the offsets of the previous step's runs and of single rows to add up."""
     if size <= _MOST_RUNS_PER_MERGE:
         return [(range(0), range(size))]
     runs = min(range(4, _MOST_RUNS_PER_MERGE + 1), key=lambda runs: (size % runs, -runs))
@@ -73,11 +73,13 @@ class RollingMoments:
     def correlation(self, first: str, second: str) -> Column:
         """Pearson's correlation; null if either value never varies."""
         a, b = self._slots[first], self._slots[second]
-        return F.expr(f"try_divide({_centred(a, b)}, sqrt({_centred(a, a)}) * sqrt({_centred(b, b)}))")
+        scale = f"sqrt({_centred(a, a)}) * sqrt({_centred(b, b)})"
+        return F.expr(f"try_divide({_centred(a, b)}, {scale})")
 
     def with_columns(self, columns: dict[str, Column]) -> DataFrame:
         """The original rows, with new columns made from these statistics."""
-        return self._rows.select(*self._columns, *(new.alias(name) for name, new in columns.items()))
+        added = (column.alias(name) for name, column in columns.items())
+        return self._rows.select(*self._columns, *added)
 
     def _merge(self, rows: DataFrame, runs: range, singles: range) -> DataFrame:
         """Add up the runs and single rows at the given offsets, each moved to this row's origin."""
@@ -111,21 +113,19 @@ class RollingMoments:
                 product = f"_product{a}_{b}"
                 terms[product].append(fetch(product, offset))
                 if offset:
-                    terms[product].append(f"{shifts[a]} * {moved_sums[b]} + {shifts[b]} * {sums[a]}")
-
-        last_value = self._series.so_far_sql
-        origins = (
-            f"_origin{v}" if runs else f"coalesce({last_value(f'last(`{name}`, true)')}, 0D) AS _origin{v}"
-            for name, v in self._slots.items()
-        )
-        lagged = rows.selectExpr(
-            *self._columns, *origins, *(f"{sql} AS {name}" for sql, name in fetched.items())
-        )
-        return lagged.selectExpr(
-            *self._columns,
-            *(f"_origin{v}" for v in self._slots.values()),
-            *(f"{' + '.join(parts)} AS {name}" for name, parts in terms.items()),
-        )
+                    terms[product] += [f"{shifts[a]} * {moved_sums[b]}", f"{shifts[b]} * {sums[a]}"]
+
+        origins = [f"_origin{v}" for v in self._slots.values()]
+        lags = [f"{sql} AS {name}" for sql, name in fetched.items()]
+        merged = [f"{' + '.join(parts)} AS {name}" for name, parts in terms.items()]
+        lagged = rows.selectExpr(*self._columns, *(origins if runs else self._origins()), *lags)
+        return lagged.selectExpr(*self._columns, *origins, *merged)
+
+    def _origins(self) -> Iterator[str]:
+        """Each value's last non-null, which lies in the window unless the window has none."""
+        for name, v in self._slots.items():
+            last_value = self._series.so_far_sql(f"last(`{name}`, true)")
+            yield f"coalesce({last_value}, 0D) AS _origin{v}"
 
 
 def _centred(a: int, b: int) -> str:

@@ -1,22 +1,20 @@
 """Windows over ordered groups of any size.
 
-A group may be spread over many tasks, by time period and by sampled cuts. Each such slice is then
-summed up in one row, and the summaries of the other slices are handed to it as a seed row at its
-front or back. An ordinary window over the seeded slice gives the answer for the whole group.
+A group may be spread over many tasks, by the caller's choice and by sampled cuts. Each such slice
+is summed up in one row, and the summaries of the other slices are handed to it as a seed row at its
+front or back. An ordinary window over the seeded slice then gives the answer for the whole group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
-from datetime import timedelta
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.times import period_of
 from tickloom.operators.checks import require_positive
 from tickloom.operators.crowding import IS_CUT, PART, split_crowded
 from tickloom.operators.series import Series
@@ -82,9 +80,9 @@ def place() -> Total:
 class OrderedGroups:
     """Rows grouped by ``by`` and sorted ascending by ``order``. Null keys form a group.
 
-    With ``period``, the first order column is a time and every group is spread over periods of
-    that length. Whatever is then still too large for a task is cut further; on a large input,
-    finding that out runs a sampling job here.
+    ``spread_by`` is a coarse form of the first order column, such as the day of a time, by which
+    every group is spread over tasks. Whatever is then still too large is cut further; on a large
+    input, finding that out runs a sampling job here.
     """
 
     def __init__(
@@ -93,7 +91,7 @@ class OrderedGroups:
         by: Sequence[str],
         order: Sequence[str],
         *,
-        period: timedelta | None = None,
+        spread_by: Column | None = None,
         nulls_last: bool = False,
     ) -> None:
         self._by = list(by)
@@ -103,10 +101,12 @@ class OrderedGroups:
         self._descending = F.desc_nulls_first if nulls_last else F.desc_nulls_last
         self._slices: list[str] = []
 
-        if period is not None:
-            rows = rows.withColumn("_period", period_of(F.col(order[0]), period)["start"])
-            self._slices.append("_period")
-        sort_key = [key for name in order for key in (F.isnull(name), name)] if nulls_last else order
+        if spread_by is not None:
+            rows = rows.withColumn("_slice", spread_by)
+            self._slices.append("_slice")
+        sort_key: Sequence[Column | str] = order
+        if nulls_last:
+            sort_key = [key for name in order for key in (F.isnull(name), name)]
         parts = split_crowded(rows, [*by, *self._slices], sort_key)
         if parts is not None:
             self._slices.append(PART)
@@ -116,11 +116,10 @@ class OrderedGroups:
         """Add a column for each total, at the cost of one shuffle of the rows."""
         if not self._slices:
             return self._windowed(self._rows, totals, self._order)
-        rows = self._rows.withColumns(
-            {name: _column(total.value) for name, total in totals.items()} | {"_role": F.lit(_DATA)}
-        )
+        values = {name: _column(total.value) for name, total in totals.items()}
+        rows = self._rows.withColumns(values | {"_role": F.lit(_DATA)})
         seeded = rows.unionByName(self._seeds(rows, totals), allowMissingColumns=True)
-        in_place = {name: Total(total.merge, name, total.scope) for name, total in totals.items()}
+        in_place = {name: replace(total, value=name) for name, total in totals.items()}
         return (
             self._windowed(seeded, in_place, ["_role", *self._order])
             .where(f"_role = {_DATA}")
@@ -130,7 +129,7 @@ class OrderedGroups:
     def with_trailing(self, size: int, compute: Trailing, *, by_range: bool = False) -> DataFrame:
         """Let ``compute`` add columns that look at a row and at most ``size - 1`` rows before it.
 
-        A group that is spread over slices is first numbered, and then dealt into overlapping blocks.
+        Groups that are spread over slices are numbered first, then dealt into overlapping blocks.
         ``by_range`` deals out whole groups in order, so that sorting by group needs no new shuffle.
         """
         require_positive(window=size)
@@ -151,14 +150,15 @@ class OrderedGroups:
     ) -> DataFrame:
         partition = Window.partitionBy(*self._by, *self._slices)
         forward = partition.orderBy(*map(self._ascending, order))
-        first_pass = {name: t.over(forward) for name, t in totals.items() if t.scope != "ahead"}
-        if len(first_pass) == len(totals):
-            return rows.withColumns(first_pass)
+        looking_ahead = [name for name, total in totals.items() if total.scope == "ahead"]
+        first = {name: totals[name].over(forward) for name in totals if name not in looking_ahead}
+        if not looking_ahead:
+            return rows.withColumns(first)
         # Spark recomputes a frame that runs to the end for every row, so walk the rows backward.
         backward = partition.orderBy(F.desc("_row"))
         return (
-            rows.withColumns(first_pass | {"_row": F.row_number().over(forward)})
-            .withColumns({name: t.over(backward) for name, t in totals.items() if t.scope == "ahead"})
+            rows.withColumns(first | {"_row": F.row_number().over(forward)})
+            .withColumns({name: totals[name].over(backward) for name in looking_ahead})
             .select(*dict.fromkeys([*rows.columns, *totals]))
         )
 
@@ -172,7 +172,7 @@ class OrderedGroups:
             if any(total.scope in scopes for total in totals.values()):
                 slices = Window.partitionBy(*self._by).orderBy(*map(direction, self._slices))
                 others = slices.rowsBetween(_FIRST, -1)
-                values = [total.merge(name).over(others).alias(name) for name, total in totals.items()]
+                values = (totals[name].merge(name).over(others).alias(name) for name in totals)
                 seeds.append(F.struct(F.lit(role).alias("_role"), *values))
         summaries = self._summaries(rows, totals).withColumn("_seeds", F.array(*seeds))
         return summaries.select(*self._by, *self._slices, F.inline("_seeds"))
@@ -181,8 +181,9 @@ class OrderedGroups:
         """Each slice's own totals."""
 
         def summarize(source: DataFrame, names: Iterable[str]) -> DataFrame:
-            merged = (totals[name].merge(name).alias(name) for name in names)
-            return source.groupBy(*self._by, *self._slices).agg(F.count("*").alias("_rows"), *merged)
+            merged = [totals[name].merge(name).alias(name) for name in names]
+            keys = [*self._by, *self._slices]
+            return source.groupBy(*keys).agg(*merged) if merged else source.select(*keys).distinct()
 
         if self._slices == [PART]:
             rows = rows.where(IS_CUT)

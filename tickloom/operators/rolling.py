@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import DAY, HOUR
+from tickloom.functions.times import DAY, HOUR, period_start
 from tickloom.operators.cells import CELL, cell_width, in_reached_cells
 from tickloom.operators.checks import require_positive
 from tickloom.operators.moments import RollingMoments
@@ -89,7 +89,7 @@ def rolling_stdev(
     time: str,
     values: Sequence[str],
     size: int = DEFAULT_WINDOW,
-    period: timedelta = 7 * DAY,
+    period: timedelta = 3 * DAY,
 ) -> DataFrame:
     """Add each value's ``<value>_stdev`` over the last ``size`` rows, however far apart in time."""
 
@@ -97,5 +97,6 @@ def rolling_stdev(
         moments = RollingMoments(block, series, values, size)
         return moments.with_columns({f"{name}_stdev": moments.stdev(name) for name in values})
 
-    groups = OrderedGroups(rows, by, [time, *values], period=period, nulls_last=True)
+    spread_by = period_start(time, period)
+    groups = OrderedGroups(rows, by, [time, *values], spread_by=spread_by, nulls_last=True)
     return groups.with_trailing(size, compute)

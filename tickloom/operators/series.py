@@ -40,10 +40,11 @@ class Series:
     def _window_sql(self) -> str:
         keys = ", ".join(f"`{name}`" for name in self.by) or "0"
         nulls = "NULLS LAST" if self.nulls_last else "NULLS FIRST"
-        return f"PARTITION BY {keys} ORDER BY " + ", ".join(f"`{name}` {nulls}" for name in self.order)
+        order = ", ".join(f"`{name}` {nulls}" for name in self.order)
+        return f"PARTITION BY {keys} ORDER BY {order}"
 
     def lag_sql(self, column: str, offset: int, default: str = "NULL") -> str:
-        """``lag`` as SQL text, which is much quicker to build than a ``Column`` when there are many."""
+        """``lag`` as SQL text, which is far quicker to build in bulk than a ``Column``."""
         if offset == 0:
             return f"`{column}`"
         return f"lag(`{column}`, {offset}, {default}) OVER ({self._window_sql})"
@@ -73,7 +74,7 @@ class Series:
     def is_contiguous(self, time: str, size: int, step: timedelta = HOUR) -> Column:
         """True where the last ``size`` rows exist and span exactly ``size - 1`` steps; never null.
 
-        Only the two ends are compared, so a repeated or off-grid row can stand in for a missing one.
+        Only the two ends are compared, so a repeated or off-grid row can hide a missing one.
         """
         span = F.col(time) - self.lag(time, size - 1)
         return span.eqNullSafe(interval((size - 1) * step))

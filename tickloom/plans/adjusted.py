@@ -18,6 +18,7 @@ from tickloom.sources.tables import read_tables
 def daily_quality(adjusted: DataFrame) -> DataFrame:
     """Per pair and day, how many prices were converted, left alone or failed, and why."""
     message = F.col("error_message")
+    is_unflagged_bad = ~is_finite("new_price") & ~F.col("insufficient_data")
     return (
         adjusted.groupBy("ccy_pair", F.expr("date(timestamp) AS price_date"))
         .agg(
@@ -26,7 +27,7 @@ def daily_quality(adjusted: DataFrame) -> DataFrame:
             F.expr("count_if(NOT conversion_applied AND NOT insufficient_data) AS n_unconverted"),
             F.count_if(message == NO_FACTOR).alias("n_no_factor"),
             F.count_if(message == NO_SPOT_RATE).alias("n_no_spot"),
-            F.count_if(~(is_finite("new_price") | F.col("insufficient_data"))).alias("n_unflagged_bad"),
+            F.count_if(is_unflagged_bad).alias("n_unflagged_bad"),
         )
         .selectExpr("*", "(n_no_factor + n_no_spot) / n_rows AS insufficient_share")
     )
@@ -37,7 +38,7 @@ def hourly_bars(adjusted_ticks: DataFrame) -> DataFrame:
     priced = adjusted_ticks.where(present("security_id", "ccy_pair", "timestamp")).select(
         "security_id",
         "ccy_pair",
-        hour_start(F.col("timestamp")).alias("hour_start"),
+        hour_start("timestamp").alias("hour_start"),
         F.when(is_finite("new_price"), F.struct("timestamp", "new_price")).alias("tick"),
     )
     return priced.groupBy("security_id", "ccy_pair", "hour_start").agg(

@@ -15,7 +15,7 @@ from tickloom.operators.crowding import materialize_if_large
 from tickloom.sources.delimited import read_csv, read_report, write_csv
 from tickloom.sources.parquet import read_parquet
 from tickloom.sources.storage import new_work_folder
-from tickloom.sources.tables import QUOTES, RULES, read_table, read_tables, table_path
+from tickloom.sources.tables import QUOTES, RULES, column_names, read_table, read_tables, table_path
 
 # A spot quote may be used from its own instant until just before it is this old.
 QUOTE_LIFE = HOUR
@@ -63,7 +63,7 @@ def attach_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     There is no broadcast hint. Spark broadcasts rules that are below its size limit, and beyond
     that limit it shuffles and splits the skewed partitions.
     """
-    return rows.join(rules.select("ccy_pair", "convert_price", "conversion_factor"), "ccy_pair", "left")
+    return rows.join(rules.selectExpr(*column_names(RULES)), "ccy_pair", "left")
 
 
 def adjust_prices(

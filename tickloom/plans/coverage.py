@@ -19,14 +19,14 @@ LIMIT_MINUTES = (1, 5, 15, 60, 240, 1440)
 
 
 def find_outages(quotes: DataFrame) -> DataFrame:
-    """The periods ``[stale_from, stale_until)`` between two quotes in which a pair had none live."""
+    """The periods ``[stale_from, stale_until)`` between two quotes in which none was live."""
     # No outage fits inside a clock hour, so each hour's first and last quote are enough.
     hours = (
         quotes.where(present("ccy_pair", "timestamp"))
-        .groupBy("ccy_pair", hour_start(F.col("timestamp")).alias("hour"))
+        .groupBy("ccy_pair", hour_start("timestamp").alias("hour"))
         .agg(F.expr("min(timestamp) AS stale_until"), F.expr("max(timestamp) AS last_time"))
     )
-    expiry = F.lag("last_time").over(HourlySeries("ccy_pair", time="hour").window) + interval(QUOTE_LIFE)
+    expiry = HourlySeries("ccy_pair", time="hour").lag("last_time") + interval(QUOTE_LIFE)
     periods = hours.select("ccy_pair", expiry.alias("stale_from"), "stale_until")
     return periods.where("stale_from < stale_until")
 
@@ -35,7 +35,8 @@ def outage_impact(ticks: DataFrame, quotes: DataFrame) -> DataFrame:
     """Each outage with its length and the number of ticks and securities that fell in it."""
     outages = materialize(find_outages(quotes))
     # A pair has at most 24 outages in a day, which bounds the comparisons for each tick.
-    by_day = outages.selectExpr("*", "explode(sequence(date(stale_from), date(stale_until))) AS day")
+    days = F.expr("sequence(date(stale_from), date(stale_until))")
+    by_day = outages.withColumn("day", F.explode(days))
     hits = (
         ticks.selectExpr("ccy_pair", "security_id", "timestamp", "date(timestamp) AS day")
         .join(by_day, ["ccy_pair", "day"])

@@ -18,7 +18,8 @@ GROUP BY o.ccy_pair, stale_from, stale_until"""
 
 STALENESS_LIMIT_SWEEP = f"""
 SELECT ccy_pair, limit_minutes, count(*) AS n_ticks,
-       count(spot_mid_rate) FILTER (quote_time + to_minutes(limit_minutes) > timestamp) AS n_matched,
+       count(spot_mid_rate) FILTER (quote_time + to_minutes(limit_minutes) > timestamp)
+           AS n_matched,
        n_matched / n_ticks AS matched_share
 FROM (
     SELECT *, unnest([1, 5, 15, 60, 240, 1440]) AS limit_minutes

@@ -39,9 +39,8 @@ def check_triangles(quotes: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """
     links = (
         _with_currencies(hourly_rates(quotes))
-        .groupBy(
-            "rate_hour", F.expr("least(base, counter) AS low"), F.expr("greatest(base, counter) AS high")
-        )
+        .selectExpr("*", "least(base, counter) AS low", "greatest(base, counter) AS high")
+        .groupBy("rate_hour", "low", "high")
         .agg(
             F.expr("max(if(base < counter, rate, NULL)) AS up"),
             F.expr("max(if(base > counter, rate, NULL)) AS down"),
@@ -51,7 +50,9 @@ def check_triangles(quotes: DataFrame, tolerance: float = 0.005) -> DataFrame:
     onward = links.groupBy("rate_hour", "low").agg(
         F.expr("map_from_entries(collect_list(struct(high, prices))) AS later")
     )
-    from_a = onward.selectExpr("rate_hour", "low AS ccy_a", "later AS a", "explode(later) AS (ccy_b, ab)")
+    from_a = onward.selectExpr(
+        "rate_hour", "low AS ccy_a", "later AS a", "explode(later) AS (ccy_b, ab)"
+    )
     from_b = onward.selectExpr("rate_hour", "low AS ccy_b", "later AS b")
     return (
         from_a.join(from_b, ["rate_hour", "ccy_b"])

@@ -8,7 +8,8 @@ def _prices_sql(rates: str) -> str:
     return f"""
 WITH direct AS (
     SELECT term, ccy_pair[:3] AS x, ccy_pair[4:] AS y, rate AS price
-    FROM ({rates}) r(ccy_pair, term, rate) WHERE regexp_full_match(ccy_pair, '[A-Z]{{6}}') AND x <> y
+    FROM ({rates}) r(ccy_pair, term, rate)
+    WHERE regexp_full_match(ccy_pair, '[A-Z]{{6}}') AND x <> y
 )
 FROM direct
 UNION ALL

@@ -80,7 +80,7 @@ def deviation_report(
     """The deviations from ``start`` to ``end``, sorted by security and time.
 
     Windows may draw on ``lookback_days`` before the start. Missing hours get no row. Spark skips no
-    Parquet row groups by a zoneless time, so name the ``date_column`` of a table partitioned by day.
+    Parquet row groups by a zoneless time, so name the ``date_column`` of a partitioned table.
     """
     first, last, lookback = _checked_range(start, end, lookback_days, window)
     # A window that reaches further back than this has a gap, so older rows cannot matter.
@@ -114,14 +114,15 @@ def deviation_grid(
     )
     # A window is shown from the next whole hour until a newer one takes over.
     shown = (
-        windows.withColumn("since", F.greatest(hour_ceiling(F.col("found.snap_time")), first_hour))
+        windows.withColumn("since", F.greatest(hour_ceiling("found.snap_time"), first_hour))
         .groupBy("security_id", "since")
         .agg(F.max("found").alias("found"))
     )
     in_turn = Window.partitionBy("security_id").orderBy("since")
+    is_first = F.row_number().over(in_turn) == 1
     spans = shown.withColumns(
         {
-            "from_hour": F.when(F.row_number().over(in_turn) > 1, F.col("since")).otherwise(first_hour),
+            "from_hour": F.when(is_first, first_hour).otherwise(F.col("since")),
             "to_hour": F.least(F.lead("since").over(in_turn) - interval(HOUR), time_literal(last)),
         }
     )

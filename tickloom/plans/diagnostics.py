@@ -12,6 +12,7 @@ from tickloom.functions.nulls import present
 from tickloom.functions.numbers import is_finite
 from tickloom.functions.times import elapsed_seconds
 from tickloom.plans.adjustment import INPUTS, adjust_ticks
+from tickloom.plans.rules import audit_rules
 from tickloom.sources.storage import materialize
 from tickloom.sources.tables import read_table, read_tables
 
@@ -34,11 +35,8 @@ def find_misspelt_pairs(ticks: DataFrame, quotes: DataFrame, rules: DataFrame) -
     """
     known = rules.groupBy("ccy_pair").agg(F.expr("bool_or(convert_price IS TRUE) AS is_converted"))
     return (
-        ticks.selectExpr("ccy_pair", "true AS is_tick")
-        .unionByName(quotes.selectExpr("ccy_pair", "false AS is_tick"))
-        .groupBy("ccy_pair")
-        .agg(F.expr("count_if(is_tick) AS n_ticks"), F.expr("count_if(NOT is_tick) AS n_quotes"))
-        .join(rules, "ccy_pair", "left_anti")
+        audit_rules(ticks, quotes, rules)
+        .where("n_rules = 0")
         .withColumn("intended_pair", _plain_spelling("ccy_pair"))
         .join(known.withColumnRenamed("ccy_pair", "intended_pair"), "intended_pair")
         .selectExpr("ccy_pair", "intended_pair", "is_converted", "n_ticks", "n_quotes")
@@ -129,8 +127,10 @@ def conversion_rounding_loss(spark: SparkSession, folder: str) -> DataFrame:
 
 def revision_wait_times(spark: SparkSession, folder: str) -> DataFrame:
     """Show how long to wait after a day ends before its quotes and snapshots are final."""
-    quotes, snapshots = (
-        revision_arrivals(read_table(spark, folder, feed), time).select(F.lit(feed).alias("feed"), "*")
-        for feed, time in (("spot_revisions", "timestamp"), ("snapshot_revisions", "snap_time"))
-    )
-    return quotes.unionByName(snapshots)
+
+    def arrivals(feed: str, time: str) -> DataFrame:
+        counted = revision_arrivals(read_table(spark, folder, feed), time)
+        return counted.select(F.lit(feed).alias("feed"), "*")
+
+    quotes = arrivals("spot_revisions", "timestamp")
+    return quotes.unionByName(arrivals("snapshot_revisions", "snap_time"))

@@ -16,7 +16,8 @@ WITH spellings AS (
 SELECT s.ccy_pair, intended_pair, count(*) FILTER (convert_price) > 0 AS is_converted,
        (SELECT count(*) FROM price_ticks t WHERE t.ccy_pair = s.ccy_pair) AS n_ticks,
        (SELECT count(*) FROM spot_quotes q WHERE q.ccy_pair = s.ccy_pair) AS n_quotes
-FROM spellings s JOIN ccy_rules r ON r.ccy_pair = intended_pair GROUP BY s.ccy_pair, intended_pair"""
+FROM spellings s JOIN ccy_rules r ON r.ccy_pair = intended_pair
+GROUP BY s.ccy_pair, intended_pair"""
 
 MISFILED_TICKS = f"""
 WITH filed AS (

@@ -117,7 +117,9 @@ def volatility_percentiles(snapshots: DataFrame) -> DataFrame:
         relative_deviations(hourly_mids(snapshots, positive=True))
         .groupBy(F.expr("date(snap_time) AS snap_date"))
         .agg(F.expr("count(*) AS n_values"), quantiles.alias("levels"))
-        .selectExpr("snap_date", "n_values", "levels[0] AS p05", "levels[1] AS p50", "levels[2] AS p95")
+        .selectExpr(
+            "snap_date", "n_values", "levels[0] AS p05", "levels[1] AS p50", "levels[2] AS p95"
+        )
     )
 
 

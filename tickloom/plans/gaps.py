@@ -12,6 +12,7 @@ from tickloom.functions.times import (
     elapsed_seconds,
     interval,
     micros_into,
+    period_start,
     steps_between,
 )
 from tickloom.operators.hourly import HourlySeries
@@ -37,7 +38,8 @@ def audit_contiguity(snapshots: DataFrame, window: int = DEFAULT_WINDOW) -> Data
             }
         )
 
-    securities = OrderedGroups(times, ["security_id"], ["snap_time"], period=7 * DAY)
+    spread_by = period_start("snap_time", 3 * DAY)
+    securities = OrderedGroups(times, ["security_id"], ["snap_time"], spread_by=spread_by)
     # The times that lie equally far past the hour form an hourly series of their own.
     phases = HourlySeries("security_id", "phase", time="snap_time")
     by_hours = (

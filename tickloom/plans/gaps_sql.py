@@ -41,9 +41,8 @@ FROZEN_SNAPSHOT_RUNS = f"""
 SELECT security_id, min(snap_time) AS run_start, max(snap_time) AS run_end, count(*) AS n_hours,
        mid, greatest(count(*) - 19, 0) AS n_flat_windows
 FROM (
-    SELECT *, snap_time
-              - to_hours(row_number() OVER (PARTITION BY security_id, mid ORDER BY snap_time)) AS run
-    FROM ({MIDS})
+    SELECT *, snap_time - to_hours(row_number() OVER same_mid) AS run FROM ({MIDS})
+    WINDOW same_mid AS (PARTITION BY security_id, mid ORDER BY snap_time)
 )
 GROUP BY security_id, mid, run HAVING count(*) >= 6"""
 

@@ -77,7 +77,8 @@ def adjust_new_days(
     undated = read_table(spark, folder, "price_ticks").where("timestamp IS NULL")
     undated.write.parquet(f"{table}/_set_aside/ticks", mode="overwrite")
     available = list_feed_days(spark, folder, "price_ticks")
-    return _fill(adjusted_price_table(spark, table), available, adjust, through, rerun, days_per_run)
+    prices = adjusted_price_table(spark, table)
+    return _fill(prices, available, adjust, through, rerun, days_per_run)
 
 
 def backfill_deviations(

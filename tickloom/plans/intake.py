@@ -41,7 +41,7 @@ def parse_text_ticks(text_ticks: DataFrame) -> DataFrame:
 
 
 def load_text_ticks(text_ticks: DataFrame, table: str, quarantine: str) -> DataFrame:
-    """Write readable ticks to a new tick table and the rest to a new quarantine; return them all."""
+    """Write readable ticks to a new tick table and the rest to a new quarantine; return both."""
     parsed = parse_text_ticks(text_ticks)
     parsed.where("status = 'ok'").selectExpr(*column_names(TICKS)).write.parquet(table)
     parsed.where("status != 'ok'").drop("timestamp").write.parquet(quarantine)

@@ -28,7 +28,14 @@ from tickloom.plans.deviations import SIDES, STDEVS, snapshot_deviations
 from tickloom.plans.incremental import QUOTE_REACH_DAYS, deviation_table
 from tickloom.sources.storage import materialize, new_work_folder
 from tickloom.sources.stored import DayTable, StoredTable
-from tickloom.sources.tables import QUOTES, SNAPSHOTS, list_days, read_table, read_tables
+from tickloom.sources.tables import (
+    QUOTES,
+    SNAPSHOTS,
+    column_names,
+    list_days,
+    read_table,
+    read_tables,
+)
 
 _FIRST_DELIVERY = "original"
 _PRICE_CHANGES = (
@@ -48,9 +55,10 @@ class RevisedFeed(DayTable):
     def __init__(
         self, spark: SparkSession, path: str, schema: str, series: str, time: str, day: str
     ) -> None:
-        super().__init__(spark, path, f"{schema}, received_at timestamp_ntz, outcome string", time, day)
+        stored = f"{schema}, received_at timestamp_ntz, outcome string"
+        super().__init__(spark, path, stored, time, day)
         self.key = [series, time]
-        self._values = [name for name in self.columns[:-2] if name not in self.key]
+        self._values = [name for name in column_names(schema) if name not in self.key]
 
     def load(self, rows: DataFrame) -> None:
         """Store the feed as first delivered. Of rival rows, the highest is kept."""
@@ -86,6 +94,11 @@ def stored_snapshots(spark: SparkSession, path: str) -> RevisedFeed:
     return RevisedFeed(spark, path, SNAPSHOTS, "security_id", "snap_time", "snap_date")
 
 
+def stored_quotes(spark: SparkSession, path: str) -> RevisedFeed:
+    """The quote table that takes revisions."""
+    return RevisedFeed(spark, path, QUOTES, "ccy_pair", "timestamp", "quote_date")
+
+
 class PriceBook:
     """Stored ``quotes`` and the adjusted ``prices`` made from them, kept in step under revisions.
 
@@ -96,7 +109,7 @@ class PriceBook:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self.quotes = RevisedFeed(spark, f"{path}/quotes", QUOTES, "ccy_pair", "timestamp", "quote_date")
+        self.quotes = stored_quotes(spark, f"{path}/quotes")
         schema = f"{ADJUSTED_PRICES}, convert_price boolean, conversion_factor double"
         self.prices = DayTable(spark, f"{path}/prices", schema, "timestamp", "price_date")
 
@@ -116,9 +129,9 @@ class PriceBook:
         hours = materialize(reached.select("ccy_pair", CELL).distinct())
         days = list_days(hours, CELL)
         identity = ["ccy_pair", "timestamp", "convert_price", "conversion_factor"]
-        convertible = self.prices.read(days).where("convert_price AND conversion_factor IS NOT NULL")
+        depends_on_rate = "convert_price AND conversion_factor IS NOT NULL"
         exposed = (
-            in_cells(convertible, "timestamp", QUOTE_LIFE)
+            in_cells(self.prices.read(days).where(depends_on_rate), "timestamp", QUOTE_LIFE)
             .join(hours, ["ccy_pair", CELL], "left_semi")
             .selectExpr(
                 *identity,
@@ -134,7 +147,9 @@ class PriceBook:
         )
 
         # Log first: once the prices are updated, a rerun after a stop finds no changes to log.
-        log = StoredTable(self.spark, f"{self.path}/changes", _PRICE_CHANGES, "delivery string", repr(delivery))
+        log = StoredTable(
+            self.spark, f"{self.path}/changes", _PRICE_CHANGES, "delivery string", f"'{delivery}'"
+        )
         log.replace_partitions(changed)
         self.prices.upsert(changed, identity)
         return changed.selectExpr(*log.columns)

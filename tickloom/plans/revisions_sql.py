@@ -1,4 +1,4 @@
-"""Restatements as full recomputations in DuckDB SQL, which the tests compare with the Spark jobs."""
+"""Restatements as full reruns in DuckDB SQL, which the tests compare with the Spark jobs."""
 
 from tickloom.plans.adjustment_sql import HIGHEST_PRICES, message_sql, new_price_sql, quoted_sql
 from tickloom.plans.deviations_sql import deviations_sql

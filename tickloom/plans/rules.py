@@ -51,7 +51,8 @@ def audit_rules(ticks: DataFrame, quotes: DataFrame, rules: DataFrame) -> DataFr
 def published_rules(files: DataFrame) -> DataFrame:
     """Each file's rule for each pair: the last valid line that names it."""
     valid = parse_rule_files(files).where("is_valid").drop("is_valid")
-    return materialize(latest_per_key(valid, ["file_name", "ccy_pair"], ["line_no"]).drop("line_no"))
+    last_lines = latest_per_key(valid, ["file_name", "ccy_pair"], ["line_no"])
+    return materialize(last_lines.drop("line_no"))
 
 
 def _with_file_in_force(prices: DataFrame, rules: DataFrame) -> DataFrame:
@@ -60,18 +61,19 @@ def _with_file_in_force(prices: DataFrame, rules: DataFrame) -> DataFrame:
     A join on time alone would compare every price with every file. So each file is listed under the
     days on which it is in force, and prices after the last publication look under that day.
     """
+    days = F.expr("sequence(date(published_at), date(nvl(replaced_at, published_at)))")
     terms = (
         rules.groupBy("published_at")
         .agg(F.max("file_name").alias("file_name"))
         .withColumn("replaced_at", F.lead("published_at").over(Window.orderBy("published_at")))
-        .selectExpr(
-            "*", "explode(sequence(date(published_at), date(nvl(replaced_at, published_at)))) AS day"
-        )
+        .withColumn("day", F.explode(days))
     )
     last_day = rules.selectExpr("date(max(published_at))").scalar()
     dated = prices.withColumn("price_day", F.least(F.col("timestamp").cast("date"), last_day))
-    in_force = "price_day = day AND timestamp >= published_at AND nvl(timestamp < replaced_at, true)"
-    return dated.join(terms, F.expr(in_force), "left").selectExpr(*prices.columns, "file_name")
+    in_force = F.expr(
+        "price_day = day AND timestamp >= published_at AND nvl(timestamp < replaced_at, true)"
+    )
+    return dated.join(terms, in_force, "left").selectExpr(*prices.columns, "file_name")
 
 
 def adjust_by_rules_in_force(ticks: DataFrame, quotes: DataFrame, files: DataFrame) -> DataFrame:

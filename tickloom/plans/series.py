@@ -28,7 +28,7 @@ def on_the_hour(snapshots: DataFrame) -> DataFrame:
 
 
 def hourly_mids(snapshots: DataFrame, *, positive: bool = False) -> DataFrame:
-    """The highest finite ``mid`` per security and whole hour; with ``positive``, only above zero."""
+    """The highest finite ``mid`` per security and whole hour; with ``positive``, above zero."""
     is_usable = is_finite_positive(F.col("mid")) if positive else is_finite("mid")
     usable = on_the_hour(snapshots).where(is_usable)
     return usable.groupBy("security_id", "snap_time").agg(F.max("mid").alias("mid"))
@@ -42,9 +42,10 @@ def hourly_returns(snapshots: DataFrame) -> DataFrame:
 
 
 def relative_deviations(mids: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
-    """``relative_stdev``, the deviation of positive hourly mids over their mean, per full window."""
-    windows = security_hours().with_stdev(mids, "mid", window, "stdev", "mean").where(present("stdev"))
-    return windows.selectExpr("security_id", "snap_time", "stdev / mean AS relative_stdev")
+    """Per gap-free window of positive hourly mids, their deviation over their mean."""
+    windows = security_hours().with_stdev(mids, "mid", window, "stdev", "mean")
+    whole = windows.where(present("stdev"))
+    return whole.selectExpr("security_id", "snap_time", "stdev / mean AS relative_stdev")
 
 
 def usable_quotes(quotes: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def usable_quotes(quotes: DataFrame) -> DataFrame:
 
 def hourly_rates(quotes: DataFrame) -> DataFrame:
     """Each pair's ``rate`` at each whole ``rate_hour``: its latest that is under an hour old."""
-    dated = usable_quotes(quotes).withColumn("rate_hour", hour_ceiling(F.col("timestamp")))
+    dated = usable_quotes(quotes).withColumn("rate_hour", hour_ceiling("timestamp"))
     return latest_per_key(dated, ["ccy_pair", "rate_hour"], ["timestamp"]).drop("timestamp")
 
 

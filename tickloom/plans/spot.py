@@ -11,6 +11,7 @@ from tickloom.functions.times import (
     MICROSECOND,
     elapsed_seconds,
     interval,
+    period_start,
     steps_between,
 )
 from tickloom.operators.asof import interpolate
@@ -83,9 +84,9 @@ def quote_deviations(quotes: DataFrame, window: int = DEFAULT_WINDOW) -> DataFra
         )
 
     dated = quotes.where(present("ccy_pair", "timestamp"))
-    order = ["timestamp", "spot_mid_rate"]
+    order, quarter_days = ["timestamp", "spot_mid_rate"], period_start("timestamp", 6 * HOUR)
     return (
-        OrderedGroups(dated, ["ccy_pair"], order, period=6 * HOUR, nulls_last=True)
+        OrderedGroups(dated, ["ccy_pair"], order, spread_by=quarter_days, nulls_last=True)
         .with_trailing(window, statistics)
         .selectExpr("ccy_pair", "seq_no", "timestamp", "n_values", "rate_stdev", "span_seconds")
     )

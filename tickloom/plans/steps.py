@@ -15,6 +15,7 @@ from tickloom.functions.times import (
     interval,
     parse_bound,
     parse_feed_time,
+    period_start,
 )
 from tickloom.operators.interval import interval_join
 from tickloom.operators.latest import latest_per_key
@@ -81,7 +82,7 @@ def last_quote_of_each_hour(spark: SparkSession, folder: str) -> DataFrame:
     quotes = read_table(spark, folder, "spot_quotes").where(present("ccy_pair", "timestamp"))
     hourly = quotes.select(
         "ccy_pair",
-        hour_start(F.col("timestamp")).alias("hour_start"),
+        hour_start("timestamp").alias("hour_start"),
         F.col("timestamp").alias("quote_time"),
         "spot_mid_rate",
     )
@@ -129,7 +130,8 @@ def new_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def applied_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each tick is converted, beside the rule and rate that decide it."""
-    return _beside_its_inputs(spark, folder, "conversion_applied", Conversion().conversion_applied())
+    is_applied = Conversion().conversion_applied()
+    return _beside_its_inputs(spark, folder, "conversion_applied", is_applied)
 
 
 def insufficiency_flags(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,7 +159,8 @@ def reported_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 def _whole_series(spark: SparkSession, folder: str) -> OrderedGroups:
     snapshots = read_table(spark, folder, "price_snapshots")
-    return OrderedGroups(snapshots, _SERIES, _ORDER, period=7 * DAY, nulls_last=True)
+    spread_by = period_start("snap_time", 3 * DAY)
+    return OrderedGroups(snapshots, _SERIES, _ORDER, spread_by=spread_by, nulls_last=True)
 
 
 def numbered_snapshots(spark: SparkSession, folder: str) -> DataFrame:

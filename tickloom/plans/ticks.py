@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.nulls import present
 from tickloom.functions.numbers import is_finite
-from tickloom.functions.times import HOUR, elapsed_seconds, hour_start
+from tickloom.functions.times import HOUR, elapsed_seconds, hour_start, period_start
 from tickloom.operators.interval import interval_join
 from tickloom.operators.latest import latest_per_key
 from tickloom.operators.ordered import OrderedGroups, place, previous
@@ -29,7 +29,8 @@ def number_ticks(ticks: DataFrame) -> DataFrame:
     """Number each pair's ticks by time, security and price, with the time since the one before."""
     order = ["timestamp", "security_id", "price"]
     dated = ticks.where(present("ccy_pair", "timestamp"))
-    series = OrderedGroups(dated, ["ccy_pair"], order, period=6 * HOUR, nulls_last=True)
+    quarter_days = period_start("timestamp", 6 * HOUR)
+    series = OrderedGroups(dated, ["ccy_pair"], order, spread_by=quarter_days, nulls_last=True)
     elapsed = elapsed_seconds(F.col("timestamp"), F.col("previous_time"))
     return series.with_totals(seq_no=place(), previous_time=previous("timestamp")).select(
         "ccy_pair", "seq_no", *order, "previous_time", elapsed.alias("elapsed_seconds")
@@ -58,7 +59,7 @@ def closing_quotes(ticks: DataFrame, quotes: DataFrame) -> DataFrame:
     """Each pair's last tick of every hour, once for each quote that was live at that moment."""
     prices = ticks.where(present("ccy_pair", "timestamp")).select(
         "ccy_pair",
-        hour_start(F.col("timestamp")).alias("hour"),
+        hour_start("timestamp").alias("hour"),
         F.expr("timestamp AS close_time"),
         F.expr("price AS close_price"),
     )
@@ -80,7 +81,7 @@ def find_off_market(
     mids = security_hours().with_stdev(hourly_mids(snapshots), "mid", window, "mid_stdev")
     return (
         ticks.where(present("security_id", "timestamp") & is_finite("price"))
-        .withColumn("snap_time", hour_start(F.col("timestamp")))
+        .withColumn("snap_time", hour_start("timestamp"))
         .join(mids.where("mid_stdev > 0"), ["snap_time", "security_id"])
         .selectExpr(
             "security_id",

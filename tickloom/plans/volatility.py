@@ -31,10 +31,10 @@ def find_band_breaches(
 ) -> DataFrame:
     """The mids more than ``limit`` deviations from the mean of the ``window`` hours before them."""
     hours = security_hours()
-    follows = hours.has_hours(2)
+    follows, statistics = hours.has_hours(2), ("prior_stdev", "prior_mean")
     return (
-        hours.with_stdev(hourly_mids(snapshots), "mid", window, "prior_stdev", "prior_mean")
-        .withColumns({name: F.when(follows, hours.lag(name)) for name in ("prior_mean", "prior_stdev")})
+        hours.with_stdev(hourly_mids(snapshots), "mid", window, *statistics)
+        .withColumns({name: F.when(follows, hours.lag(name)) for name in statistics})
         .selectExpr("*", "try_divide(mid - prior_mean, prior_stdev) AS z_score")
         .where(F.abs("z_score") > limit)
     )
@@ -74,7 +74,9 @@ def daily_spreads(snapshots: DataFrame) -> DataFrame:
         relative_spreads(snapshots)
         .where(present("snap_time"))
         .selectExpr(
-            "security_id", "date(snap_time) AS snap_date", "if(bid > ask, NULL, spread * 1e4) AS bps"
+            "security_id",
+            "date(snap_time) AS snap_date",
+            "if(bid > ask, NULL, spread * 1e4) AS bps",
         )
     )
     return aggregate_with_median(

@@ -36,7 +36,7 @@ class StoredTable:
         self._partition_sql = partition_sql
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """All rows or those of some partitions, the partition column first. Empty before a write."""
+        """All rows or those of some partitions, the partition column first."""
         names = self._folder_names()
         if partitions is not None:
             names &= {self._folder_name(value) for value in partitions}
@@ -80,7 +80,8 @@ class StoredTable:
         if update_id is not None and update_id == self._read_note("published"):
             return
         incoming = rows.selectExpr(*self.columns)
-        touched = [value for (value,) in incoming.selectExpr(self._partition_sql).distinct().collect()]
+        partitions = incoming.selectExpr(self._partition_sql).distinct()
+        touched = [value for (value,) in partitions.collect()]
         if not touched:
             return
         stored, keys = self.read(touched), incoming.select(*key)

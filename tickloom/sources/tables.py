@@ -79,4 +79,5 @@ def list_feed_days(spark: SparkSession, folder: str, feed: str) -> list[date]:
 def list_days(rows: DataFrame, time: str) -> list[date]:
     """The days that a time column covers, in order. The calendar bounds their number."""
     days = rows.select(F.col(time).cast("date").alias("day")).distinct()
-    return sorted(day for (day,) in days.where(f"day BETWEEN '{date.min}' AND '{date.max}'").collect())
+    in_calendar = days.where(f"day BETWEEN '{date.min}' AND '{date.max}'")
+    return sorted(day for (day,) in in_calendar.collect())

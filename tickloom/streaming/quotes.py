@@ -14,7 +14,9 @@ from tickloom.sources.stored import KeyedTable
 from tickloom.streaming.feeds import accumulate, read_feed_stream, start_stream
 
 _LATEST = "ccy_pair string, quote_time timestamp_ntz, spot_mid_rate double, n_quotes bigint"
-_PERIODS = "ccy_pair string, covered_from timestamp_ntz, covered_until timestamp_ntz, n_quotes bigint"
+_PERIODS = (
+    "ccy_pair string, covered_from timestamp_ntz, covered_until timestamp_ntz, n_quotes bigint"
+)
 
 
 def start_latest_spot(quotes: DataFrame, table: str, every: str | None = None) -> StreamingQuery:
@@ -60,7 +62,7 @@ def _unite(periods: DataFrame) -> DataFrame:
 
 def _periods_of(quotes: DataFrame) -> DataFrame:
     """The quotes of one clock hour always share a period, so each hour is first made one row."""
-    hours = quotes.groupBy("ccy_pair", hour_start(F.col("timestamp")).alias("hour")).agg(
+    hours = quotes.groupBy("ccy_pair", hour_start("timestamp").alias("hour")).agg(
         F.expr("min(timestamp) AS covered_from"),
         (F.max("timestamp") + interval(QUOTE_LIFE)).alias("covered_until"),
         F.expr("count(*) AS n_quotes"),

@@ -14,7 +14,8 @@ WITH marked AS (
                + INTERVAL 1 HOUR AS follows_gap
     FROM spot_quotes WHERE ccy_pair IS NOT NULL AND timestamp IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (follows_gap) OVER (PARTITION BY ccy_pair ORDER BY timestamp) AS n_gaps
+    SELECT *,
+           count(*) FILTER (follows_gap) OVER (PARTITION BY ccy_pair ORDER BY timestamp) AS n_gaps
     FROM marked
 )
 SELECT ccy_pair, min(timestamp) AS covered_from, max(timestamp) + INTERVAL 1 HOUR AS covered_until,

@@ -1,7 +1,7 @@
 """Keep the two main result tables up to date as their feeds stream in.
 
-A late row can change results that were written days ago. So each micro-batch is logged, and the days
-that it reaches are worked out again from the log, by the same code as in the batch jobs.
+A late row can change results that were written days ago. So each micro-batch is logged, and the
+days that it reaches are worked out again from the log, by the same code as in the batch jobs.
 """
 
 from __future__ import annotations
@@ -55,7 +55,9 @@ def start_price_adjustment(
     return start_stream(events, adjust_reached_days, table, every)
 
 
-def start_rolling_stdev(snapshots: DataFrame, table: str, every: str | None = None) -> StreamingQuery:
+def start_rolling_stdev(
+    snapshots: DataFrame, table: str, every: str | None = None
+) -> StreamingQuery:
     """Maintain the gap-aware rolling deviations of a snapshot stream."""
     deviations = deviation_table(snapshots.sparkSession, table)
     keyed = snapshots.where(present("security_id", "snap_time"))
@@ -84,5 +86,6 @@ def stream_fx_adjusted_prices(spark: SparkSession, folder: str) -> DataFrame:
 def stream_rolling_stdev(spark: SparkSession, folder: str) -> DataFrame:
     """Compute deviations from the snapshot stream, and return the table once it has caught up."""
     table = new_work_folder(spark, "live-deviations")
-    start_rolling_stdev(read_feed_stream(spark, folder, "price_snapshots"), table).awaitTermination()
+    snapshots = read_feed_stream(spark, folder, "price_snapshots")
+    start_rolling_stdev(snapshots, table).awaitTermination()
     return deviation_table(spark, table).read().drop("snap_date")

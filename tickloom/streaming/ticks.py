@@ -44,7 +44,8 @@ def start_tick_ingest(ticks: DataFrame, table: str, every: str | None = None) ->
         complete = batch.where(is_complete)
         new = complete.distinct()
         if not landed.is_empty():
-            new = new.join(landed.read(list_days(complete, "timestamp")), landed.columns, "left_anti")
+            known = landed.read(list_days(complete, "timestamp"))
+            new = new.join(known, landed.columns, "left_anti")
         landed.append(new)
 
     return start_stream(ticks, land, table, every)
@@ -57,7 +58,7 @@ def _bar_table(spark: SparkSession, path: str) -> DayTable:
 def _bars_of(ticks: DataFrame) -> DataFrame:
     """One bar per security and hour for the ticks of one micro-batch."""
     return _flatten_ends(
-        ticks.groupBy("security_id", hour_start(F.col("timestamp")).alias("hour_start")).agg(
+        ticks.groupBy("security_id", hour_start("timestamp").alias("hour_start")).agg(
             F.expr("count(*) AS n_ticks"),
             F.expr("min(struct(timestamp AS open_time, price AS open_price)) AS opening"),
             F.expr("max(struct(timestamp AS close_time, price AS close_price)) AS closing"),
@@ -71,7 +72,8 @@ def _bars_of(ticks: DataFrame) -> DataFrame:
 
 def _merge_bars(bars: DataFrame) -> DataFrame:
     """Unite each new bar with the stored one, if any. The gap between their means adds variance."""
-    between = "pow(max(mean_price) - min(mean_price), 2) * min(n_ticks) * max(n_ticks) / sum(n_ticks)"
+    weight = "double(min(n_ticks)) * max(n_ticks) / sum(n_ticks)"
+    between = f"pow(max(mean_price) - min(mean_price), 2) * {weight}"
     return _flatten_ends(
         bars.groupBy(*_BAR_KEY).agg(
             F.expr("sum(n_ticks) AS n_ticks"),
