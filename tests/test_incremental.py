@@ -4,7 +4,16 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import assert_matches_sql, at, data_files, rows_of, stopped_at, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    data_files,
+    frame,
+    rows_of,
+    stopped_at,
+    write_tables,
+)
 from tickloom.plans import incremental_sql
 from tickloom.plans.incremental import (
     adjust_new_days,
@@ -13,6 +22,7 @@ from tickloom.plans.incremental import (
     deviation_table,
 )
 from tickloom.sources.stored import StoredTable
+from tickloom.sources.tables import RULES, SCHEMAS, table_path
 
 TODAY, TOMORROW = at().date(), at(24).date()
 
@@ -60,6 +70,25 @@ def test_later_days_and_reruns_leave_other_days_alone(
     assert_matches_sql(table.read(), sql, awkward_folder)
 
 
+def test_a_run_on_a_partitioned_feed_opens_no_finished_day(spark, tmp_path):
+    def deliver(feed, day, rows):
+        dated = frame(spark, rows, SCHEMAS[feed]).selectExpr("*", f"date(timestamp) AS {day}")
+        dated.write.parquet(table_path(folder, feed), mode="append", partitionBy=day)
+
+    folder, table = str(tmp_path / "feeds"), str(tmp_path / "prices")
+    frame(spark, [("p", True, 1.0)], RULES).write.parquet(table_path(folder, "ccy_rules"))
+    deliver("spot_quotes", "quote_date", [(at(11.5), "p", 0.5)])
+    deliver("price_ticks", "tick_date", [(at(), "s", 1.0, "p"), (None, "s", 9.0, "p")])
+    assert adjust_new_days(spark, folder, table) == [TODAY]
+
+    for file in tmp_path.glob(f"feeds/*/tick_date={TODAY}/*.parquet"):
+        file.write_text("damaged on purpose for the test, so that opening it would fail")
+    deliver("price_ticks", "tick_date", [(at(12.25), "s", 2.0, "p")])
+    assert adjust_new_days(spark, folder, table) == [TOMORROW]
+    assert_same_rows(spark.read.parquet(table).select("new_price"), [(None,), (2.5,)])
+    assert spark.read.parquet(f"{table}/_set_aside/ticks").count() == 1
+
+
 def test_a_rerun_empties_a_day_whose_ticks_were_withdrawn(spark, tmp_path):
     ticks = [(at(), "s", 1.0, "p"), (at(24), "s", 2.0, "p"), (None, "s", 3.0, "p")]
     table = str(tmp_path / "prices")

@@ -19,9 +19,9 @@ from tickloom.operators.asof import asof_join
 from tickloom.operators.crowding import IS_CUT, PART, split_crowded
 from tickloom.operators.hourly import HourlySeries
 from tickloom.operators.interval import band_summary, interval_join
-from tickloom.operators.median import aggregate_with_median
 from tickloom.operators.moments import RollingMoments
 from tickloom.operators.ordered import OrderedGroups, ahead, following, overall, place, previous
+from tickloom.operators.quantiles import aggregate_with_quantiles
 from tickloom.operators.series import Series
 
 LEFT = "key string, time timestamp_ntz, size double"
@@ -141,12 +141,14 @@ def test_totals_carry_across_periods_and_parts(spark, crowded, period, copies):
     assert_same_rows(totals, expected)
 
 
-def test_medians_are_exact_when_a_group_is_cut(spark, crowded):
+def test_quantiles_are_exact_when_a_group_is_cut(spark, crowded):
     values = {"odd": [float(n * n) for n in range(301)], "even": [1.0] * 100 + [4.0] * 100}
     rows = [(key, None, value) for key in values for value in [*values[key], None]]
     rows.append(("none", None, None))
-    medians = aggregate_with_median(frame(spark, rows, LEFT), ["key"], "size", "median")
-    assert_same_rows(medians, [("odd", 22500.0), ("even", 2.5), ("none", None)], tolerance=0)
+    shares = {"median": 0.5, "eighth": 0.125}
+    result = aggregate_with_quantiles(frame(spark, rows, LEFT), ["key"], "size", shares)
+    expected = [("odd", 22500.0, 1406.5), ("even", 2.5, 1.0), ("none", None, None)]
+    assert_same_rows(result, expected, tolerance=0)
 
 
 def exact_stdev(values):

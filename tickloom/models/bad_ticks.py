@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from tickloom.functions.nulls import present
 from tickloom.functions.numbers import is_finite, middle_of_three
 from tickloom.functions.times import HOUR, hour_start, interval, steps_between
+from tickloom.operators.quantiles import aggregate_with_quantiles
 from tickloom.plans.correlation import fit_sensitivities, paired_returns
 from tickloom.plans.series import hourly_mids, hourly_spot_returns, security_hours
+from tickloom.sources.storage import materialize
 from tickloom.sources.tables import read_tables
 
 # Before a tick is seen, this is the chance that it is bad, and the typical relative error if it is.
@@ -39,19 +41,19 @@ _KEY = ["security_id", "snap_time"]
 
 def _hourly_levels(ticks: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per security and hour with ticks: its ``level``, and its relative ``noise`` around that."""
-    quartiles = (
-        ticks.where(present("security_id", "timestamp") & is_finite("price"))
-        .groupBy("security_id", hour_start("timestamp").alias("snap_time"))
-        .agg(
-            F.expr("percentile_approx(price, array(0.25, 0.5, 0.75), 100) AS quartiles"),
-            F.expr("count(*) AS n_ticks"),
-        )
+    priced = ticks.where(present("security_id", "timestamp") & is_finite("price"))
+    quartiles = aggregate_with_quantiles(
+        priced.select("security_id", hour_start("timestamp").alias("snap_time"), "price"),
+        _KEY,
+        "price",
+        {"lower": 0.25, "median": 0.5, "upper": 0.75},
+        F.expr("count(*) AS n_ticks"),
     )
     prices = quartiles.join(hourly_mids(snapshots), _KEY, "full").selectExpr(
         "*",
-        "nvl(mid, quartiles[1]) AS seen",
+        "nvl(mid, median) AS seen",
         # One or two ticks cannot vouch for themselves.
-        "nvl(mid, if(n_ticks > 2, quartiles[1], NULL)) AS own",
+        "nvl(mid, if(n_ticks > 2, median, NULL)) AS own",
     )
 
     series, hour = security_hours().window, F.col("snap_time")
@@ -68,7 +70,7 @@ def _hourly_levels(ticks: DataFrame, snapshots: DataFrame) -> DataFrame:
         }
     ).withColumn("level", middle_of_three(*(F.get("witnesses", n) for n in range(3))))
 
-    distance = "(abs(quartiles[0] - level) + abs(quartiles[2] - level)) / 2"
+    distance = "(abs(lower - level) + abs(upper - level)) / 2"
     usual = F.expr("percentile_approx(miss, 0.5, 1000)")
     whole_history = Window.partitionBy("security_id")
     same_day = Window.partitionBy("security_id", hour.cast("date"))
@@ -76,7 +78,7 @@ def _hourly_levels(ticks: DataFrame, snapshots: DataFrame) -> DataFrame:
     # 1.5 turns a median absolute error into a standard deviation.
     noise = F.greatest(1.5 * usual.over(whole_history), 1.5 * on_a_full_day, F.lit(_LEAST_NOISE))
     return (
-        levels.where(present("quartiles"))
+        levels.where(present("n_ticks"))
         .selectExpr(*_KEY, "level", "slack", f"try_divide({distance}, abs(level) * slack) AS miss")
         .select(*_KEY, "level", (noise * F.col("slack")).alias("noise"))
     )
@@ -96,8 +98,9 @@ def score_ticks(ticks: DataFrame, snapshots: DataFrame, quotes: DataFrame) -> Da
     expected price, and scores what an unseen tick would.
     """
     is_sane = F.greatest(F.abs("log_return"), F.abs("spot_return")) < _LARGEST_RETURN
-    slopes = fit_sensitivities(paired_returns(snapshots, ticks, quotes).where(is_sane))
-    spot_moves = hourly_spot_returns(quotes).select(
+    spot_returns = materialize(hourly_spot_returns(quotes))
+    slopes = fit_sensitivities(paired_returns(snapshots, ticks, spot_returns).where(is_sane))
+    spot_moves = spot_returns.select(
         "ccy_pair", (F.col("rate_hour") - interval(HOUR)).alias("snap_time"), "spot_return"
     )
     normal = (

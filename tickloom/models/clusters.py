@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import is_finite_positive
 from tickloom.operators.checks import require_positive
-from tickloom.operators.median import aggregate_with_median
+from tickloom.operators.quantiles import aggregate_with_quantiles
 from tickloom.plans.series import hourly_returns
 from tickloom.plans.volatility import relative_spreads
 from tickloom.sources.storage import materialize
@@ -28,11 +28,11 @@ def security_traits(snapshots: DataFrame) -> DataFrame:
     moves = hourly_returns(snapshots).groupBy("security_id").agg(
         F.expr("median(abs(log_return)) AS typical_move")
     )
-    spreads = aggregate_with_median(
+    spreads = aggregate_with_quantiles(
         relative_spreads(snapshots).select("security_id", "spread"),
         ["security_id"],
         "spread",
-        "typical_spread",
+        {"typical_spread": 0.5},
         spread_by=F.expr("signum(spread) * rint(4 * log1p(abs(spread) * 1e9))"),
     )
     return moves.join(spreads, "security_id").where(

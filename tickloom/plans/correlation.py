@@ -18,18 +18,14 @@ from tickloom.sources.storage import materialize
 from tickloom.sources.tables import read_table, read_tables
 
 MIN_SHARED_HOURS = 20
-INPUTS = ("price_snapshots", "price_ticks", "spot_quotes")
 
 
-def paired_returns(snapshots: DataFrame, ticks: DataFrame, quotes: DataFrame) -> DataFrame:
+def paired_returns(snapshots: DataFrame, ticks: DataFrame, spot_returns: DataFrame) -> DataFrame:
     """Each security's ``log_return`` beside its main pair's ``spot_return``, where both exist."""
     return (
         hourly_returns(snapshots)
         .join(main_pairs(ticks), "security_id")
-        .join(
-            hourly_spot_returns(quotes).withColumnRenamed("rate_hour", "snap_time"),
-            ["ccy_pair", "snap_time"],
-        )
+        .join(spot_returns.withColumnRenamed("rate_hour", "snap_time"), ["ccy_pair", "snap_time"])
     )
 
 
@@ -120,14 +116,20 @@ def correlation_matrix(
     ).drop("row_block", "column_block")
 
 
+def _read_paired_returns(spark: SparkSession, folder: str) -> DataFrame:
+    snapshots, ticks = read_tables(spark, folder, "price_snapshots", "price_ticks")
+    spot_returns = hourly_spot_returns(read_table(spark, folder, "spot_quotes"))
+    return paired_returns(snapshots, ticks, spot_returns)
+
+
 def rolling_spot_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Track how closely each security moves with its pair's spot rate."""
-    return rolling_correlations(paired_returns(*read_tables(spark, folder, *INPUTS)))
+    return rolling_correlations(_read_paired_returns(spark, folder))
 
 
 def spot_sensitivity_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Fit each security's hedge ratio against its pair's spot rate."""
-    return fit_sensitivities(paired_returns(*read_tables(spark, folder, *INPUTS)))
+    return fit_sensitivities(_read_paired_returns(spark, folder))
 
 
 def pair_return_correlations(spark: SparkSession, folder: str) -> DataFrame:

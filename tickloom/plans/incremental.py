@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickloom.functions.times import DAY, HOUR, on_days, widen_days
+from tickloom.functions.times import DAY, HOUR, interval, on_days, widen_days
 from tickloom.operators.checks import require_positive
 from tickloom.operators.rolling import DEFAULT_WINDOW
 from tickloom.plans.adjustment import ADJUSTED_PRICES, QUOTE_LIFE, adjust_prices
 from tickloom.plans.deviations import DEVIATIONS, snapshot_deviations
 from tickloom.sources.storage import new_work_folder
 from tickloom.sources.stored import DayTable
-from tickloom.sources.tables import list_feed_days, read_feed_days, read_table
+from tickloom.sources.tables import list_feed_days, read_feed_days, read_table, read_undated
 
 # How many later days a quote or a snapshot can have an effect on.
 QUOTE_REACH_DAYS = math.ceil(QUOTE_LIFE / DAY)
@@ -34,6 +35,12 @@ def deviation_table(spark: SparkSession, path: str) -> DayTable:
     return DayTable(spark, path, DEVIATIONS, "snap_time", "snap_date")
 
 
+def quotes_live_on(quotes: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The quotes of some days, and those from just before midnight that are still live on them."""
+    expiring = quotes.withColumn("expiry", F.col("timestamp") + interval(QUOTE_LIFE))
+    return expiring.where(on_days("timestamp", days) | on_days("expiry", days)).drop("expiry")
+
+
 def _fill(
     table: DayTable,
     available: Iterable[date],
@@ -72,9 +79,9 @@ def adjust_new_days(
     def adjust(days: list[date]) -> DataFrame:
         ticks = read_feed_days(spark, folder, "price_ticks", days)
         quotes = read_feed_days(spark, folder, "spot_quotes", widen_days(days, QUOTE_REACH_DAYS))
-        return adjust_prices(ticks, quotes, rules)
+        return adjust_prices(ticks, quotes_live_on(quotes, days), rules)
 
-    undated = read_table(spark, folder, "price_ticks").where("timestamp IS NULL")
+    undated = read_undated(spark, folder, "price_ticks")
     undated.write.parquet(f"{table}/_set_aside/ticks", mode="overwrite")
     available = list_feed_days(spark, folder, "price_ticks")
     prices = adjusted_price_table(spark, table)

@@ -15,6 +15,7 @@ from tickloom.functions.nulls import present
 from tickloom.functions.times import DAY, HOUR, MICROSECOND, widen_days
 from tickloom.operators.asof import asof_join
 from tickloom.operators.cells import CELL, in_cells, in_reached_cells
+from tickloom.operators.crowding import materialize_if_large
 from tickloom.operators.rolling import DEFAULT_WINDOW
 from tickloom.plans.adjustment import (
     ADJUSTED_PRICES,
@@ -183,7 +184,7 @@ class DeviationBook:
             return rows.join(nearby, ["security_id", CELL], "left_semi").drop(CELL)
 
         touched = asof_join(
-            snapshot_deviations(near_revisions(self.snapshots)),
+            materialize_if_large(snapshot_deviations(near_revisions(self.snapshots))),
             revised.withColumnRenamed("snap_time", "revised_time"),
             by=["security_id"],
             left_time="snap_time",

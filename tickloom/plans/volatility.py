@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.nulls import present
 from tickloom.functions.numbers import is_finite, is_finite_positive
-from tickloom.operators.median import aggregate_with_median
+from tickloom.operators.quantiles import aggregate_with_quantiles
 from tickloom.operators.rolling import DEFAULT_WINDOW
 from tickloom.plans.series import hourly_mids, hourly_returns, relative_deviations, security_hours
 from tickloom.sources.tables import read_table
@@ -79,11 +79,11 @@ def daily_spreads(snapshots: DataFrame) -> DataFrame:
             "if(bid > ask, NULL, spread * 1e4) AS bps",
         )
     )
-    return aggregate_with_median(
+    return aggregate_with_quantiles(
         spreads,
         ["security_id", "snap_date"],
         "bps",
-        "median_spread_bps",
+        {"median_spread_bps": 0.5},
         F.expr("count(*) AS n_rows"),
         F.expr("count_if(bps IS NULL) AS n_crossed"),
         F.expr("avg(bps) AS mean_spread_bps"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from datetime import date
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import on_days
+from tickloom.sources.storage import list_names
 
 TICKS = "timestamp timestamp_ntz, security_id string, price double, ccy_pair string"
 QUOTES = "timestamp timestamp_ntz, ccy_pair string, spot_mid_rate double"
@@ -71,9 +73,24 @@ def read_feed_days(spark: SparkSession, folder: str, feed: str, days: Iterable[d
     return rows.where(on_days(day, days)).selectExpr(*column_names(SCHEMAS[feed]))
 
 
+def read_undated(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """A feed's rows that have no time, and so belong to no day."""
+    rows, day = _open_feed(spark, folder, feed)
+    return rows.where(F.isnull(day)).selectExpr(*column_names(SCHEMAS[feed]))
+
+
 def list_feed_days(spark: SparkSession, folder: str, feed: str) -> list[date]:
-    """The days on which a feed has rows, in order."""
-    return list_days(*_open_feed(spark, folder, feed))
+    """The days on which a feed has rows, in order. A feed partitioned by date is not scanned."""
+    time, partition = _CALENDARS[feed]
+    partitions = list_day_folders(spark, table_path(folder, feed), partition)
+    return partitions or list_days(_open(spark, folder, feed), time)
+
+
+def list_day_folders(spark: SparkSession, path: str, partition: str) -> list[date]:
+    """The days for which a partitioned table has a folder, in order."""
+    day_folder = re.compile(partition + r"=(\d{4}-\d\d-\d\d)")
+    folders = map(day_folder.fullmatch, list_names(spark, path))
+    return [date.fromisoformat(folder[1]) for folder in folders if folder]
 
 
 def list_days(rows: DataFrame, time: str) -> list[date]:

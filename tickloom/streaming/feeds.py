@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.times import widen_days
 from tickloom.sources import storage
 from tickloom.sources.stored import StoredTable
-from tickloom.sources.tables import SCHEMAS, column_names, table_path
+from tickloom.sources.tables import SCHEMAS, column_names, list_day_folders, table_path
 
 
 def read_feed_stream(
@@ -97,5 +97,4 @@ class ArrivalLog:
         return self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
 
     def _days(self) -> set[date]:
-        names = storage.list_names(self._spark, self._path)
-        return {date.fromisoformat(name[4:]) for name in names if name.startswith("day=")}
+        return set(list_day_folders(self._spark, self._path, "day"))

@@ -18,6 +18,7 @@ from tickloom.plans.incremental import (
     SNAPSHOT_REACH_DAYS,
     adjusted_price_table,
     deviation_table,
+    quotes_live_on,
 )
 from tickloom.sources.storage import new_work_folder
 from tickloom.sources.tables import read_table
@@ -47,7 +48,7 @@ def start_price_adjustment(
             prices.replace_partitions(
                 adjust_prices(
                     logged_ticks.withColumnRenamed("value", "price"),
-                    logged_quotes.withColumnRenamed("value", "spot_mid_rate"),
+                    quotes_live_on(logged_quotes, days).withColumnRenamed("value", "spot_mid_rate"),
                     rules,
                 )
             )
