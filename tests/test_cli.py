@@ -10,7 +10,7 @@ from unittest import mock
 import pandas as pd
 import pytest
 
-from tests.support import at
+from tests.support import at, settings
 from tickloom import cli
 
 
@@ -64,6 +64,20 @@ def test_rolling_stdev_with_integer_prices_and_unpadded_bounds(spark, tmp_path,
     ]
 
 
+def test_the_parts_of_a_report_are_sorted_and_add_up_to_the_single_part(
+    spark, sample_folder, tmp_path
+):
+    command = ["rolling-stdev", "--input-file", f"{sample_folder}/price_snapshots.parquet"]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        assert cli.main([*command, "--output-file", f"{tmp_path}/many"], spark) == 0
+        assert cli.main([*command, "--output-file", f"{tmp_path}/one", "--single-part"], spark) == 0
+    assert len(list(tmp_path.glob("many/part-*"))) > 1
+    assert report_lines(tmp_path / "many") == report_lines(tmp_path / "one")
+    (part,) = tmp_path.glob("one/part-*")
+    keys = pd.read_csv(part, sep=";", usecols=["security_id", "snap_time"])
+    assert keys.equals(keys.sort_values(["security_id", "snap_time"], ignore_index=True))
+
+
 @pytest.mark.parametrize(
     ("command", "message"),
     [

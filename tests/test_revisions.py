@@ -51,7 +51,7 @@ def test_a_merge_that_stops_between_removing_and_renaming_a_day_loses_nothing(
 ):
     table = stored_snapshots(spark, str(tmp_path))
     table.load(snapshots)
-    with stopped_at(StoredTable, "_write"):
+    with stopped_at(StoredTable, "_overwrite"):
         table.revise(revisions, "all")
     shutil.rmtree(tmp_path / "snap_date=2021-11-21")
     table.revise(revisions, "all")
@@ -69,7 +69,7 @@ def test_restated_prices_equal_a_full_run_even_after_a_stop(spark, awkward_folde
     revised = read_table(spark, awkward_folder, "spot_revisions")
     book = PriceBook(spark, str(tmp_path))
     book.load(ticks, quotes, rules)
-    with stopped_at(book.prices, "_write"):
+    with stopped_at(book.prices, "_overwrite"):
         book.revise(revised, "monday")
     book.revise(revised, "monday")
     assert book.revise(revised, "tuesday").isEmpty()

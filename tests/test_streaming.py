@@ -124,6 +124,16 @@ def test_late_rows_and_replays_end_with_the_batch_answer(spark, awkward_folder,
         assert quarantined.count() == raw.count() - complete.count()
 
 
+def test_task_output_left_by_a_killed_ingest_is_not_landed_with_the_replay(spark, tmp_path):
+    rig, rows = Rig(spark, tmp_path, "ticks"), [(at(), "s", 1.0, "p")]
+    leftover = Path(rig.table, "_temporary/0/task_1_0001_m_000000", f"tick_date={at().date()}")
+    leftover.mkdir(parents=True)
+    pq.write_table(arrow_table(rows, SCHEMAS["price_ticks"]), leftover / "part-killed.parquet")
+    rig.deliver("price_ticks", rows)
+    rig.catch_up()
+    assert rig.result().count() == 1
+
+
 def test_a_late_quote_reprices_the_next_morning_and_no_other_day(spark, tmp_path):
     rig = Rig(spark, tmp_path, "prices")
     rig.deliver("price_ticks", [(at(hour), "s", 100.0, "AVOBEX") for hour in (12.25, 60)])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import signal
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -133,6 +134,11 @@ def _build_parser() -> argparse.ArgumentParser:
     rolling.add_argument("--rolling-window", type=int, help="rows in a window")
     rolling.add_argument("--date-column", help="date by which the input is partitioned")
 
+    for report in (prices, rolling):
+        report.add_argument(
+            "--single-part", action="store_true", help="write one part; only for small reports"
+        )
+
     for name, job in (("adjust-days", adjust_new_days), ("backfill", backfill_deviations)):
         by_day = command(name, job)
         by_day.add_argument("--through", type=date.fromisoformat, help="last complete day")
@@ -168,6 +174,13 @@ def _describe(error: Exception) -> str:
     return cause.toString()
 
 
+def _interruptible_session() -> SparkSession:
+    spark = start_session()
+    # PySpark's own handler turns an interrupt during a job into an obscure network error.
+    signal.signal(signal.SIGINT, signal.default_int_handler)
+    return spark
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, in the given session or a new one, and return the exit code."""
     try:
@@ -177,7 +190,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             for name, query in find_queries().items():
                 print(f"{name:32}{_summary(query)}")
         else:
-            job(spark or start_session(), **options)
+            job(spark or _interruptible_session(), **options)
             print(f"Result in {options.get('output_file') or options['table']}")
     except KeyboardInterrupt:
         print("tickloom: interrupted", file=sys.stderr)

@@ -123,6 +123,7 @@ def run_price_adjustment(
     ccy_file: str = "data/ccy_rules.csv",
     output_file: str = "results/adjusted_prices.csv",
     keep_duplicates: bool = False,
+    single_part: bool = False,
 ) -> None:
     """Adjust Parquet prices by Parquet quotes and CSV rules, into a semicolon-separated report."""
     adjusted = adjust_prices(
@@ -131,7 +132,7 @@ def run_price_adjustment(
         read_csv(spark, ccy_file, RULES),
         keep_duplicates=keep_duplicates,
     )
-    write_csv(adjusted, output_file)
+    write_csv(adjusted, output_file, single_part=single_part)
 
 
 def write_tick_audit(spark: SparkSession, folder: str, table: str) -> DataFrame:

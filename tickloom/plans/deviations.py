@@ -149,6 +149,7 @@ def run_rolling_stdev(
     lookback_days: int = LOOKBACK_DAYS,
     rolling_window: int = DEFAULT_WINDOW,
     date_column: str | None = None,
+    single_part: bool = False,
 ) -> None:
     """Turn Parquet snapshots into a sorted, semicolon-separated report of rolling deviations."""
     schema = SNAPSHOTS if date_column is None else f"{SNAPSHOTS}, {date_column} date"
@@ -156,7 +157,7 @@ def run_rolling_stdev(
     report = deviation_report(
         snapshots, start_date, end_date, lookback_days, rolling_window, date_column
     )
-    write_csv(report, output_file)
+    write_csv(report, output_file, single_part=single_part)
 
 
 def rolling_stdev_report(spark: SparkSession, folder: str, **options) -> DataFrame:

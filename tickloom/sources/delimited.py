@@ -13,13 +13,18 @@ from tickloom.sources import storage
 REPORT_SEPARATOR = ";"
 
 
-def write_csv(rows: DataFrame, path: str, separator: str = REPORT_SEPARATOR) -> None:
+def write_csv(
+    rows: DataFrame, path: str, separator: str = REPORT_SEPARATOR, *, single_part: bool = False
+) -> None:
     """Write a folder of CSV parts, each with a header, replacing earlier output.
 
     Times keep their microseconds and text keeps its spaces. Null is an empty field and empty text
-    is ``""``. Sorted rows stay sorted when the parts are taken in order of name.
+    is ``""``. Sorted rows stay sorted when the parts are taken in order of name. ``single_part``
+    suits a reader that takes one file, and only a small report, since one task then writes it all.
     """
     _require_replaceable(rows.sparkSession, path, separator.join(rows.columns))
+    if single_part:
+        rows = rows.coalesce(1)
     times = [field.name for field in rows.schema if field.dataType == T.TimestampNTZType()]
     rows.withColumns({name: F.col(name).cast("string") for name in times}).write.csv(
         path,

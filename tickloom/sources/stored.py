@@ -8,6 +8,7 @@ readers skip.
 from __future__ import annotations
 
 import re
+import secrets
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
@@ -55,11 +56,14 @@ class StoredTable:
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall in, and leave the others untouched."""
         self.finish_stopped_upsert()
-        self._write(self._clustered(rows), "overwrite")
+        self._overwrite(self._clustered(rows))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching those already stored."""
-        self._write(self._clustered(rows), "append")
+        # Hadoop commits all task output under one attempt number, even what a killed job left.
+        attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
+        writer = self._clustered(rows).write.options(**attempt)
+        writer.parquet(self.path, mode="append", partitionBy=self._partition)
 
     def upsert(
         self,
@@ -98,7 +102,7 @@ class StoredTable:
         staged = self._read_note("staged")
         if staged is not None and staged != self._read_note("published"):
             rows = self.spark.read.schema(self._full_schema).parquet(f"{self.path}/_upsert/rows")
-            self._write(rows, "overwrite")
+            self._overwrite(rows)
             self._write_note("published", staged)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
@@ -106,9 +110,9 @@ class StoredTable:
         labelled = rows.selectExpr(*self.columns, f"{self._partition_sql} AS {self._partition}")
         return labelled.hint("rebalance", F.col(self._partition))
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _overwrite(self, rows: DataFrame) -> None:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode=mode, partitionBy=self._partition)
+        writer.parquet(self.path, mode="overwrite", partitionBy=self._partition)
 
     def _folder_name(self, value: object) -> str:
         return f"{self._partition}={value}"
