@@ -25,6 +25,9 @@ TRAINING_END = "2021-11-24"
 _ACTIVITY_ROWS = (6, 20, 60)
 FEATURES = ("constant", "current", *(f"activity_{n}" for n in _ACTIVITY_ROWS))
 
+# Activity gets this many typical moves added, so that a frozen price still has a logarithm.
+_LEAST_ACTIVITY = 0.2
+
 # A return beyond this many typical moves is taken for a bad print, and counts only this much.
 _MOST_TYPICAL_MOVES = 12.0
 
@@ -41,7 +44,7 @@ def _features(snapshots: DataFrame, window: int) -> DataFrame:
 
     def activity(rows: int) -> Column:
         recent = F.col("moved") - F.coalesce(hours.lag("moved", rows), F.lit(0.0))
-        return F.log(recent / F.least("place", F.lit(rows)) / typical + 0.2)
+        return F.log(recent / F.least("place", F.lit(rows)) / typical + _LEAST_ACTIVITY)
 
     is_next_window = hours.lead("snap_time", window) - F.col("snap_time") == interval(window * HOUR)
     moves = hourly_mids(snapshots, positive=True).withColumns(

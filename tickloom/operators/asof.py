@@ -62,6 +62,7 @@ def asof_join(
     totals = {"_match": so_far(F.max, "_match")}
     is_kept = F.col("_is_left")
     if keep_highest is not None:
+        # The last row of an instant is its highest. Null times sort first and are one instant.
         instant = F.coalesce(left_time, F.expr("TIMESTAMP_NTZ '-100000-01-01'"))
         order.append(keep_highest)
         totals["_next_instant"] = following(instant)
@@ -104,6 +105,7 @@ def interpolate(
 
     moment, level, is_probe = F.col(time), F.col(value), F.col("_is_probe")
     point = F.when(~is_probe, F.struct(moment.alias("time"), level.alias("value")))
+    # The least of these is the earliest point, and among simultaneous ones the highest.
     mirrored = F.when(~is_probe, F.struct(moment.alias("time"), (-level).alias("negated")))
     bracketed = (
         OrderedGroups(timeline, [CELL, *by], [time, "_is_probe"])

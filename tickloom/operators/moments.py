@@ -82,7 +82,11 @@ class RollingMoments:
         return self._rows.select(*self._columns, *added)
 
     def _merge(self, rows: DataFrame, runs: range, singles: range) -> DataFrame:
-        """Add up the runs and single rows at the given offsets, each moved to this row's origin."""
+        """Add up the runs and single rows at the given offsets, each moved to this row's origin.
+
+        Moving a run of ``n`` values by ``shift`` adds ``n * shift`` to its sum, and
+        ``shift * (old sum + new sum)`` to its sum of squares.
+        """
         lag = self._series.lag_sql
         fetched: dict[str, str] = {}
         terms: dict[str, list[str]] = defaultdict(list)

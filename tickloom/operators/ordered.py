@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -179,21 +180,24 @@ class OrderedGroups:
 
     def _summaries(self, rows: DataFrame, totals: Mapping[str, Total]) -> DataFrame:
         """Each slice's own totals."""
+        keys = [*self._by, *self._slices]
 
         def summarize(source: DataFrame, names: Iterable[str]) -> DataFrame:
-            merged = [totals[name].merge(name).alias(name) for name in names]
-            keys = [*self._by, *self._slices]
-            return source.groupBy(*keys).agg(*merged) if merged else source.select(*keys).distinct()
+            return source.groupBy(*keys).agg(*(totals[n].merge(n).alias(n) for n in names))
 
         if self._slices == [PART]:
             rows = rows.where(IS_CUT)
         structs = [name for name in totals if isinstance(rows.schema[name].dataType, StructType)]
-        summaries = summarize(rows, (name for name in totals if name not in structs))
+        if not structs:
+            return summarize(rows, totals)
         # Spark sorts rows to aggregate a struct, so it is given only those that have one.
-        for name in structs:
-            sparse = summarize(rows.where(F.isnotnull(name)), [name])
-            summaries = summaries.unionByName(sparse, allowMissingColumns=True)
-        return summarize(summaries, totals) if structs else summaries
+        pieces = [summarize(rows.where(F.isnotnull(name)), [name]) for name in structs]
+        if plain := [name for name in totals if name not in structs]:
+            pieces.append(summarize(rows, plain))
+        else:
+            pieces.append(rows.where(F.isnull(structs[0])).select(*keys).distinct())
+        unite = partial(DataFrame.unionByName, allowMissingColumns=True)
+        return summarize(reduce(unite, pieces), totals)
 
 
 def _column(value: Column | str) -> Column:
