@@ -11,10 +11,11 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.support import INF, NAN, assert_same_rows, at, frame, rows_of
+from tickloom.session import SHARED_FOLDER
 from tickloom.sources.delimited import read_csv, read_report, write_csv
 from tickloom.sources.parquet import read_parquet
 from tickloom.sources.rule_files import parse_rule_files
-from tickloom.sources.storage import SHARED_FOLDER, new_work_folder
+from tickloom.sources.storage import new_work_folder
 from tickloom.sources.tables import RULES, SCHEMAS, TICKS, read_feed_days, read_table, table_path
 
 TIMED = "time timestamp_ntz, price double"

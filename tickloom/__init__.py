@@ -1,3 +1,10 @@
 """Spark jobs for price ticks, spot quotes and hourly snapshots."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Kernels travel with their tasks, so executors need this package's dependencies but not itself.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

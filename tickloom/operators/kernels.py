@@ -6,22 +6,16 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-import tickloom
-
 Kernel = Callable[..., Iterable[tuple]]
 
 # Arrow batches are cut by number of groups, so a kernel's output is flushed by number of rows.
 _ROWS_PER_BATCH = 10_000
 
-# Kernels travel with their tasks, so executors need NumPy and Arrow but not this package.
-cloudpickle.register_pickle_by_value(tickloom)
-
 
 def map_groups(
     rows: DataFrame, by: Sequence[str], columns: Sequence[str], kernel: Kernel, schema: str

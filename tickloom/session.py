@@ -1,11 +1,15 @@
-"""A Spark session for the command line. The library itself works with any session."""
+"""A Spark session for the command line, and the folder that any session's jobs share."""
 
 from __future__ import annotations
 
+import functools
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
+SHARED_FOLDER = "spark.checkpoint.dir"
+
 # Recording the Python call site of every column expression takes longer than building it.
 _QUICK_PLANNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -36,3 +40,22 @@ def start_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
     if not is_submitted:
         settings |= _one_machine(cores or os.cpu_count() or 1, memory)
     return SparkSession.builder.appName("tickloom").config(map=settings).getOrCreate()
+
+
+@functools.cache
+def _folder_of_this_process() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="tickloom-", ignore_cleanup_errors=True)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate tables, which a cluster must name in ``spark.checkpoint.dir``.
+
+    Only a session whose executors all live in this process may leave it unset. It then gets a
+    folder that is removed when the process ends. The session itself is never changed.
+    """
+    named = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
+    if named:
+        return named.rstrip("/")
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError(f"set {SHARED_FOLDER} to a folder that every executor can reach")
+    return _folder_of_this_process().name

@@ -5,12 +5,17 @@ Paths go through Hadoop's file system layer, so they may name any store that Spa
 
 from __future__ import annotations
 
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-SHARED_FOLDER = "spark.checkpoint.dir"
+from tickloom.session import shared_folder
+
+# The temporary paths made inside the innermost ``freeing_intermediates`` block.
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -51,43 +56,61 @@ def read_first_line(spark: SparkSession, path: str) -> str | None:
         reader.close()
 
 
-def write_marker(spark: SparkSession, path: str, line: str = "") -> None:
-    """Write a one-line file that records how far a job has come."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, replacing any that is there."""
     files, location = _locate(spark, path)
     stream = files.create(location, True)
     try:
-        stream.write(line.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_marker(spark: SparkSession, path: str, line: str = "") -> None:
+    """Write a one-line file that records how far a job has come."""
+    write_bytes(spark, path, line.encode())
+
+
 def new_work_folder(spark: SparkSession, label: str) -> str:
-    """A fresh path under ``spark.checkpoint.dir``, which outlives any executor.
+    """A fresh path in the session's shared folder, which outlives any executor."""
+    return f"{shared_folder(spark)}/tickloom/{label}-{uuid.uuid4().hex}"
 
-    A local session without that setting gets a temporary folder. A cluster must name one.
-    """
-    shared = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
-    if shared is None:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise ValueError(f"set {SHARED_FOLDER} to a folder that every executor can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickloom-"))
-        shared = spark.sparkContext.getCheckpointDir()
-    return f"{shared.rstrip('/')}/tickloom/{label}-{uuid.uuid4().hex}"
+
+def new_temporary_folder(spark: SparkSession, label: str) -> str:
+    """Make a work folder that is removed when the application ends, if not before."""
+    folder = new_work_folder(spark, label)
+    files, location = _locate(spark, folder)
+    files.mkdirs(location)
+    files.deleteOnExit(location)
+    _made_in_block.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def freeing_intermediates(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the temporary folders and tables that were made in it."""
+    made: list[str] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            files, location = _locate(spark, folder)
+            files.cancelDeleteOnExit(location)
+            files.delete(location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and read them back.
+    """Write rows to a temporary folder and read them back.
 
     That cuts the lineage, lets several readers share one computation, and tells Spark the true
-    size, so that it broadcasts the rows in a join only if they are small. The folder made here is
-    removed when the application ends.
+    size, so that it broadcasts the rows in a join only if they are small.
     """
     spark = rows.sparkSession
-    folder = new_work_folder(spark, "intermediate")
-    rows.write.parquet(folder)
-    files, location = _locate(spark, folder)
-    files.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = f"{new_temporary_folder(spark, 'intermediate')}/rows"
+    rows.write.parquet(table)
+    return spark.read.schema(rows.schema).parquet(table)
 
 
 def largest_input_bytes(rows: DataFrame) -> int:
