@@ -84,10 +84,10 @@ _LENGTH_PRIOR = 10
 
 # Learning tries whole words and their beginnings of these lengths, if they are in so many toxic
 # texts and so many times likelier in those than in clean ones.
-_STEM_LENGTHS, _MIN_TEXTS, _MIN_RATIO = (5, 6, 7), 3, 4.0
+_STEM_LENGTHS, _MIN_TEXTS, _MIN_RATIO = (4, 5, 6, 7), 3, 4.0
 
 # Penalties on the absolute and the squared distance of a weight from its starting value.
-_SPARSITY, _SHRINKAGE = 0.02, 0.001
+_SPARSITY, _SHRINKAGE = 0.05, 0.0005
 
 
 def _plain(match: re.Match) -> str:
