@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
 from tests.support import settings, write_tables
-from tickloom.operators.crowding import MIN_PART_ROWS, SMALL_INPUT_BYTES
+from tickloom.operators.crowding import MIN_PART_ROWS
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +32,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -53,6 +55,6 @@ def folder(request):
 @pytest.fixture
 def crowded(spark):
     """Make a few dozen rows count as too many for one task, so that groups are cut into parts."""
-    tiny_tasks = {SMALL_INPUT_BYTES: 0, MIN_PART_ROWS: 7, "spark.sql.shuffle.partitions": 256}
+    tiny_tasks = {MIN_PART_ROWS: 7, "spark.sql.shuffle.partitions": 256}
     with settings(spark, tiny_tasks):
         yield

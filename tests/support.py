@@ -19,6 +19,8 @@ import pytest
 from tickloom.sources.tables import SCHEMAS, table_path
 
 NOON = datetime(2021, 11, 21, 12)
+# Noon in nanoseconds, as an upstream system might write it into a column of microseconds.
+FAR_FUTURE = 1_637_496_000 * 10**9
 NAN, INF = math.nan, math.inf
 
 _ARROW_TYPES = {

@@ -10,7 +10,7 @@ from unittest import mock
 import pandas as pd
 import pytest
 
-from tests.support import at, settings
+from tests.support import at, rows_of, settings, write_tables
 from tickloom import cli
 
 
@@ -27,9 +27,9 @@ def test_adjust_prices_as_its_own_process_with_default_paths(tmp_path, monkeypat
     pd.DataFrame(ticks).to_parquet(data / "price_ticks.parquet")
     pd.DataFrame(quotes).to_parquet(data / "spot_quotes.parquet")
     rules = {"ccy_pair": ["AVOBEX"], "conversion_factor": 1000, "convert_price": True}
-    pd.DataFrame(rules).to_csv(data / "ccy_rules.csv", index=False)
+    pd.DataFrame(rules).to_csv(data / "ccy_rules.csv", index=False, sep="\t")
     monkeypatch.setenv("PYTHONPATH", str(Path(cli.__file__).parents[1]))
-    command = [sys.executable, "-m", "tickloom", "adjust-prices"]
+    command = [sys.executable, "-m", "tickloom", "adjust-prices", "--ccy-separator", r"\t"]
     subprocess.run(command, cwd=tmp_path, check=True, timeout=300)
     header, *rows = report_lines(tmp_path / "results" / "adjusted_prices.csv")
     assert header.split(";") == [
@@ -124,6 +124,30 @@ def test_table_commands_write_their_table(spark, awkward_folder, tmp_path, comma
     assert not spark.read.parquet(f"{tmp_path}/table").isEmpty()
 
 
+def test_daily_and_stored_jobs_read_nanosecond_files(spark, tmp_path):
+    times = pd.to_datetime([at(0), at(24)]).as_unit("ns")
+    snapshots = pd.DataFrame({"snap_time": times, "security_id": "s", "bid": 1, "mid": 2, "ask": 3})
+    folder = write_tables(tmp_path / "feeds")
+    for name, rows in {
+        "price_ticks": {"timestamp": times, "security_id": "s", "price": 1.0, "ccy_pair": "p"},
+        "price_snapshots": snapshots,
+        "snapshot_revisions": snapshots.assign(mid=9, received_at=times),
+    }.items():
+        pd.DataFrame(rows).to_parquet(f"{folder}/{name}.parquet")
+
+    def run(command: str, table: str, column: str) -> list[tuple]:
+        path = f"{tmp_path}/{table}"
+        assert cli.main([*command.split(), "--from", folder, "--to", path], spark) == 0
+        return sorted(rows_of(spark.read.parquet(path).select(column)))
+
+    assert run("adjust-days", "prices", "timestamp") == [(at(0),), (at(24),)]
+    assert run("backfill", "deviations", "snap_time") == [(at(0),), (at(24),)]
+    assert run("store snapshots", "store", "snap_time") == [(at(0),), (at(24),)]
+    assert run("revise snapshots --delivery monday", "store", "mid") == [(2.0,)] * 2
+    assert cli.main(["compact", "store-snapshots", f"{tmp_path}/store"], spark) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/store").select("mid")) == [(9.0,)] * 2
+
+
 def test_list_describes_every_query(capsys):
     assert cli.main(["list"]) == 0
     assert "Find the pairs whose rules are missing" in capsys.readouterr().out

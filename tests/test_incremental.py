@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.support import (
+    FAR_FUTURE,
     assert_matches_sql,
     assert_same_rows,
     at,
@@ -14,6 +15,7 @@ from tests.support import (
     stopped_at,
     write_tables,
 )
+from tickloom.functions.times import Day
 from tickloom.plans import incremental_sql
 from tickloom.plans.incremental import (
     adjust_new_days,
@@ -24,7 +26,7 @@ from tickloom.plans.incremental import (
 from tickloom.sources.stored import StoredTable
 from tickloom.sources.tables import RULES, SCHEMAS, table_path
 
-TODAY, TOMORROW = at().date(), at(24).date()
+TODAY, TOMORROW = Day.of(at()), Day.of(at(24))
 
 both_jobs = pytest.mark.parametrize(
     ("run", "open_table", "sql"),
@@ -46,9 +48,11 @@ def test_a_stopped_job_resumes_without_rewriting_finished_days(
     finished, files = table.finished_days(), data_files(tmp_path)
     assert len(finished) == 4
 
-    assert finished.isdisjoint(run(spark, awkward_folder, table.path))
+    resumed = run(spark, awkward_folder, table.path)
+    assert finished.isdisjoint(resumed)
     kept = {name for name in files if files[name] == data_files(tmp_path)[name]}
     assert {name.split("=")[1] for name in kept} == set(map(str, finished))
+    assert run(spark, awkward_folder, table.path, through=resumed[-1]) == resumed[-1:]
     assert run(spark, awkward_folder, table.path) == []
     assert_matches_sql(table.read(), sql, awkward_folder)
 
@@ -59,7 +63,7 @@ def test_later_days_and_reruns_leave_other_days_alone(
 ):
     table = open_table(spark, str(tmp_path))
     assert run(spark, awkward_folder, table.path, through=TODAY)[-1] == TODAY
-    assert run(spark, awkward_folder, table.path)[0] == TOMORROW
+    assert run(spark, awkward_folder, table.path, through=Day(TODAY + 365))[0] == TOMORROW
     files = data_files(tmp_path)
 
     with stopped_at(StoredTable, "replace_partitions"):
@@ -70,6 +74,27 @@ def test_later_days_and_reruns_leave_other_days_alone(
     assert_matches_sql(table.read(), sql, awkward_folder)
 
 
+@both_jobs
+def test_the_rest_of_an_open_day_and_a_day_past_9999_are_not_lost(
+    spark, tmp_path, run, open_table, sql
+):
+    table = open_table(spark, str(tmp_path / "table"))
+    times = [at(-24), FAR_FUTURE, at(0), at(1), at(24)]
+    for n_arrived in (3, 5):
+        ticks = [(time, "s", 1.0, "p") for time in times[:n_arrived]]
+        snapshots = [(time, "s", 1.0, 1.0, 1.0) for time in times[:n_arrived]]
+        folder = write_tables(tmp_path / "feeds", price_ticks=ticks, price_snapshots=snapshots)
+        written = run(spark, folder, table.path)
+        assert table.read().count() == n_arrived
+    assert list(map(str, written)) == ["2021-11-21", "2021-11-22", "+53860-03-08"]
+
+
+@pytest.mark.parametrize("number", [-800_000, -719_163, -1, 0, 11_016, 2_932_896, 2_932_897, 10**8])
+def test_days_are_spelt_as_spark_spells_them(spark, number):
+    (text,) = spark.sql(f"SELECT string(date_from_unix_date({number}))").first()
+    assert (f"{Day(number)}", Day.parse(text)) == (text, number)
+
+
 def test_a_run_on_a_partitioned_feed_opens_no_finished_day(spark, tmp_path):
     def deliver(feed, day, rows):
         dated = frame(spark, rows, SCHEMAS[feed]).selectExpr("*", f"date(timestamp) AS {day}")
@@ -79,7 +104,7 @@ def test_a_run_on_a_partitioned_feed_opens_no_finished_day(spark, tmp_path):
     frame(spark, [("p", True, 1.0)], RULES).write.parquet(table_path(folder, "ccy_rules"))
     deliver("spot_quotes", "quote_date", [(at(11.5), "p", 0.5)])
     deliver("price_ticks", "tick_date", [(at(), "s", 1.0, "p"), (None, "s", 9.0, "p")])
-    assert adjust_new_days(spark, folder, table) == [TODAY]
+    assert adjust_new_days(spark, folder, table, through=TODAY) == [TODAY]
 
     for file in tmp_path.glob(f"feeds/*/tick_date={TODAY}/*.parquet"):
         file.write_text("damaged on purpose for the test, so that opening it would fail")
@@ -95,5 +120,6 @@ def test_a_rerun_empties_a_day_whose_ticks_were_withdrawn(spark, tmp_path):
     adjust_new_days(spark, write_tables(tmp_path / "first", price_ticks=ticks), table)
     corrected = write_tables(tmp_path / "corrected", price_ticks=ticks[1:])
     adjust_new_days(spark, corrected, table, rerun=[TODAY])
-    assert rows_of(spark.read.parquet(table).select("price_date", "price")) == [(TOMORROW, 2.0)]
+    stored = spark.read.parquet(table).selectExpr("unix_date(price_date)", "price")
+    assert rows_of(stored) == [(TOMORROW, 2.0)]
     assert rows_of(spark.read.parquet(f"{table}/_set_aside/ticks")) == ticks[2:]

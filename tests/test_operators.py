@@ -113,6 +113,14 @@ def test_parts_are_small_and_follow_the_order(spark, crowded, copies):
     assert all(earlier[2] <= later[1] for earlier, later in itertools.pairwise(hot))
 
 
+def test_copies_of_one_row_in_a_tiny_file_are_spread_with_default_settings(spark, tmp_path):
+    copies = spark.range(3_000_000).selectExpr("'hot' AS key", "TIMESTAMP_NTZ '2021-11-21' AS time")
+    copies.write.parquet(str(tmp_path / "copies"))
+    parts = split_crowded(spark.read.parquet(str(tmp_path / "copies")), ["key"], ["time"])
+    sizes = [size for _, size in parts.groupBy(PART).count().collect()]
+    assert sum(sizes) == 3_000_000 and max(sizes) < 1_000_000
+
+
 def test_evenly_spread_groups_are_left_whole(spark, crowded):
     rows = [(str(n % 100), at(n), 1.0) for n in range(500)]
     assert split_crowded(frame(spark, rows, LEFT), ["key"], ["time"]) is None

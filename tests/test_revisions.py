@@ -6,11 +6,12 @@ import shutil
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql, stopped_at
+from tests.support import assert_same_rows, data_files, run_sql, stopped_at
 from tickloom.plans import revisions_sql
 from tickloom.plans.adjustment import INPUTS, adjust_prices
 from tickloom.plans.deviations import snapshot_deviations
 from tickloom.plans.revisions import DeviationBook, PriceBook, stored_snapshots
+from tickloom.sources import storage
 from tickloom.sources.stored import StoredTable
 from tickloom.sources.tables import read_table, read_tables
 
@@ -46,16 +47,34 @@ def test_deliveries_may_come_in_any_order_and_twice(
     assert set_aside.count() == snapshots.where(no_key).count() + revisions.where(no_key).count()
 
 
-def test_a_merge_that_stops_between_removing_and_renaming_a_day_loses_nothing(
+def test_a_merge_writes_only_its_own_rows_and_counts_only_once_whole(
     spark, awkward_folder, tmp_path, snapshots, revisions
 ):
     table = stored_snapshots(spark, str(tmp_path))
     table.load(snapshots)
-    with stopped_at(StoredTable, "_overwrite"):
+    files = data_files(tmp_path)
+    with stopped_at(storage, "write_marker"):
         table.revise(revisions, "all")
+    assert table.read().where("outcome != 'kept'").isEmpty()
+    table.revise(revisions, "all")
+    assert_fully_merged(table, awkward_folder)
+    assert data_files(tmp_path) == files
+    n_revised = revisions.select(table.key).dropna().distinct().count()
+    assert spark.read.parquet(f"{tmp_path}/_changes/*/*=*").count() == n_revised
+
+
+def test_a_compaction_that_stops_between_removing_and_renaming_a_day_loses_nothing(
+    spark, awkward_folder, tmp_path, snapshots, revisions
+):
+    table = stored_snapshots(spark, str(tmp_path))
+    table.load(snapshots)
+    table.revise(revisions, "all")
+    with stopped_at(StoredTable, "_overwrite"):
+        table.compact()
     shutil.rmtree(tmp_path / "snap_date=2021-11-21")
     table.revise(revisions, "all")
     assert_fully_merged(table, awkward_folder)
+    assert_same_rows(spark.read.parquet(str(tmp_path)).select(table.read().columns), table.read())
 
 
 @pytest.mark.parametrize("delivery", ["", "..", "a/b", "original"])
@@ -69,7 +88,7 @@ def test_restated_prices_equal_a_full_run_even_after_a_stop(spark, awkward_folde
     revised = read_table(spark, awkward_folder, "spot_revisions")
     book = PriceBook(spark, str(tmp_path))
     book.load(ticks, quotes, rules)
-    with stopped_at(book.prices, "_overwrite"):
+    with stopped_at(book.prices, "upsert"):
         book.revise(revised, "monday")
     book.revise(revised, "monday")
     assert book.revise(revised, "tuesday").isEmpty()

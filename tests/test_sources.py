@@ -10,7 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import INF, NAN, assert_same_rows, at, frame, rows_of
+from tests.support import INF, NAN, assert_same_rows, at, frame, rows_of, settings
+from tickloom.functions.times import Day
+from tickloom.plans.adjustment import read_rules
 from tickloom.session import SHARED_FOLDER
 from tickloom.sources.delimited import read_csv, read_report, write_csv
 from tickloom.sources.parquet import read_parquet
@@ -42,6 +44,20 @@ def test_parquet_times_come_back_zoneless(spark, tmp_path, stored):
     assert spark.conf.get("spark.sql.legacy.parquet.nanosAsLong") == "false"
 
 
+@pytest.mark.parametrize("names", ["abc", "cba"])
+def test_each_file_of_a_folder_is_read_in_its_own_unit(spark, tmp_path, names):
+    folder = tmp_path / "odd name, 100%" / "price_ticks.parquet" / f"tick_date={at().date()}"
+    folder.mkdir(parents=True)
+    for name, unit in zip(names, ("ns", "us", "ms")):
+        time = pa.array([at()], pa.timestamp(unit))
+        ticks = {"ccy_pair": ["p"], "price": [1.0], "security_id": [unit], "timestamp": time}
+        pq.write_table(pa.table(ticks), folder / f"{name}[1].parquet")
+    expected = [(at(), unit, 1.0, "p") for unit in ("ns", "us", "ms")]
+    tables = str(folder.parents[1])
+    assert_same_rows(read_table(spark, tables, "price_ticks"), expected)
+    assert_same_rows(read_feed_days(spark, tables, "price_ticks", [Day.of(at())]), expected)
+
+
 @pytest.mark.parametrize(
     ("columns", "message"),
     [
@@ -70,6 +86,24 @@ def test_rules_are_read_by_header_name(spark, tmp_path, text):
     assert rows_of(rules) == [("AVOBEX", True, 10.0), ("AVOCIR", False, None), (None, None, 2.5)]
 
 
+@pytest.mark.parametrize("separator", ",;\t|")
+def test_rules_may_have_any_separator_but_only_the_one_named(spark, tmp_path, separator):
+    text = 'conversion_factor,convert_price,ccy_pair\n1e-4,True,"a,""\nb"\n,,\n'
+    (tmp_path / "rules.csv").write_text(text.replace(",", separator))
+    rules = read_rules(spark, str(tmp_path), separator)
+    assert rows_of(rules) == [(f'a{separator}"\nb', True, 1e-4), (None, None, None)]
+    with pytest.raises(AnalysisException, match="ccy_pair"):
+        read_rules(spark, str(tmp_path), ":")
+
+
+def test_one_large_csv_file_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "prices.csv").write_text("price,time\n" + "1.5,2021-11-21 12:00:00\n" * 10_000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        prices = read_csv(spark, str(tmp_path), TIMED).selectExpr("*", "spark_partition_id()")
+        rows = rows_of(prices)
+    assert [row[:2] for row in rows] == [(at(), 1.5)] * 10_000 and rows[-1][2] > 1
+
+
 def test_unusable_rules_are_an_error(spark, tmp_path):
     (tmp_path / "header.csv").write_text("ccy_pair,convert_price,factor\nAVOBEX,True,10\n")
     (tmp_path / "factor.csv").write_text("ccy_pair,convert_price,conversion_factor\nA,True,1O0\n")
@@ -135,7 +169,7 @@ def test_a_feed_partitioned_by_date_opens_only_the_days_asked_for(spark, tmp_pat
     assert read_table(spark, folder, "price_ticks").columns == ticks.columns
     for file in tmp_path.glob(f"*/tick_date={at(24).date()}/*.parquet"):
         file.write_text("unreadable, so that opening it would fail")
-    one_day = read_feed_days(spark, folder, "price_ticks", [at().date()])
+    one_day = read_feed_days(spark, folder, "price_ticks", [Day.of(at())])
     assert rows_of(one_day) == [(at(), "s", 1.0, "p")]
 
 

@@ -11,8 +11,19 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests.awkward import awkward_tables
-from tests.support import Stopped, arrow_table, assert_matches_sql, at, data_files, frame, rows_of
+from tests.support import (
+    FAR_FUTURE,
+    Stopped,
+    arrow_table,
+    assert_matches_sql,
+    at,
+    data_files,
+    frame,
+    rows_of,
+)
 from tickloom.plans.incremental import adjusted_price_table, deviation_table
+from tickloom.session import shared_folder
+from tickloom.sources import stored
 from tickloom.sources.tables import RULES, SCHEMAS, read_table, table_path
 from tickloom.streaming import quotes, quotes_sql, results, results_sql, ticks, ticks_sql
 from tickloom.streaming.feeds import read_feed_stream
@@ -134,16 +145,44 @@ def test_task_output_left_by_a_killed_ingest_is_not_landed_with_the_replay(spark
     assert rig.result().count() == 1
 
 
-def test_a_late_quote_reprices_the_next_morning_and_no_other_day(spark, tmp_path):
+def test_a_late_quote_reprices_only_its_own_pair_and_hours(spark, tmp_path):
     rig = Rig(spark, tmp_path, "prices")
-    rig.deliver("price_ticks", [(at(hour), "s", 100.0, "AVOBEX") for hour in (12.25, 60)])
+    own = [(at(hour), "s", 100.0, "AVOBEX") for hour in (12.25, 14, 60)]
+    rig.deliver("price_ticks", [*own, (at(12.25), "s", 100.0, "other")])
     rig.catch_up()
-    before = data_files(rig.table)
+    files, intermediates = data_files(rig.table), set(Path(shared_folder(spark)).glob("*/*"))
     rig.deliver("spot_quotes", [(at(11.5), "AVOBEX", 2.0)])
     rig.catch_up()
-    assert rows_of(rig.result().orderBy("timestamp").select("new_price")) == [(3.0,), (None,)]
-    after = data_files(rig.table)
-    assert [name for name in after if after[name] != before[name]] == ["price_date=2021-11-22"]
+    repriced = rig.result().orderBy("ccy_pair", "timestamp").select("new_price")
+    assert rows_of(repriced) == [(3.0,), (None,), (None,), (100.0,)]
+    assert data_files(rig.table) == files
+    assert spark.read.parquet(f"{rig.table}/_changes/*/*=*").count() == 1
+    assert set(Path(shared_folder(spark)).glob("*/*")) == intermediates
+
+
+@pytest.mark.parametrize("job", ["deviations", "bars"])
+def test_a_batch_replayed_after_its_compaction_counts_once(spark, tmp_path, job):
+    rig = Rig(spark, tmp_path, job)
+    row = (at(), "s", 1.0, 1.0, 1.0) if job == "deviations" else (at(), "s", 1.0, "p")
+    with mock.patch.object(stored, "MOST_CHANGES", 1):
+        rig.deliver(rig.feeds[0], [row])
+        rig.catch_up()
+        rig.deliver(rig.feeds[0], [row])
+        rig.stop_before_commit()
+        rig.catch_up()
+    n_seen = "count(*)" if job == "deviations" else "sum(n_ticks)"
+    for rows in (rig.result(), spark.read.parquet(rig.table)):
+        assert rows.selectExpr(n_seen).first()[0] == 2
+    assert len(list(Path(rig.table).glob("_arrivals/day=*/*.parquet"))) <= 1
+
+
+@pytest.mark.parametrize("job", ["prices", "deviations"])
+def test_rows_dated_after_9999_are_kept(spark, tmp_path, job):
+    rig, values = Rig(spark, tmp_path, job), (1.0, "p") if job == "prices" else (1.0, 1.0, 1.0)
+    for time in (FAR_FUTURE, FAR_FUTURE + 1):
+        rig.deliver(rig.feeds[0], [(time, "s", *values)])
+    rig.catch_up()
+    assert rig.result().count() == 2
 
 
 def test_a_late_snapshot_completes_the_next_days_windows(spark, tmp_path):

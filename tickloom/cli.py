@@ -7,22 +7,32 @@ import inspect
 import signal
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
 
 from pyspark.sql import SparkSession
 
 from tickloom.catalog import find_queries
+from tickloom.functions.times import Day
 from tickloom.plans.adjustment import INPUTS, run_price_adjustment, write_tick_audit
 from tickloom.plans.deviations import run_rolling_stdev
-from tickloom.plans.incremental import adjust_new_days, backfill_deviations
-from tickloom.plans.intake import load_text_ticks, validate_snapshots
+from tickloom.plans.incremental import (
+    adjust_new_days,
+    adjusted_price_table,
+    backfill_deviations,
+    deviation_table,
+)
+from tickloom.plans.intake import load_text_ticks, load_ticks, validate_snapshots
 from tickloom.plans.revisions import DeviationBook, PriceBook, stored_snapshots
 from tickloom.session import start_session
 from tickloom.sources.tables import read_table, read_tables
 from tickloom.streaming.feeds import read_feed_stream
-from tickloom.streaming.quotes import start_latest_spot, start_quote_coverage
+from tickloom.streaming.quotes import (
+    coverage_table,
+    latest_spot_table,
+    start_latest_spot,
+    start_quote_coverage,
+)
 from tickloom.streaming.results import start_price_adjustment, start_rolling_stdev
-from tickloom.streaming.ticks import start_hourly_bars, start_tick_ingest
+from tickloom.streaming.ticks import bar_table, start_hourly_bars, start_tick_ingest
 
 # Each revisable store: how to open it, the tables it is loaded from, and the table that revises it.
 _STORES = {
@@ -41,6 +51,15 @@ _STREAMS = {
     "coverage": (start_quote_coverage, ["spot_quotes"], []),
 }
 
+# How to open each store, and each stream's table, that takes its changes as upserts.
+_UPSERTED = {f"store-{kind}": open_store for kind, (open_store, _, _) in _STORES.items()} | {
+    "stream-prices": adjusted_price_table,
+    "stream-deviations": deviation_table,
+    "stream-bars": bar_table,
+    "stream-latest-spot": latest_spot_table,
+    "stream-coverage": coverage_table,
+}
+
 
 def _load_text(spark: SparkSession, folder: str, table: str, quarantine: str) -> None:
     """Load the ticks whose times are text, quarantining those whose time cannot be read."""
@@ -64,6 +83,11 @@ def _revise(spark: SparkSession, kind: str, folder: str, table: str, delivery: s
     open_store(spark, table).revise(read_table(spark, folder, revisions), delivery)
 
 
+def _compact(spark: SparkSession, kind: str, table: str) -> None:
+    """Fold a table's pending changes into it, so that any Parquet reader sees them."""
+    _UPSERTED[kind](spark, table).compact()
+
+
 def _stream(
     spark: SparkSession,
     kind: str,
@@ -120,6 +144,7 @@ def _build_parser() -> argparse.ArgumentParser:
     prices.add_argument("--price-file", help="Parquet prices")
     prices.add_argument("--spot-file", help="Parquet spot quotes")
     prices.add_argument("--ccy-file", help="CSV conversion rules")
+    prices.add_argument("--ccy-separator", help="what divides a rule's fields; \\t for a tab")
     prices.add_argument("--output-file", help="folder for the CSV parts")
     prices.add_argument(
         "--keep-duplicates", action="store_true", help="keep all prices of one pair and instant"
@@ -132,7 +157,7 @@ def _build_parser() -> argparse.ArgumentParser:
     rolling.add_argument("--end-date", help="last time to report")
     rolling.add_argument("--lookback-days", type=int, help="days of history before the start")
     rolling.add_argument("--rolling-window", type=int, help="rows in a window")
-    rolling.add_argument("--date-column", help="date by which the input is partitioned")
+    rolling.add_argument("--date-column", help="date by which the input may be partitioned")
 
     for report in (prices, rolling):
         report.add_argument(
@@ -141,12 +166,13 @@ def _build_parser() -> argparse.ArgumentParser:
 
     for name, job in (("adjust-days", adjust_new_days), ("backfill", backfill_deviations)):
         by_day = command(name, job)
-        by_day.add_argument("--through", type=date.fromisoformat, help="last complete day")
-        by_day.add_argument("--rerun", type=date.fromisoformat, nargs="+", help="days to do again")
+        by_day.add_argument("--through", type=Day.parse, help="last complete day")
+        by_day.add_argument("--rerun", type=Day.parse, nargs="+", help="days to do again")
         by_day.add_argument("--days-per-run", type=int, help="days to commit at a time")
 
     command("audit-ticks", write_tick_audit)
     command("validate-snapshots", _validate)
+    command("load-ticks", load_ticks)
     text = command("load-text-ticks", _load_text)
     text.add_argument("--quarantine", required=True, help="where the other rows go")
 
@@ -160,6 +186,10 @@ def _build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="such as '5 minutes'; without it, stop when caught up")
     stream.add_argument("--files-per-batch", type=int, help="most new files per micro-batch")
 
+    compact = command("compact", _compact)
+    compact.add_argument("kind", choices=_UPSERTED)
+    compact.add_argument("table", help="where it lies")
+
     command("query", _query).add_argument("name")
     return parser
 

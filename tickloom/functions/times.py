@@ -25,6 +25,35 @@ _FEED_TIME = (
     r"([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,9})?)?\z"
 )
 
+# The calendar repeats every 400 years, so any day has a twin among the years 2000 to 2399.
+_CYCLE_START, _CYCLE_YEARS, _CYCLE_DAYS = date(2000, 1, 1), 400, 146_097
+
+
+class Day(int):
+    """A day, counted from the start of 1970. Unlike ``date`` it covers every year that Spark does.
+
+    A time written in the wrong unit upstream lands far beyond the year 9999.
+    """
+
+    @classmethod
+    def of(cls, moment: date) -> Day:
+        """The day of a date or a time."""
+        return cls(moment.toordinal() - date(1970, 1, 1).toordinal())
+
+    @classmethod
+    def parse(cls, text: str) -> Day:
+        """Read ``year-month-day``."""
+        year, month, day = map(int, text.rsplit("-", 2))
+        cycles, years = divmod(year - _CYCLE_START.year, _CYCLE_YEARS)
+        return cls(cls.of(date(_CYCLE_START.year + years, month, day)) + cycles * _CYCLE_DAYS)
+
+    def __repr__(self) -> str:
+        """The day as Spark spells it, with a sign on years that four digits cannot hold."""
+        cycles, days = divmod(self - Day.of(_CYCLE_START), _CYCLE_DAYS)
+        twin = _CYCLE_START + days * DAY
+        year = twin.year + cycles * _CYCLE_YEARS
+        return f"{year:{'04' if 0 <= year <= 9999 else '+05'}}-{twin:%m-%d}"
+
 
 def interval(span: timedelta) -> Column:
     """A length of time as a literal."""
@@ -87,13 +116,17 @@ def hour_ceiling(time: str) -> Column:
     return F.when(hour["start"] == moment, moment).otherwise(hour["end"])
 
 
-def widen_days(days: Iterable[date], before: int = 0, after: int = 0) -> list[date]:
-    """The days together with so many days before and after each, in order."""
-    ordinals = {day.toordinal() + shift for day in days for shift in range(-before, after + 1)}
-    return [date.fromordinal(n) for n in sorted(ordinals) if 1 <= n <= date.max.toordinal()]
+def epoch_hour_sql(time: str) -> str:
+    """SQL for the number of the named time's hour, counted from the start of 1970."""
+    return f"unix_date(date(`{time}`)) * 24L + hour(`{time}`)"
+
+
+def widen_days(days: Iterable[Day], before: int) -> list[Day]:
+    """The days together with so many days before each, in order."""
+    return sorted({Day(day - shift) for day in days for shift in range(before + 1)})
 
 
-def on_days(time: str, days: Iterable[date]) -> Column:
+def on_days(time: str, days: Iterable[Day]) -> Column:
     """True where the named time or date column falls on one of the days."""
     listed = ", ".join(f"DATE '{day}'" for day in days)
     return F.expr(f"CAST(`{time}` AS DATE) IN ({listed})" if listed else "false")

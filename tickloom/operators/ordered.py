@@ -82,8 +82,8 @@ class OrderedGroups:
     """Rows grouped by ``by`` and sorted ascending by ``order``. Null keys form a group.
 
     ``spread_by`` is a coarse form of the first order column, such as the day of a time, by which
-    every group is spread over tasks. Whatever is then still too large is cut further; on a large
-    input, finding that out runs a sampling job here.
+    every group is spread over tasks. Whatever is then still too large is cut further. Finding
+    that out runs a sampling job here, so materialize rows that are costly to compute.
     """
 
     def __init__(

@@ -11,10 +11,9 @@ from tickloom.functions.conversion import Conversion
 from tickloom.functions.nulls import present
 from tickloom.functions.times import DAY, HOUR, elapsed_seconds
 from tickloom.operators.asof import asof_join
-from tickloom.operators.crowding import materialize_if_large
 from tickloom.sources.delimited import read_csv, read_report, write_csv
 from tickloom.sources.parquet import read_parquet
-from tickloom.sources.storage import new_work_folder
+from tickloom.sources.storage import materialize, new_work_folder
 from tickloom.sources.tables import QUOTES, RULES, column_names, read_table, read_tables, table_path
 
 # A spot quote may be used from its own instant until just before it is this old.
@@ -105,7 +104,7 @@ def adjust_snapshots(
         tolerance=None,
         period=4 * DAY,
     )
-    quoted = match_quotes(materialize_if_large(paired.drop("timestamp")), quotes, time="snap_time")
+    quoted = match_quotes(materialize(paired.drop("timestamp")), quotes, time="snap_time")
     conversion = Conversion()
     return attach_rules(quoted, rules).select(
         "security_id",
@@ -116,6 +115,11 @@ def adjust_snapshots(
     )
 
 
+def read_rules(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
+    """The rules of a delimited file, whose header must name the pair, the flag and the factor."""
+    return read_csv(spark, path, RULES, separator, multiline=True)
+
+
 def run_price_adjustment(
     spark: SparkSession,
     price_file: str = "data/price_ticks.parquet",
@@ -124,12 +128,13 @@ def run_price_adjustment(
     output_file: str = "results/adjusted_prices.csv",
     keep_duplicates: bool = False,
     single_part: bool = False,
+    ccy_separator: str = ",",
 ) -> None:
     """Adjust Parquet prices by Parquet quotes and CSV rules, into a semicolon-separated report."""
     adjusted = adjust_prices(
         read_parquet(spark, price_file, PRICES),
         read_parquet(spark, spot_file, QUOTES),
-        read_csv(spark, ccy_file, RULES),
+        read_rules(spark, ccy_file, ccy_separator),
         keep_duplicates=keep_duplicates,
     )
     write_csv(adjusted, output_file, single_part=single_part)

@@ -11,6 +11,7 @@ from tickloom.functions.nulls import present
 from tickloom.functions.times import (
     DAY,
     HOUR,
+    Day,
     hour_ceiling,
     interval,
     parse_bound,
@@ -25,15 +26,18 @@ from tickloom.operators.rolling import (
 )
 from tickloom.operators.series import Series
 from tickloom.sources.delimited import read_report, write_csv
-from tickloom.sources.parquet import read_parquet
+from tickloom.sources.parquet import read_days
 from tickloom.sources.storage import new_work_folder
-from tickloom.sources.tables import SNAPSHOTS, read_table, table_path
+from tickloom.sources.tables import SNAPSHOTS, table_path
 
 # The range and history of the standard report.
 REPORT_START = "2021-11-20 00:00:00"
 REPORT_END = "2021-11-23 09:00:00"
 LOOKBACK_DAYS = 7
 
+# The date by which snapshots are usually partitioned.
+DATE_COLUMN = "snap_date"
+
 SIDES = ("bid", "mid", "ask")
 STDEVS = tuple(f"{side}_stdev" for side in SIDES)
 DEVIATIONS = (
@@ -42,11 +46,29 @@ DEVIATIONS = (
 )
 
 
-def snapshots_between(snapshots: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The rows from ``start`` to ``end``, both included."""
+def snapshots_between(
+    snapshots: DataFrame, start: datetime, end: datetime, date_column: str = DATE_COLUMN
+) -> DataFrame:
+    """The rows from ``start`` to ``end``, both included.
+
+    Spark skips no Parquet row groups by a zoneless time. So if the rows have ``date_column``, it
+    prunes their partitions, and is then dropped.
+    """
+    if date_column in snapshots.columns:
+        in_range = f"`{date_column}` BETWEEN DATE '{Day.of(start)}' AND DATE '{Day.of(end)}'"
+        snapshots = snapshots.where(in_range).drop(date_column)
     return snapshots.where(F.col("snap_time").between(time_literal(start), time_literal(end)))
 
 
+def read_snapshots(
+    spark: SparkSession, path: str, start: datetime, end: datetime, date_column: str = DATE_COLUMN
+) -> DataFrame:
+    """The snapshots from ``start`` to ``end``. Of a table by day, no other day is opened."""
+    days = range(Day.of(start), Day.of(end) + 1)
+    rows = read_days(spark, path, SNAPSHOTS, date_column, days)
+    return snapshots_between(rows, start, end, date_column)
+
+
 def snapshot_deviations(
     snapshots: DataFrame, window: int = DEFAULT_WINDOW, *, sort: bool = False
 ) -> DataFrame:
@@ -69,25 +91,24 @@ def _checked_range(
     return first, last, min(lookback_days * DAY, first - datetime.min)
 
 
+def _earliest_of_use(first: datetime, lookback: timedelta, window: int) -> datetime:
+    """A window that reaches further back than this has a gap, so older rows cannot matter."""
+    return first - min(lookback, (window - 1) * HOUR)
+
+
 def deviation_report(
     snapshots: DataFrame,
     start: str | datetime = REPORT_START,
     end: str | datetime = REPORT_END,
     lookback_days: int = LOOKBACK_DAYS,
     window: int = DEFAULT_WINDOW,
-    date_column: str | None = None,
 ) -> DataFrame:
     """The deviations from ``start`` to ``end``, sorted by security and time.
 
-    Windows may draw on ``lookback_days`` before the start. Missing hours get no row. Spark skips no
-    Parquet row groups by a zoneless time, so name the ``date_column`` of a partitioned table.
+    Windows may draw on ``lookback_days`` before the start. Missing hours get no row.
     """
     first, last, lookback = _checked_range(start, end, lookback_days, window)
-    # A window that reaches further back than this has a gap, so older rows cannot matter.
-    earliest = first - min(lookback, (window - 1) * HOUR)
-    if date_column is not None:
-        snapshots = snapshots.where(F.col(date_column).between(earliest.date(), last.date()))
-    history = snapshots_between(snapshots, earliest, last)
+    history = snapshots_between(snapshots, _earliest_of_use(first, lookback, window), last)
     return snapshots_between(snapshot_deviations(history, window, sort=True), first, last)
 
 
@@ -148,15 +169,14 @@ def run_rolling_stdev(
     end_date: str = REPORT_END,
     lookback_days: int = LOOKBACK_DAYS,
     rolling_window: int = DEFAULT_WINDOW,
-    date_column: str | None = None,
+    date_column: str = DATE_COLUMN,
     single_part: bool = False,
 ) -> None:
     """Turn Parquet snapshots into a sorted, semicolon-separated report of rolling deviations."""
-    schema = SNAPSHOTS if date_column is None else f"{SNAPSHOTS}, {date_column} date"
-    snapshots = read_parquet(spark, input_file, schema)
-    report = deviation_report(
-        snapshots, start_date, end_date, lookback_days, rolling_window, date_column
-    )
+    first, last, lookback = _checked_range(start_date, end_date, lookback_days, rolling_window)
+    earliest = _earliest_of_use(first, lookback, rolling_window)
+    history = read_snapshots(spark, input_file, earliest, last, date_column)
+    report = snapshots_between(snapshot_deviations(history, rolling_window, sort=True), first, last)
     write_csv(report, output_file, single_part=single_part)
 
 
@@ -191,4 +211,5 @@ def rolling_stdev_custom_range(
 
 def rolling_stdev_hourly_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Give every security a deviation for every report hour, from its last gap-free window."""
-    return deviation_grid(read_table(spark, folder, "price_snapshots"))
+    first, last = parse_bound(REPORT_START) - LOOKBACK_DAYS * DAY, parse_bound(REPORT_END)
+    return deviation_grid(read_snapshots(spark, table_path(folder, "price_snapshots"), first, last))

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import DAY, HOUR, interval, on_days, widen_days
+from tickloom.functions.times import DAY, HOUR, Day, interval, on_days, widen_days
 from tickloom.operators.checks import require_positive
 from tickloom.operators.rolling import DEFAULT_WINDOW
 from tickloom.plans.adjustment import ADJUSTED_PRICES, QUOTE_LIFE, adjust_prices
@@ -27,37 +27,45 @@ _MOST_DAYS_PER_RUN = 31
 
 def adjusted_price_table(spark: SparkSession, path: str) -> DayTable:
     """Adjusted prices, stored by ``price_date``."""
-    return DayTable(spark, path, ADJUSTED_PRICES, "timestamp", "price_date")
+    key = ["ccy_pair", "timestamp"]
+    return DayTable(spark, path, ADJUSTED_PRICES, "timestamp", "price_date", key)
 
 
 def deviation_table(spark: SparkSession, path: str) -> DayTable:
     """Rolling deviations, stored by ``snap_date``."""
-    return DayTable(spark, path, DEVIATIONS, "snap_time", "snap_date")
+    return DayTable(spark, path, DEVIATIONS, "snap_time", "snap_date", ["security_id", "snap_time"])
 
 
-def quotes_live_on(quotes: DataFrame, days: Sequence[date]) -> DataFrame:
+def quotes_live_on(quotes: DataFrame, days: Sequence[Day]) -> DataFrame:
     """The quotes of some days, and those from just before midnight that are still live on them."""
     expiring = quotes.withColumn("expiry", F.col("timestamp") + interval(QUOTE_LIFE))
     return expiring.where(on_days("timestamp", days) | on_days("expiry", days)).drop("expiry")
 
 
+def _days_followed_by_another(days: set[Day]) -> set[Day]:
+    """A feed's newest day may still be filling. A row dated in the future does not close it."""
+    latest_anywhere = Day.of(date.today()) + 1
+    return set(sorted(day for day in days if day <= latest_anywhere)[:-1])
+
+
 def _fill(
     table: DayTable,
-    available: Iterable[date],
-    compute: Callable[[list[date]], DataFrame],
-    through: date | None,
-    rerun: Iterable[date],
+    available: Iterable[Day],
+    compute: Callable[[list[Day]], DataFrame],
+    through: Day | None,
+    rerun: Iterable[Day],
     days_per_run: int | None,
-) -> list[date]:
+) -> list[Day]:
     """Work through the unfinished days in runs, and return the days that were written."""
     due = {day for day in available if through is None or day <= through}
+    complete = due if through is not None else _days_followed_by_another(due)
     pending = sorted((due - table.finished_days()) | set(rerun))
     if days_per_run is None:  # Then a stop costs half of the work at most.
         days_per_run = max(1, min(_MOST_DAYS_PER_RUN, math.ceil(len(pending) / 2)))
     require_positive(days_per_run=days_per_run)
     for start in range(0, len(pending), days_per_run):
         days = pending[start : start + days_per_run]
-        table.fill_days(days, compute(days))
+        table.fill_days(days, compute(days), complete)
     return pending
 
 
@@ -65,18 +73,19 @@ def adjust_new_days(
     spark: SparkSession,
     folder: str,
     table: str,
-    through: date | None = None,
-    rerun: Iterable[date] = (),
+    through: Day | None = None,
+    rerun: Iterable[Day] = (),
     days_per_run: int | None = None,
-) -> list[date]:
+) -> list[Day]:
     """Adjust the prices of the unfinished days, into a table by day.
 
-    ``through`` is the last day whose ticks are complete, and the ``rerun`` days are replaced even
-    if finished. Ticks without a time belong to no day and go to ``_set_aside/ticks`` in the table.
+    ``through`` is the last day whose ticks are complete. Without it, the newest day is written but
+    stays unfinished. The ``rerun`` days are replaced even if finished. Ticks without a time belong
+    to no day and go to ``_set_aside/ticks`` in the table.
     """
     rules = read_table(spark, folder, "ccy_rules")
 
-    def adjust(days: list[date]) -> DataFrame:
+    def adjust(days: list[Day]) -> DataFrame:
         ticks = read_feed_days(spark, folder, "price_ticks", days)
         quotes = read_feed_days(spark, folder, "spot_quotes", widen_days(days, QUOTE_REACH_DAYS))
         return adjust_prices(ticks, quotes_live_on(quotes, days), rules)
@@ -92,17 +101,18 @@ def backfill_deviations(
     spark: SparkSession,
     folder: str,
     table: str,
-    through: date | None = None,
-    rerun: Iterable[date] = (),
+    through: Day | None = None,
+    rerun: Iterable[Day] = (),
     days_per_run: int | None = None,
-) -> list[date]:
+) -> list[Day]:
     """Compute the rolling deviations of the unfinished days, into a table by day.
 
-    ``through`` is the last day whose snapshots are complete, and the ``rerun`` days are replaced
-    even if finished. Windows reach across midnight and across runs.
+    ``through`` is the last day whose snapshots are complete. Without it, the newest day is written
+    but stays unfinished. The ``rerun`` days are replaced even if finished. Windows reach across
+    midnight and across runs.
     """
 
-    def compute(days: list[date]) -> DataFrame:
+    def compute(days: list[Day]) -> DataFrame:
         needed = widen_days(days, SNAPSHOT_REACH_DAYS)
         history = read_feed_days(spark, folder, "price_snapshots", needed)
         return snapshot_deviations(history).where(on_days("snap_time", days))

@@ -13,6 +13,7 @@ from tickloom.functions.numbers import is_finite
 from tickloom.functions.times import HOUR, micros_into, parse_feed_time
 from tickloom.operators.ordered import OrderedGroups, following
 from tickloom.plans.deviations import SIDES
+from tickloom.sources.parquet import read_parquet
 from tickloom.sources.storage import new_work_folder
 from tickloom.sources.tables import SNAPSHOTS, TICKS, column_names, read_table
 
@@ -24,6 +25,12 @@ _PROFILED_FEEDS = {
 }
 
 
+def load_ticks(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Load a folder of Parquet price files, each in its own time unit, into a new tick table."""
+    read_parquet(spark, folder, TICKS).write.parquet(table)
+    return spark.read.schema(TICKS).parquet(table)
+
+
 def parse_text_ticks(text_ticks: DataFrame) -> DataFrame:
     """Type each tick's time, with a ``status`` of 'ok', 'missing' or 'unreadable'."""
     return text_ticks.select(

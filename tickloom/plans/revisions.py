@@ -15,7 +15,6 @@ from tickloom.functions.nulls import present
 from tickloom.functions.times import DAY, HOUR, MICROSECOND, widen_days
 from tickloom.operators.asof import asof_join
 from tickloom.operators.cells import CELL, in_cells, in_reached_cells
-from tickloom.operators.crowding import materialize_if_large
 from tickloom.operators.rolling import DEFAULT_WINDOW
 from tickloom.plans.adjustment import (
     ADJUSTED_PRICES,
@@ -57,8 +56,7 @@ class RevisedFeed(DayTable):
         self, spark: SparkSession, path: str, schema: str, series: str, time: str, day: str
     ) -> None:
         stored = f"{schema}, received_at timestamp_ntz, outcome string"
-        super().__init__(spark, path, stored, time, day)
-        self.key = [series, time]
+        super().__init__(spark, path, stored, time, day, [series, time])
         self._values = [name for name in column_names(schema) if name not in self.key]
 
     def load(self, rows: DataFrame) -> None:
@@ -69,14 +67,14 @@ class RevisedFeed(DayTable):
         if self.is_empty():
             self.replace_partitions(self._winners(originals))
         else:
-            self.upsert(originals, self.key, self._winners)
+            self.upsert(originals, self._winners)
 
     def revise(self, revisions: DataFrame, delivery: str) -> None:
         """Merge one named delivery of revisions. Deliveries may come in any order."""
         if delivery == _FIRST_DELIVERY or not re.fullmatch(r"[A-Za-z0-9][\w.-]*", delivery):
             raise ValueError(f"{delivery!r} cannot be the name of a delivery")
         incoming = self._keyed(revisions, delivery).withColumn("outcome", F.lit("inserted"))
-        self.upsert(incoming, self.key, self._winners)
+        self.upsert(incoming, self._winners)
 
     def _keyed(self, rows: DataFrame, delivery: str) -> DataFrame:
         has_key = present(*self.key)
@@ -112,7 +110,8 @@ class PriceBook:
         self.path = path
         self.quotes = stored_quotes(spark, f"{path}/quotes")
         schema = f"{ADJUSTED_PRICES}, convert_price boolean, conversion_factor double"
-        self.prices = DayTable(spark, f"{path}/prices", schema, "timestamp", "price_date")
+        key = ["ccy_pair", "timestamp", "convert_price", "conversion_factor"]
+        self.prices = DayTable(spark, f"{path}/prices", schema, "timestamp", "price_date", key)
 
     def load(self, ticks: DataFrame, quotes: DataFrame, rules: DataFrame) -> None:
         """Store the quotes, and adjust the ticks' days in full."""
@@ -123,19 +122,18 @@ class PriceBook:
     def revise(self, revisions: DataFrame, delivery: str) -> DataFrame:
         """Apply revised quotes, update the prices, and return those that changed."""
         self.quotes.revise(revisions, delivery)
-        self.prices.finish_stopped_upsert()
+        self.prices.finish_compaction()
 
         revised = revisions.where(present(*self.quotes.key))
         reached = in_reached_cells(revised, "timestamp", QUOTE_LIFE, QUOTE_LIFE)
         hours = materialize(reached.select("ccy_pair", CELL).distinct())
         days = list_days(hours, CELL)
-        identity = ["ccy_pair", "timestamp", "convert_price", "conversion_factor"]
         depends_on_rate = "convert_price AND conversion_factor IS NOT NULL"
-        exposed = (
+        exposed = materialize(
             in_cells(self.prices.read(days).where(depends_on_rate), "timestamp", QUOTE_LIFE)
             .join(hours, ["ccy_pair", CELL], "left_semi")
             .selectExpr(
-                *identity,
+                *self.prices.key,
                 "price",
                 "new_price AS previous_new_price",
                 "error_message AS previous_message",
@@ -148,13 +146,17 @@ class PriceBook:
         )
 
         # Log first: once the prices are updated, a rerun after a stop finds no changes to log.
-        log = StoredTable(
-            self.spark, f"{self.path}/changes", _PRICE_CHANGES, "delivery string", f"'{delivery}'"
-        )
+        by_delivery = {"delivery string": f"'{delivery}'"}
+        log = StoredTable(self.spark, f"{self.path}/changes", _PRICE_CHANGES, by_delivery)
         log.replace_partitions(changed)
-        self.prices.upsert(changed, identity)
+        self.prices.upsert(changed)
         return changed.selectExpr(*log.columns)
 
+    def compact(self) -> None:
+        """Fold the revisions so far into both tables' plain Parquet."""
+        self.quotes.compact()
+        self.prices.compact()
+
 
 class DeviationBook:
     """Stored ``snapshots`` and their rolling ``deviations``, kept in step under revisions."""
@@ -171,7 +173,7 @@ class DeviationBook:
     def revise(self, revisions: DataFrame, delivery: str) -> DataFrame:
         """Apply revised snapshots, and return every window that they touch, before and after."""
         self.snapshots.revise(revisions, delivery)
-        self.deviations.finish_stopped_upsert()
+        self.deviations.finish_compaction()
 
         key, reach = self.snapshots.key, (DEFAULT_WINDOW - 1) * HOUR
         revised = revisions.where(present(*key)).select(*key)
@@ -184,7 +186,7 @@ class DeviationBook:
             return rows.join(nearby, ["security_id", CELL], "left_semi").drop(CELL)
 
         touched = asof_join(
-            materialize_if_large(snapshot_deviations(near_revisions(self.snapshots))),
+            materialize(snapshot_deviations(materialize(near_revisions(self.snapshots)))),
             revised.withColumnRenamed("snap_time", "revised_time"),
             by=["security_id"],
             left_time="snap_time",
@@ -197,9 +199,14 @@ class DeviationBook:
         restated = materialize(
             touched.join(before, key, "left").selectExpr(*before.columns, "is_contiguous", *STDEVS)
         )
-        self.deviations.upsert(restated, key)
+        self.deviations.upsert(restated)
         return restated
 
+    def compact(self) -> None:
+        """Fold the revisions so far into both tables' plain Parquet."""
+        self.snapshots.compact()
+        self.deviations.compact()
+
 
 def snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Store the snapshots, merge the revisions into them, and return the merged table."""

@@ -16,7 +16,6 @@ from tickloom.functions.times import (
 )
 from tickloom.operators.asof import interpolate
 from tickloom.operators.cells import CELL, in_reached_cells
-from tickloom.operators.crowding import materialize_if_large
 from tickloom.operators.interval import band_summary
 from tickloom.operators.moments import RollingMoments
 from tickloom.operators.ordered import OrderedGroups, following
@@ -24,6 +23,7 @@ from tickloom.operators.rolling import DEFAULT_WINDOW, with_recent
 from tickloom.operators.series import Series
 from tickloom.plans.adjustment import QUOTE_LIFE
 from tickloom.plans.series import usable_quotes
+from tickloom.sources.storage import materialize
 from tickloom.sources.tables import read_table, read_tables
 
 
@@ -121,7 +121,7 @@ def realized_volatility(quotes: DataFrame) -> DataFrame:
         return cell.withColumn("move", F.when(is_live, F.log(F.col("rate") / series.lag("rate"))))
 
     return (
-        with_recent(materialize_if_large(rates), ["ccy_pair"], ["timestamp"], 2, QUOTE_LIFE, move)
+        with_recent(materialize(rates), ["ccy_pair"], ["timestamp"], 2, QUOTE_LIFE, move)
         .where(present("move"))
         .groupBy("ccy_pair", F.expr("date(timestamp) AS quote_date"))
         .agg(

@@ -34,8 +34,8 @@ from tickloom.plans.deviations import (
     REPORT_END,
     REPORT_START,
     SIDES,
+    read_snapshots,
     snapshot_deviations,
-    snapshots_between,
 )
 from tickloom.sources.delimited import read_report, write_csv
 from tickloom.sources.parquet import read_parquet
@@ -89,11 +89,13 @@ def last_quote_of_each_hour(spark: SparkSession, folder: str) -> DataFrame:
     return latest_per_key(hourly, ["hour_start", "ccy_pair"], ["quote_time"])
 
 
-def ticks_with_live_hourly_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every tick, once for each hour's last quote of its pair that is live at the tick's time."""
+def daily_highs_with_live_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pair's highest tick of every day, once for every quote that was live at that moment."""
+    ticks, quotes = read_tables(spark, folder, "price_ticks", "spot_quotes")
+    dated = ticks.selectExpr("ccy_pair", "date(timestamp) AS tick_date", "price", "timestamp")
     return interval_join(
-        read_table(spark, folder, "price_ticks"),
-        materialize(last_quote_of_each_hour(spark, folder).drop("hour_start")),
+        materialize(latest_per_key(dated, ["ccy_pair", "tick_date"], ["price", "timestamp"])),
+        quotes.selectExpr("ccy_pair", "timestamp AS quote_time", "spot_mid_rate"),
         by=["ccy_pair"],
         left_time="timestamp",
         right_time="quote_time",
@@ -146,15 +148,14 @@ def failure_reasons(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_history(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshots that the standard report may draw on: its range and its lookback."""
-    earliest = parse_bound(REPORT_START) - LOOKBACK_DAYS * DAY
-    snapshots = read_table(spark, folder, "price_snapshots")
-    return snapshots_between(snapshots, earliest, parse_bound(REPORT_END))
+    first, last = parse_bound(REPORT_START) - LOOKBACK_DAYS * DAY, parse_bound(REPORT_END)
+    return read_snapshots(spark, table_path(folder, "price_snapshots"), first, last)
 
 
 def reported_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshots that get a row in the standard report."""
-    snapshots = read_table(spark, folder, "price_snapshots")
-    return snapshots_between(snapshots, parse_bound(REPORT_START), parse_bound(REPORT_END))
+    first, last = parse_bound(REPORT_START), parse_bound(REPORT_END)
+    return read_snapshots(spark, table_path(folder, "price_snapshots"), first, last)
 
 
 def _whole_series(spark: SparkSession, folder: str) -> OrderedGroups:

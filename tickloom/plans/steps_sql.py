@@ -28,10 +28,14 @@ SELECT DISTINCT ON (ccy_pair, hour_start)
 FROM spot_quotes WHERE ccy_pair IS NOT NULL AND timestamp IS NOT NULL
 ORDER BY timestamp DESC, spot_mid_rate DESC"""
 
-TICKS_WITH_LIVE_HOURLY_QUOTES = f"""
-SELECT t.*, quote_time, spot_mid_rate
-FROM price_ticks t LEFT JOIN ({LAST_QUOTE_OF_EACH_HOUR}) q ON t.ccy_pair = q.ccy_pair
- AND epoch_us(timestamp) - epoch_us(quote_time) BETWEEN 0 AND 3599999999"""
+DAILY_HIGHS_WITH_LIVE_QUOTES = """
+SELECT t.*, q.timestamp AS quote_time, spot_mid_rate
+FROM (
+    SELECT DISTINCT ON (ccy_pair, tick_date)
+           ccy_pair, timestamp::DATE AS tick_date, price, timestamp
+    FROM price_ticks ORDER BY price DESC, timestamp DESC
+) t LEFT JOIN spot_quotes q ON t.ccy_pair = q.ccy_pair
+ AND epoch_us(t.timestamp) - epoch_us(q.timestamp) BETWEEN 0 AND 3599999999"""
 
 PRICES_WITH_QUOTES = quoted_sql(HIGHEST_PRICES)
 

@@ -52,27 +52,30 @@ def _require_replaceable(spark: SparkSession, path: str, header: str) -> None:
         raise ValueError(f"{path} holds something other than earlier output; not replacing it")
 
 
-def _reader(spark: SparkSession, separator: str):
+def _reader(spark: SparkSession, separator: str, multiline: bool):
     # Spark reads both an empty field and the null text as null. A null text that occurs nowhere
     # leaves "" to be read as empty text.
     return spark.read.options(
-        sep=separator, header=True, escape='"', multiLine=True, nullValue=uuid.uuid4().hex
+        sep=separator, header=True, escape='"', multiLine=multiline, nullValue=uuid.uuid4().hex
     )
 
 
 def read_report(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
-    """Read back exactly the rows that ``write_csv`` wrote."""
-    reader = _reader(spark, REPORT_SEPARATOR).options(enforceSchema=False, lineSep="\n")
-    return reader.schema(schema).csv(path, mode="FAILFAST")
+    """Read back exactly the rows that ``write_csv`` wrote, each part in one task as it was then."""
+    reader = _reader(spark, REPORT_SEPARATOR, multiline=True)
+    return reader.schema(schema).csv(path, mode="FAILFAST", enforceSchema=False, lineSep="\n")
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, separator: str = ",") -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: str, separator: str = ",", *, multiline: bool = False
+) -> DataFrame:
     """Read the columns of ``schema`` by header name, in any order, ignoring any others.
 
     Given a schema, Spark would bind by position and turn swapped columns into nulls. Empty fields
-    are null, and text that does not fit its type is an error.
+    are null, and a missing column or text that does not fit its type is an error. ``multiline``
+    allows line breaks in quoted fields, at the price that no file can be shared between tasks.
     """
-    text = _reader(spark, separator).csv(path, enforceSchema=False)
+    text = _reader(spark, separator, multiline).csv(path, enforceSchema=False)
     return text.select(*map(_typed, T.StructType.fromDDL(schema)))
 
 

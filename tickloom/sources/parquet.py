@@ -1,58 +1,151 @@
-"""Parquet files from other systems, whose column order and physical types vary."""
+"""Parquet files from other systems, whose column order and types vary, even within a folder."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import re
+from collections import defaultdict
+from collections.abc import Container, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickloom.functions.times import from_epoch_micros
+from tickloom.functions.times import Day, from_epoch_micros
+from tickloom.sources import storage
 
 _NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
+_FOOTERS_AT_ONCE = 32
+
+# A top-level column in the text of a Parquet schema: physical type, name and annotation.
+_STORED_COLUMN = re.compile(r"^  \w+ (\S+) (.+?)(?: \((.*)\))?(?: = -?\d+)?;$", re.MULTILINE)
+
+# The stored types that Spark reads rightly as each declared type.
+_READ_AS_DECLARED = {
+    "timestamp_ntz": {"TIMESTAMP(MILLIS,false)", "TIMESTAMP(MICROS,false)"},
+    "date": {"DATE"},
+    "string": {"STRING"},
+    "double": {"double"},
+    "boolean": {"boolean"},
+}
+_IN_FOLDER_NAME, _ABSENT = "partition", "absent"
 
 
-def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_parquet(
+    spark: SparkSession, path: str, schema: str, subfolders: Sequence[str] | None = None
+) -> DataFrame:
     """Read the columns of ``schema`` by name, in its order and types, ignoring any others.
 
-    Times may be stored as text, dates, or zoned or zoneless timestamps down to nanoseconds. They
-    come back zoneless and cut to microseconds; zoned ones show their UTC clock time. A missing
-    column or unreadable time text is an error.
+    Times may be stored as text, dates, or zoned or zoneless timestamps down to nanoseconds, and
+    differently in each file. They come back zoneless and cut to microseconds; zoned ones show their
+    UTC clock time. A missing column or unreadable time text is an error. With ``subfolders``, no
+    file outside them is opened.
     """
-    stored, has_nanos = _open(spark, path)
     wanted = T.StructType.fromDDL(schema)
-    found = stored.select(*wanted.names).toDF(*wanted.names)
-    conversions = {
-        field.name: _convert(field.name, source.dataType, field.dataType, has_nanos)
-        for field, source in zip(wanted, found.schema)
-        if field.dataType != source.dataType
-    }
-    return found.withColumns(conversions) if conversions else found
+    if subfolders is not None and not subfolders:
+        return no_rows(spark, wanted)
+    roots = [f"{path}/{name}" for name in subfolders] if subfolders else [path]
+    base = {"basePath": path} if storage.is_folder(spark, path) else {}
+    declared = spark.read.options(**base).schema(wanted).parquet(*roots)
 
+    layouts = defaultdict(list)
+    for file, layout in _layouts(spark, declared.inputFiles(), wanted.names):
+        layouts[layout].append(re.sub(r"[\\*?[\]{}]", r"\\\g<0>", unquote(file)))
+    if all(all(map(_is_as_declared, wanted, layout)) for layout in layouts):
+        return declared.selectExpr(*(f"`{name}`" for name in wanted.names))
+    parts = (_converted(_open(spark, files, base), wanted, kind) for kind, files in layouts.items())
+    return reduce(DataFrame.union, parts)
 
-def _open(spark: SparkSession, path: str) -> tuple[DataFrame, bool]:
-    """Open a file, and say whether its 64-bit integers may be nanosecond times."""
-    setting = spark.conf.get(_NANOS_AS_LONG)
-    try:
-        return spark.read.parquet(path), setting == "true"
-    except AnalysisException as error:
-        if error.getCondition() != "PARQUET_TYPE_ILLEGAL":
-            raise
+
+def read_days(
+    spark: SparkSession, path: str, schema: str, partition: str, days: Container[int]
+) -> DataFrame:
+    """Like ``read_parquet``, but of a table partitioned by the date ``partition``, only ``days``.
+
+    That column then comes last. A table that is not so partitioned is read whole, without it.
+    """
+    stored = list_day_folders(spark, path, partition)
+    if not stored:
+        return read_parquet(spark, path, schema)
+    names = [f"{partition}={day}" for day in stored if int(day) in days]
+    return read_parquet(spark, path, f"{schema}, {partition} date", names)
+
+
+def list_day_folders(spark: SparkSession, path: str, partition: str) -> list[Day]:
+    """The days for which a partitioned table has a folder, in order."""
+    day_folder = re.compile(re.escape(partition) + r"=([+-]?\d{4,}-\d\d-\d\d)")
+    folders = map(day_folder.fullmatch, storage.list_names(spark, path))
+    return sorted(Day.parse(folder[1]) for folder in folders if folder)
+
+
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return spark.range(1).selectExpr(*nulls).limit(0)
+
+
+def _layouts(
+    spark: SparkSession, files: Sequence[str], names: Sequence[str]
+) -> Iterator[tuple[str, tuple[str, ...]]]:
+    """Each file with the types that it stores the named columns in.
+
+    Spark would take one file's word for all, and read microseconds as if they were nanoseconds.
+    """
+    to_path, to_uri, reader = (
+        getattr(spark._jvm, name)
+        for name in (
+            "org.apache.hadoop.fs.Path",
+            "java.net.URI",
+            "org.apache.parquet.hadoop.ParquetFileReader",
+        )
+    )
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+
+    def layout_of(file: str) -> tuple[str, ...]:
+        footer = reader.readFooter(settings, to_path(to_uri(file)))
+        columns = _STORED_COLUMN.findall(footer.getFileMetaData().getSchema().toString())
+        stored = {name.lower(): annotation or physical for physical, name, annotation in columns}
+        stored |= dict.fromkeys(re.findall(r"/([^/=]+)=", file.lower()), _IN_FOLDER_NAME)
+        return tuple(stored.get(name.lower(), _ABSENT) for name in names)
+
+    with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+        yield from zip(files, pool.map(layout_of, files))
+
+
+def _is_as_declared(field: T.StructField, stored: str) -> bool:
+    return stored in {_IN_FOLDER_NAME, *_READ_AS_DECLARED.get(field.dataType.simpleString(), ())}
+
+
+def _open(spark: SparkSession, files: Sequence[str], options: dict[str, str]) -> DataFrame:
+    """Open files of one layout in their own types, with nanosecond times as integers."""
     # Only schema inference refuses nanoseconds, so the session's setting can be put back.
+    setting = spark.conf.get(_NANOS_AS_LONG)
     spark.conf.set(_NANOS_AS_LONG, "true")
     try:
-        return spark.read.parquet(path), True
+        return spark.read.options(**options).parquet(*files)
     finally:
         spark.conf.set(_NANOS_AS_LONG, setting)
 
 
-def _convert(name: str, stored: T.DataType, wanted: T.DataType, has_nanos: bool) -> Column:
+def _converted(rows: DataFrame, wanted: T.StructType, layout: Sequence[str]) -> DataFrame:
+    found = rows.select(*wanted.names).toDF(*wanted.names)
+    conversions = {
+        field.name: _convert(field.name, source.dataType, field.dataType, "NANOS" in stored)
+        for field, source, stored in zip(wanted, found.schema, layout)
+        if field.dataType != source.dataType
+    }
+    return found.withColumns(conversions) if conversions else found
+
+
+def _convert(name: str, stored: T.DataType, wanted: T.DataType, is_nanos: bool) -> Column:
     value = F.col(name)
     if wanted != T.TimestampNTZType() or stored in (T.DateType(), T.NullType()):
         return value.cast(wanted)
     if stored == T.TimestampType():
         return from_epoch_micros(F.unix_micros(value))
-    if stored == T.LongType() and has_nanos:
+    if stored == T.LongType() and is_nanos:
         thousand = F.lit(1000)
         return from_epoch_micros(F.call_function("div", value - F.pmod(value, thousand), thousand))
     if stored == T.StringType():

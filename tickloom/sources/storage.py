@@ -35,6 +35,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a folder."""
+    files, location = _locate(spark, path)
+    return files.isDirectory(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     files, location = _locate(spark, folder)
@@ -111,9 +117,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     table = f"{new_temporary_folder(spark, 'intermediate')}/rows"
     rows.write.parquet(table)
     return spark.read.schema(rows.schema).parquet(table)
-
-
-def largest_input_bytes(rows: DataFrame) -> int:
-    """The size of the largest source behind a DataFrame; huge if Spark does not know it."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))

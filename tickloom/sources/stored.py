@@ -1,65 +1,79 @@
-"""Result tables: plain partitioned Parquet that a job updates a few partitions at a time.
+"""Result tables: partitioned Parquet that jobs fill by partition, or change a few rows of.
 
-Any Spark job can read them with ``spark.read.parquet``. Each table takes one writer at a time.
-Progress notes lie in the table's folder under names that start with an underscore, which Parquet
-readers skip.
+An upsert rewrites nothing. It files its rows under ``_changes``, and ``read`` lets the newest rows
+of each key win. ``compact`` folds the changes into the partitions, which is all that other Parquet
+readers see. Each table takes one writer at a time.
 """
 
 from __future__ import annotations
 
-import re
 import secrets
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from datetime import date
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tickloom.functions.times import Day, epoch_hour_sql
 from tickloom.sources import storage
+from tickloom.sources.parquet import no_rows
 from tickloom.sources.tables import column_names
 
+# An upsert that leaves so many changes pending compacts the table, so that reads stay cheap.
+MOST_CHANGES = 32
+
 
 class StoredTable:
-    """A table with the columns of ``schema``, partitioned by one more that is derived from them.
+    """A table with the columns of ``schema``, and more that are ``derived`` from them.
 
-    ``partition`` gives that column's name and type, and ``partition_sql`` its value.
+    Each of those is a name and type with its SQL. The first partitions the table, and the files are
+    sorted by the others. Without a ``key``, an upsert only adds rows.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition: str, partition_sql: str
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        derived: Mapping[str, str],
+        key: Sequence[str] = (),
     ) -> None:
-        self.spark = spark
-        self.path = path
+        self.spark, self.path, self.key = spark, path, list(key)
         self.columns = column_names(schema)
-        self._full_schema = f"{partition}, {schema}"
-        (self._partition,) = column_names(partition)
-        self._partition_sql = partition_sql
-
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """All rows or those of some partitions, the partition column first."""
-        names = self._folder_names()
-        if partitions is not None:
-            names &= {self._folder_name(value) for value in partitions}
-        if not names:
-            columns = (column.split() for column in self._full_schema.split(","))
-            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns)
-            return self.spark.range(0).selectExpr(*nulls)
-        reader = self.spark.read.schema(self._full_schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{name}" for name in sorted(names)))
+        self._full_schema = ", ".join([*derived, schema])
+        self._derived = dict(zip(column_names(", ".join(derived)), derived.values()))
+        self._partition = next(iter(self._derived))
+
+    def read(self, partitions: Iterable[object] | None = None, where: str = "true") -> DataFrame:
+        """The current rows, or those of some partitions, the partition column first."""
+        wanted = None if partitions is None else set(map(str, partitions))
+        rows = self._open(self.path, [self.path], wanted).where(where)
+        if pending := self._history()[1]:
+            changes = self._open(f"{self.path}/_changes", pending, wanted).where(where)
+            if self.key:
+                newest = changes.groupBy(*self.key).agg(F.max("version").alias("version"))
+                rows = rows.join(newest, self.key, "left_anti")
+                changes = changes.join(newest, newest.columns, "left_semi")
+            rows = rows.unionByName(changes)
         return rows.selectExpr(self._partition, *self.columns)
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that the given rows fall in."""
+        partitions = rows.selectExpr(f"string({self._derived[self._partition]})").distinct()
+        return self.read(value for (value,) in partitions.collect())
+
     def is_empty(self) -> bool:
-        """Whether no partition has been written yet."""
-        return not self._folder_names() and self._read_note("staged") is None
+        """Whether nothing has been written yet."""
+        return not (self._partitions(self.path) or self._history()[1] or self._note("staged"))
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall in, and leave the others untouched."""
-        self.finish_stopped_upsert()
+        """Replace the partitions that the rows fall in, and leave the others as they are."""
+        self.compact()
         self._overwrite(self._clustered(rows))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows without touching those already stored."""
+        """Add rows straight to their partitions, without touching those already stored."""
         # Hadoop commits all task output under one attempt number, even what a killed job left.
         attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
         writer = self._clustered(rows).write.options(**attempt)
@@ -68,99 +82,147 @@ class StoredTable:
     def upsert(
         self,
         rows: DataFrame,
-        key: Sequence[str],
         combine: Callable[[DataFrame], DataFrame] | None = None,
-        update_id: str | None = None,
+        update_id: str = "",
     ) -> None:
-        """Put ``rows`` in place of the stored rows that share their non-null ``key``.
-
-        With ``combine``, what it makes of both sets of rows together is stored instead. Only the
-        touched partitions are rewritten. ``rows`` is read several times, so it should be cheap.
+        """Put ``rows`` in place of the stored rows that share their non-null key, all or none.
 
-        The new partitions are saved in full before any old one is replaced, so a stop at any point
-        loses nothing. An ``update_id`` equal to the last one marks a replay, which is skipped.
+        With ``combine``, what it makes of both sets of rows together is stored instead, and
+        ``rows`` is read three times. An ``update_id`` equal to the last marks a replay to skip.
         """
-        self.finish_stopped_upsert()
-        if update_id is not None and update_id == self._read_note("published"):
+        self.finish_compaction()
+        generation, pending, last_id = self._history()
+        if update_id and update_id == last_id:
             return
         incoming = rows.selectExpr(*self.columns)
-        partitions = incoming.selectExpr(self._partition_sql).distinct()
-        touched = [value for (value,) in partitions.collect()]
-        if not touched:
-            return
-        stored, keys = self.read(touched), incoming.select(*key)
         if combine is not None:
-            rivals = stored.join(keys, list(key), "left_semi").drop(self._partition)
-            incoming = combine(rivals.unionByName(incoming))
-        updated = stored.join(keys, list(key), "left_anti").unionByName(self._clustered(incoming))
-        updated.write.parquet(f"{self.path}/_upsert/rows", mode="overwrite")
-        self._write_note("staged", update_id or uuid.uuid4().hex)
-        self.finish_stopped_upsert()
-
-    def finish_stopped_upsert(self) -> None:
-        """Publish the partitions that an upsert has saved, unless that is done already."""
-        staged = self._read_note("staged")
-        if staged is not None and staged != self._read_note("published"):
-            rows = self.spark.read.schema(self._full_schema).parquet(f"{self.path}/_upsert/rows")
-            self._overwrite(rows)
-            self._write_note("published", staged)
+            rivals = self.read_near(incoming).join(incoming, self.key, "left_semi")
+            incoming = combine(rivals.drop(self._partition).unionByName(incoming))
+        folder = self._change_folder(len(pending))
+        writer = self._clustered(incoming).write.option("partitionOverwriteMode", "static")
+        writer.parquet(folder, mode="overwrite", partitionBy=self._partition)
+        storage.write_marker(self.spark, f"{folder}/_done", f"{generation} {update_id}")
+        if len(pending) + 1 >= MOST_CHANGES:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the changes into their partitions, which are saved whole before any is replaced."""
+        self.finish_compaction()
+        _, pending, last_id = self._history()
+        if pending:
+            current = self._clustered(self.read(set().union(*map(self._partitions, pending))))
+            current.write.parquet(f"{self.path}/_compaction/rows", mode="overwrite")
+            staged = f"{uuid.uuid4().hex} {last_id}"
+            storage.write_marker(self.spark, f"{self.path}/_compaction/staged", staged)
+            self.finish_compaction()
+
+    def finish_compaction(self) -> None:
+        """Publish the partitions that a compaction has saved, unless that is done already."""
+        if (staged := self._note("staged")) and staged != self._note("published"):
+            reader = self.spark.read.schema(self._full_schema)
+            saved = reader.parquet(f"{self.path}/_compaction/rows")
+            self._overwrite(saved.sortWithinPartitions(*self._derived))
+            storage.write_marker(self.spark, f"{self.path}/_compaction/published", staged)
+
+    def _history(self) -> tuple[str, list[str], str]:
+        """The name of the last compaction, the changes finished since, and the last update's id."""
+        generation, _, last_id = self._note("published").partition(" ")
+        pending: list[str] = []
+        while True:
+            folder = self._change_folder(len(pending))
+            done = storage.read_first_line(self.spark, f"{folder}/_done") or ""
+            if not done.startswith(f"{generation} "):
+                return generation, pending, last_id
+            pending.append(folder)
+            last_id = done.partition(" ")[2]
+
+    def _open(self, base: str, folders: Sequence[str], wanted: set[str] | None) -> DataFrame:
+        paths = [
+            f"{folder}/{self._partition}={value}"
+            for folder in folders
+            for value in self._partitions(folder)
+            if wanted is None or value in wanted
+        ]
+        schema = StructType.fromDDL(f"{self._full_schema}, version int")
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*paths) if paths else no_rows(self.spark, schema)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each partition into files of a good size; Spark splits a large one."""
-        labelled = rows.selectExpr(*self.columns, f"{self._partition_sql} AS {self._partition}")
-        return labelled.hint("rebalance", F.col(self._partition))
+        derived = (f"{sql} AS {name}" for name, sql in self._derived.items())
+        labelled = rows.selectExpr(*self.columns, *derived)
+        gathered = labelled.hint("rebalance", F.col(self._partition))
+        return gathered.sortWithinPartitions(*self._derived)
 
     def _overwrite(self, rows: DataFrame) -> None:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=self._partition)
 
-    def _folder_name(self, value: object) -> str:
-        return f"{self._partition}={value}"
-
-    def _folder_names(self) -> set[str]:
-        names = storage.list_names(self.spark, self.path)
-        return {name for name in names if name.startswith(self._folder_name(""))}
+    def _partitions(self, folder: str) -> list[str]:
+        names = (name.partition("=") for name in storage.list_names(self.spark, folder))
+        return [value for column, _, value in names if column == self._partition]
 
-    def _read_note(self, name: str) -> str | None:
-        return storage.read_first_line(self.spark, f"{self.path}/_upsert/{name}")
+    def _change_folder(self, version: int) -> str:
+        return f"{self.path}/_changes/version={version}"
 
-    def _write_note(self, name: str, update_id: str) -> None:
-        storage.write_marker(self.spark, f"{self.path}/_upsert/{name}", update_id)
+    def _note(self, name: str) -> str:
+        return storage.read_first_line(self.spark, f"{self.path}/_compaction/{name}") or ""
 
 
 class DayTable(StoredTable):
     """A table partitioned by ``day``, the date of its ``time`` column."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, time: str, day: str) -> None:
-        super().__init__(spark, path, schema, f"{day} date", f"CAST({time} AS DATE)")
-
-    def finished_days(self) -> set[date]:
-        """The days whose last run by ``fill_days`` came to its end."""
-        finished: set[date] = set()
-        runs = storage.list_names(self.spark, f"{self.path}/_runs")
-        for run in runs:
-            if not run.endswith(".done"):
-                listed = storage.read_first_line(self.spark, f"{self.path}/_runs/{run}") or ""
-                days = {date.fromisoformat(day) for day in re.findall(r"\S{10}", listed)}
-                finished = finished | days if f"{run}.done" in runs else finished - days
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, time: str, day: str, key: Sequence = ()
+    ) -> None:
+        super().__init__(spark, path, schema, {f"{day} date": f"date({time})"}, key)
+
+    def finished_days(self) -> set[Day]:
+        """The days that were complete when a run of ``fill_days`` last wrote them to its end."""
+        finished: set[Day] = set()
+        for run in storage.list_names(self.spark, f"{self.path}/_runs"):
+            listed = storage.read_first_line(self.spark, f"{self.path}/_runs/{run}") or ""
+            days = set(map(Day.parse, listed.split(";")[:-1]))
+            finished = finished | days if run.endswith(".done") else finished - days
         return finished
 
-    def fill_days(self, days: Sequence[date], rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of ``days``. If this stops, they count as unfinished."""
+    def fill_days(self, days: Sequence[Day], rows: DataFrame, complete: Collection[Day]) -> None:
+        """Make ``rows`` the whole content of ``days``, and then count the complete as finished."""
         runs = f"{self.path}/_runs"
         run = f"{runs}/{len(storage.list_names(self.spark, runs)):09d}"
-        storage.write_marker(self.spark, run, " ".join(map(str, days)))
-        written = self._folder_names()
-        old_files = {day: self._files_of(day) for day in days if self._folder_name(day) in written}
+        storage.write_marker(self.spark, run, "".join(f"{day};" for day in days))
+        old_files = {day: files for day in days if (files := self._files_of(day))}
         self.replace_partitions(rows)
         for day, files in old_files.items():
             if self._files_of(day) == files:  # No row fell on the day, so nothing replaced it.
                 nothing = self.read([]).drop(self._partition)
-                nothing.write.parquet(f"{self.path}/{self._folder_name(day)}", mode="overwrite")
-        storage.write_marker(self.spark, f"{run}.done")
+                nothing.write.parquet(f"{self.path}/{self._partition}={day}", mode="overwrite")
+        finished = "".join(f"{day};" for day in days if day in complete)
+        storage.write_marker(self.spark, f"{run}.done", finished)
+
+    def _files_of(self, day: Day) -> list[str]:
+        return storage.list_names(self.spark, f"{self.path}/{self._partition}={day}")
+
+
+class HourTable(StoredTable):
+    """A table by ``day`` whose files are sorted by ``epoch_hour``, so that reads can skip hours.
+
+    The hour is stored as a number because Spark skips no Parquet pages by a zoneless time.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, time: str, day: str, key: Sequence = ()
+    ) -> None:
+        self.hour_sql = epoch_hour_sql(time)
+        derived = {f"{day} date": f"date({time})", "epoch_hour bigint": self.hour_sql}
+        super().__init__(spark, path, schema, derived, key)
 
-    def _files_of(self, day: date) -> list[str]:
-        return storage.list_names(self.spark, f"{self.path}/{self._folder_name(day)}")
+    def read_near(self, rows: DataFrame, reach: int = 0) -> DataFrame:
+        """The stored rows of the hours that the given rows fall in, and ``reach`` hours around."""
+        own = rows.selectExpr(self.hour_sql).distinct().collect()
+        hours = {hour + shift for (hour,) in own for shift in range(-reach, reach + 1)}
+        listed = ", ".join(f"{hour}L" for hour in sorted(hours)) or "NULL"
+        return self.read({Day(hour // 24) for hour in hours}, f"epoch_hour IN ({listed})")
 
 
 class KeyedTable(StoredTable):
@@ -169,4 +231,5 @@ class KeyedTable(StoredTable):
     def __init__(
         self, spark: SparkSession, path: str, schema: str, key: str, buckets: int = 4
     ) -> None:
-        super().__init__(spark, path, schema, "bucket int", f"pmod(hash({key}), {buckets})")
+        derived = {"bucket int": f"pmod(hash({key}), {buckets})"}
+        super().__init__(spark, path, schema, derived, [key])

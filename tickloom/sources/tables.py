@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable
-from datetime import date
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import on_days
-from tickloom.sources.storage import list_names
+from tickloom.functions.times import Day, on_days
+from tickloom.sources.parquet import list_day_folders, read_days, read_parquet
+from tickloom.sources.storage import exists
 
 TICKS = "timestamp timestamp_ntz, security_id string, price double, ccy_pair string"
 QUOTES = "timestamp timestamp_ntz, ccy_pair string, spot_mid_rate double"
@@ -46,13 +45,9 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def _open(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, which spares a job to inspect the files."""
-    return _open(spark, folder, name).selectExpr(*column_names(SCHEMAS[name]))
+    """Read a table into its declared schema, whatever types each of its files has."""
+    return read_parquet(spark, table_path(folder, name), SCHEMAS[name])
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -60,41 +55,30 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
-def _open_feed(spark: SparkSession, folder: str, feed: str) -> tuple[DataFrame, str]:
-    """A feed, and the cheapest column that tells a row's day."""
-    rows = _open(spark, folder, feed)
-    time, partition = _CALENDARS[feed]
-    return rows, partition if partition in rows.columns else time
-
-
-def read_feed_days(spark: SparkSession, folder: str, feed: str, days: Iterable[date]) -> DataFrame:
+def read_feed_days(spark: SparkSession, folder: str, feed: str, days: Collection[Day]) -> DataFrame:
     """A feed's rows on some days. A feed partitioned by date opens only those days."""
-    rows, day = _open_feed(spark, folder, feed)
-    return rows.where(on_days(day, days)).selectExpr(*column_names(SCHEMAS[feed]))
+    time, partition = _CALENDARS[feed]
+    rows = read_days(spark, table_path(folder, feed), SCHEMAS[feed], partition, days)
+    return rows.where(on_days(time, days)).drop(partition)
 
 
 def read_undated(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     """A feed's rows that have no time, and so belong to no day."""
-    rows, day = _open_feed(spark, folder, feed)
-    return rows.where(F.isnull(day)).selectExpr(*column_names(SCHEMAS[feed]))
+    (time, partition), path, subfolders = _CALENDARS[feed], table_path(folder, feed), None
+    if list_day_folders(spark, path, partition):
+        undated = f"{partition}=__HIVE_DEFAULT_PARTITION__"
+        subfolders = [undated] if exists(spark, f"{path}/{undated}") else []
+    return read_parquet(spark, path, SCHEMAS[feed], subfolders).where(F.isnull(time))
 
 
-def list_feed_days(spark: SparkSession, folder: str, feed: str) -> list[date]:
+def list_feed_days(spark: SparkSession, folder: str, feed: str) -> list[Day]:
     """The days on which a feed has rows, in order. A feed partitioned by date is not scanned."""
     time, partition = _CALENDARS[feed]
     partitions = list_day_folders(spark, table_path(folder, feed), partition)
-    return partitions or list_days(_open(spark, folder, feed), time)
-
-
-def list_day_folders(spark: SparkSession, path: str, partition: str) -> list[date]:
-    """The days for which a partitioned table has a folder, in order."""
-    day_folder = re.compile(partition + r"=(\d{4}-\d\d-\d\d)")
-    folders = map(day_folder.fullmatch, list_names(spark, path))
-    return [date.fromisoformat(folder[1]) for folder in folders if folder]
+    return partitions or list_days(read_table(spark, folder, feed), time)
 
 
-def list_days(rows: DataFrame, time: str) -> list[date]:
+def list_days(rows: DataFrame, time: str) -> list[Day]:
     """The days that a time column covers, in order. The calendar bounds their number."""
-    days = rows.select(F.col(time).cast("date").alias("day")).distinct()
-    in_calendar = days.where(f"day BETWEEN '{date.min}' AND '{date.max}'")
-    return sorted(day for (day,) in in_calendar.collect())
+    days = rows.selectExpr(f"unix_date(date(`{time}`))").distinct()
+    return sorted(Day(day) for (day,) in days.collect() if day is not None)

@@ -1,23 +1,22 @@
 """Feeds as file streams, and the plumbing that the streaming jobs share.
 
 No job sets a watermark, because a watermark drops late rows. What a job must remember lies in
-Parquet tables, of which each micro-batch reads and rewrites only the partitions that it touches.
+stored tables. A micro-batch reads only the hours that it touches and writes only what it changes.
 Spark replays the last micro-batch after a stop, so every handler is safe to run twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from datetime import date
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import widen_days
 from tickloom.sources import storage
-from tickloom.sources.stored import StoredTable
-from tickloom.sources.tables import SCHEMAS, column_names, list_day_folders, table_path
+from tickloom.sources.stored import HourTable, StoredTable
+from tickloom.sources.tables import SCHEMAS, column_names, table_path
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 def read_feed_stream(
@@ -44,57 +43,50 @@ def start_stream(
 
     It runs ``every`` so often, such as '5 minutes', or else until it has caught up.
     """
-    writer = rows.writeStream.outputMode(mode).foreachBatch(handle_batch)
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with storage.freeing_intermediates(rows.sparkSession):
+            handle_batch(batch, batch_id)
+
+    writer = rows.writeStream.outputMode(mode).foreachBatch(handle_and_tidy)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start(checkpointLocation=f"{table}/_checkpoint")
 
 
 def accumulate(
-    table: StoredTable,
-    summary: DataFrame,
-    batch_id: int,
-    key: Sequence[str],
-    combine: Callable[[DataFrame], DataFrame] | None = None,
+    table: StoredTable, rows: DataFrame, batch_id: int, combine: Transform | None = None
 ) -> None:
-    """Upsert a micro-batch's summary into the stream's own table, exactly once."""
+    """Upsert a micro-batch's rows into the stream's own table, exactly once."""
     if batch_id == 0:  # The backlog has nothing to merge with, and its replay writes the same.
-        table.replace_partitions(summary)
-        return
-    path = f"{table.path}/_last_batch/summary"
-    summary.write.parquet(path, mode="overwrite")
-    saved = table.spark.read.schema(summary.schema).parquet(path)
-    table.upsert(saved, key, combine, update_id=f"batch {batch_id}")
-
-
-class ArrivalLog:
-    """Every row that a stream has seen, filed by its day and then by its micro-batch."""
-
-    def __init__(self, stream: DataFrame, path: str, time: str) -> None:
-        self._spark = stream.sparkSession
-        self._schema = stream.schema
-        self._path = path
-        self._time = time
-
-    def record(self, batch: DataFrame, batch_id: int, reach_days: int) -> list[date]:
-        """File a micro-batch, and return the logged days within ``reach_days`` from its own.
-
-        A replay overwrites what the first attempt filed.
-        """
-        filed = batch.withColumns({"day": F.col(self._time).cast("date"), "batch": F.lit(batch_id)})
-        writer = filed.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._path, mode="overwrite", partitionBy=["day", "batch"])
-        logged = self._days()
-        own = (
-            day
-            for day in logged
-            if storage.exists(self._spark, f"{self._path}/day={day}/batch={batch_id}")
-        )
-        return sorted(logged.intersection(widen_days(own, after=reach_days)))
-
-    def read(self, days: Iterable[date]) -> DataFrame:
-        """The rows of some days, of which at least one must be logged."""
-        folders = (f"{self._path}/day={day}" for day in sorted(self._days().intersection(days)))
-        return self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
-
-    def _days(self) -> set[date]:
-        return set(list_day_folders(self._spark, self._path, "day"))
+        table.replace_partitions(rows)
+    else:
+        table.upsert(storage.materialize(rows) if combine else rows, combine, f"batch {batch_id}")
+
+
+def recompute_reached(
+    log: HourTable, results: StoredTable, compute: Transform, reach_hours: int
+) -> Callable[[DataFrame, int], None]:
+    """A handler that logs each micro-batch, and keeps ``results`` equal to ``compute`` of the log.
+
+    A row can change only the results of its own series, the first column of their key, in its own
+    hour and ``reach_hours`` after. Just those cells are worked out again.
+    """
+    series = results.key[0]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        accumulate(log, batch, batch_id)
+        if batch_id == 0:
+            accumulate(results, compute(log.read()), batch_id)
+            return
+        cells = storage.materialize(batch.selectExpr(series, f"{log.hour_sql} AS own").distinct())
+
+        def reached(rows: DataFrame, hours_before: int) -> DataFrame:
+            hours = f"explode(sequence(own - {hours_before}, own + {reach_hours})) AS _hour"
+            wanted = cells.selectExpr(series, hours).distinct()
+            placed = rows.selectExpr("*", f"{log.hour_sql} AS _hour")
+            return placed.join(wanted, wanted.columns, "left_semi").drop("_hour")
+
+        history = storage.materialize(reached(log.read_near(batch, reach_hours), reach_hours))
+        accumulate(results, reached(compute(history), 0), batch_id)
+
+    return handle

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.nulls import present
 from tickloom.functions.times import hour_start, interval
 from tickloom.plans.adjustment import QUOTE_LIFE
-from tickloom.sources.storage import new_work_folder
+from tickloom.sources.storage import materialize, new_work_folder
 from tickloom.sources.stored import KeyedTable
 from tickloom.streaming.feeds import accumulate, read_feed_stream, start_stream
 
@@ -19,9 +19,19 @@ _PERIODS = (
 )
 
 
+def latest_spot_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Each pair's latest quote."""
+    return KeyedTable(spark, path, _LATEST, "ccy_pair")
+
+
+def coverage_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Each pair's periods with a live quote."""
+    return KeyedTable(spark, path, _PERIODS, "ccy_pair")
+
+
 def start_latest_spot(quotes: DataFrame, table: str, every: str | None = None) -> StreamingQuery:
     """Upsert each pair's latest quote. Spark's own state holds one row per pair."""
-    latest = KeyedTable(quotes.sparkSession, table, _LATEST, "ccy_pair")
+    latest = latest_spot_table(quotes.sparkSession, table)
     per_pair = (
         quotes.where(present("ccy_pair", "timestamp"))
         .groupBy("ccy_pair")
@@ -33,14 +43,15 @@ def start_latest_spot(quotes: DataFrame, table: str, every: str | None = None) -
     )
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        accumulate(latest, changed, batch_id, ["ccy_pair"])
+        # Spark's state advances only if the batch is read, even in a replay that writes nothing.
+        accumulate(latest, materialize(changed), batch_id)
 
     return start_stream(per_pair, upsert, table, every, mode="update")
 
 
 def read_latest_spot(spark: SparkSession, table: str) -> DataFrame:
     """The latest quotes. One is stale once the newest quote of any pair shows it has expired."""
-    latest = KeyedTable(spark, table, _LATEST, "ccy_pair").read().drop("bucket")
+    latest = latest_spot_table(spark, table).read().drop("bucket")
     now = latest.selectExpr("max(quote_time)").scalar()
     return latest.withColumn("is_stale", F.col("quote_time") + interval(QUOTE_LIFE) <= now)
 
@@ -72,10 +83,10 @@ def _periods_of(quotes: DataFrame) -> DataFrame:
 
 def start_quote_coverage(quotes: DataFrame, table: str, every: str | None = None) -> StreamingQuery:
     """Maintain the periods in which each pair has a live quote. A late quote may unite two."""
-    periods = KeyedTable(quotes.sparkSession, table, _PERIODS, "ccy_pair")
+    periods = coverage_table(quotes.sparkSession, table)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        accumulate(periods, _periods_of(batch), batch_id, ["ccy_pair"], _unite)
+        accumulate(periods, _periods_of(batch), batch_id, _unite)
 
     times = quotes.where(present("ccy_pair", "timestamp")).drop("spot_mid_rate")
     return start_stream(times, add, table, every)
@@ -83,7 +94,7 @@ def start_quote_coverage(quotes: DataFrame, table: str, every: str | None = None
 
 def read_quote_coverage(spark: SparkSession, table: str) -> DataFrame:
     """The periods so far, the still open ones included."""
-    return KeyedTable(spark, table, _PERIODS, "ccy_pair").read().drop("bucket")
+    return coverage_table(spark, table).read().drop("bucket")
 
 
 def stream_latest_spot(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,28 +1,28 @@
 """Keep the two main result tables up to date as their feeds stream in.
 
 A late row can change results that were written days ago. So each micro-batch is logged, and the
-days that it reaches are worked out again from the log, by the same code as in the batch jobs.
+series and hours that it reaches are worked out again from the log, by the code of the batch jobs.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.nulls import present
-from tickloom.functions.times import on_days, widen_days
-from tickloom.plans.adjustment import adjust_prices
+from tickloom.functions.times import HOUR
+from tickloom.operators.rolling import DEFAULT_WINDOW
+from tickloom.plans.adjustment import QUOTE_LIFE, adjust_prices
 from tickloom.plans.deviations import snapshot_deviations
-from tickloom.plans.incremental import (
-    QUOTE_REACH_DAYS,
-    SNAPSHOT_REACH_DAYS,
-    adjusted_price_table,
-    deviation_table,
-    quotes_live_on,
-)
+from tickloom.plans.incremental import adjusted_price_table, deviation_table
 from tickloom.sources.storage import new_work_folder
-from tickloom.sources.tables import read_table
-from tickloom.streaming.feeds import ArrivalLog, read_feed_stream, start_stream
+from tickloom.sources.stored import HourTable
+from tickloom.sources.tables import SNAPSHOTS, read_table
+from tickloom.streaming.feeds import read_feed_stream, recompute_reached, start_stream
+
+_EVENTS = "ccy_pair string, timestamp timestamp_ntz, value double, is_tick boolean"
 
 
 def start_price_adjustment(
@@ -39,21 +39,17 @@ def start_price_adjustment(
         .unionByName(quotes.selectExpr(*key, "spot_mid_rate AS value", "false AS is_tick"))
         .where(present(*key))
     )
-    log = ArrivalLog(events, f"{table}/_arrivals", "timestamp")
+    log = HourTable(ticks.sparkSession, f"{table}/_arrivals", _EVENTS, "timestamp", "day")
 
-    def adjust_reached_days(batch: DataFrame, batch_id: int) -> None:
-        if days := log.record(batch, batch_id, QUOTE_REACH_DAYS):
-            logged_ticks = log.read(days).where("is_tick")
-            logged_quotes = log.read(widen_days(days, QUOTE_REACH_DAYS)).where("NOT is_tick")
-            prices.replace_partitions(
-                adjust_prices(
-                    logged_ticks.withColumnRenamed("value", "price"),
-                    quotes_live_on(logged_quotes, days).withColumnRenamed("value", "spot_mid_rate"),
-                    rules,
-                )
-            )
+    def adjust(logged: DataFrame) -> DataFrame:
+        return adjust_prices(
+            logged.where("is_tick").withColumnRenamed("value", "price"),
+            logged.where("NOT is_tick").withColumnRenamed("value", "spot_mid_rate"),
+            rules,
+        )
 
-    return start_stream(events, adjust_reached_days, table, every)
+    handle = recompute_reached(log, prices, adjust, math.ceil(QUOTE_LIFE / HOUR))
+    return start_stream(events, handle, table, every)
 
 
 def start_rolling_stdev(
@@ -62,16 +58,9 @@ def start_rolling_stdev(
     """Maintain the gap-aware rolling deviations of a snapshot stream."""
     deviations = deviation_table(snapshots.sparkSession, table)
     keyed = snapshots.where(present("security_id", "snap_time"))
-    log = ArrivalLog(keyed, f"{table}/_arrivals", "snap_time")
-
-    def compute_reached_days(batch: DataFrame, batch_id: int) -> None:
-        if days := log.record(batch, batch_id, SNAPSHOT_REACH_DAYS):
-            history = log.read(widen_days(days, SNAPSHOT_REACH_DAYS))
-            deviations.replace_partitions(
-                snapshot_deviations(history).where(on_days("snap_time", days))
-            )
-
-    return start_stream(keyed, compute_reached_days, table, every)
+    log = HourTable(snapshots.sparkSession, f"{table}/_arrivals", SNAPSHOTS, "snap_time", "day")
+    handle = recompute_reached(log, deviations, snapshot_deviations, DEFAULT_WINDOW - 1)
+    return start_stream(keyed, handle, table, every)
 
 
 def stream_fx_adjusted_prices(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,8 +10,8 @@ from tickloom.functions.nulls import present
 from tickloom.functions.numbers import is_finite
 from tickloom.functions.times import hour_start
 from tickloom.sources.storage import new_work_folder
-from tickloom.sources.stored import DayTable
-from tickloom.sources.tables import TICKS, list_days
+from tickloom.sources.stored import HourTable
+from tickloom.sources.tables import TICKS
 from tickloom.streaming.feeds import accumulate, read_feed_stream, start_stream
 
 _BAR_KEY = ("security_id", "hour_start")
@@ -24,15 +24,15 @@ _STORED_BARS = (
 )
 
 
-def landed_ticks(spark: SparkSession, path: str) -> DayTable:
+def landed_ticks(spark: SparkSession, path: str) -> HourTable:
     """The distinct complete ticks, stored by ``tick_date``."""
-    return DayTable(spark, path, TICKS, "timestamp", "tick_date")
+    return HourTable(spark, path, TICKS, "timestamp", "tick_date")
 
 
 def start_tick_ingest(ticks: DataFrame, table: str, every: str | None = None) -> StreamingQuery:
     """Land each complete tick once. Incomplete ones go to ``_quarantine/ticks`` in the table.
 
-    A copy falls on the same day as its original, so the table itself tells which ticks are new,
+    A copy falls in the same hour as its original, so the table itself tells which ticks are new,
     however late they come. A replayed micro-batch finds its own ticks there and adds nothing.
     """
     landed = landed_ticks(ticks.sparkSession, table)
@@ -44,15 +44,15 @@ def start_tick_ingest(ticks: DataFrame, table: str, every: str | None = None) ->
         complete = batch.where(is_complete)
         new = complete.distinct()
         if not landed.is_empty():
-            known = landed.read(list_days(complete, "timestamp"))
-            new = new.join(known, landed.columns, "left_anti")
+            new = new.join(landed.read_near(complete), landed.columns, "left_anti")
         landed.append(new)
 
     return start_stream(ticks, land, table, every)
 
 
-def _bar_table(spark: SparkSession, path: str) -> DayTable:
-    return DayTable(spark, path, _STORED_BARS, "hour_start", "bar_date")
+def bar_table(spark: SparkSession, path: str) -> HourTable:
+    """The bars with what is needed to merge them, stored by ``bar_date``."""
+    return HourTable(spark, path, _STORED_BARS, "hour_start", "bar_date", _BAR_KEY)
 
 
 def _bars_of(ticks: DataFrame) -> DataFrame:
@@ -93,10 +93,10 @@ def _flatten_ends(bars: DataFrame) -> DataFrame:
 
 def start_hourly_bars(ticks: DataFrame, table: str, every: str | None = None) -> StreamingQuery:
     """Maintain each security's hourly bars. A late tick is merged into the bar of its own hour."""
-    bars = _bar_table(ticks.sparkSession, table)
+    bars = bar_table(ticks.sparkSession, table)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        accumulate(bars, _bars_of(batch), batch_id, _BAR_KEY, _merge_bars)
+        accumulate(bars, _bars_of(batch), batch_id, _merge_bars)
 
     priced = ticks.where(present("security_id", "timestamp") & is_finite("price"))
     return start_stream(priced.drop("ccy_pair"), add, table, every)
@@ -104,7 +104,7 @@ def start_hourly_bars(ticks: DataFrame, table: str, every: str | None = None) ->
 
 def read_hourly_bars(spark: SparkSession, table: str) -> DataFrame:
     """The bars so far, each with the sample standard deviation of its prices."""
-    return _bar_table(spark, table).read().selectExpr(
+    return bar_table(spark, table).read().selectExpr(
         *_BAR_KEY,
         "n_ticks",
         "open_price",
