@@ -254,3 +254,24 @@ def test_a_planted_storm_is_dated_and_a_bad_print_is_not_taken_for_one(spark):
     assert statistics.fmean(map(share_stressed, range(320, 420))) > 0.95
     assert statistics.fmean(map(share_stressed, [*range(20, 300), *range(450, 600)])) < 0.03
     assert share_stressed(110) < 0.1
+
+
+def test_a_storm_over_two_thirds_of_a_history_is_dated(spark):
+    rng = np.random.default_rng(7)
+    calm = {f"s{n}": walk(rng.normal(0, 0.001, 600)) for n in range(4)}
+    stormy = walk(rng.normal(0, np.where(np.arange(600) < 200, 0.001, 0.005)))
+    levels = regimes.stress_levels(snapshots_of(spark, stormy=stormy, **calm))
+    spells = sorted(rows_of(regimes.date_regimes(levels, regimes.fit_regimes(levels))))
+    assert [spell[3] for spell in spells] == ["calm"] * 5 + ["stressed"]
+    assert at(200) <= spells[-1][1] <= at(215) and spells[-1][2] == at(599)
+
+
+@pytest.mark.parametrize(
+    ("stresses", "expected"), [([0, 0, 9, 9], ["calm", "stressed"]), ([0, 0, 0, 0], ["calm"])]
+)
+def test_two_distinct_levels_are_enough_for_two_regimes(spark, stresses, expected):
+    rows = [("s", at(hour), 1.0, float(stress)) for hour, stress in enumerate(stresses)]
+    schema = "security_id string, snap_time timestamp_ntz, volatility double, stress double"
+    levels = frame(spark, rows, schema)
+    spells = sorted(rows_of(regimes.date_regimes(levels, regimes.fit_regimes(levels))))
+    assert [spell[3] for spell in spells] == expected

@@ -33,7 +33,7 @@ _BAD_ERROR = 0.25
 # Noise is at least one basis point, even for a price that has never moved.
 _LEAST_NOISE = 1e-4
 
-# Hourly returns beyond this are themselves bad prints, and teach nothing about sensitivity.
+# Hourly returns beyond this may themselves be bad prints, and teach ever less about sensitivity.
 _LARGEST_RETURN = 0.1
 
 _KEY = ["security_id", "snap_time"]
@@ -91,15 +91,21 @@ def _bad_print_chance(error: Column, noise: Column) -> Column:
     return F.nanvl(1 / (1 + (1 / _BAD_SHARE - 1) * F.exp(log_good - log_bad)), F.lit(1.0))
 
 
+def _discounted(returns: DataFrame) -> DataFrame:
+    """Weigh down the hours with a huge return, by shrinking both returns towards zero."""
+    both = ("log_return", "spot_return")
+    largest = F.greatest(*map(F.abs, both), F.lit(_LARGEST_RETURN))
+    return returns.withColumns({r: F.col(r) * (_LARGEST_RETURN / largest) ** 2 for r in both})
+
+
 def score_ticks(ticks: DataFrame, snapshots: DataFrame, quotes: DataFrame) -> DataFrame:
     """Add to every tick its ``expected_price``, signed ``z_score``, ``score`` and ``is_suspect``.
 
     A tick without a finite price scores 1. One with too little around it to be judged has no
     expected price, and scores what an unseen tick would.
     """
-    is_sane = F.greatest(F.abs("log_return"), F.abs("spot_return")) < _LARGEST_RETURN
     spot_returns = materialize(hourly_spot_returns(quotes))
-    slopes = fit_sensitivities(paired_returns(snapshots, ticks, spot_returns).where(is_sane))
+    slopes = fit_sensitivities(_discounted(paired_returns(snapshots, ticks, spot_returns)))
     spot_moves = spot_returns.select(
         "ccy_pair", (F.col("rate_hour") - interval(HOUR)).alias("snap_time"), "spot_return"
     )

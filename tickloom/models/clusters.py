@@ -20,7 +20,6 @@ from tickloom.sources.tables import read_table
 
 _GRID_SIDE = 64
 _RESTARTS = 30
-_MOST_PASSES = 100
 
 
 def security_traits(snapshots: DataFrame) -> DataFrame:
@@ -64,14 +63,13 @@ def _starting_centres(summary: np.ndarray, k: int) -> np.ndarray:
         for _ in range(k):
             centres = np.vstack([centres, random.choice(places, p=odds / odds.sum())])
             odds = weights * squared_distances(centres).min(axis=1)
-        for _ in range(_MOST_PASSES):
+        while True:
             shares = weights * (squared_distances(centres).argmin(axis=1) == np.arange(k)[:, None])
             sizes = shares.sum(axis=1, keepdims=True)
             moved = np.where(sizes > 0, shares @ places / sizes.clip(min=1), centres)
-            if np.array_equal(moved, centres):
-                break
+            if np.allclose(moved, centres, rtol=1e-12, atol=0):
+                return centres
             centres = moved
-        return centres
 
     runs = (one_run() for _ in range(_RESTARTS))
     return min(runs, key=lambda centres: weights @ squared_distances(centres).min(axis=1))
@@ -87,8 +85,8 @@ def _nearest(centres: np.ndarray) -> Column:
 
 
 def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's algorithm, one aggregate per pass. An empty class takes the most remote point."""
-    for _ in range(_MOST_PASSES):
+    """Lloyd's algorithm, until the centres rest. An empty class takes the most remote point."""
+    while True:
         classes = (
             points.withColumn("nearest", _nearest(centres))
             .groupBy("nearest.cluster_id")
@@ -106,9 +104,8 @@ def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
         if empty and distance > 1e-24:
             moved[min(empty)] = remotest
         elif np.allclose(moved, centres, rtol=1e-12, atol=1e-4 * np.sqrt(distance)):
-            break
+            return centres
         centres = moved
-    return centres
 
 
 def cluster_securities(traits: DataFrame, k: int = 4) -> DataFrame:

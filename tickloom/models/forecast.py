@@ -6,6 +6,7 @@ price and temper can share the coefficients. Spark sums the normal equations; on
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -31,7 +32,8 @@ _LEAST_ACTIVITY = 0.2
 # A return beyond this many typical moves is taken for a bad print, and counts only this much.
 _MOST_TYPICAL_MOVES = 12.0
 
-# A log deviation outside this range comes from a frozen price or a bad print.
+# A log deviation outside this range comes from a frozen price or a bad print. It counts as lying
+# on the limit, which bounds its pull on the fit.
 _PLAUSIBLE_LOG_RANGE = (-1.5, 3.5)
 
 
@@ -77,10 +79,11 @@ def _features(snapshots: DataFrame, window: int) -> DataFrame:
 
 def train_forecast(snapshots: DataFrame, window: int = DEFAULT_WINDOW) -> dict[str, float]:
     """Fit a weight per feature. With little to learn from, it forecasts that nothing changes."""
+    ratio = F.greatest(F.col("actual_stdev") / F.col("unit"), F.lit(sys.float_info.min))
     examples = (
         _features(snapshots, window)
-        .selectExpr(*FEATURES, "ln(try_divide(actual_stdev, unit)) AS outcome")
-        .where(F.col("outcome").between(*_PLAUSIBLE_LOG_RANGE))
+        .where("actual_stdev IS NOT NULL AND unit > 0")
+        .select(*FEATURES, clamp(F.log(ratio), *_PLAUSIBLE_LOG_RANGE).alias("outcome"))
     )
     products = (f"nvl(sum({a} * {b}), 0)" for a in FEATURES for b in (*FEATURES, "outcome"))
     sums = np.reshape(examples.selectExpr(*products).first(), (len(FEATURES), -1))

@@ -1,7 +1,7 @@
 """Calm and stressed spells of each security.
 
 The measure is the rolling deviation of hourly returns, which is far less noisy than that of prices.
-A security's *stress* is the log of that deviation over its own median one. The stress of all
+A security's *stress* is the log of that deviation over its own calm level. The stress of all
 securities is pooled in a histogram of fixed size and split into the two classes that differ most.
 A security changes regime only on strong evidence, so that it does not flicker near the boundary.
 """
@@ -16,14 +16,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.nulls import present
-from tickloom.functions.numbers import middle_of_three
+from tickloom.functions.numbers import clamp, middle_of_three
 from tickloom.operators.rolling import DEFAULT_WINDOW
 from tickloom.plans.series import hourly_mids, security_hours
 from tickloom.sources.storage import materialize
 from tickloom.sources.tables import read_table
 
-# Stress beyond this, either way, is classified but not learned from.
-_LEARNED_RANGE = 2.5
+# A security's calm level is the median of its deviations that are at most this many times a low
+# quantile of them. So it is found even if the security is calm for only a small part of its life.
+_LOW_QUANTILE, _CALM_SPAN = 0.1, 2.0
+
+# Learning counts stress beyond these limits as lying on them, so that neither frozen prices nor
+# bad prints can claim a class of their own.
+_STRESS_LIMITS = (-0.5, 2.5)
 _BINS_PER_UNIT = 50
 
 # A mid this far in logs from the middle of itself and its two neighbours is a bad print.
@@ -34,10 +39,10 @@ _SPIKE = 0.1
 class RegimeModel:
     """Two normal distributions of stress with one variance, and the share of the stressed one."""
 
-    calm_mean: float = 0.0
-    stressed_mean: float = 1.0
-    variance: float = 0.1
-    stressed_share: float = 0.2
+    calm_mean: float
+    stressed_mean: float
+    variance: float
+    stressed_share: float
 
     def log_odds(self, stress: Column) -> Column:
         """The log odds that an hour with this stress belongs to the stressed regime."""
@@ -58,25 +63,28 @@ def stress_levels(snapshots: DataFrame, window: int = DEFAULT_WINDOW) -> DataFra
         .select("security_id", "snap_time", hours.log_return("mid").alias("log_return"))
         .where(present("log_return"))
     )
-    usual = F.expr("median(ln(volatility))").over(Window.partitionBy("security_id"))
-    stress = F.coalesce(F.log("volatility") - usual, F.lit(-math.inf))
+    history = Window.partitionBy("security_id")
+    low = F.percentile(F.nullifzero("volatility"), _LOW_QUANTILE).over(history)
+    calm = F.expr(f"median(if(volatility <= {_CALM_SPAN} * low, ln(volatility), NULL))")
+    stress = F.coalesce(F.log("volatility") - calm.over(history), F.lit(-math.inf))
     return (
         hours.with_stdev(returns, "log_return", window, "volatility")
         .where(present("volatility"))
+        .withColumn("low", low)
         .select("security_id", "snap_time", "volatility", stress.alias("stress"))
     )
 
 
-def fit_regimes(levels: DataFrame) -> RegimeModel:
+def fit_regimes(levels: DataFrame) -> RegimeModel | None:
     """Split stress where the variance within the two classes is least (Otsu, 1979).
 
     A mixture fitted by likelihood would shrink one class to almost nothing if volatility drifts
-    rather than jumps. With too little data, this gives the default model.
+    rather than jumps. Without two distinct levels there is only one regime, and no model.
     """
-    bins = F.rint(F.col("stress") * _BINS_PER_UNIT) / _BINS_PER_UNIT
-    histogram = levels.where(F.abs("stress") <= _LEARNED_RANGE).groupBy(bins).count().collect()
-    if len(histogram) < 10:
-        return RegimeModel()
+    bins = F.rint(clamp(F.col("stress"), *_STRESS_LIMITS) * _BINS_PER_UNIT) / _BINS_PER_UNIT
+    histogram = levels.groupBy(bins).count().collect()
+    if len(histogram) < 2:
+        return None
     stress, counts = np.array(sorted(histogram), dtype=float).T
 
     def split_at(boundary: float) -> RegimeModel:
@@ -84,19 +92,23 @@ def fit_regimes(levels: DataFrame) -> RegimeModel:
         low = float(np.average(stress, weights=counts * ~is_high))
         high = float(np.average(stress, weights=counts * is_high))
         variance = np.average((stress - np.where(is_high, high, low)) ** 2, weights=counts)
+        variance += 1 / (12 * _BINS_PER_UNIT**2)  # What rounding to bins has hidden.
         return RegimeModel(low, high, float(variance), float(np.average(is_high, weights=counts)))
 
     return min(map(split_at, stress[1:]), key=lambda model: model.variance)
 
 
-def date_regimes(levels: DataFrame, model: RegimeModel, confidence: float = 0.95) -> DataFrame:
+def date_regimes(
+    levels: DataFrame, model: RegimeModel | None, confidence: float = 0.95
+) -> DataFrame:
     """One row per spell. A security switches when the other regime is ``confidence`` likely.
 
     ``regime_start`` and ``regime_end`` are the ends of the spell's first and last window, so a
     switch is dated when it shows in the rolling deviation. A first spell is not ``is_switch``.
+    Without a model, every security has one calm spell.
     """
     hours = security_hours()
-    odds = model.log_odds(F.col("stress"))
+    odds = model.log_odds(F.col("stress")) if model else F.lit(-math.inf)
     is_first = hours.place() == 1
     is_sure = F.abs(odds) >= math.log(confidence / (1 - confidence))
     has_changed = ~F.equal_null(hours.lag("stressed"), "stressed")
