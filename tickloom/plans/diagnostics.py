@@ -28,18 +28,30 @@ def _plain_spelling(pair: str) -> Column:
 
 
 def find_misspelt_pairs(ticks: DataFrame, quotes: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each spelling that has no rule although its ``intended_pair`` has, and the rows that use it.
+    """Each spelling in the feeds that misses a rule, ``rule_pair``, only by how it is spelt.
 
-    Such ticks come out unconverted with no flag set, and such quotes price nothing.
-    ``is_converted`` tells whether a rule of the intended pair asks for conversion.
+    Such ticks come out unconverted with no flag set, and such quotes price nothing. ``misspelt_in``
+    says who departs from ``intended_pair``: the 'feed', the 'rule' or 'both'. ``is_converted``
+    tells whether that rule asks for conversion.
     """
-    known = rules.groupBy("ccy_pair").agg(F.expr("bool_or(convert_price IS TRUE) AS is_converted"))
+    known = rules.groupBy(F.col("ccy_pair").alias("rule_pair")).agg(
+        F.expr("bool_or(convert_price IS TRUE) AS is_converted")
+    )
+    culprit = "if(rule_pair = intended_pair, 'feed', if(ccy_pair = intended_pair, 'rule', 'both'))"
     return (
         audit_rules(ticks, quotes, rules)
         .where("n_rules = 0")
         .withColumn("intended_pair", _plain_spelling("ccy_pair"))
-        .join(known.withColumnRenamed("ccy_pair", "intended_pair"), "intended_pair")
-        .selectExpr("ccy_pair", "intended_pair", "is_converted", "n_ticks", "n_quotes")
+        .join(known.withColumn("intended_pair", _plain_spelling("rule_pair")), "intended_pair")
+        .selectExpr(
+            "ccy_pair",
+            "rule_pair",
+            "intended_pair",
+            f"{culprit} AS misspelt_in",
+            "is_converted",
+            "n_ticks",
+            "n_quotes",
+        )
     )
 
 
@@ -73,7 +85,8 @@ def rounding_losses(adjusted_ticks: DataFrame) -> DataFrame:
     """Per pair, how much of each converted price is lost by rounding the new price.
 
     ``n_swamped`` counts the prices whose share of the new price is smaller than its rounding error,
-    which suggests that the pair's factor is too large.
+    which suggests that the pair's factor is too large. A zero price has no share under any factor,
+    and counts in ``n_zero`` instead.
     """
     converted = adjusted_ticks.where(F.col("conversion_applied") & is_finite("new_price"))
     return (
@@ -82,7 +95,8 @@ def rounding_losses(adjusted_ticks: DataFrame) -> DataFrame:
         .groupBy("ccy_pair")
         .agg(
             F.expr("count(*) AS n_converted"),
-            F.expr("count_if(abs(points) < error) AS n_swamped"),
+            F.expr("count_if(price = 0) AS n_zero"),
+            F.expr("count_if(price != 0 AND abs(points) < error) AS n_swamped"),
             F.expr("avg(abs(points)) AS mean_points"),
             F.expr("avg(error) AS mean_error"),
         )

@@ -13,11 +13,13 @@ WITH spellings AS (
     FROM (SELECT ccy_pair FROM price_ticks UNION SELECT ccy_pair FROM spot_quotes
           EXCEPT SELECT ccy_pair FROM ccy_rules)
 )
-SELECT s.ccy_pair, intended_pair, count(*) FILTER (convert_price) > 0 AS is_converted,
+SELECT s.ccy_pair, r.ccy_pair AS rule_pair, intended_pair,
+       if(s.ccy_pair = plain, 'rule', if(r.ccy_pair = plain, 'feed', 'both')) AS misspelt_in,
+       count(*) FILTER (convert_price) > 0 AS is_converted,
        (SELECT count(*) FROM price_ticks t WHERE t.ccy_pair = s.ccy_pair) AS n_ticks,
        (SELECT count(*) FROM spot_quotes q WHERE q.ccy_pair = s.ccy_pair) AS n_quotes
-FROM spellings s JOIN ccy_rules r ON r.ccy_pair = intended_pair
-GROUP BY s.ccy_pair, intended_pair"""
+FROM spellings s JOIN (SELECT *, {_PLAIN} AS plain FROM ccy_rules) r ON plain = intended_pair
+GROUP BY s.ccy_pair, r.ccy_pair, intended_pair, plain"""
 
 MISFILED_TICKS = f"""
 WITH filed AS (
@@ -30,10 +32,11 @@ FROM filed JOIN (SELECT security_id, mode(plain) AS usual_pair FROM filed GROUP
 USING (security_id) QUALIFY usual_share >= 0.9 AND plain <> usual_pair"""
 
 CONVERSION_ROUNDING_LOSS = f"""
-SELECT ccy_pair, count(*) AS n_converted, count(*) FILTER (points < miss) AS n_swamped,
+SELECT ccy_pair, count(*) AS n_converted, count(*) FILTER (price = 0) AS n_zero,
+       count(*) FILTER (price <> 0 AND points < miss) AS n_swamped,
        avg(points) AS mean_points, avg(miss) AS mean_error
 FROM (
-    SELECT ccy_pair, abs(price / conversion_factor) AS points,
+    SELECT ccy_pair, price, abs(price / conversion_factor) AS points,
            abs(price / conversion_factor + spot_mid_rate - new_price) AS miss
     FROM ({adjustment_sql.FX_ADJUSTED_TICKS}) WHERE conversion_applied AND isfinite(new_price)
 )
