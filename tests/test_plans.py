@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
 
-from tests.support import settings
+from tests.support import at, frame, settings
+from tickloom.catalog import find_queries
+from tickloom.plans import deviations
 from tickloom.plans.adjustment import INPUTS, adjust_prices
 from tickloom.plans.deviations import deviation_report
 from tickloom.plans.spot import quote_bands
 from tickloom.plans.volatility import rank_most_volatile
-from tickloom.sources.tables import read_table, read_tables
+from tickloom.sources.tables import SNAPSHOTS, read_table, read_tables, table_path
 
 
 @pytest.fixture
@@ -58,3 +61,31 @@ def test_band_statistics_form_no_pairs_of_rows(spark, sample_folder, plan_of):
 def test_the_hourly_ranking_is_cut_before_its_shuffle(spark, sample_folder, plan_of):
     plan = plan_of(rank_most_volatile(read_table(spark, sample_folder, "price_snapshots")))
     assert re.search("WindowGroupLimit .* Partial", plan)
+
+
+def test_the_correlation_matrix_stays_in_the_jvm(spark, sample_folder, plan_of):
+    plan = plan_of(find_queries()["pair_return_correlations"](spark, sample_folder))
+    assert "partial_covar_samp" in plan and "collect_list" not in plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "rolling_stdev_report",
+        "rolling_stdev_custom_range",
+        "rolling_stdev_hourly_grid",
+        "report_history",
+        "reported_snapshots",
+    ],
+)
+def test_a_ranged_query_opens_only_the_days_in_its_range(spark, tmp_path, plan_of, name):
+    rows = frame(spark, [(at(hour), "s", 1.0, 1.0, 1.0) for hour in (0, 2400)], SNAPSHOTS)
+    dated = rows.selectExpr("*", "date(snap_time) AS snap_date")
+    dated.write.parquet(table_path(str(tmp_path), "price_snapshots"), partitionBy="snap_date")
+    for file in tmp_path.glob("*/snap_date=2022-*/*.parquet"):
+        file.write_text("damaged on purpose for the test, so that opening it would fail")
+    with mock.patch.object(deviations, "write_csv", wraps=deviations.write_csv) as write:
+        result = find_queries()[name](spark, str(tmp_path))
+    assert not result.isEmpty()
+    plan = plan_of(write.call_args.args[0] if write.called else result)
+    assert re.search(r"PartitionFilters: \[[^]]*snap_date", plan)

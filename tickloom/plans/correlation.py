@@ -2,15 +2,9 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.kernels import map_groups
 from tickloom.operators.moments import RollingMoments
 from tickloom.operators.rolling import DEFAULT_WINDOW
 from tickloom.plans.series import hourly_returns, hourly_spot_returns, main_pairs, security_hours
@@ -63,57 +57,31 @@ def fit_sensitivities(returns: DataFrame, min_hours: int = MIN_SHARED_HOURS) ->
     )
 
 
-def _correlate_tile(
-    pairs: np.ndarray, hours: np.ndarray, returns: np.ndarray, sides: np.ndarray, min_hours: int
-) -> Iterator[tuple]:
-    """Correlate the pairs on side 0 with those on side 1; side 2 is on both, on the diagonal."""
-    names, first_row, rows = np.unique(pairs, return_index=True, return_inverse=True)
-    columns = np.unique(hours, return_inverse=True)[1]
-    table = np.full((len(names), columns.max() + 1), np.nan)
-    table[rows, columns] = returns
-    side = sides[first_row]
-    for a in np.flatnonzero(side != 1):
-        partners = np.flatnonzero((side == 1) | ((side == 2) & (names > names[a])))
-        shared = ~np.isnan(table[a]) & ~np.isnan(table[partners])
-        for b, both in zip(partners, shared):
-            n = int(both.sum())
-            if n < min_hours:
-                continue
-            # Taking off the first value makes a constant series exactly zero.
-            x, y = (values - values[0] for values in (table[a, both], table[b, both]))
-            x, y = x - x.mean(), y - y.mean()
-            product, scale = x @ y, math.sqrt(x @ x) * math.sqrt(y @ y)
-            first, second = sorted((names[a], names[b]))
-            yield first, second, n, product / (n - 1), product / scale if scale else None
-
-
-def correlation_matrix(
-    quotes: DataFrame, min_hours: int = MIN_SHARED_HOURS, pairs_per_block: int = 32
-) -> DataFrame:
+def correlation_matrix(quotes: DataFrame, min_hours: int = MIN_SHARED_HOURS) -> DataFrame:
     """The covariance and correlation of every two pairs' hourly returns, over the hours they share.
 
-    A self-join on the hour would emit every two pairs once per hour. Here the pairs are hashed into
-    blocks and one task works out each tile of the matrix, so only the matrix itself is quadratic.
+    The join spreads by hour, and each task sums its hours up before the matrix is shuffled.
     """
     returns = materialize(hourly_spot_returns(quotes))
-    n_blocks = max(1, math.ceil(returns.select("ccy_pair").distinct().count() / pairs_per_block))
-    tiles = returns.selectExpr(
-        "*",
-        f"pmod(hash(ccy_pair), {n_blocks}) AS own",
-        f"explode(sequence(0, {n_blocks - 1})) AS other",
-    ).selectExpr(
-        "*",
-        "least(own, other) AS row_block",
-        "greatest(own, other) AS column_block",
-        "CASE WHEN own < other THEN 0 WHEN own > other THEN 1 ELSE 2 END AS side",
+    a, b = (returns.toDF(f"pair_{side}", "rate_hour", side) for side in "ab")
+    moments = (
+        a.join(b, "rate_hour")
+        .where("pair_a < pair_b")
+        .groupBy("pair_a", "pair_b")
+        .agg(
+            F.expr("count(*) AS n_hours"),
+            F.expr("min(a) < max(a) AND min(b) < max(b) AS both_vary"),
+            F.expr("covar_samp(a, b) AS covariance"),
+            F.expr("stddev_samp(a) * stddev_samp(b) AS scale"),
+        )
+    )
+    return moments.where(f"n_hours >= {max(min_hours, 2):d}").selectExpr(
+        "pair_a",
+        "pair_b",
+        "n_hours",
+        "if(both_vary, covariance, 0D) AS covariance",
+        "if(both_vary, try_divide(covariance, scale), NULL) AS correlation",
     )
-    return map_groups(
-        tiles,
-        ["row_block", "column_block"],
-        ["ccy_pair", "rate_hour", "spot_return", "side"],
-        partial(_correlate_tile, min_hours=max(min_hours, 2)),
-        "pair_a string, pair_b string, n_hours bigint, covariance double, correlation double",
-    ).drop("row_block", "column_block")
 
 
 def _read_paired_returns(spark: SparkSession, folder: str) -> DataFrame:
