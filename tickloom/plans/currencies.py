@@ -11,16 +11,22 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickloom.operators.cells import CELL, in_cells, in_reached_cells
 from tickloom.operators.kernels import map_groups
 from tickloom.operators.latest import latest_per_key
+from tickloom.plans.adjustment import INPUTS, QUOTE_LIFE, adjust_ticks
 from tickloom.plans.series import hourly_rates, usable_quotes
-from tickloom.sources.tables import read_table
+from tickloom.sources.storage import materialize
+from tickloom.sources.tables import read_table, read_tables
 
 REPORTING_CURRENCY = "AVO"
 
+# A triangle is broken if the product of its prices is further than this from 1.
+LOOP_TOLERANCE = 0.005
+
 
 def _with_currencies(rates: DataFrame) -> DataFrame:
     """The well-formed pairs, split so that ``rate`` is the price of ``base`` in ``counter``."""
@@ -31,21 +37,24 @@ def _with_currencies(rates: DataFrame) -> DataFrame:
     )
 
 
-def check_triangles(quotes: DataFrame, tolerance: float = 0.005) -> DataFrame:
-    """The product of the prices around each hour's triangles of currencies, which should be 1.
+def _triangles(quotes: DataFrame, tolerance: float) -> DataFrame:
+    """The rows of ``check_triangles``, each with the three ``quotes`` that it rests on.
 
     A link's triangles are the neighbours that its two ends have in common. So the pairs of a hub's
     neighbours, most of which close no triangle, are never listed.
     """
+
+    def leg(is_direct: str) -> Column:
+        """The price in one direction: as quoted or, lacking that, the other quote inverted."""
+        return F.expr(f"max(struct({is_direct}, if({is_direct}, rate, 1 / rate) AS price, quote))")
+
     links = (
         _with_currencies(hourly_rates(quotes))
         .selectExpr("*", "least(base, counter) AS low", "greatest(base, counter) AS high")
+        .withColumn("quote", F.expr("struct(ccy_pair, timestamp AS quote_time, rate)"))
         .groupBy("rate_hour", "low", "high")
-        .agg(
-            F.expr("max(if(base < counter, rate, NULL)) AS up"),
-            F.expr("max(if(base > counter, rate, NULL)) AS down"),
-        )
-        .selectExpr("*", "struct(nvl(up, 1 / down) AS up, nvl(down, 1 / up) AS down) AS prices")
+        .agg(F.struct(leg("base < counter").alias("up"), leg("base > counter").alias("down")))
+        .toDF("rate_hour", "low", "high", "prices")
     )
     onward = links.groupBy("rate_hour", "low").agg(
         F.expr("map_from_entries(collect_list(struct(high, prices))) AS later")
@@ -57,17 +66,66 @@ def check_triangles(quotes: DataFrame, tolerance: float = 0.005) -> DataFrame:
     return (
         from_a.join(from_b, ["rate_hour", "ccy_b"])
         .selectExpr("*", "explode(array_intersect(map_keys(a), map_keys(b))) AS ccy_c")
+        .selectExpr("*", "array(ab.up, b[ccy_c].up, a[ccy_c].down) AS legs")
         .selectExpr(
             "rate_hour",
             "ccy_a",
             "ccy_b",
             "ccy_c",
-            "ab.up * b[ccy_c].up * a[ccy_c].down AS loop_product",
+            "legs[0].price * legs[1].price * legs[2].price AS loop_product",
+            "legs.quote AS quotes",
         )
         .withColumn("is_broken", F.abs(F.col("loop_product") - 1) > tolerance)
     )
 
 
+def check_triangles(quotes: DataFrame, tolerance: float = LOOP_TOLERANCE) -> DataFrame:
+    """The product of the prices around each hour's triangles of currencies, which should be 1."""
+    return _triangles(quotes, tolerance).drop("quotes")
+
+
+def find_suspect_quotes(quotes: DataFrame, tolerance: float = LOOP_TOLERANCE) -> DataFrame:
+    """The quotes that are to blame for their hour's broken triangles.
+
+    Over half of a suspect's triangles are broken, and in each of those it looks worse than both
+    other quotes: it has more broken triangles, or as many out of fewer.
+    """
+    of_quote = Window.partitionBy("rate_hour", "quote")
+    most_blame_first = Window.partitionBy("rate_hour", "ccy_a", "ccy_b", "ccy_c").orderBy(
+        F.desc("n_broken"), "n_triangles"
+    )
+    return (
+        _triangles(quotes, tolerance)
+        .withColumn("quote", F.explode("quotes"))
+        .repartition("rate_hour")
+        .withColumn("n_triangles", F.count("*").over(of_quote).cast("int"))
+        .withColumn("n_broken", F.count_if("is_broken").over(of_quote).cast("int"))
+        .where("is_broken")
+        .withColumn("n_as_bad", F.count("*").over(most_blame_first))
+        .groupBy("rate_hour", "quote", "n_triangles", "n_broken")
+        .agg(F.expr("max(n_as_bad) = 1 AS stands_out"))
+        .where("stands_out AND 2 * n_broken > n_triangles")
+        .selectExpr("rate_hour", "quote.*", "n_triangles", "n_broken")
+        .withColumnRenamed("rate", "spot_mid_rate")
+    )
+
+
+def trace_suspect_quotes(ticks: DataFrame, quotes: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each suspect quote with every converted price that used it, or once with nulls."""
+    suspects, identity = materialize(find_suspect_quotes(quotes)), ["ccy_pair", "quote_time"]
+    hours = in_reached_cells(suspects, "quote_time", QUOTE_LIFE, QUOTE_LIFE)
+
+    # Only in a suspect's own hour and the next can a tick use it, or another quote replace it.
+    def nearby(rows: DataFrame) -> DataFrame:
+        placed = in_cells(rows, "timestamp", QUOTE_LIFE)
+        return materialize(placed.join(hours, ["ccy_pair", CELL], "left_semi").drop(CELL))
+
+    prices = adjust_ticks(nearby(ticks), nearby(quotes), rules).where("conversion_applied")
+    return suspects.join(prices, [*identity, "spot_mid_rate"], "left").select(
+        *suspects.columns, "security_id", "timestamp", "price", "new_price"
+    )
+
+
 def _shortest_routes(
     bases: np.ndarray, counters: np.ndarray, rates: np.ndarray, target: str
 ) -> Iterator[tuple]:
@@ -147,6 +205,11 @@ def cross_rate_check(spark: SparkSession, folder: str) -> DataFrame:
     return check_triangles(read_table(spark, folder, "spot_quotes"))
 
 
+def suspect_spot_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Name the quote that breaks an hour's currency triangles, and the prices that used it."""
+    return trace_suspect_quotes(*read_tables(spark, folder, *INPUTS))
+
+
 def currency_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Value every currency in the reporting currency each day, by the shortest chain of pairs."""
     return route_to_currency(read_table(spark, folder, "spot_quotes"))

@@ -1,5 +1,6 @@
 """The currency graph reports in DuckDB SQL, which the tests compare with the Spark jobs."""
 
+from tickloom.plans import adjustment_sql
 from tickloom.plans.series_sql import RATES, RATES_BY_HOUR
 
 
@@ -26,6 +27,32 @@ JOIN prices bc ON bc.term = ab.term AND bc.x = ab.y
 JOIN prices ca ON ca.term = ab.term AND ca.x = bc.y AND ca.y = ab.x
 WHERE ab.x < bc.x AND bc.x < ca.x"""
 
+SUSPECT_SPOT_QUOTES = f"""
+WITH hourly AS MATERIALIZED (
+    SELECT h.*, r.timestamp AS quote_time FROM ({RATES_BY_HOUR}) h
+    ASOF JOIN ({RATES}) r ON r.ccy_pair = h.ccy_pair AND h.rate_hour >= r.timestamp
+), legs AS (
+    SELECT rate_hour, ccy_a || ccy_b || ccy_c AS triangle, is_broken,
+           unnest([ccy_a || ccy_b, ccy_b || ccy_c, ccy_c || ccy_a]) AS leg
+    FROM ({CROSS_RATE_CHECK})
+), used AS (
+    FROM legs JOIN hourly USING (rate_hour) WHERE ccy_pair IN (leg, leg[4:] || leg[:3])
+    QUALIFY row_number() OVER (PARTITION BY rate_hour, triangle, leg ORDER BY ccy_pair <> leg) = 1
+), counted AS MATERIALIZED (
+    SELECT *, (count(*) OVER w)::INT AS n_triangles, (count_if(is_broken) OVER w)::INT AS n_broken
+    FROM used WINDOW w AS (PARTITION BY rate_hour, ccy_pair)
+), excused AS (
+    SELECT rate_hour, q.ccy_pair FROM counted q JOIN counted other USING (rate_hour, triangle)
+    WHERE q.is_broken AND other.ccy_pair <> q.ccy_pair
+      AND [other.n_broken, -other.n_triangles] >= [q.n_broken, -q.n_triangles]
+), suspects AS (
+    SELECT DISTINCT rate_hour, ccy_pair, quote_time, rate AS spot_mid_rate, n_triangles, n_broken
+    FROM counted ANTI JOIN excused USING (rate_hour, ccy_pair) WHERE n_broken > n_triangles / 2
+)
+SELECT suspects.*, security_id, timestamp, price, new_price
+FROM suspects LEFT JOIN (FROM ({adjustment_sql.FX_ADJUSTED_TICKS}) WHERE conversion_applied)
+USING (ccy_pair, quote_time, spot_mid_rate)"""
+
 _CLOSES = f"SELECT ccy_pair, timestamp::DATE, arg_max(rate, timestamp) FROM ({RATES}) GROUP BY ALL"
 
 CURRENCY_ROUTES = f"""

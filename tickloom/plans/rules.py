@@ -9,7 +9,7 @@ from tickloom.functions.conversion import Conversion
 from tickloom.functions.nulls import present
 from tickloom.functions.numbers import is_finite
 from tickloom.operators.latest import latest_per_key
-from tickloom.plans.adjustment import INPUTS, attach_rules, quoted_prices
+from tickloom.plans.adjustment import INPUTS, attach_rules, match_quotes, quoted_prices
 from tickloom.sources.rule_files import parse_rule_files
 from tickloom.sources.storage import materialize
 from tickloom.sources.tables import read_table, read_tables
@@ -76,14 +76,56 @@ def _with_file_in_force(prices: DataFrame, rules: DataFrame) -> DataFrame:
     return dated.join(terms, in_force, "left").selectExpr(*prices.columns, "file_name")
 
 
+def _with_rule_in_force(prices: DataFrame, files: DataFrame) -> DataFrame:
+    rules = published_rules(files)
+    dated = _with_file_in_force(prices, rules)
+    return dated.join(rules.drop("published_at"), ["file_name", "ccy_pair"], "left")
+
+
 def adjust_by_rules_in_force(ticks: DataFrame, quotes: DataFrame, files: DataFrame) -> DataFrame:
     """Adjust each price by the rule file in force at its time. A pair it lacks has no rule."""
-    rules = published_rules(files)
     prices = quoted_prices(ticks.where(present("ccy_pair", "timestamp")), quotes)
+    ruled = _with_rule_in_force(prices, files)
+    return ruled.select("ccy_pair", "timestamp", "price", "file_name", *Conversion().outcome())
+
+
+def attribute_moves(ticks: DataFrame, quotes: DataFrame, files: DataFrame) -> DataFrame:
+    """Split the move from one adjusted daily close to the next among price, rule and spot rate.
+
+    A close is a security's last finite adjusted price of a day in one pair, under the rules then in
+    force. An unconverted one counts as having the factor 1 and the rate 0. A rate that enters or
+    leaves because conversion was switched on or off is the rule's doing.
+    """
+    series, conversion = ["security_id", "ccy_pair"], Conversion()
+    quoted = match_quotes(ticks.where(present(*series, "timestamp")), quotes)
+    converted = conversion.conversion_applied()
+    adjusted = _with_rule_in_force(quoted, files).select(
+        *series,
+        F.expr("date(timestamp) AS price_date"),
+        "timestamp",
+        "price",
+        conversion.convert_price().alias("close_price"),
+        converted.alias("converted"),
+        F.when(converted, F.col("conversion_factor")).otherwise(1.0).alias("factor"),
+        F.when(converted, F.col("spot_mid_rate")).otherwise(0.0).alias("rate"),
+    )
+    priced = adjusted.where(is_finite("close_price"))
+    closes = latest_per_key(priced, [*series, "price_date"], ["timestamp", "price"])
+    by_day = Window.partitionBy(*series).orderBy("price_date")
     return (
-        _with_file_in_force(prices, rules)
-        .join(rules.drop("published_at"), ["file_name", "ccy_pair"], "left")
-        .select("ccy_pair", "timestamp", "price", "file_name", *Conversion().outcome())
+        closes.withColumn("before", F.lag(F.struct("*")).over(by_day))
+        .where(present("before"))
+        .selectExpr(
+            *series,
+            "price_date",
+            "before.price_date AS previous_date",
+            "close_price",
+            "before.close_price AS previous_close",
+            "(price - before.price) / before.factor AS price_effect",
+            "price / factor - price / before.factor"
+            " + if(converted != before.converted, rate - before.rate, 0D) AS rule_effect",
+            "if(converted AND before.converted, rate - before.rate, 0D) AS rate_effect",
+        )
     )
 
 
@@ -139,6 +181,11 @@ def fx_point_in_time_rules(spark: SparkSession, folder: str) -> DataFrame:
     return adjust_by_rules_in_force(*inputs)
 
 
+def adjusted_price_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Explain each day's move in an adjusted close by the raw price, the rule and the spot rate."""
+    return attribute_moves(*read_tables(spark, folder, "price_ticks", "spot_quotes", "rule_files"))
+
+
 def fx_rule_change_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Measure per pair what adopting the newest rule file would do to the adjusted prices."""
     proposed = newest_rules(read_table(spark, folder, "rule_files"))

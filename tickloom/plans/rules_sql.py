@@ -2,6 +2,7 @@
 
 from tickloom.plans.adjustment_sql import (
     HIGHEST_PRICES,
+    QUOTED_TICKS,
     STATUS,
     message_sql,
     new_price_sql,
@@ -78,6 +79,25 @@ ASOF LEFT JOIN publications f ON timestamp >= published_at
 LEFT JOIN published r ON r.file_name = f.file_name AND r.ccy_pair = p.ccy_pair
 WHERE p.ccy_pair IS NOT NULL AND timestamp IS NOT NULL"""
 
+ADJUSTED_PRICE_ATTRIBUTION = f"""
+WITH {_PUBLISHED}, closes AS MATERIALIZED (
+    SELECT DISTINCT ON (security_id, t.ccy_pair, price_date)
+           security_id, t.ccy_pair, timestamp::DATE AS price_date, {new_price_sql()} AS close_price,
+           price AS p, if(convert_price, conversion_factor, 1) AS f,
+           if(convert_price, spot_mid_rate, 0) AS rate, (convert_price IS TRUE)::INT AS converted
+    FROM (FROM ({QUOTED_TICKS}) WHERE timestamp IS NOT NULL) t
+    ASOF LEFT JOIN publications file ON timestamp >= published_at
+    LEFT JOIN published r ON r.file_name = file.file_name AND r.ccy_pair = t.ccy_pair
+    WHERE security_id IS NOT NULL AND t.ccy_pair IS NOT NULL AND isfinite(close_price)
+    ORDER BY timestamp DESC, price DESC
+)
+SELECT a.security_id, a.ccy_pair, a.price_date, b.price_date AS previous_date, a.close_price,
+       b.close_price AS previous_close, (a.p - b.p) / b.f AS price_effect,
+       a.p / a.f - a.p / b.f + if(a.converted + b.converted = 1, a.rate - b.rate, 0) AS rule_effect,
+       if(a.converted + b.converted = 2, a.rate - b.rate, 0) AS rate_effect
+FROM closes a ASOF JOIN closes b
+  ON a.security_id = b.security_id AND a.ccy_pair = b.ccy_pair AND a.price_date > b.price_date"""
+
 FX_RULE_CHANGE_IMPACT = f"""
 WITH {_PUBLISHED}, proposed AS (
     FROM published WHERE file_name = (SELECT arg_max(file_name, published_at) FROM publications)

@@ -57,9 +57,9 @@ def usable_quotes(quotes: DataFrame) -> DataFrame:
 
 
 def hourly_rates(quotes: DataFrame) -> DataFrame:
-    """Each pair's ``rate`` at each whole ``rate_hour``: its latest that is under an hour old."""
+    """Each pair's quote at each whole ``rate_hour``: its latest that is under an hour old."""
     dated = usable_quotes(quotes).withColumn("rate_hour", hour_ceiling("timestamp"))
-    return latest_per_key(dated, ["ccy_pair", "rate_hour"], ["timestamp"]).drop("timestamp")
+    return latest_per_key(dated, ["ccy_pair", "rate_hour"], ["timestamp"])
 
 
 def hourly_spot_returns(quotes: DataFrame) -> DataFrame:
