@@ -51,7 +51,8 @@ def test_leaks_match_brute_force(spark, window, coverage, block_bytes):
         return "".join(chance.choices(["a ", "B, ", "b_", "é\n", "7 ", "É-"], k=n_words))
 
     items = [(i, made_up(chance.randint(3, 14))) for i in range(30)]
-    items += [(100, items[0][1]), items[1], (2, made_up(6)), (None, made_up(3)), (40, None), (41, "?")]
+    items += [(100, items[0][1]), items[1], (2, made_up(6))]
+    items += [(None, made_up(3)), (40, None), (41, "?")]
     texts = [f"{made_up(chance.randrange(40))} other {made_up(9)}" for _ in range(150)] + ["", None]
     benchmark = frame(spark, items, ITEMS)
     found = find_contamination(documents(spark, texts), benchmark, window, coverage, block_bytes)

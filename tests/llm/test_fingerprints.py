@@ -11,7 +11,8 @@ from tickloom.llm.fingerprints import common_extensions, fingerprint, likeness
 
 def test_a_fingerprint_depends_on_the_text_alone(spark):
     long = prose(1, 200_000)
-    texts = ["a", "a\0", "\0a", "😀", "", None, long, "a", long, long[:500_000] + "?" + long[500_001:]]
+    texts = ["a", "a\0", "\0a", "😀", "", None, long, "a", long]
+    texts.append(long[:500_000] + "?" + long[500_001:])
     prints = column(fingerprint(documents(spark, texts)), "fingerprint")
     assert [prints.index(value) for value in prints] == [0, 1, 2, 3, 4, 4, 6, 0, 6, 9]
     assert len(prints[6]) < 1300

@@ -79,9 +79,11 @@ def test_the_probabilities_after_a_context_add_up_to_one(context):
 
 def test_the_report_holds_out_its_fold(spark, sample_folder):
     rows = language_scores(spark, sample_folder).collect()
-    n_tokens = {row["doc_id"]: len(spaced_words(row["text"])) + 1 for row in read_rows(sample_folder)}
+    docs = read_rows(sample_folder)
+    n_tokens = {doc["doc_id"]: len(spaced_words(doc["text"])) + 1 for doc in docs}
     held_out = {i for i in n_tokens if zlib.crc32(str(i).encode()) % 7 == 2}
     assert {row.doc_id: row.n_tokens for row in rows} == n_tokens
     assert {row.doc_id for row in rows if row.held_out} == held_out
-    assert {row.train_tokens for row in rows} == {sum(n_tokens[i] for i in set(n_tokens) - held_out)}
+    train_tokens = sum(n_tokens[i] for i in set(n_tokens) - held_out)
+    assert {row.train_tokens for row in rows} == {train_tokens}
     assert np.median([row.bits_per_byte for row in rows if row.held_out]) < 3

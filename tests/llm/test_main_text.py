@@ -71,14 +71,16 @@ def test_no_paragraph_of_an_article_is_lost_for_its_length(spark):
         ("<script>var t='</p>';</script>1 < 2<!-- <p>no --><style>p{}</style>!", ["1 < 2!"]),
         ("<p title='a > b'>quoted</span></div><hr>next<a href=", ["quoted", "next"]),
         ("<p>see<svg><g><text>icon</text></g></svg> this<select><option>no</select>", ["see this"]),
-        ("<![if x]><?php ?>&#" + "9" * 5000 + ";<!-- open", ["�"]),
+        ("<![if x]><?php ?>&#" + "9" * 5000 + ";<!-- open", ["\ufffd"]),
     ],
 )
 def test_broken_and_unusual_markup(page, blocks):
     assert [block[0] for block in flatten_page(page)] == blocks
 
 
-@pytest.mark.parametrize("piece", ["<div>", "</b>", "<", "<a ", "<!--", "<script ", "<b x='", "<p><i>"])
+@pytest.mark.parametrize(
+    "piece", ["<div>", "</b>", "<", "<a ", "<!--", "<script ", "<b x='", "<p><i>"]
+)
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
     flatten_page("<div>" * 20_000 + piece * 50_000)

@@ -16,9 +16,13 @@ from tickloom.llm.words import mix
 COLUMNS = ("doc_id", "n_shingles", "component_id", "kept")
 
 
+def shingles(text, size):
+    words = spaced_words(text)
+    return {tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, bool(words)))}
+
+
 def brute_force(texts, size, percent):
-    worded = list(map(spaced_words, texts))
-    sets = [{tuple(w[i : i + size]) for i in range(max(len(w) - size + 1, bool(w)))} for w in worded]
+    sets = [shingles(text, size) for text in texts]
     smallest = list(range(len(texts)))
     for i, j in itertools.combinations(range(len(texts)), 2):
         if sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
@@ -39,10 +43,12 @@ def edited(text, n_edits, chance):
 def test_crowds_chains_and_shared_passages_match_brute_force(spark, size, percent, first_wave):
     chance = random.Random(size)
     crowd_without_original = [edited(prose(0, 100), 2 + i % 7, chance) for i in range(250)]
-    chain = itertools.accumulate(range(60), lambda t, _: edited(t, 2, chance), initial=prose(1, 120))
+    chain = [prose(1, 120)]
+    for _ in range(60):
+        chain.append(edited(chain[-1], 2, chance))
     sharing = [f"{prose(2, 90)} {prose(10 + i, i)}" for i in range(50)]
-    short = ["a", "A", "a b", "a\tB ", "a b c", "É", "é", "a a a a a a", "a " * 50, "", " ", None, ""]
-    texts = [*crowd_without_original, *chain, *sharing, *short]
+    short = ["a", "A", "a b", "a\tB ", "a b c", "É", "é", "a a a a a a", "a " * 50]
+    texts = [*crowd_without_original, *chain, *sharing, *short, "", " ", None, ""]
     chance.shuffle(texts)
     found = find_near_duplicates(documents(spark, texts), size, percent, first_wave=first_wave)
     assert_same_rows(found.select(*COLUMNS), brute_force(texts, size, percent))

@@ -26,8 +26,8 @@ LABELS = [(1, 1, 1), (2, 1, 0), (4, None, None), (None, 0, 1), (5, 1, 0), (5, 1,
 
 # Names that the operators give to their results and helpers, and one that needs quoting.
 CLASHING = (
-    "Score predicted label _record record _key _rank _blocks _cleaned _is_good row draw size bucket "
-    "shard slot node group digest count total word ids decoded secrets token leaks kept a.b"
+    "Score predicted label _record record _key _rank _blocks _cleaned _is_good row draw size "
+    "bucket shard slot node group digest count total word ids decoded secrets token leaks kept a.b"
 ).split()
 
 OPERATORS = {
@@ -57,7 +57,8 @@ REPLACED = {
 @pytest.fixture(scope="module", params=["odd", "empty"])
 def corpus(request, tmp_path_factory):
     odd = {"documents": ROWS, "labels": LABELS, "benchmark": [(None, None), (1, "")]}
-    return write_corpus(tmp_path_factory.mktemp("corpus"), **(odd if request.param == "odd" else {}))
+    rows = odd if request.param == "odd" else {}
+    return write_corpus(tmp_path_factory.mktemp("corpus"), **rows)
 
 
 @pytest.fixture

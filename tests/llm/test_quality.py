@@ -14,7 +14,7 @@ LABELS = "doc_id bigint, quality bigint"
 def test_held_out_documents_are_classified_well(spark, sample_folder):
     outcomes = held_out_outcomes(quality_scores(spark, sample_folder), sample_folder, "quality")
     for label in (0, 1):
-        assert np.mean([predicted == label for truth, predicted in outcomes if truth == label]) > 0.95
+        assert np.mean([guess == label for truth, guess in outcomes if truth == label]) > 0.95
 
 
 def test_held_out_labels_do_not_reach_the_model(spark, sample_folder, tmp_path):

@@ -16,8 +16,8 @@ from tickloom.llm.vocabulary import Vocabulary, gather
 AWKWARD = [
     "It's 2024, ISN'T it?! We'LL see…'s",
     "ΟΔΟΣ İstanbul ǅ ẞ ﬁ Å Å é 한",
-    "a<|endoftext|>b <|startoftext|><|endoftext|>́ <|ENDOFTEXT|> <|endoftext|",
-    "tabs\tand\x0b\x1c\x85\xa0​　spaces\0",
+    "a<|endoftext|>b <|startoftext|><|endoftext|>\u0301 <|ENDOFTEXT|> <|endoftext|",
+    "tabs\tand\x0b\x1c\x85\xa0\u200b\u3000spaces\0",
     "😀👍🏽 日本語のテキスト ٣½²",
     "a" * 3001 + " " + "ab" * 40 + " " + "!" * 70,
     "".join(random.Random(0).choices("etaoinshrü", k=20_000)),
@@ -51,7 +51,7 @@ def test_ids_and_decoded_text_match_the_library(spark, library, vocabulary, max_
 
 def test_every_character_is_treated_as_the_library_treats_it(library, vocabulary):
     points = [*range(0xD800), *range(0xE000, 0x20100), *range(0x2F800, 0x2FA20)]
-    texts = [f"a{chr(point)}̣ {chr(point)}." for point in points]
+    texts = [f"a{chr(point)}\u0323 {chr(point)}." for point in points]
     split = pa.array(map(vocabulary.split, texts))
     word, ids = vocabulary.merge(split.flatten())
     by_word = gather(word, ids, len(split.flatten()))
@@ -62,14 +62,13 @@ def test_every_character_is_treated_as_the_library_treats_it(library, vocabulary
 
 
 def test_the_report_matches_the_library(spark, library, sample_folder):
-    def digest(text):
-        return hashlib.sha256(text.encode()).hexdigest()
+    def digests(ids):
+        texts = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
+        return [hashlib.sha256(text.encode()).hexdigest() for text in texts]
 
     docs = read_rows(sample_folder)
-    expected = [
-        (doc["doc_id"], len(ids), digest(" ".join(map(str, ids))), digest(library.decode(ids, False)))
-        for doc, ids in zip(docs, library_ids(library, [doc["text"] for doc in docs]))
-    ]
+    encoded = library_ids(library, [doc["text"] for doc in docs])
+    expected = [(doc["doc_id"], len(ids), *digests(ids)) for doc, ids in zip(docs, encoded)]
     assert_same_rows(token_digests(spark, sample_folder), expected)
 
 

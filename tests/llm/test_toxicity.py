@@ -21,7 +21,7 @@ def test_disguises_hide_nothing_and_exceptions_excuse_only_themselves(spark):
         "what a 1oser": ["loser"],
         "so $tupid": ["stupid"],
         "sсum": ["scum"],
-        "m​oron": ["moron*"],
+        "m\u200boron": ["moron*"],
         "ｔｒａｓｈ": ["trash"],
         "“stupid$$$”": ["stupid"],
         "Shut\n  up": ["shut up"],

@@ -60,17 +60,20 @@ class _Index:
         """For each text with leaks, by its number: their merged word spans, and the items."""
         spans, reached = defaultdict(list), defaultdict(set)
         for text, first, symbols in self._known_runs(words):
-            for end, (state, matched) in enumerate(self._automaton.longest_matches(symbols), first + 1):
-                while state := self._nearest[state]:
-                    for limit in self._leaks[state]:
-                        if limit <= matched:
-                            spans[text].append((end - limit, end))
-                            reached[text].add((state, limit))
-                    state = self._automaton.link[state]
-        return {
-            text: (_merged(spans[text]), set().union(*(self._leaks[s][n] for s, n in ends)) - {None})
-            for text, ends in reached.items()
-        }
+            for end, match in enumerate(self._automaton.longest_matches(symbols), first + 1):
+                for state, length in self._leaks_within(*match):
+                    spans[text].append((end - length, end))
+                    reached[text].add((state, length))
+        return {text: (_merged(spans[text]), self._items(reached[text])) for text in spans}
+
+    def _leaks_within(self, state: int, matched: int) -> Iterator[tuple[int, int]]:
+        """The state and length of each leak that is a suffix of a match."""
+        while state := self._nearest[state]:
+            yield from ((state, length) for length in self._leaks[state] if length <= matched)
+            state = self._automaton.link[state]
+
+    def _items(self, leaks: Iterable[tuple[int, int]]) -> set[str]:
+        return set().union(*(self._leaks[state][length] for state, length in leaks)) - {None}
 
     def _known_runs(self, words: Words) -> Iterator[tuple[int, int, list[int]]]:
         """Text, position and symbols of each run of the items' words that could hold a leak.

@@ -138,7 +138,7 @@ class _Flattener:
 
 def flatten_page(html: str) -> list[tuple]:
     """A page's non-empty blocks in order, with the fields of ``BLOCK``."""
-    page, position = _Flattener(), int(html.startswith("﻿"))
+    page, position = _Flattener(), int(html.startswith("\ufeff"))
     for markup in _MARKUP.finditer(html):
         if markup.start() > position:
             page.text(html[position : markup.start()])

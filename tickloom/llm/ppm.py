@@ -74,7 +74,8 @@ def log_probabilities(grams: np.ndarray, trie: list[Level]) -> np.ndarray:
         symbols = end - first - excluded_symbols
         sightings = running[end] - running[first] - excluded_sightings
         asked = unresolved & (symbols > 0)
-        logs[asked] += np.log10(np.where(count, count, symbols)[asked] / (sightings + symbols)[asked])
+        weight = np.where(count > 0, count, symbols)
+        logs[asked] += np.log10(weight[asked] / (sightings + symbols)[asked])
         unresolved &= count == 0
         excluded_symbols = end - first
         if order:

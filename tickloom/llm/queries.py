@@ -111,7 +111,7 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None =
 
 
 def token_summary() -> list[Column]:
-    """``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of the columns ``ids`` and ``decoded``."""
+    """``n_tokens``, ``ids_sha256`` and ``decoded_sha256``, from ``ids`` and ``decoded``."""
     return [
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -76,11 +76,12 @@ def secret_spans(text: Column, dismissals: Mapping[str, float]) -> Column:
     value. Spans of different kinds may overlap, but a random token that lies within a pattern's
     span is not listed again.
     """
-    cutoffs = F.create_map(*(F.lit(part) for entry in dismissals.items() for part in entry))
+    entries = (F.lit(part) for entry in dismissals.items() for part in entry)
+    cutoffs = F.create_map(*entries).cast("map<string, double>")
 
     def is_random(token: Column) -> Column:
         def passes(encoding: Column) -> Column:
-            cutoff = F.try_element_at(cutoffs.cast("map<string, double>"), _stratum(token, encoding))
+            cutoff = F.try_element_at(cutoffs, _stratum(token, encoding))
             is_above = combined_p_value(token, encoding) > F.coalesce(cutoff, F.lit(_LEAST_P))
             return encoding.isNotNull() & is_above
 
@@ -95,7 +96,8 @@ def secret_spans(text: Column, dismissals: Mapping[str, float]) -> Column:
 
     def without_repeats(spans: Column, reach: Column) -> Column:
         def is_new(span: Column, i: Column) -> Column:
-            return (span["rank"] < len(PATTERNS)) | (span["end"] > F.zeroifnull(F.get(reach, i - 1)))
+            covered_to = F.zeroifnull(F.get(reach, i - 1))
+            return (span["rank"] < len(PATTERNS)) | (span["end"] > covered_to)
 
         return F.filter(spans, is_new)
 

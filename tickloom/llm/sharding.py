@@ -70,7 +70,7 @@ def shuffle_into_shards(
         number = key[0].as_py()
         positions = np.arange(*bucket_starts[number : number + 2])
         if len(positions) != len(bucket):
-            raise RuntimeError("the input changed between the two passes; write it to a table first")
+            raise RuntimeError("the input changed between the passes; write it to a table first")
         order = np.argsort(bucket["draw"].to_numpy()).tolist()
         fisher_yates(order, random.Random(f"{seed}/{number}"))
         shards = np.searchsorted(shard_starts, positions, side="right") - 1

@@ -22,7 +22,7 @@ _PRE_TOKENIZERS = ["Split", "ByteLevel"]
 # Words up to this many bytes are merged side by side, in one NumPy pass for each merge.
 SHORT_WORD_BYTES = 64
 
-_BEYOND_LATIN = regex.compile(r"[^\x00-ɏ]")
+_BEYOND_LATIN = regex.compile(r"[^\x00-\u024f]")
 _WORD_CHARACTER = regex.compile(r"[\p{L}\p{M}\p{N}]")
 
 
@@ -96,7 +96,7 @@ class Vocabulary:
         return self._word.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
     def merge(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """``(word, id)`` pairs: each word's bytes, merged lowest rank first and leftmost on ties."""
+        """``(word, id)`` pairs: each word's bytes, merged by rank and then from the left."""
         content, offsets = raw_bytes(words)
         symbols, word = self._inner_ids[content], owners(offsets)
         symbols[offsets[1:] - 1] = self._final_ids[content[offsets[1:] - 1]]

@@ -27,7 +27,7 @@ LETTERS_AND_DIGITS = byte_kinds(rb"[0-9A-Za-z\x80-\xff]")
 
 
 class Words(NamedTuple):
-    """``values`` are the words, and ``starts`` their byte positions in the texts laid end to end."""
+    """The words, their offsets, and their byte positions in the texts laid end to end."""
 
     values: pa.Array
     offsets: np.ndarray
