@@ -5,8 +5,9 @@ No bucket is capped, gathered in one task or expanded into all its pairs:
 1. Equal texts become one *node*. Nodes that share a band of their sketches are *suspects*.
 2. Each suspect is compared with the *hub* of each of its buckets, the member that shares the most
    buckets with others. That settles a crowd of near copies in linear work.
-3. A bucket whose members did not all join one hub may hide more links. Prefix and position
-   filters (Xiao and others, 2008), which lose no link, say which of them are worth comparing.
+3. A bucket whose members are not yet one group may hide more links. Prefix and position filters
+   (Xiao and others, 2008), which lose no link, say which of them could be linked. Between any two
+   groups the likeliest few are compared first, and all the others only if those fail.
 
 Every link is confirmed on the full sets of word shingles.
 """
@@ -32,6 +33,8 @@ from tickloom.sources.storage import materialize
 # Each wave of comparisons offers this many times more partners than the one before.
 _WAVE_GROWTH = 32
 
+_STALL = ["shingle", "group_b", "size_b"]
+
 
 def find_near_duplicates(
     docs: DataFrame,
@@ -43,9 +46,9 @@ def find_near_duplicates(
 ) -> DataFrame:
     """Link texts whose sets of word shingles have a Jaccard similarity of ``percent`` or more.
 
-    The result has one row for each input row: ``doc_id``, the text's SHA-256 ``digest``,
-    ``n_shingles``, ``component_id`` (the smallest id reachable by links, its own included) and
-    ``kept`` (the two ids are equal).
+    The result has one row for each input row: ``doc_id``, ``n_shingles``, ``component_id`` (the
+    smallest id reachable by links, its own included), ``kept`` (the two ids are equal), the text's
+    SHA-256 ``digest``, and ``group``, a number that tells groups apart even where ids do not.
 
     Words lie between ASCII white space, with A-Z lower-cased. A text with too few for a shingle
     has them all as one. A null, empty or blank text has none and is linked with nothing. Links
@@ -68,16 +71,18 @@ def find_near_duplicates(
     )
     suspects = _suspects(nodes)
     evidence = _texts_of(nodes.join(suspects, "node", "left_semi"), texts)
-    confirmed = functools.partial(_confirmed, evidence, shingle_words, percent)
 
-    links = confirmed(_pairs_with_hubs(suspects))
-    groups = materialize(links.groupBy("a").agg(F.max(F.struct("weight", "b"))["b"].alias("group")))
-    groups, links = groups.toDF("node", "group"), links.select("a", "b")
+    def connect(groups: DataFrame, pairs: DataFrame) -> DataFrame:
+        return _merged(groups, _confirmed(pairs, evidence, shingle_words, percent))
+
+    groups = connect(suspects.selectExpr("node", "node AS group"), _pairs_with_hubs(suspects))
     unsettled = evidence.join(_unsettled(suspects, groups), "node", "left_semi")
     prefixes = _prefixes(unsettled, shingle_words, percent)
-    for offers in _waves(prefixes, first_wave):
-        links = links.union(confirmed(_possible_pairs(prefixes, offers, groups)))
-        groups = materialize(connected_components(links).toDF("node", "group"))
+    # Only these rows can belong to the smaller text of a pair.
+    offers = prefixes.where("reach >= size")
+    groups = connect(groups, _likeliest_pairs(prefixes, offers, groups))
+    for wave in _waves(offers, first_wave):
+        groups = connect(groups, _possible_pairs(prefixes, wave, groups))
     return _labelled(rows, nodes, groups)
 
 
@@ -87,18 +92,22 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     It is the one with the smallest id, nulls last. Ties go to the smaller digest of the text, then
     to the row that sorts first as JSON. Texts without words all stay, once for each id.
     """
-    found = find_near_duplicates(docs, shingle_words, percent)
-    winners = (
-        found.where("kept")
+    key, rank = free_name(docs, "key"), free_name(docs, "rank")
+    winners = materialize(
+        find_near_duplicates(docs, shingle_words, percent)
+        .where("kept")
         .groupBy("group", "doc_id", F.when(F.isnull("group"), F.col("digest")))
-        .agg(_row_key(F.min("digest")).alias(key := free_name(docs, "key")))
+        .agg(_row_key(F.min("digest")).alias(key))
         .select(key)
     )
-    rank, others = free_name(docs, "rank"), docs.drop("text")
-    in_order = Window.partitionBy(key).orderBy(F.to_json(F.struct(others["*"])))
-    keyed = docs.withColumn(key, _row_key(_digest())).withColumn(rank, F.row_number().over(in_order))
-    distinct = keyed.where(F.col(rank) == 1)
-    return distinct.join(materialize(winners), key, "left_semi").drop(key, rank)
+    in_order = Window.partitionBy(key).orderBy(F.to_json(F.struct(docs.drop("text")["*"])))
+    return (
+        docs.withColumn(key, _row_key(_digest()))
+        .withColumn(rank, F.row_number().over(in_order))
+        .where(F.col(rank) == 1)
+        .join(winners, key, "left_semi")
+        .drop(key, rank)
+    )
 
 
 def _digest() -> Column:
@@ -124,11 +133,6 @@ def _by_band(nodes: DataFrame) -> DataFrame:
     return nodes.withColumn("band", F.explode("bands")).drop("bands")
 
 
-def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Add each node's ``group``. A node that has none is its own."""
-    return rows.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-
-
 def _suspects(nodes: DataFrame) -> DataFrame:
     """The nodes that share buckets, with those ``bands`` and their total size as ``weight``."""
     members = _by_band(nodes.select("node", "bands"))
@@ -146,33 +150,43 @@ def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     return materialize(distinct.join(nodes.select(key, "node"), "key").select("node", "text"))
 
 
-def _confirmed(evidence: DataFrame, shingle_words: int, percent: int, pairs: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` whose texts are similar enough."""
+def _confirmed(pairs: DataFrame, evidence: DataFrame, size: int, percent: int) -> DataFrame:
+    """``group_a`` and ``group_b`` of the pairs of nodes ``a`` and ``b`` that are similar enough."""
 
     def compare(texts: pa.Array, others: pa.Array) -> list[list[bool]]:
-        shingles = functools.lru_cache(2)(functools.partial(shingle_set, size=shingle_words))
+        shingles = functools.lru_cache(2)(functools.partial(shingle_set, size=size))
+        sides = (map(shingles, side.to_pylist()) for side in (texts, others))
         verdicts = []
-        for ours, theirs in zip(map(shingles, texts.to_pylist()), map(shingles, others.to_pylist())):
+        for ours, theirs in zip(*sides):
             common = len(ours & theirs)
             verdicts.append(100 * common >= percent * (len(ours) + len(theirs) - common))
         return [verdicts]
 
     both = pairs.join(evidence.toDF("a", "text"), "a").join(evidence.toDF("b", "other"), "b")
     judged = annotate(both, compare, "similar boolean", F.col("text"), F.col("other"))
-    return materialize(judged.where("similar").select(*pairs.columns))
+    return materialize(judged.where("similar").select("group_a", "group_b"))
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Each node's group once the linked groups are one."""
+    if links.isEmpty():
+        return groups
+    renamed = connected_components(links.toDF("a", "b")).toDF("group", "merged")
+    members = groups.join(renamed, "group", "left")
+    return materialize(members.selectExpr("node", "coalesce(merged, group) AS group"))
 
 
 def _pairs_with_hubs(suspects: DataFrame) -> DataFrame:
-    """Each suspect ``a`` with the hub ``b`` of each of its buckets, and that hub's ``weight``."""
+    """Each suspect ``a`` with the hub ``b`` of each of its buckets, all still groups of one."""
     members = _by_band(suspects)
     hubs = materialize(members.groupBy("band").agg(F.max(F.struct("weight", "node")).alias("hub")))
-    pairs = members.join(hubs, "band").selectExpr("node AS a", "hub.node AS b", "hub.weight")
-    return pairs.where("a != b").distinct()
+    pairs = members.join(hubs, "band").selectExpr("node AS a", "hub.node AS b")
+    return pairs.where("a != b").distinct().selectExpr("*", "a AS group_a", "b AS group_b")
 
 
 def _unsettled(suspects: DataFrame, groups: DataFrame) -> DataFrame:
     """The members of buckets in which two nodes are neither compared nor known to be connected."""
-    members = _by_band(_with_group(suspects, groups))
+    members = _by_band(suspects.join(groups, "node"))
     is_open = (F.min("group") != F.max("group")) & (F.count("*") > 2)
     buckets = members.groupBy("band").agg(is_open.alias("is_open")).where("is_open")
     return members.join(materialize(buckets), "band").select("node")
@@ -202,13 +216,12 @@ def _prefixes(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     )
 
 
-def _waves(prefixes: DataFrame, first_wave: int) -> Iterator[DataFrame]:
-    """The prefix rows that can be the smaller side of a pair, in growing random slices of nodes.
+def _waves(offers: DataFrame, first_wave: int) -> Iterator[DataFrame]:
+    """The offers in growing random slices of nodes.
 
     Nodes that one wave connects are never compared again, so a huge group that hangs together is
     mostly absorbed before most of it is on offer.
     """
-    offers = prefixes.where("reach >= size")
     busiest = offers.groupBy("shingle").count().agg(F.max("count")).first()[0] or 0
     edges = [1.0]
     while busiest * edges[0] > first_wave:
@@ -218,30 +231,44 @@ def _waves(prefixes: DataFrame, first_wave: int) -> Iterator[DataFrame]:
         yield offers.where((low <= draw) & (draw < high))
 
 
-def _possible_pairs(prefixes: DataFrame, offers: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs from different groups that share a prefix shingle and are within each other's reach.
+def _stalls(offers: DataFrame, groups: DataFrame) -> DataFrame:
+    return offers.join(groups, "node").selectExpr(
+        "shingle", "group AS group_b", "size AS size_b", "reach AS reach_b", "node AS b"
+    )
+
+
+def _visits(prefixes: DataFrame, stalls: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each node ``a`` with the ``best`` offer of each stall that holds a possible partner for it.
 
-    A node first meets one summary row for each group and size, so it passes over its own group
-    without meeting the members.
+    A *stall* is one group's offers of one shingle and size. Meeting stalls instead of offers lets a
+    node pass over its own group, however large, without meeting the members.
     """
-    offers = materialize(
-        _with_group(offers, groups).selectExpr(
-            "shingle", "group AS group_b", "size AS size_b", "reach AS reach_b", "node AS b"
-        )
+    best = materialize(stalls.groupBy(*_STALL).agg(F.max(F.struct("reach_b", "b")).alias("best")))
+    return (
+        prefixes.join(groups, "node")
+        .withColumnsRenamed({"node": "a", "group": "group_a"})
+        .join(best, "shingle")
+        .where("group_a != group_b AND size_b <= least(size, reach) AND size <= best.reach_b")
     )
-    stall = ["shingle", "group_b", "size_b"]
-    summaries = materialize(offers.groupBy(*stall).agg(F.max("reach_b").alias("best_reach")))
-    hopeful = (
-        _with_group(prefixes, groups)
-        .join(summaries, "shingle")
-        .where("group != group_b AND size_b <= least(size, reach) AND size <= best_reach")
-    )
-    pairs = hopeful.join(offers, stall).where("size <= reach_b")
-    return pairs.selectExpr("least(node, b) AS a", "greatest(node, b) AS b").distinct()
+
+
+def _likeliest_pairs(prefixes: DataFrame, offers: DataFrame, groups: DataFrame) -> DataFrame:
+    """For two groups and each size on offer, the possible pair with the most reach."""
+    visits = _visits(prefixes, _stalls(offers, groups), groups)
+    likeliest = F.max(F.struct("best", "reach", "a")).alias("pair")
+    pairs = visits.groupBy("group_a", "group_b", "size_b").agg(likeliest)
+    return pairs.select("pair.a", "pair.best.b", "group_a", "group_b")
+
+
+def _possible_pairs(prefixes: DataFrame, offers: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs from different groups that share a prefix shingle and are within each other's reach."""
+    stalls = _stalls(offers, groups)
+    pairs = _visits(prefixes, stalls, groups).join(stalls, _STALL).where("size <= reach_b")
+    return pairs.select("a", "b", "group_a", "group_b").distinct()
 
 
 def _labelled(rows: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataFrame:
-    members = _with_group(nodes.drop("bands"), groups)
+    members = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     smallest = materialize(members.groupBy("group").agg(F.min("doc_id").alias("smallest")))
     labels = members.join(smallest, "group").select("digest", "group", "smallest")
     component = F.coalesce("smallest", "doc_id")
