@@ -81,22 +81,18 @@ def _find_cuts(rows: DataFrame, group_hash: Column, sort_key: Column) -> DataFra
     most_parts = 2 * int(settings.get("spark.sql.shuffle.partitions"))
     spacing = min(_SAMPLES_PER_PART, min_part_rows)
 
-    sample = rows.sample(spacing / min_part_rows, seed=1)
-    sample = sample.select(group_hash.alias("_group"), sort_key).persist()
-    try:
-        sizes = sample.groupBy("_group").count()
-        total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-        sampled_per_part = max(spacing, (total or 0) / most_parts)
-        if (largest or 0) <= 2 * sampled_per_part:
-            return None
-        in_order = Window.partitionBy("_group").orderBy("_position")
-        return materialize(
-            sample.sample(spacing / sampled_per_part, seed=2)
-            .select("_group", F.struct("_order", F.rand().alias("_lot")).alias("_position"))
-            .withColumn("_rank", F.row_number().over(in_order))
-            .where(F.col("_rank") % spacing == 0)
-            .groupBy("_group")
-            .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
-        )
-    finally:
-        sample.unpersist()
+    share = spacing / min_part_rows
+    sizes = rows.sample(share, seed=1).groupBy(group_hash).count()
+    total, largest = sizes.selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").collect()[0]
+    sampled_per_part = max(spacing, total / most_parts)
+    if largest <= 2 * sampled_per_part:
+        return None
+    position = F.struct(sort_key, F.rand().alias("_lot")).alias("_position")
+    return materialize(
+        rows.sample(share * spacing / sampled_per_part, seed=2)
+        .select(group_hash.alias("_group"), position)
+        .withColumn("_rank", F.row_number().over(Window.partitionBy("_group").orderBy("_position")))
+        .where(F.col("_rank") % spacing == 0)
+        .groupBy("_group")
+        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
+    )
