@@ -29,6 +29,10 @@ ENCODINGS = {
 }
 _CLASSES = {"0": digits, "A": ascii_uppercase, "a": ascii_lowercase, "+": "+/-_"}
 
+# A token may be a whole embedded file, so its characters are listed a piece at a time. Each piece
+# ends with the first character of the next.
+_OVERLAPPING_PIECE = "(?=(.{2,1025})).{1,1024}"
+
 # Abramowitz and Stegun 7.1.26, for the complementary error function; highest power first.
 _ERFC_SCALE = 0.3275911
 _ERFC_TERMS = (1.061405429, -1.453152027, 1.421413741, -0.284496736, 0.254829592)
@@ -56,14 +60,13 @@ def p_values(token: Column, encoding: Column) -> Column:
         size = F.length(alphabet)
         letters = F.split(alphabet, "")
         shares = F.transform(F.lit(list(_CLASSES)), lambda c: _count(_classes(alphabet), c) / size)
-        values = F.transform(F.split(token, ""), lambda c: F.instr(alphabet, c) - (size + 1) / 2)
         return let(
             [shares],
             lambda share: F.struct(
                 _fit(token, letters, F.array_repeat(1 / size, size), n).alias("symbols"),
                 _fit(classes, F.lit(list(_CLASSES)), share, n).alias("classes"),
-                _runs(F.split(classes, ""), share, n).alias("runs"),
-                _serial(values, (size * size - 1) / 12, n).alias("serial"),
+                _runs(classes, share, n).alias("runs"),
+                _serial(token, alphabet, n).alias("serial"),
             ),
         )
 
@@ -91,13 +94,6 @@ def _total(values: Column) -> Column:
     return F.aggregate(F.array_compact(values), F.lit(0.0), operator.add)
 
 
-def _over_neighbours(elements: Column, term) -> Column:
-    """The sum of ``term`` over all pairs of adjacent elements."""
-    return let(
-        [elements], lambda row: _total(F.transform(row, lambda x, i: term(x, F.get(row, i + 1))))
-    )
-
-
 def _fit(text: Column, cells: Column, shares: Column, n: Column) -> Column:
     """Pearson's test of the cells' counts, through the cube root of Wilson and Hilferty."""
 
@@ -113,7 +109,8 @@ def _fit(text: Column, cells: Column, shares: Column, n: Column) -> Column:
 
 
 def _runs(classes: Column, shares: Column, n: Column) -> Column:
-    stays = _over_neighbours(classes, lambda this, following: (this == following).cast("double"))
+    any_run = "|".join(f"{re.escape(name)}+" for name in _CLASSES)
+    stays = n - F.length(F.regexp_replace(classes, any_run, "r"))
 
     def tail(twice: Column, thrice: Column) -> Column:
         variance = (n - 1) * twice * (1 - twice) + 2 * (n - 2) * (thrice - twice * twice)
@@ -123,9 +120,18 @@ def _runs(classes: Column, shares: Column, n: Column) -> Column:
     return let([_total(squares), _total(cubes)], tail)
 
 
-def _serial(centred: Column, variance: Column, n: Column) -> Column:
-    products = _over_neighbours(centred, operator.mul)
-    return 2 * _upper_tail(F.abs(products) / (variance * F.sqrt(n - 1)))
+def _serial(token: Column, alphabet: Column, n: Column) -> Column:
+    size = F.length(alphabet)
+
+    def neighbours(values: Column) -> Column:
+        return _total(F.transform(values, lambda value, i: value * F.get(values, i + 1)))
+
+    def products(piece: Column) -> Column:
+        centred = F.transform(F.split(piece, ""), lambda c: F.instr(alphabet, c) - (size + 1) / 2)
+        return let([centred], neighbours)
+
+    total = _total(F.transform(F.regexp_extract_all(token, F.lit(_OVERLAPPING_PIECE)), products))
+    return 2 * _upper_tail(F.abs(total) / ((size * size - 1) / 12 * F.sqrt(n - 1)))
 
 
 def _upper_tail(deviate: Column) -> Column:
