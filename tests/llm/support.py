@@ -35,6 +35,11 @@ def spaced_words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", ascii_lower(text))
 
 
+def shingles(text: str | None, size: int) -> set[tuple[str, ...]]:
+    words = spaced_words(text)
+    return {tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, bool(words)))}
+
+
 def documents(spark, texts):
     """Texts numbered from 0, or rows ``(doc_id, text)``, over a few partitions."""
     rows = [text if isinstance(text, tuple) else (i, text) for i, text in enumerate(texts)]

@@ -4,7 +4,7 @@ import random
 import numpy as np
 import pytest
 
-from tests.llm.support import assert_matches_sql, documents, prose, spaced_words
+from tests.llm.support import assert_matches_sql, documents, prose, shingles
 from tests.support import assert_same_rows, frame
 from tickloom.llm.components import connected_components
 from tickloom.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -16,11 +16,6 @@ from tickloom.llm.words import mix
 COLUMNS = ("doc_id", "n_shingles", "component_id", "kept")
 
 
-def shingles(text, size):
-    words = spaced_words(text)
-    return {tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, bool(words)))}
-
-
 def brute_force(texts, size, percent):
     sets = [shingles(text, size) for text in texts]
     smallest = list(range(len(texts)))

@@ -3,8 +3,8 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.support import spaced_words
-from tickloom.llm.sketches import hash_shingles, shingle_set
+from tests.llm.support import shingles, spaced_words
+from tickloom.llm.sketches import hash_shingles
 from tickloom.llm.words import as_lists, split_words
 
 TEXTS = st.lists(st.text("aAbÉé \t\n\x0b\x1c\xa0😀", max_size=30), min_size=1, max_size=6)
@@ -20,6 +20,6 @@ def test_words_of_a_sliced_array_match_the_pattern(texts):
 def test_hashed_shingles_overlap_as_the_real_ones_do(texts, size):
     hashes, offsets = hash_shingles(pa.array(texts), size)
     hashed = [set(part) for part in np.split(hashes, offsets[1:-1])]
-    real = [shingle_set(text, size) for text in texts]
+    real = [shingles(text, size) for text in texts]
     assert np.diff(offsets).tolist() == list(map(len, real))
     assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in real for b in real]

@@ -9,14 +9,12 @@ No bucket is capped, gathered in one task or expanded into all its pairs:
    (Xiao and others, 2008), which lose no link, say which of them could be linked. Between any two
    groups the likeliest few are compared first, and all the others only if those fail.
 
-Every link is confirmed on the full sets of word shingles.
+Every link is confirmed on the full sets, in which a 64-bit hash stands for each shingle.
 """
 
 from __future__ import annotations
 
-import functools
 import itertools
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.batches import annotate, free_name, text_or_empty
 from tickloom.llm.components import connected_components
-from tickloom.llm.sketches import band_keys, bands_needed, hash_shingles, shingle_set
+from tickloom.llm.sketches import band_keys, bands_needed, hash_shingles
 from tickloom.llm.words import as_lists
 from tickloom.operators.checks import require_positive
 from tickloom.sources.storage import materialize
@@ -33,7 +31,8 @@ from tickloom.sources.storage import materialize
 # Each wave of comparisons offers this many times more partners than the one before.
 _WAVE_GROWTH = 32
 
-_STALL = ["shingle", "group_b", "size_b"]
+# The prefix rows that agree in these columns form a *stall*.
+_STALL = ("shingle", "group", "size")
 
 
 def find_near_duplicates(
@@ -67,22 +66,20 @@ def find_near_duplicates(
     nodes = materialize(
         rows.where("n_shingles > 0")
         .groupBy("digest")
-        .agg(*(F.min(name).alias(name) for name in ("node", "doc_id", "bands")))
+        .agg(*(F.min(name).alias(name) for name in ("node", "doc_id", "n_shingles", "bands")))
     )
     suspects = _suspects(nodes)
-    evidence = _texts_of(nodes.join(suspects, "node", "left_semi"), texts)
+    sets = _sets_of(nodes.join(suspects, "node", "left_semi"), texts, shingle_words)
 
     def connect(groups: DataFrame, pairs: DataFrame) -> DataFrame:
-        return _merged(groups, _confirmed(pairs, evidence, shingle_words, percent))
-
-    groups = connect(suspects.selectExpr("node", "node AS group"), _pairs_with_hubs(suspects))
-    unsettled = evidence.join(_unsettled(suspects, groups), "node", "left_semi")
-    prefixes = _prefixes(unsettled, shingle_words, percent)
-    # Only these rows can belong to the smaller text of a pair.
-    offers = prefixes.where("reach >= size")
-    groups = connect(groups, _likeliest_pairs(prefixes, offers, groups))
-    for wave in _waves(offers, first_wave):
-        groups = connect(groups, _possible_pairs(prefixes, wave, groups))
+        return _merged(groups, _confirmed(pairs, sets, percent))
+
+    alone = suspects.selectExpr("node", "node AS group")
+    groups = connect(alone, _pairs_with_hubs(suspects, percent))
+    prefixes = _prefixes(sets.join(_unsettled(suspects, groups), "node", "left_semi"), percent)
+    groups = connect(groups, _likeliest_pairs(prefixes.join(groups, "node")))
+    for in_wave in _waves(prefixes, first_wave):
+        groups = connect(groups, _possible_pairs(prefixes.join(groups, "node"), in_wave))
     return _labelled(rows, nodes, groups)
 
 
@@ -134,37 +131,35 @@ def _by_band(nodes: DataFrame) -> DataFrame:
 
 
 def _suspects(nodes: DataFrame) -> DataFrame:
-    """The nodes that share buckets, with those ``bands`` and their total size as ``weight``."""
-    members = _by_band(nodes.select("node", "bands"))
+    """The nodes that share buckets, with those ``bands`` and their total members as ``weight``."""
+    members = _by_band(nodes.selectExpr("node", "n_shingles AS size", "bands"))
     shared = materialize(members.groupBy("band").count().where("count > 1"))
     return materialize(
         members.join(shared, "band")
-        .groupBy("node")
+        .groupBy("node", "size")
         .agg(F.collect_list("band").alias("bands"), F.sum("count").alias("weight"))
     )
 
 
-def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+def _sets_of(nodes: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """The nodes' ``shingles``, made anew: keeping those of all texts would double the corpus."""
+
+    def shingle(chunk: pa.Array) -> list[pa.Array]:
+        hashes, offsets = hash_shingles(chunk, shingle_words)
+        return [as_lists(hashes.view(np.int64), offsets)]
+
     key = _row_key(F.col("digest")).alias("key")
     distinct = texts.select(key, "text").dropDuplicates(["key"])
-    return materialize(distinct.join(nodes.select(key, "node"), "key").select("node", "text"))
+    wanted = distinct.join(nodes.select(key, "node"), "key")
+    return materialize(annotate(wanted, shingle, "shingles array<long>").select("node", "shingles"))
 
 
-def _confirmed(pairs: DataFrame, evidence: DataFrame, size: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``group_a`` and ``group_b`` of the pairs of nodes ``a`` and ``b`` that are similar enough."""
-
-    def compare(texts: pa.Array, others: pa.Array) -> list[list[bool]]:
-        shingles = functools.lru_cache(2)(functools.partial(shingle_set, size=size))
-        sides = (map(shingles, side.to_pylist()) for side in (texts, others))
-        verdicts = []
-        for ours, theirs in zip(*sides):
-            common = len(ours & theirs)
-            verdicts.append(100 * common >= percent * (len(ours) + len(theirs) - common))
-        return [verdicts]
-
-    both = pairs.join(evidence.toDF("a", "text"), "a").join(evidence.toDF("b", "other"), "b")
-    judged = annotate(both, compare, "similar boolean", F.col("text"), F.col("other"))
-    return materialize(judged.where("similar").select("group_a", "group_b"))
+    both = pairs.join(sets.toDF("a", "ours"), "a").join(sets.toDF("b", "theirs"), "b")
+    common, total = "size(array_intersect(ours, theirs))", "(size(ours) + size(theirs))"
+    similar = both.where(f"{100 + percent}L * {common} >= {percent}L * {total}")
+    return materialize(similar.select("group_a", "group_b"))
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -176,12 +171,18 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(members.selectExpr("node", "coalesce(merged, group) AS group"))
 
 
-def _pairs_with_hubs(suspects: DataFrame) -> DataFrame:
-    """Each suspect ``a`` with the hub ``b`` of each of its buckets, all still groups of one."""
-    members = _by_band(suspects)
-    hubs = materialize(members.groupBy("band").agg(F.max(F.struct("weight", "node")).alias("hub")))
-    pairs = members.join(hubs, "band").selectExpr("node AS a", "hub.node AS b")
-    return pairs.where("a != b").distinct().selectExpr("*", "a AS group_a", "b AS group_b")
+def _pairs_with_hubs(suspects: DataFrame, percent: int) -> DataFrame:
+    """Each suspect ``a`` with each of its buckets' hubs ``b``, if their sizes allow a link."""
+    members, heaviest = _by_band(suspects), F.max(F.struct("weight", "node", "size"))
+    hubs = materialize(members.groupBy("band").agg(heaviest.alias("hub")))
+    return (
+        members.join(hubs, "band")
+        .where(f"100 * least(size, hub.size) >= {percent} * greatest(size, hub.size)")
+        .selectExpr("node AS a", "hub.node AS b")
+        .where("a != b")
+        .distinct()
+        .selectExpr("*", "a AS group_a", "b AS group_b")
+    )
 
 
 def _unsettled(suspects: DataFrame, groups: DataFrame) -> DataFrame:
@@ -192,18 +193,12 @@ def _unsettled(suspects: DataFrame, groups: DataFrame) -> DataFrame:
     return members.join(materialize(buckets), "band").select("node")
 
 
-def _prefixes(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """The shingles of each node that can be the rarest one it shares with a similar node.
 
     If a shingle is that one, the overlap is at most the number of the node's shingles that are as
     common or more so. That limits the ``size`` of the partner to ``reach``.
     """
-
-    def shingle(chunk: pa.Array) -> list[pa.Array]:
-        hashes, offsets = hash_shingles(chunk, shingle_words)
-        return [as_lists(hashes.view(np.int64), offsets)]
-
-    sets = materialize(annotate(texts, shingle, "shingles array<long>").drop("text"))
     members = sets.selectExpr("node", "size(shingles) AS size", "explode(shingles) AS shingle")
     shared = materialize(members.groupBy("shingle").count().where("count > 1"))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
@@ -216,55 +211,54 @@ def _prefixes(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     )
 
 
-def _waves(offers: DataFrame, first_wave: int) -> Iterator[DataFrame]:
-    """The offers in growing random slices of nodes.
+def _waves(prefixes: DataFrame, first_wave: int) -> list[Column]:
+    """Conditions that divide the nodes into growing random slices.
 
     Nodes that one wave connects are never compared again, so a huge group that hangs together is
-    mostly absorbed before most of it is on offer.
+    mostly absorbed before most of it has been offered as partners.
     """
-    busiest = offers.groupBy("shingle").count().agg(F.max("count")).first()[0] or 0
+    busiest = prefixes.groupBy("shingle").count().agg(F.max("count")).first()[0] or 0
     edges = [1.0]
     while busiest * edges[0] > first_wave:
         edges.insert(0, edges[0] / _WAVE_GROWTH)
     draw = F.shiftrightunsigned(F.xxhash64("node"), 12) / 2**52
-    for low, high in itertools.pairwise([0.0, *edges]):
-        yield offers.where((low <= draw) & (draw < high))
+    return [(low <= draw) & (draw < high) for low, high in itertools.pairwise([0.0, *edges])]
 
 
-def _stalls(offers: DataFrame, groups: DataFrame) -> DataFrame:
-    return offers.join(groups, "node").selectExpr(
-        "shingle", "group AS group_b", "size AS size_b", "reach AS reach_b", "node AS b"
-    )
+def _side(rows: DataFrame, side: str) -> DataFrame:
+    return rows.toDF(*(name if name == "shingle" else f"{name}_{side}" for name in rows.columns))
 
 
-def _visits(prefixes: DataFrame, stalls: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each node ``a`` with the ``best`` offer of each stall that holds a possible partner for it.
+def _meetings(prefixes: DataFrame) -> DataFrame:
+    """The pairs of stalls, of different groups, whose ``best`` rows are within each other's reach.
 
-    A *stall* is one group's offers of one shingle and size. Meeting stalls instead of offers lets a
-    node pass over its own group, however large, without meeting the members.
+    Joining stalls rather than their rows keeps the size of a group out of the cost. Side ``b`` has
+    the smaller texts, and so must reach at least its own size.
     """
-    best = materialize(stalls.groupBy(*_STALL).agg(F.max(F.struct("reach_b", "b")).alias("best")))
+    best = F.max(F.struct("reach", "node")).alias("best")
+    stalls = materialize(prefixes.groupBy(*_STALL).agg(best))
     return (
-        prefixes.join(groups, "node")
-        .withColumnsRenamed({"node": "a", "group": "group_a"})
-        .join(best, "shingle")
-        .where("group_a != group_b AND size_b <= least(size, reach) AND size <= best.reach_b")
+        _side(stalls, "a")
+        .join(_side(stalls.where("size <= best.reach"), "b"), "shingle")
+        .where("group_a != group_b AND size_b <= size_a")
+        .where("size_a <= best_b.reach AND size_b <= best_a.reach")
     )
 
 
-def _likeliest_pairs(prefixes: DataFrame, offers: DataFrame, groups: DataFrame) -> DataFrame:
-    """For two groups and each size on offer, the possible pair with the most reach."""
-    visits = _visits(prefixes, _stalls(offers, groups), groups)
-    likeliest = F.max(F.struct("best", "reach", "a")).alias("pair")
-    pairs = visits.groupBy("group_a", "group_b", "size_b").agg(likeliest)
-    return pairs.select("pair.a", "pair.best.b", "group_a", "group_b")
+def _likeliest_pairs(prefixes: DataFrame) -> DataFrame:
+    """For two groups and each size of the smaller text, the possible pair with the most reach."""
+    likeliest = F.max(F.struct("best_b", "best_a")).alias("pair")
+    pairs = _meetings(prefixes).groupBy("group_a", "group_b", "size_b").agg(likeliest)
+    return pairs.selectExpr("pair.best_a.node AS a", "pair.best_b.node AS b", "group_a", "group_b")
 
 
-def _possible_pairs(prefixes: DataFrame, offers: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs from different groups that share a prefix shingle and are within each other's reach."""
-    stalls = _stalls(offers, groups)
-    pairs = _visits(prefixes, stalls, groups).join(stalls, _STALL).where("size <= reach_b")
-    return pairs.select("a", "b", "group_a", "group_b").distinct()
+def _possible_pairs(prefixes: DataFrame, in_wave: Column) -> DataFrame:
+    """All pairs from different groups that share a prefix shingle and are in each other's reach."""
+    pairs = _meetings(prefixes)
+    for side, rows in (("b", prefixes.where(in_wave)), ("a", prefixes)):
+        pairs = pairs.join(_side(rows, side), _side(rows.select(*_STALL), side).columns)
+    within_reach = pairs.where("size_a <= reach_b AND size_b <= reach_a")
+    return within_reach.selectExpr("node_a AS a", "node_b AS b", "group_a", "group_b").distinct()
 
 
 def _labelled(rows: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataFrame:

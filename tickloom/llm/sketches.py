@@ -34,14 +34,11 @@ _ROUND_BITS = 16
 _SETS_AT_ONCE = 4096
 
 
-def shingle_set(text: str, size: int) -> set[tuple[bytes, ...]]:
-    """A text's runs of ``size`` words, A-Z lower-cased. Fewer words, but not none, are one run."""
-    words = text.encode().lower().split()
-    return set(zip(*(words[step:] for step in range(min(size, len(words))))))
-
-
 def hash_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash for each member of each text's ``shingle_set``, and their offsets."""
+    """Hashes and offsets of each text's distinct runs of ``size`` words, with A-Z lower-cased.
+
+    Fewer words, but not none, are one run.
+    """
     words, offsets, _ = split_words(texts)
     coded = words.dictionary_encode()
     hashes = hash_strings(coded.dictionary)[coded.indices.to_numpy()]
