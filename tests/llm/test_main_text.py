@@ -56,11 +56,23 @@ def test_counts_and_link_density_decide_where_the_markup_is_silent(spark):
     assert extracted(spark, [page]) == [f"What happened today in town\n{FIRST}\nHe left.\n{SECOND}"]
 
 
+def test_unnamed_boxes_beside_the_largest_one_go(spark):
+    notice, comment = prose(4, 25), prose(5, 30)
+    page = (
+        f"<div>{notice}</div><div><h1>Title</h1><div><p>{FIRST}<p>{SECOND}<ul><li>Last of all, this"
+        f"</ul></div></div><div><div><p>A reader<p>{comment}</div></div>"
+    )
+    boxed = "".join(f"<div><p>{paragraph}</div>" for paragraph in (FIRST, SECOND))
+    expected = [f"Title\n{FIRST}\n{SECOND}\nLast of all, this", f"{FIRST}\n{SECOND}"]
+    assert extracted(spark, [page, boxed]) == expected
+
+
 def test_no_paragraph_of_an_article_is_lost_for_its_length(spark):
     shapes = list(itertools.product([1, 2, 5, 12, 40, 300], repeat=3))
     articles = [[prose(n, n) for n in shape] for shape in shapes]
     pages = [f"<nav>{MENU}</nav><article><p>{'<p>'.join(a)}</article>{MENU}" for a in articles]
-    assert extracted(spark, pages) == ["\n".join(article) for article in articles]
+    pages += [f"<article><div><p>{a}<p>{b}</div><div><p>{c}</div>" for a, b, c in articles]
+    assert extracted(spark, pages) == ["\n".join(article) for article in articles] * 2
 
 
 @pytest.mark.parametrize(
@@ -88,7 +100,7 @@ def test_hostile_pages_take_linear_time(piece):
 
 
 def test_the_tree_follows_the_labels_it_is_given(spark):
-    plain = {"zone": "plain", "heading": 0, "words": 5}
+    plain = {"zone": "plain", "container": 1, "heading": 0, "words": 5}
     table = [
         {"page": page, **plain, "link_words": links, "main": main}
         for page, blocks in enumerate([[(5, 0), (0, 1), (0, 0)], [(0, 0), (5, 0), (5, 1), (0, 1)]])

@@ -22,22 +22,24 @@ class Split(NamedTuple):
 Tree = Split | bool
 
 
-def grow_tree(features: Mapping[str, np.ndarray], labels: np.ndarray, max_depth: int) -> Tree:
-    """Split by least Gini impurity. Ties go to the earlier feature, and a tied leaf says True."""
-    majority = bool(2 * labels.sum() >= len(labels))
-    if max_depth == 0 or labels.all() or not labels.any():
-        return majority
-    options = [
-        (*cut, name) for name, values in features.items() if (cut := _best_cut(values, labels))
-    ]
-    if not options:
-        return majority
-    _, threshold, feature = min(options, key=lambda option: round(option[0], 9))
-    is_below = features[feature] <= threshold
-    below, above = (
-        grow_tree({name: values[side] for name, values in features.items()}, labels[side], depth)
-        for side, depth in ((is_below, max_depth - 1), (~is_below, max_depth - 1))
-    )
+def grow_tree(
+    features: Mapping[str, np.ndarray], labels: np.ndarray, max_depth: int, first: str | None = None
+) -> Tree:
+    """Split by least Gini impurity. Ties go to the earlier feature, and a tied leaf says True.
+
+    The feature ``first`` is used up before any other, so that its values share no rules.
+    """
+    cuts = {name: cut for name, values in features.items() if (cut := _best_cut(values, labels))}
+    if max_depth == 0 or not cuts or labels.all() or not labels.any():
+        return bool(2 * labels.sum() >= len(labels))
+    feature = first if first in cuts else min(cuts, key=lambda name: round(cuts[name][0], 9))
+    _, threshold = cuts[feature]
+
+    def subtree(side: np.ndarray) -> Tree:
+        part = {name: values[side] for name, values in features.items()}
+        return grow_tree(part, labels[side], max_depth - 1, first)
+
+    below, above = subtree(features[feature] <= threshold), subtree(features[feature] > threshold)
     return below if below == above else Split(feature, threshold, below, above)
 
 

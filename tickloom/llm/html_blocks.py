@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from html import unescape
 from typing import NamedTuple
 
@@ -11,7 +12,11 @@ from typing import NamedTuple
 ZONES = ("furniture", "plain", "content", "article")
 _FURNITURE, _PLAIN, _CONTENT, _ARTICLE = range(len(ZONES))
 
-BLOCK = "text string, words int, link_words int, zone int, heading boolean, outranked double"
+# The fields of a block, with the two shares that ``with_shares`` adds.
+BLOCK = (
+    "text string, words int, link_words int, zone int, container int, heading boolean, "
+    "outranked double, overshadowed double"
+)
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -35,6 +40,7 @@ _INLINE = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PARTS_OF_TEXT = frozenset("blockquote dd dl figure li ol section table tbody thead tr ul".split())
 _ENDED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
 
 # Element names, roles and parts of class names and ids that sites commonly give to each zone.
@@ -50,6 +56,17 @@ _CONTENT_NAMES = frozenset("main content article entry post story".split())
 _DESCRIPTIVE_CLASS = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
 
 
+class Block(NamedTuple):
+    """Blocks that stand side by side in the markup have the same ``container`` number."""
+
+    text: str
+    words: int
+    link_words: int
+    zone: int
+    container: int
+    heading: bool
+
+
 class _Context(NamedTuple):
     tag: str = ""
     zone: int = _PLAIN
@@ -58,10 +75,12 @@ class _Context(NamedTuple):
     heading: bool = False
     linked: bool = False
     unseen: bool = False
+    container: int = 0
+    container_of_children: int = 0
 
 
-def _enter(outer: _Context, tag: str, attribute_text: str) -> _Context:
-    """The context inside an element."""
+def _enter(outer: _Context, tag: str, attribute_text: str, number: int) -> _Context:
+    """The context inside the element that has this ``number`` in its page."""
     found = _ATTRIBUTE.findall(attribute_text.lower())
     attributes = {name: value.strip("\"'") for name, value in found}
     hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
@@ -70,6 +89,10 @@ def _enter(outer: _Context, tag: str, attribute_text: str) -> _Context:
     inner = outer._replace(tag=tag, unseen=outer.unseen or tag in _UNSEEN or bool(hidden))
     if tag in _INLINE:
         return inner._replace(linked=True) if tag == "a" and "href" in attributes else inner
+    inner = inner._replace(
+        container=outer.container_of_children,
+        container_of_children=outer.container_of_children if tag in _PARTS_OF_TEXT else number,
+    )
     if tag in _HEADINGS:
         return inner._replace(heading=True, zone=outer.heading_zone)
 
@@ -97,8 +120,8 @@ class _Flattener:
     """Follows the open elements, and cuts the text wherever a block starts or ends."""
 
     def __init__(self) -> None:
-        self.blocks: list[tuple[str, int, int, int, bool]] = []
-        self._stack, self._open = [_Context()], Counter()
+        self.blocks: list[Block] = []
+        self._stack, self._open, self._numbers = [_Context()], Counter(), itertools.count(1)
         self._pieces: list[str] = []
         self._link_words = 0
 
@@ -117,7 +140,7 @@ class _Flattener:
         if tag in _ENDED_BY_SIBLING and self._stack[-1].tag == tag:
             self.end(tag)
         if tag not in _VOID and not (attributes.endswith("/") and tag != "a"):
-            self._stack.append(_enter(self._stack[-1], tag, attributes))
+            self._stack.append(_enter(self._stack[-1], tag, attributes, next(self._numbers)))
             self._open[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -132,7 +155,8 @@ class _Flattener:
     def cut(self) -> None:
         if self._pieces and (words := "".join(self._pieces).split()):
             context, linked = self._stack[-1], min(self._link_words, len(words))
-            self.blocks.append((" ".join(words), len(words), linked, context.zone, context.heading))
+            markup = context.zone, context.container, context.heading
+            self.blocks.append(Block(" ".join(words), len(words), linked, *markup))
         self._pieces, self._link_words = [], 0
 
 
@@ -149,13 +173,28 @@ def flatten_page(html: str) -> list[tuple]:
             page.start(markup["tag"].lower(), markup["attributes"])
     page.text(html[position:])
     page.cut()
-    return with_outranked(page.blocks)
-
-
-def with_outranked(blocks: list[tuple]) -> list[tuple]:
-    """Give each block the share of the page's prose that lies in likelier zones than its own."""
-    prose = [0] * len(ZONES)
-    for _, words, link_words, zone, _ in blocks:
-        prose[zone] += words - link_words
-    shares = [sum(prose[zone + 1 :]) / (sum(prose[_PLAIN:]) or 1) for zone in range(len(ZONES))]
-    return [(*block, shares[block[3]]) for block in blocks]
+    return with_shares(page.blocks)
+
+
+def with_shares(blocks: list[Block]) -> list[tuple]:
+    """Add to each block two shares of the page's prose, its unlinked words outside furniture.
+
+    ``outranked`` is the share in likelier zones than the block's. ``overshadowed`` is the share of
+    the largest container of several blocks, for a block before its title or after its end.
+    """
+    by_zone, by_container, places = [0] * len(ZONES), Counter(), defaultdict(list)
+    for place, block in enumerate(blocks):
+        if block.zone != _FURNITURE and (prose := block.words - block.link_words):
+            by_zone[block.zone] += prose
+            by_container[block.container] += prose
+            places[block.container].append(place)
+    total = sum(by_zone) or 1
+    outranked = [sum(by_zone[zone + 1 :]) / total for zone in range(len(ZONES))]
+
+    containers = ((by_container[c], at[0], at[-1]) for c, at in places.items() if len(at) > 1)
+    largest, first, last = max(containers, default=(0, 0, 0))
+    first -= first > 0 and blocks[first - 1].heading
+    return [
+        (*block, outranked[block.zone], 0.0 if first <= place <= last else largest / total)
+        for place, block in enumerate(blocks)
+    ]

@@ -1,9 +1,8 @@
 """The main text of web pages, by shallow text features (Kohlschütter and others, 2010).
 
 A page is flattened into text blocks. A decision tree then judges each block by the word count and
-link density of itself and its two neighbours, and by what the markup around it claims to be. The
-markup alone tells a wordy advert or a reader's comment from a paragraph; the counts alone decide
-on pages whose markup says nothing.
+link density of itself and its two neighbours, and by where it stands in the markup. Counts alone
+could not tell a wordy advert or a reader's comment from a paragraph.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tickloom.llm.batches import annotate, free_name, text_or_empty
 from tickloom.llm.decision_tree import Tree, decide, grow_tree
-from tickloom.llm.html_blocks import BLOCK, ZONES, flatten_page, with_outranked
+from tickloom.llm.html_blocks import BLOCK, ZONES, Block, flatten_page, with_shares
 
 
 def labelled_blocks() -> list[dict[str, str]]:
@@ -37,11 +36,12 @@ def fit_block_tree(
     """Learn which blocks are main text from a small table like ``labelled_blocks()``.
 
     Its rows stand in page order, with ``page``, ``words``, ``link_words``, ``zone`` (one of
-    ``ZONES``), ``heading`` and the label ``main`` (both 0 or 1). An empty table keeps every block.
+    ``ZONES``), ``container`` (a number), ``heading`` and the label ``main`` (both 0 or 1). An empty
+    table keeps every block.
     """
     rows = labelled_blocks() if table is None else list(table)
     pages = [
-        {"blocks": with_outranked([_block_of(row) for row in page])}
+        {"blocks": with_shares([_block_of(row) for row in page])}
         for _, page in itertools.groupby(rows, lambda row: row["page"])
     ]
     schema = to_arrow_schema(T.StructType.fromDDL(f"blocks array<struct<{BLOCK}>>"))
@@ -53,18 +53,19 @@ def fit_block_tree(
     blocks = spark.createDataFrame(pa.Table.from_pylist(pages, schema))
     described = blocks.select(F.inline(F.transform("blocks", describe))).toArrow()
     features = {name: described[name].to_numpy() for name in described.column_names}
-    return grow_tree(features, np.array([int(row["main"]) for row in rows], bool), max_depth)
+    labels = np.array([int(row["main"]) for row in rows], bool)
+    return grow_tree(features, labels, max_depth, first="zone")
 
 
-def _block_of(row: Mapping) -> tuple:
-    zone, heading = ZONES.index(row["zone"]), bool(int(row["heading"]))
-    return "", int(row["words"]), int(row["link_words"]), zone, heading
+def _block_of(row: Mapping) -> Block:
+    numbers = {name: int(row[name]) for name in ("words", "link_words", "container")}
+    return Block("", zone=ZONES.index(row["zone"]), heading=bool(int(row["heading"])), **numbers)
 
 
 def _features(blocks: Column, place: Column) -> dict[str, Column]:
     """What the tree sees of one block. Beyond the page's ends there are no words and no links."""
     own = F.get(blocks, place)
-    features = {"zone": own["zone"], "outranked": own["outranked"]}
+    features = {name: own[name] for name in ("zone", "outranked", "overshadowed")}
     for prefix, step in (("", 0), ("previous_", -1), ("next_", 1)):
         block = F.get(blocks, place + step)
         density = block["link_words"] / block["words"]
