@@ -105,7 +105,8 @@ def find_contamination(
 
     Null and empty texts and items have no words and never match. A passage in several items names
     them all. An item with a null id marks words but is not named. Each row is handled alone, so
-    repeated rows get the same answer and other columns may hold anything.
+    repeated rows get the same answer and other columns may hold anything. An empty benchmark
+    matches nothing, an empty corpus gives no rows, and columns with the new names are replaced.
     """
 
     def extend(index: _Index, texts: pa.Array, leaks: pa.Array, item_ids: pa.Array) -> list:

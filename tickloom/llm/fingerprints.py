@@ -89,7 +89,9 @@ def fingerprint(docs: DataFrame, columns: Mapping[str, str] | None = None) -> Da
     A fingerprint is ``length:hash:prefixes:suffixes``. The last two parts keep the hashes of the
     prefixes and suffixes of 1, 2, ... 8, 10, 12, 14, 16, 20, ... code points, so it grows with the
     logarithm of the length and ``likeness`` needs no text. Equal texts have equal fingerprints,
-    and null has that of the empty text. Each row is handled alone, without a shuffle.
+    and null has that of the empty text. Each row is handled alone and whole, without a shuffle, so
+    other columns may hold anything. An empty table gives no rows, and input columns with the new
+    names are replaced.
     """
     columns = columns or {"fingerprint": "text"}
     schema = ", ".join(f"`{name}` string" for name in columns)

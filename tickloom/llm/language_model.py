@@ -46,8 +46,8 @@ def score_language(
 
     A null or empty text is just the end mark. Repeated rows are counted and scored each time, ids
     may be null, and other columns are ignored. Without training rows all bytes are equally likely
-    and ``base_score`` is 0. ``common_units`` bounds the words, and the grams, sent to every task;
-    it does not change the result.
+    and ``base_score`` is 0. An empty table gives no rows. ``common_units`` bounds the words, and
+    the grams, sent to every task; it does not change the result.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 1 to {MAX_ORDER}, not {order}")

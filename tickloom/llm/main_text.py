@@ -80,7 +80,9 @@ def extract_main_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:
     Character references are decoded, and a run of white space or a ``<br>`` becomes one space.
     Null or empty html, and a page without main text, give empty text. Unclosed elements end with
     their parent or the page, and stray end tags are ignored. Each page is handled alone, whole and
-    in linear time, without a shuffle. The default tree is fitted on ``labelled_blocks()``.
+    in linear time, without a shuffle, so repeated rows get the same text and other columns may hold
+    anything. An empty table gives no rows, and an input column ``text`` is replaced. The default
+    tree is fitted on ``labelled_blocks()``.
     """
     tree = fit_block_tree(pages.sparkSession) if tree is None else tree
     helper = free_name(pages, "blocks")

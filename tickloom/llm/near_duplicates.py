@@ -53,7 +53,7 @@ def find_near_duplicates(
     has them all as one. A null, empty or blank text has none and is linked with nothing. Links
     join texts, not ids: repeated rows get the same answer, different texts under one id are not
     linked for that, and a null id is the smallest only where there is no other. Other columns are
-    ignored.
+    ignored, and an empty table gives no rows.
 
     A pair right at the threshold shares no band with about ``miss_chance``, and closer pairs far
     more rarely. ``first_wave`` only paces the comparisons within very large groups.

@@ -81,7 +81,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from a score of 0.5.
 
     Each row is scored on its whole text alone, without a shuffle, so repeated rows score alike and
-    other columns may hold anything. A null or empty text gets the score of the bias.
+    other columns may hold anything. A null or empty text gets the score of the bias. An empty table
+    gives no rows, and input columns with the new names are replaced.
     """
 
     def score(texts: pa.Array) -> list[np.ndarray]:

@@ -117,7 +117,8 @@ def find_secrets(docs: DataFrame, level: float = 0.05) -> DataFrame:
 
     One scan of the corpus fits the thresholds and shuffles only its candidate tokens; a second
     finds the spans without a shuffle. A null or empty text has none, repeated rows get the same,
-    and other columns may hold anything.
+    and other columns may hold anything. An empty table gives no rows, and an input column
+    ``secrets`` is replaced.
     """
     return docs.withColumn("secrets", secret_spans(text_or_empty(), fit_dismissals(docs, level)))
 

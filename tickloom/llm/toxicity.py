@@ -151,7 +151,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH_INSULTS) -> DataF
 
     Each row is scored on its whole text alone, without a shuffle, so repeated rows score alike and
     other columns may hold anything. A text without matches, such as a null or empty one, gets the
-    score of the lexicon's bias. Terms that overlap all count.
+    score of the lexicon's bias. Terms that overlap all count. An empty table gives no rows, and
+    input columns with the new names are replaced.
     """
     terms, weights = pa.array(list(lexicon.weights), pa.string()), list(lexicon.weights.values())
     matcher, bias = _Matcher(list(lexicon.weights), lexicon.exceptions), lexicon.bias
