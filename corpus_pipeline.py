@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, redact and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder that also holds
-the labels and the benchmark. All but the last return the columns that they were given.
+the labels and the benchmark. All but the last return the columns that they were given, whatever
+their names and nulls. Texts of any length are handled whole, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
