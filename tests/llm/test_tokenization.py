@@ -2,6 +2,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
@@ -51,12 +52,14 @@ def test_ids_and_decoded_text_match_the_library(spark, library, vocabulary, max_
 
 def test_every_character_is_treated_as_the_library_treats_it(library, vocabulary):
     points = [*range(0xD800), *range(0xE000, 0x20100), *range(0x2F800, 0x2FA20)]
+    points.remove(ord("\n"))
     texts = [f"a{chr(point)}\u0323 {chr(point)}." for point in points]
-    split = pa.array(map(vocabulary.split, texts))
-    word, ids = vocabulary.merge(split.flatten())
-    by_word = gather(word, ids, len(split.flatten()))
-    offsets = by_word.offsets.take(split.offsets)
-    found = pa.ListArray.from_arrays(offsets, by_word.flatten()).to_pylist()
+    # One at a time, since a single recent character sends all pieces to the library's own tables.
+    split = [vocabulary.split(pa.array([text]))[0] for text in texts]
+    word, ids = vocabulary.merge(pa.concat_arrays(split))
+    order = np.argsort(word, kind="stable")
+    text_of_word = np.repeat(np.arange(len(texts)), list(map(len, split)))
+    found = gather(text_of_word[word[order]], ids[order], len(texts)).to_pylist()
     expected = library_ids(library, texts)
     assert [hex(p) for p, ours, theirs in zip(points, found, expected) if ours != theirs] == []
 

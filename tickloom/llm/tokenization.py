@@ -21,7 +21,7 @@ from tickloom.llm.batches import annotate, summarize, text_or_empty
 from tickloom.llm.frequent import most_frequent
 from tickloom.llm.transducer import Transducer, compile_transducer
 from tickloom.llm.vocabulary import SHORT_WORD_BYTES, Vocabulary, gather
-from tickloom.llm.words import as_lists, offsets_of
+from tickloom.llm.words import as_lists, offsets_of, owners, split_words
 from tickloom.sources.storage import materialize, new_temporary_folder, write_bytes
 
 
@@ -39,7 +39,9 @@ def compile_encoder(docs: DataFrame, vocabulary: Vocabulary, max_words: int = 1
     """
 
     def count(texts: pa.Array) -> list[pa.Array]:
-        return _split(texts, vocabulary).flatten().value_counts().flatten()
+        pieces, totals = split_words(texts, lower=False).values.value_counts().flatten()
+        words, offsets = vocabulary.split(pieces)
+        return [words, totals.take(owners(offsets))]
 
     def merge(words: pa.Array) -> list[pa.Array]:
         return [gather(*vocabulary.merge(words), len(words))]
@@ -68,7 +70,8 @@ def encode(docs: DataFrame, encoder: Encoder, *, with_decoded: bool = False) ->
 
     ``with_decoded`` also adds what ``decode`` would, in the same pass. A null, empty or blank text
     has no ids, and a special token written in a text gets its id. Each row is handled alone,
-    without a shuffle, so repeated rows get the same ids and other columns may hold anything.
+    without a shuffle, so repeated rows get the same ids and other columns may hold anything. An
+    empty table gives no rows, and input columns with the new names are replaced.
     """
 
     def run(texts: pa.Array) -> list[pa.Array]:
@@ -88,21 +91,26 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return annotate(rows, lambda lists: [_decode(lists, tokens)], "decoded string", ids)
 
 
-def _split(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
-    return pa.array(map(vocabulary.split, texts.to_pylist()), pa.list_(pa.string()))
+def _encode(texts: pa.Array, encoder: Encoder) -> pa.Array:
+    """No word spans white space, so each distinct piece between is split and encoded only once."""
+    pieces, piece_offsets, _ = split_words(texts, lower=False)
+    pieces = pieces.dictionary_encode()
+    words, word_offsets = encoder.vocabulary.split(pieces.dictionary)
+    words = words.dictionary_encode()
+    by_piece = _joined(_encode_words(words.dictionary, encoder).take(words.indices), word_offsets)
+    return _joined(by_piece.take(pieces.indices), piece_offsets)
 
 
-def _encode(texts: pa.Array, encoder: Encoder) -> pa.Array:
-    """Encode each distinct word of the chunk once, then lay the ids out text by text."""
-    split = _split(texts, encoder.vocabulary)
-    coded = split.flatten().dictionary_encode()
-    words = coded.dictionary
+def _encode_words(words: pa.Array, encoder: Encoder) -> pa.Array:
     known, known_ids = Transducer(SparkFiles.get(encoder.lexicon_file)).translate(words)
     unseen = np.flatnonzero(np.bincount(known, minlength=len(words)) == 0)
     place, merged_ids = encoder.vocabulary.merge(words.take(unseen))
-    by_word = gather(np.append(known, unseen[place]), np.append(known_ids, merged_ids), len(words))
-    in_order = by_word.take(coded.indices)
-    return as_lists(in_order.flatten(), in_order.offsets.to_numpy()[split.offsets.to_numpy()])
+    return gather(np.append(known, unseen[place]), np.append(known_ids, merged_ids), len(words))
+
+
+def _joined(lists: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """One list for each run of lists."""
+    return as_lists(lists.flatten(), lists.offsets.to_numpy()[offsets])
 
 
 def _decode(lists: pa.Array, tokens: pa.Array) -> pa.Array:

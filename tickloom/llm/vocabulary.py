@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Regex, normalizers, pre_tokenizers
 
@@ -22,6 +23,9 @@ _PRE_TOKENIZERS = ["Split", "ByteLevel"]
 # Words up to this many bytes are merged side by side, in one NumPy pass for each merge.
 SHORT_WORD_BYTES = 64
 
+# Stands between the pieces that are split in one go.
+_BREAK = "\n"
+
 _BEYOND_LATIN = regex.compile(r"[^\x00-\u024f]")
 _WORD_CHARACTER = regex.compile(r"[\p{L}\p{M}\p{N}]")
 
@@ -56,10 +60,11 @@ class Vocabulary:
             [step["type"] for step in cleaning + splitting] != _NORMALIZERS + _PRE_TOKENIZERS
             or not model.get("end_of_word_suffix")
             or any(token[flag] for token in added for flag in ("normalized", "single_word"))
+            or any(regex.search(r"\s", token["content"]) for token in added)
         ):
             raise ValueError(f"{path} is not a lower-casing byte-pair vocabulary with word ends")
 
-        pattern = splitting[0]["pattern"]["Regex"]
+        pattern = f"{_BREAK}|{splitting[0]['pattern']['Regex']}"
         self._word = regex.compile(pattern)
         self._normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
         self._splitter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
@@ -80,12 +85,17 @@ class Vocabulary:
         self._no_merge = len(merges)
         self._pairs, self._ranks = np.array([*sorted(ranks.items()), (2**62, len(merges))]).T.copy()
 
-    def split(self, text: str) -> list[str]:
-        """A text's words. A special token is a word that starts with a space, as no other does."""
-        words = []
-        for place, part in enumerate(self._special.split(text)):
-            words += [f" {part}"] if place % 2 else self._split_plain(part)
-        return words
+    def split(self, pieces: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of pieces of text that hold no line break, and their offsets.
+
+        A special token is a word that starts with a space, as no other does.
+        """
+        joined, found = _BREAK.join([*pieces.to_numpy(zero_copy_only=False), ""]), []
+        for place, part in enumerate(self._special.split(joined)):
+            found += [f" {part}"] if place % 2 else self._split_plain(part)
+        words = pa.array(found, pa.string())
+        is_word = pc.not_equal(words, _BREAK).to_numpy(zero_copy_only=False)
+        return words.filter(is_word), np.append(0, np.cumsum(is_word)[~is_word])
 
     def _split_plain(self, text: str) -> list[str]:
         if any(map(_is_recent, set(_BEYOND_LATIN.findall(text)))):
@@ -102,8 +112,9 @@ class Vocabulary:
         symbols[offsets[1:] - 1] = self._final_ids[content[offsets[1:] - 1]]
         is_short = np.diff(offsets) <= SHORT_WORD_BYTES
         parts = self._merge_side_by_side(word[is_short[word]], symbols[is_short[word]])
+        rank_of = {} if is_short.all() else dict(zip(self._pairs.tolist(), self._ranks.tolist()))
         for long in np.flatnonzero(~is_short):
-            merged = self._merge_by_heap(symbols[offsets[long] : offsets[long + 1]])
+            merged = self._merge_by_heap(symbols[offsets[long] : offsets[long + 1]], rank_of)
             parts.append((np.full(len(merged), long), merged))
         word, symbols = map(np.concatenate, zip(*parts))
         return word, symbols
@@ -134,7 +145,7 @@ class Vocabulary:
             word, symbols, ranks = word[stays], symbols[stays], ranks[stays]
         return finished
 
-    def _merge_by_heap(self, symbols: np.ndarray) -> np.ndarray:
+    def _merge_by_heap(self, symbols: np.ndarray, rank_of: dict[int, int]) -> np.ndarray:
         """Merge one word of any length in ``n log n`` steps."""
         gap = len(self.tokens)
         ranks = [*self._rank(symbols[:-1], symbols[1:]).tolist(), self._no_merge, self._no_merge]
@@ -149,7 +160,7 @@ class Vocabulary:
             chain[at], chain[gone], ranks[gone] = int(self._merged[rank]), gap, self._no_merge
             after[at], before[after[gone]] = after[gone], at
             for left, right in ((before[at], at), (at, after[at])):
-                ranks[left] = int(self._rank(chain[left], chain[right]))
+                ranks[left] = rank_of.get(chain[left] << 32 | chain[right], self._no_merge)
                 if ranks[left] < self._no_merge:
                     heapq.heappush(heap, (ranks[left], left))
         return np.array([symbol for symbol in chain if symbol != gap])
