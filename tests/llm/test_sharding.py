@@ -42,7 +42,7 @@ def test_the_order_follows_the_seed_and_not_the_layout(spark):
 
 
 def test_a_crowd_of_one_row_is_spread_over_the_shards(spark):
-    ids = spark.range(0, 1200, numPartitions=40).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id")
+    ids = spark.range(0, 1200, numPartitions=1).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id")
     docs = ids.selectExpr("*", "'text' AS text")
     rows = shuffle_into_shards(docs, 6, bucket_bytes=1000).collect()
     assert_even_and_gapless(rows, 6)

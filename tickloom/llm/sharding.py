@@ -7,6 +7,7 @@ the whole corpus, which is then cut into shards whose row counts differ by at mo
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
@@ -31,10 +32,10 @@ def shuffle_into_shards(
 ) -> DataFrame:
     """All rows in a random order, with ``shard`` and their gapless ``slot`` in it, both from 0.
 
-    Every row is placed once, whatever nulls it holds; repeated rows and equal texts are placed
-    apart like any others. Columns named ``shard`` or ``slot`` are replaced. The order depends on
-    the rows' content, ``seed`` and ``bucket_bytes``, not on the cluster or the input's layout. The
-    one exception is a row with more than a bucket of copies, which are spread by input partition.
+    Every row is placed once and whole, whatever nulls it holds; repeated rows and equal texts are
+    placed apart like any others. An empty table gives no rows, and columns named ``shard`` or
+    ``slot`` are replaced. The order depends on the rows' content, ``seed`` and ``bucket_bytes``,
+    not on the cluster or the input's layout, unless one row has more than a bucket of copies.
     Raises ``ValueError`` if the corpus needs more than ``MAX_BUCKETS`` buckets of this size.
     """
     require_positive(n_shards=n_shards, bucket_bytes=bucket_bytes)
@@ -43,32 +44,38 @@ def shuffle_into_shards(
         F.struct("*").alias("row"),
         F.xxhash64(F.lit(seed), "text", F.to_json(F.struct(docs.drop("text")["*"]))).alias("draw"),
         (F.zeroifnull(F.octet_length("text")) + ROW_OVERHEAD_BYTES).alias("size"),
-        F.spark_partition_id().alias("origin"),
+        F.lit(1).alias("rows"),
     )
-    census = materialize(
-        drawn.groupBy("draw", "origin").agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
-    )
-    n_buckets = max(n_shards, -(-(census.agg(F.sum("size")).first()[0] or 0) // bucket_bytes))
+    census = materialize(drawn.groupBy("draw").agg(*(F.sum(n).alias(n) for n in ("size", "rows"))))
+    n_bytes = census.agg(F.sum("size")).first()[0] or 0
+    n_buckets = max(n_shards, math.ceil(n_bytes / bucket_bytes))
     if n_buckets > MAX_BUCKETS:
         raise ValueError(f"{n_buckets} buckets are too many; raise bucket_bytes")
 
-    # Each of these fills a bucket by itself, so there are no more of them than buckets.
-    sizes = census.groupBy("draw").agg((F.sum("size") > bucket_bytes).alias("is_crowd"))
-    crowds = F.broadcast(materialize(sizes.where("is_crowd")))
-
-    def scattered(rows: DataFrame) -> DataFrame:
-        salted = F.xxhash64("draw", F.when(F.col("is_crowd"), F.col("origin")))
-        return rows.join(crowds, "draw", "left").withColumn("bucket", F.pmod(salted, n_buckets))
-
-    counts = scattered(census).groupBy("bucket").agg(F.sum("rows").alias("rows")).toArrow()
+    # Copies that would overfill their bucket draw anew, one by one. There are fewer such crowds
+    # than buckets, and the new draws are stored so that every attempt of a task sees the same.
+    is_crowd = (F.col("size") > bucket_bytes) & (F.col("rows") > 1)
+    crowds = F.broadcast(materialize(census.where(is_crowd).select("draw")))
+    redraw = F.xxhash64("draw", F.monotonically_increasing_id())
+    copies = materialize(drawn.join(crowds, "draw", "left_semi").withColumn("draw", redraw))
+    drawn = drawn.join(crowds, "draw", "left_anti").unionByName(copies)
+    census = census.where(~is_crowd).unionByName(copies.drop("row"))
+
+    bucket = F.pmod("draw", n_buckets).cast("int").alias("bucket")
+    counts = census.groupBy(bucket).agg(F.sum("rows").alias("rows")).toArrow()
     rows_in = np.zeros(n_buckets, np.int64)
     rows_in[counts["bucket"].to_numpy()] = counts["rows"].to_numpy()
-    bucket_starts, n_rows = offsets_of(rows_in), int(rows_in.sum())
-    shard_starts = np.array([-(-shard * n_rows // n_shards) for shard in range(n_shards)])
+    scattered = _dealt_evenly(drawn.select(bucket, "draw", "row"), n_buckets)
+    return _shuffle_buckets(scattered, offsets_of(rows_in), n_shards, seed)
+
+
+def _shuffle_buckets(rows: DataFrame, offsets: np.ndarray, n_shards: int, seed: int) -> DataFrame:
+    """The second pass. ``offsets`` say where each bucket lies in the order of the whole corpus."""
+    shard_starts = np.array([shard * int(offsets[-1]) // n_shards for shard in range(n_shards)])
 
     def shuffle(key: tuple[pa.Scalar, ...], bucket: pa.Table) -> pa.Table:
         number = key[0].as_py()
-        positions = np.arange(*bucket_starts[number : number + 2])
+        positions = np.arange(*offsets[number : number + 2])
         if len(positions) != len(bucket):
             raise RuntimeError("the input changed between the passes; write it to a table first")
         order = np.argsort(bucket["draw"].to_numpy()).tolist()
@@ -77,9 +84,15 @@ def shuffle_into_shards(
         placed = {"shard": shards.astype(np.int32), "slot": positions - shard_starts[shards]}
         return pa.table({"row": bucket["row"].take(order), **placed})
 
-    schema = T.StructType([drawn.schema["row"], *T.StructType.fromDDL("shard int, slot long")])
-    buckets = scattered(drawn).select("bucket", "draw", "row").groupBy("bucket")
-    return buckets.applyInArrow(shuffle, schema).select("row.*", "shard", "slot")
+    schema = T.StructType([rows.schema["row"], *T.StructType.fromDDL("shard int, slot long")])
+    return rows.groupBy("bucket").applyInArrow(shuffle, schema).select("row.*", "shard", "slot")
+
+
+def _dealt_evenly(rows: DataFrame, n_buckets: int) -> DataFrame:
+    """Give all tasks as many buckets. Hashing would give some several times the mean."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_task = max(1, n_buckets // partitions)
+    return rows.repartitionById(math.ceil(n_buckets / per_task), "bucket")
 
 
 def write_shards(docs: DataFrame, path: str, n_shards: int, **options: int) -> DataFrame:
