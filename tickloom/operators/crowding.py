@@ -82,8 +82,9 @@ def _find_cuts(rows: DataFrame, group_hash: Column, sort_key: Column) -> DataFra
     spacing = min(_SAMPLES_PER_PART, min_part_rows)
 
     share = spacing / min_part_rows
-    sizes = rows.sample(share, seed=1).groupBy(group_hash).count()
-    total, largest = sizes.selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").collect()[0]
+    # The two highest counts of a rollup are those of all rows and of the largest group.
+    sizes = rows.sample(share, seed=1).select(group_hash.alias("_group")).rollup("_group").count()
+    total, largest = [size for _, size in sizes.orderBy(F.desc("count")).take(2)] or (0, 0)
     sampled_per_part = max(spacing, total / most_parts)
     if largest <= 2 * sampled_per_part:
         return None

@@ -91,13 +91,16 @@ class RollingMoments:
         fetched: dict[str, str] = {}
         terms: dict[str, list[str]] = defaultdict(list)
 
-        def fetch(column: str, offset: int, default: str = "0D") -> str:
-            return fetched.setdefault(lag(column, offset, default), f"_lag{len(fetched)}")
+        def fetch(column: str, offset: int) -> str:
+            return fetched.setdefault(lag(column, offset), f"_lag{len(fetched)}")
+
+        def of_run(field: str, offset: int) -> str:
+            return f"coalesce({fetch('_run', offset)}.{field}, 0D)"
 
         for offset in singles:
             deviations = {}
             for name, v in self._slots.items():
-                value = fetch(name, offset, "NULL")
+                value = fetch(name, offset)
                 deviations[v] = f"coalesce({value} - _origin{v}, 0D)"
                 terms[f"_count{v}"].append(f"double({value} IS NOT NULL)")
                 terms[f"_sum{v}"].append(deviations[v])
@@ -107,21 +110,25 @@ class RollingMoments:
         for offset in runs:
             shifts, sums, moved_sums = {}, {}, {}
             for v in self._slots.values():
-                count, sums[v] = fetch(f"_count{v}", offset), fetch(f"_sum{v}", offset)
+                count, sums[v] = of_run(f"_count{v}", offset), of_run(f"_sum{v}", offset)
                 # An empty run's origin lies before it, and may be a NaN from outside the window.
-                shifts[v] = f"if({count} = 0, 0D, {fetch(f'_origin{v}', offset)} - _origin{v})"
+                shifts[v] = f"if({count} = 0, 0D, {of_run(f'_origin{v}', offset)} - _origin{v})"
                 moved_sums[v] = f"({sums[v]} + {count} * {shifts[v]})" if offset else sums[v]
                 terms[f"_count{v}"].append(count)
                 terms[f"_sum{v}"].append(moved_sums[v])
             for a, b in self._pairs:
                 product = f"_product{a}_{b}"
-                terms[product].append(fetch(product, offset))
+                terms[product].append(of_run(product, offset))
                 if offset:
                     terms[product] += [f"{shifts[a]} * {moved_sums[b]}", f"{shifts[b]} * {sums[a]}"]
 
         origins = [f"_origin{v}" for v in self._slots.values()]
         lags = [f"{sql} AS {name}" for sql, name in fetched.items()]
         merged = [f"{' + '.join(parts)} AS {name}" for name, parts in terms.items()]
+        if runs:
+            # Each lag walks the partition by itself, so a run is fetched as one struct.
+            run = f"struct({', '.join([*origins, *terms])}) AS _run"
+            rows = rows.selectExpr(*self._columns, *origins, run)
         lagged = rows.selectExpr(*self._columns, *(origins if runs else self._origins()), *lags)
         return lagged.selectExpr(*self._columns, *origins, *merged)
 

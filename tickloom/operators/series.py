@@ -43,11 +43,11 @@ class Series:
         order = ", ".join(f"`{name}` {nulls}" for name in self.order)
         return f"PARTITION BY {keys} ORDER BY {order}"
 
-    def lag_sql(self, column: str, offset: int, default: str = "NULL") -> str:
+    def lag_sql(self, column: str, offset: int) -> str:
         """``lag`` as SQL text, which is far quicker to build in bulk than a ``Column``."""
         if offset == 0:
             return f"`{column}`"
-        return f"lag(`{column}`, {offset}, {default}) OVER ({self._window_sql})"
+        return f"lag(`{column}`, {offset}) OVER ({self._window_sql})"
 
     def so_far_sql(self, aggregate: str) -> str:
         """``so_far`` as SQL text."""
