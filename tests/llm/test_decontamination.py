@@ -1,6 +1,7 @@
 import math
 import random
 import re
+from itertools import permutations
 
 import pytest
 from hypothesis import given
@@ -75,6 +76,16 @@ def test_removal_cuts_until_nothing_leaks(spark):
     assert_same_rows(cleaned, expected)
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 20])
+def test_removal_is_whole_when_items_in_different_blocks_overlap_or_nest(spark, block_bytes):
+    items = ["a b c", "c d e", "e f g", "g h i", "j k l", "m n o"]
+    nested = [f"x {outer[:2]}{inner}{outer[1:]} y" for outer, inner in permutations(items[::2], 2)]
+    docs = documents(spark, ["x a b c d e f g h i y", *nested, "m j k l n o", "a c", None])
+    benchmark = frame(spark, list(enumerate(items)), ITEMS)
+    cleaned = remove_contamination(docs, benchmark, block_bytes=block_bytes)
+    assert_same_rows(cleaned, [*((i, "x \n y") for i in range(7)), (8, "a c"), (9, None)])
+
+
 def test_the_report_matches_its_sql(spark, sample_folder):
     report = benchmark_leaks(spark, sample_folder)
     assert_matches_sql(report, BENCHMARK_LEAKS, sample_folder)

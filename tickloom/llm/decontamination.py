@@ -11,6 +11,7 @@ pass over the corpus each, and a task holds up to 150 times that in memory.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
 from collections import defaultdict
@@ -111,8 +112,7 @@ def find_contamination(
 
     def extend(index: _Index, texts: pa.Array, leaks: pa.Array, item_ids: pa.Array) -> list:
         words = split_words(texts, LETTERS_AND_DIGITS)
-        spans = [[(span["start"], span["end"]) for span in row] for row in leaks.to_pylist()]
-        items = item_ids.to_pylist()
+        spans, items = _spans_of(leaks), item_ids.to_pylist()
         for text, (more_spans, more_items) in index.search(words).items():
             spans[text] = _merged(spans[text] + more_spans)
             items[text] = sorted(more_items.union(items[text]))
@@ -141,34 +141,64 @@ def remove_contamination(
     If the words on both sides of a cut form a new leak, that is cut too. A row that loses all its
     words is dropped. Every other row stays, and one without leaks, such as a null or empty one,
     stays exactly as it is.
-    """
-
-    def clean(index: _Index, texts: pa.Array) -> list[list]:
-        cleaned: list[str | None] = [None] * len(texts)
-        for number in index.search(split_words(texts, LETTERS_AND_DIGITS)):
-            cleaned[number] = _without_leaks(index, texts[number].as_py())
-        return [cleaned]
-
-    helper = free_name(docs, "cleaned")
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        kernel = _with_index(clean, block, window, coverage)
-        cut = annotate(materialize(docs) if number else docs, kernel, f"{helper} string")
-        kept = cut.where(~F.col(helper).eqNullSafe(""))
-        docs = kept.withColumn("text", F.coalesce(helper, "text")).drop(helper)
-    return docs
-
 
-def _without_leaks(index: _Index, text: str) -> str:
-    """The text after all cuts; empty if no word is left."""
-    while True:
-        words = split_words(pa.array([text]), LETTERS_AND_DIGITS)
-        found = index.search(words)
-        if not found:
-            return text if len(words.values) else ""
+    The leaks of all blocks are marked before any is cut, so that one cut cannot break up another
+    block's leak. Only the rows that were cut then meet the earlier blocks again.
+    """
+    *earlier, last = _blocks(benchmark, block_bytes)
+    leaks, cleaned = free_name(docs, "leaks"), free_name(docs, "cleaned")
+
+    def through(rows: DataFrame, block: DataFrame, kernel: Callable, schema: str) -> DataFrame:
+        indexed = _with_index(kernel, block, window, coverage)
+        return annotate(rows, indexed, schema, text_or_empty(), F.col(leaks))
+
+    def cut(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn(leaks, F.array().cast(_SPANS))
+        for block in earlier:
+            rows = materialize(through(rows, block, _mark, f"{leaks} {_SPANS}"))
+        rows = through(rows, last, _clean, f"{cleaned} string").where(f"NOT {cleaned} <=> ''")
+        return rows.withColumn("text", F.coalesce(cleaned, "text")).drop(leaks)
+
+    settled, pending = [], cut(docs)
+    while earlier:
+        pending = materialize(pending)
+        changed = pending.where(F.isnotnull(cleaned))
+        if changed.isEmpty():
+            break
+        settled.append(pending.where(F.isnull(cleaned)))
+        pending = cut(changed.drop(cleaned))
+    return functools.reduce(DataFrame.union, settled, pending).drop(cleaned)
+
+
+def _mark(index: _Index, texts: pa.Array, leaks: pa.Array) -> list[list]:
+    """Each text's known ``leaks``, merged with those of the index."""
+    spans = _spans_of(leaks)
+    for text, (more, _) in index.search(split_words(texts, LETTERS_AND_DIGITS)).items():
+        spans[text] = _merged(spans[text] + more)
+    return [spans]
+
+
+def _clean(index: _Index, texts: pa.Array, leaks: pa.Array) -> list[list]:
+    """Each text without its known ``leaks`` and those of the index; null if it has neither."""
+    marked = zip(texts, *_mark(index, texts, leaks))
+    return [[_without(spans, text.as_py(), index) if spans else None for text, spans in marked]]
+
+
+def _without(spans: list[Span], text: str, index: _Index) -> str:
+    """The text without these spans and any leak that a cut forms; empty if no word is left."""
+    words = split_words(pa.array([text]), LETTERS_AND_DIGITS)
+    while spans:
         ends = words.starts + pc.binary_length(words.values).to_numpy()
-        cuts = [(words.starts[first], ends[end - 1]) for first, end in found[0][0]]
+        cuts = [(words.starts[first], ends[end - 1]) for first, end in spans]
         edges, content = [0, *itertools.chain(*cuts), None], text.encode()
         text = b"\n".join(content[a:b] for a, b in zip(edges[::2], edges[1::2])).decode()
+        words = split_words(pa.array([text]), LETTERS_AND_DIGITS)
+        spans, _ = index.search(words).get(0, ([], None))
+    return text if len(words.values) else ""
+
+
+def _spans_of(leaks: pa.Array) -> list[list[Span]]:
+    return [[(span["start"], span["end"]) for span in row] for row in leaks.to_pylist()]
 
 
 def _merged(spans: Iterable[Span]) -> list[Span]:
@@ -181,22 +211,23 @@ def _merged(spans: Iterable[Span]) -> list[Span]:
     return merged
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     """The distinct items, dealt by hash into as many blocks as their size needs; one at least."""
     require_positive(block_bytes=block_bytes)
     items = benchmark.select(F.col("item_id").cast("string"), text_or_empty().alias("text"))
     items = materialize(items.distinct())
     size = items.agg(F.sum(F.octet_length(F.concat_ws("", "item_id", "text")))).first()[0] or 0
     n_blocks = size // block_bytes + 1
-    for block in range(n_blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block).toArrow()
+    block = F.pmod(F.xxhash64("item_id", "text"), n_blocks)
+    return [items.where(block == number) for number in range(n_blocks)]
 
 
-def _with_index(kernel: Callable, items: pa.Table, window: int, coverage: float) -> Callable:
-    """Give a kernel the items' index, which each task builds once; that beats unpickling it."""
+def _with_index(kernel: Callable, block: DataFrame, window: int, coverage: float) -> Callable:
+    """Give a kernel a block's index, which each task builds once; that beats unpickling it."""
     require_positive(window=window)
     if not 0 < coverage <= 1:
         raise ValueError(f"coverage must be above 0 and at most 1, not {coverage}")
+    items = block.toArrow()
     built: list[_Index] = []
 
     def run(*columns: pa.Array) -> list:
