@@ -6,7 +6,7 @@ Paths go through Hadoop's file system layer, so they may name any store that Spa
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -102,9 +102,13 @@ def freeing_intermediates(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_block.reset(token)
         for folder in made:
-            files, location = _locate(spark, folder)
-            files.cancelDeleteOnExit(location)
-            files.delete(location, True)
+            _free(spark, folder)
+
+
+def _free(spark: SparkSession, temporary_folder: str) -> None:
+    files, location = _locate(spark, temporary_folder)
+    files.cancelDeleteOnExit(location)
+    files.delete(location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -113,7 +117,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     That cuts the lineage, lets several readers share one computation, and tells Spark the true
     size, so that it broadcasts the rows in a join only if they are small.
     """
-    spark = rows.sparkSession
-    table = f"{new_temporary_folder(spark, 'intermediate')}/rows"
+    return _stored(rows, new_temporary_folder(rows.sparkSession, "intermediate"))
+
+
+def materialize_steps(
+    rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]
+) -> DataFrame:
+    """Apply the steps in turn and materialize each result, keeping at most two at a time."""
+    spark, previous = rows.sparkSession, None
+    for step in steps:
+        folder = new_temporary_folder(spark, "intermediate")
+        rows = _stored(step(rows), folder)
+        if previous:
+            _free(spark, previous)
+        previous = folder
+    return rows
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    table = f"{folder}/rows"
     rows.write.parquet(table)
-    return spark.read.schema(rows.schema).parquet(table)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table)
