@@ -6,16 +6,17 @@ ends at each word. A stretch is a leak once it reaches the length limit, ``windo
 coverage limit, a share ``coverage`` of its item. A short item thus leaks only when quoted whole.
 
 The corpus is never shuffled. A benchmark is taken in blocks of about ``block_bytes`` of text, one
-pass over the corpus each, and a task holds up to 150 times that in memory.
+pass over the corpus each, and a task holds up to 150 times that in memory. Between passes the
+corpus is stored, and each such copy is removed once the next is written.
 """
 
 from __future__ import annotations
 
-import functools
 import itertools
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from tickloom.llm.batches import annotate, free_name, text_or_empty
 from tickloom.llm.suffix_automaton import SuffixAutomaton
 from tickloom.llm.words import LETTERS_AND_DIGITS, Words, split_words
 from tickloom.operators.checks import require_positive
-from tickloom.sources.storage import materialize
+from tickloom.sources.storage import materialize, materialize_steps
 
 Span = tuple[int, int]
 
@@ -122,11 +123,12 @@ def find_contamination(
     schema = f"n_words long, leaks {_SPANS}, n_hit long, item_ids {_ITEMS}"
     nothing = {"leaks": F.array().cast(_SPANS), "item_ids": F.array().cast(_ITEMS)}
     inputs = text_or_empty(), F.col("leaks"), F.col("item_ids")
-    found = docs.withColumns(nothing)
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        kernel = _with_index(extend, block, window, coverage)
-        found = annotate(materialize(found) if number else found, kernel, schema, *inputs)
-    return found
+
+    def search(block: DataFrame, rows: DataFrame) -> DataFrame:
+        return annotate(rows, _with_index(extend, block, window, coverage), schema, *inputs)
+
+    *earlier, last = (partial(search, block) for block in _blocks(benchmark, block_bytes))
+    return last(materialize_steps(docs.withColumns(nothing), earlier))
 
 
 def remove_contamination(
@@ -148,15 +150,14 @@ def remove_contamination(
     *earlier, last = _blocks(benchmark, block_bytes)
     leaks, cleaned = free_name(docs, "leaks"), free_name(docs, "cleaned")
 
-    def through(rows: DataFrame, block: DataFrame, kernel: Callable, schema: str) -> DataFrame:
+    def through(block: DataFrame, kernel: Callable, schema: str, rows: DataFrame) -> DataFrame:
         indexed = _with_index(kernel, block, window, coverage)
         return annotate(rows, indexed, schema, text_or_empty(), F.col(leaks))
 
     def cut(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn(leaks, F.array().cast(_SPANS))
-        for block in earlier:
-            rows = materialize(through(rows, block, _mark, f"{leaks} {_SPANS}"))
-        rows = through(rows, last, _clean, f"{cleaned} string").where(f"NOT {cleaned} <=> ''")
+        marking = (partial(through, block, _mark, f"{leaks} {_SPANS}") for block in earlier)
+        rows = materialize_steps(rows.withColumn(leaks, F.array().cast(_SPANS)), marking)
+        rows = through(last, _clean, f"{cleaned} string", rows).where(f"NOT {cleaned} <=> ''")
         return rows.withColumn("text", F.coalesce(cleaned, "text")).drop(leaks)
 
     settled, pending = [], cut(docs)
@@ -167,7 +168,7 @@ def remove_contamination(
             break
         settled.append(pending.where(F.isnull(cleaned)))
         pending = cut(changed.drop(cleaned))
-    return functools.reduce(DataFrame.union, settled, pending).drop(cleaned)
+    return reduce(DataFrame.union, settled, pending).drop(cleaned)
 
 
 def _mark(index: _Index, texts: pa.Array, leaks: pa.Array) -> list[list]:
