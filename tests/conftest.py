@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from tests.awkward import awkward_tables
 from tests.support import settings, write_tables
 from tickloom.operators.crowding import MIN_PART_ROWS
+from tickloom.sources import storage
 
 
 @pytest.fixture(scope="session")
@@ -52,6 +53,14 @@ def folder(request):
     return request.getfixturevalue(f"{request.param}_folder")
 
 
+@pytest.fixture
+def scratch(tmp_path_factory, monkeypatch):
+    """A folder for intermediate tables that no other test or process writes to."""
+    own = tmp_path_factory.mktemp("scratch")
+    monkeypatch.setattr(storage, "shared_folder", lambda _: str(own))
+    return own
+
+
 @pytest.fixture
 def crowded(spark):
     """Make a few dozen rows count as too many for one task, so that groups are cut into parts."""

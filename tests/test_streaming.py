@@ -22,7 +22,6 @@ from tests.support import (
     rows_of,
 )
 from tickloom.plans.incremental import adjusted_price_table, deviation_table
-from tickloom.session import shared_folder
 from tickloom.sources import stored
 from tickloom.sources.tables import RULES, SCHEMAS, read_table, table_path
 from tickloom.streaming import quotes, quotes_sql, results, results_sql, ticks, ticks_sql
@@ -145,19 +144,19 @@ def test_task_output_left_by_a_killed_ingest_is_not_landed_with_the_replay(spark
     assert rig.result().count() == 1
 
 
-def test_a_late_quote_reprices_only_its_own_pair_and_hours(spark, tmp_path):
+def test_a_late_quote_reprices_only_its_own_pair_and_hours(spark, tmp_path, scratch):
     rig = Rig(spark, tmp_path, "prices")
     own = [(at(hour), "s", 100.0, "AVOBEX") for hour in (12.25, 14, 60)]
     rig.deliver("price_ticks", [*own, (at(12.25), "s", 100.0, "other")])
     rig.catch_up()
-    files, intermediates = data_files(rig.table), set(Path(shared_folder(spark)).glob("*/*"))
+    files, intermediates = data_files(rig.table), set(scratch.glob("*/*"))
     rig.deliver("spot_quotes", [(at(11.5), "AVOBEX", 2.0)])
     rig.catch_up()
     repriced = rig.result().orderBy("ccy_pair", "timestamp").select("new_price")
     assert rows_of(repriced) == [(3.0,), (None,), (None,), (100.0,)]
     assert data_files(rig.table) == files
     assert spark.read.parquet(f"{rig.table}/_changes/*/*=*").count() == 1
-    assert set(Path(shared_folder(spark)).glob("*/*")) == intermediates
+    assert (scratch / "tickloom").exists() and set(scratch.glob("*/*")) == intermediates
 
 
 @pytest.mark.parametrize("job", ["deviations", "bars"])
