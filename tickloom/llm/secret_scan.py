@@ -70,11 +70,12 @@ def fit_dismissals(docs: DataFrame, level: float = 0.05) -> dict[str, float]:
 
 
 def secret_spans(text: Column, dismissals: Mapping[str, float]) -> Column:
-    """A non-null text's secrets as ``(kind, start, end, byte_start)``, by start and then by kind.
+    """A non-null text's secrets as ``(kind, start, end, byte_start, match_start)``.
 
-    ``start`` and ``end`` count code points from 0, the end excluded. An assignment's span is its
-    value. Spans of different kinds may overlap, but a random token that lies within a pattern's
-    span is not listed again.
+    They come by start and then by kind. ``start``, ``end`` and ``match_start`` count code points
+    from 0, the end excluded. An assignment's secret is its value, and its match starts at its
+    keyword; for other kinds the two starts are equal. Spans of different kinds may overlap, but a
+    random token that lies within a pattern's span is not listed again.
     """
     entries = (F.lit(part) for entry in dismissals.items() for part in entry)
     cutoffs = F.create_map(*entries).cast("map<string, double>")
@@ -103,7 +104,8 @@ def secret_spans(text: Column, dismissals: Mapping[str, float]) -> Column:
 
     def named(span: Column) -> Column:
         kind = F.get(F.lit([*PATTERNS, RANDOM]), span["rank"]).alias("kind")
-        return F.struct(kind, *(span[name].alias(name) for name in ("start", "end", "byte_start")))
+        positions = ("start", "end", "byte_start", "match_start")
+        return F.struct(kind, *(span[name].alias(name) for name in positions))
 
     kept = let(
         [F.sort_array(found)],
@@ -168,7 +170,7 @@ def _locate(text: Column, rank: int, pattern: str, group: int, accepts) -> Colum
     Spark gives no positions for matches, so they are summed from the matches and the gaps between.
     """
 
-    def spans(values: Column, ends: Column, byte_ends: Column) -> Column:
+    def spans(matches: Column, values: Column, ends: Column, byte_ends: Column) -> Column:
         def span(value: Column, i: Column) -> Column:
             end, length = F.get(ends, i), F.length(value)
             fields = {
@@ -176,22 +178,23 @@ def _locate(text: Column, rank: int, pattern: str, group: int, accepts) -> Colum
                 "rank": F.lit(rank),
                 "end": end,
                 "byte_start": F.get(byte_ends, i) - length,
+                "match_start": end - F.length(F.get(matches, i)),
             }
             record = F.struct(*(field.alias(name) for name, field in fields.items()))
             return F.when(value.isNotNull(), record)
 
         return F.array_compact(F.transform(values, span))
 
-    def measure(values: Column, steps: Column) -> Column:
+    def measure(matches: Column, values: Column, steps: Column) -> Column:
         ends = running(F.transform(steps, lambda step: F.length(step)), operator.add)
         byte_ends = running(F.transform(steps, lambda step: F.octet_length(step)), operator.add)
-        return let([values, ends, byte_ends], spans)
+        return let([matches, values, ends, byte_ends], spans)
 
     def place(matches: Column, values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.concat(gap, match))
         any_accepted = F.exists(values, lambda value: value.isNotNull())
-        return F.when(any_accepted, let([values, steps], measure)).otherwise(F.array())
+        return F.when(any_accepted, let([matches, values, steps], measure)).otherwise(F.array())
 
     def accepted(match: Column) -> Column:
         value = F.regexp_extract(match, pattern, group) if group else match
