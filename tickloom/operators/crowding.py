@@ -3,14 +3,17 @@
 A window runs each group in one task, and adaptive execution cannot split it. Fixed time cells
 spread a hot key, but one cell can still be too large: the feed is dense, an hour is busy, or a row
 was delivered a billion times. A sample finds those groups and the points at which to cut them.
-Cuts decide only where a row is processed, never what comes out.
+The same sample tells how many tasks all the groups need. Both decide only where a row is processed,
+never what comes out.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.sources.storage import materialize
@@ -22,11 +25,48 @@ IS_CUT = "_is_cut"
 MIN_PART_ROWS = "spark.tickloom.minPartRows"
 _DEFAULT_MIN_PART_ROWS = 500_000
 
+# A window's shuffle gets one task for about this many rows.
+TASK_ROWS = "spark.tickloom.taskRows"
+_DEFAULT_TASK_ROWS = 500_000
+
 _SAMPLES_PER_PART = 32
 
 
+@dataclass(frozen=True)
+class GroupSizes:
+    """About how many rows there are in all, and in the largest group."""
+
+    total: int
+    largest: int
+
+
+def estimate_sizes(rows: DataFrame, group: Sequence[str]) -> GroupSizes:
+    """Estimate the sizes from a sample, at the cost of one narrow scan."""
+    spark = rows.sparkSession
+    share = min(1.0, _SAMPLES_PER_PART / min(_min_part_rows(spark), _task_rows(spark)))
+    sampled = rows.sample(share, seed=1).select(F.xxhash64(*group).alias("_group"))
+    # The two highest counts of a rollup are those of all rows and of the largest group.
+    highest = sampled.rollup("_group").count().orderBy(F.desc("count")).take(2)
+    total, largest = [round(size / share) for _, size in highest] or (0, 0)
+    return GroupSizes(total, largest)
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> int | None:
+    """How many tasks should sort so many rows, or None if Spark will use enough by itself.
+
+    Spark stops at ``spark.sql.shuffle.partitions`` and merges those by their compressed size, which
+    leaves millions of narrow rows, and a gigabyte of sort buffers, to one task.
+    """
+    tasks = math.ceil(n_rows / _task_rows(spark))
+    given = min(_shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return tasks if tasks > given else None
+
+
 def split_crowded(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    sizes: GroupSizes | None = None,
 ) -> DataFrame | None:
     """Number the parts of each group in ``PART``, or return None if no group needs cutting.
 
@@ -36,7 +76,7 @@ def split_crowded(
     """
     # Groups that share a hash merely share their cuts.
     group_hash, sort_key = F.xxhash64(*group), F.struct(*order).alias("_order")
-    cuts = _find_cuts(rows, group_hash, sort_key)
+    cuts = _find_cuts(rows, group_hash, sort_key, sizes or estimate_sizes(rows, group))
     if cuts is None:
         return None
     most_cuts, has_tied_cuts = cuts.selectExpr(
@@ -62,6 +102,18 @@ def split_crowded(
     return parts.select(*rows.columns, PART, IS_CUT)
 
 
+def _min_part_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_PART_ROWS, str(_DEFAULT_MIN_PART_ROWS)))
+
+
+def _task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS, str(_DEFAULT_TASK_ROWS)))
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _draw_lots(rows: DataFrame, tie: Column, cuts: DataFrame) -> DataFrame:
     """Give a random ``_lot`` to rows that tie in such numbers that they must fill several parts.
 
@@ -74,23 +126,21 @@ def _draw_lots(rows: DataFrame, tie: Column, cuts: DataFrame) -> DataFrame:
     return rows.join(ties, is_tied, "left_anti").withColumn("_lot", F.lit(0.0)).unionByName(tied)
 
 
-def _find_cuts(rows: DataFrame, group_hash: Column, sort_key: Column) -> DataFrame | None:
+def _find_cuts(
+    rows: DataFrame, group_hash: Column, sort_key: Column, sizes: GroupSizes
+) -> DataFrame | None:
     """The sorted ``_cuts`` of each large ``_group``, or None if the groups are small enough."""
-    settings = rows.sparkSession.conf
-    min_part_rows = int(settings.get(MIN_PART_ROWS, str(_DEFAULT_MIN_PART_ROWS)))
-    most_parts = 2 * int(settings.get("spark.sql.shuffle.partitions"))
+    spark = rows.sparkSession
+    min_part_rows = _min_part_rows(spark)
     spacing = min(_SAMPLES_PER_PART, min_part_rows)
 
-    share = spacing / min_part_rows
-    # The two highest counts of a rollup are those of all rows and of the largest group.
-    sizes = rows.sample(share, seed=1).select(group_hash.alias("_group")).rollup("_group").count()
-    total, largest = [size for _, size in sizes.orderBy(F.desc("count")).take(2)] or (0, 0)
-    sampled_per_part = max(spacing, total / most_parts)
-    if largest <= 2 * sampled_per_part:
+    half_partition = sizes.total / (2 * _shuffle_partitions(spark))
+    part_rows = max(min_part_rows, half_partition)
+    if sizes.largest <= 2 * part_rows:
         return None
     position = F.struct(sort_key, F.rand().alias("_lot")).alias("_position")
     return materialize(
-        rows.sample(share * spacing / sampled_per_part, seed=2)
+        rows.sample(spacing / part_rows, seed=2)
         .select(group_hash.alias("_group"), position)
         .withColumn("_rank", F.row_number().over(Window.partitionBy("_group").orderBy("_position")))
         .where(F.col("_rank") % spacing == 0)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.operators.checks import require_positive
-from tickloom.operators.crowding import IS_CUT, PART, split_crowded
+from tickloom.operators.crowding import IS_CUT, PART, estimate_sizes, split_crowded, tasks_for
 from tickloom.operators.series import Series
 
 Merge = Callable[[Column | str], Column]
@@ -82,8 +82,9 @@ class OrderedGroups:
     """Rows grouped by ``by`` and sorted ascending by ``order``. Null keys form a group.
 
     ``spread_by`` is a coarse form of the first order column, such as the day of a time, by which
-    every group is spread over tasks. Whatever is then still too large is cut further. Finding
-    that out runs a sampling job here, so materialize rows that are costly to compute.
+    every group is spread over tasks. Whatever is then still too large is cut further, and more
+    rows get more tasks. Finding that out runs a sampling job here, so materialize rows that are
+    costly to compute.
     """
 
     def __init__(
@@ -108,7 +109,10 @@ class OrderedGroups:
         sort_key: Sequence[Column | str] = order
         if nulls_last:
             sort_key = [key for name in order for key in (F.isnull(name), name)]
-        parts = split_crowded(rows, [*by, *self._slices], sort_key)
+        group = [*by, *self._slices]
+        sizes = estimate_sizes(rows, group)
+        self._tasks = tasks_for(rows.sparkSession, sizes.total)
+        parts = split_crowded(rows, group, sort_key, sizes)
         if parts is not None:
             self._slices.append(PART)
         self._rows = rows if parts is None else parts
@@ -135,21 +139,28 @@ class OrderedGroups:
         """
         require_positive(window=size)
         if not self._slices:
-            rows = self._rows
-            if by_range:
-                rows = rows.repartitionByRange(*map(self._ascending, self._by))
+            rows = self._dealt(self._rows, self._by, by_range=by_range)
             return compute(rows, Series(self._by, self._order, self._nulls_last))
         block_rows = _WINDOWS_PER_BLOCK * size
         reached = f"sequence(_place div {block_rows}, (_place + {size - 1}) div {block_rows})"
         blocks = self.with_totals(_place=place()).selectExpr("*", f"explode({reached}) AS _block")
-        series = Series(["_block", *self._by], ["_place"], place_column="_place")
-        own_rows = compute(blocks, series).where(f"_block = _place div {block_rows}")
-        return own_rows.drop("_block", "_place")
+        keys = ["_block", *self._by]
+        series = Series(keys, ["_place"], place_column="_place")
+        computed = compute(self._dealt(blocks, keys), series)
+        return computed.where(f"_block = _place div {block_rows}").drop("_block", "_place")
+
+    def _dealt(self, rows: DataFrame, keys: Sequence[str], *, by_range: bool = False) -> DataFrame:
+        """Shuffle rows into enough tasks. A window over ``keys`` then needs no shuffle itself."""
+        tasks = [self._tasks] if self._tasks else []
+        if by_range:
+            return rows.repartitionByRange(*tasks, *map(self._ascending, keys))
+        return rows.repartition(*tasks, *keys) if tasks and keys else rows
 
     def _windowed(
         self, rows: DataFrame, totals: Mapping[str, Total], order: Sequence[str]
     ) -> DataFrame:
-        partition = Window.partitionBy(*self._by, *self._slices)
+        keys = [*self._by, *self._slices]
+        rows, partition = self._dealt(rows, keys), Window.partitionBy(*keys)
         forward = partition.orderBy(*map(self._ascending, order))
         looking_ahead = [name for name, total in totals.items() if total.scope == "ahead"]
         first = {name: totals[name].over(forward) for name in totals if name not in looking_ahead}
