@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, at, frame, settings
 from tickloom.operators.crowding import TASK_ROWS
 from tickloom.operators.rolling import contiguous_rolling_stdev
-from tickloom.plans.spot import quote_bands, quote_deviations
+from tickloom.plans.spot import interpolated_rates, quote_bands, quote_deviations
 from tickloom.sources.tables import QUOTES, TICKS
 
 SMALL_TASKS = {TASK_ROWS: 200, "spark.sql.shuffle.partitions": 2}
@@ -55,3 +55,8 @@ def test_rolling_windows_over_cells_run_in_small_tasks(spark, sort):
 def test_rolling_windows_over_blocks_run_in_small_tasks(spark):
     _, quotes = feeds(spark, 200, 24)
     assert_runs_in_small_tasks(spark, lambda: quote_deviations(quotes, 3), n_shuffles=None)
+
+
+def test_interpolation_runs_in_small_tasks(spark):
+    ticks, quotes = feeds(spark, 20, 240)
+    assert_runs_in_small_tasks(spark, lambda: interpolated_rates(ticks, quotes))
