@@ -8,8 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, settings
-from tickloom.operators.crowding import TASK_ROWS
+from tickloom.functions.times import DAY
+from tickloom.operators.crowding import MIN_PART_ROWS, TASK_ROWS
 from tickloom.operators.rolling import contiguous_rolling_stdev
+from tickloom.plans.adjustment import match_quotes
+from tickloom.plans.coverage import sweep_age_limits
 from tickloom.plans.spot import interpolated_rates, quote_bands, quote_deviations
 from tickloom.sources.tables import QUOTES, TICKS
 
@@ -60,3 +63,11 @@ def test_rolling_windows_over_blocks_run_in_small_tasks(spark):
 def test_interpolation_runs_in_small_tasks(spark):
     ticks, quotes = feeds(spark, 20, 240)
     assert_runs_in_small_tasks(spark, lambda: interpolated_rates(ticks, quotes))
+
+
+def test_a_long_age_limit_leaves_no_large_part_of_a_busy_pair_to_one_task(spark):
+    ticks, quotes = feeds(spark, 1, 72)
+    expected = sweep_age_limits(ticks, quotes).toArrow()
+    with settings(spark, SMALL_TASKS | {MIN_PART_ROWS: 200}):
+        assert largest_task(match_quotes(ticks, quotes, max_age=DAY)) < 600
+        assert_same_rows(sweep_age_limits(ticks, quotes), expected)

@@ -71,8 +71,8 @@ def split_crowded(
     """Number the parts of each group in ``PART``, or return None if no group needs cutting.
 
     ``PART`` never falls along ``order``, taken ascending with nulls first. ``IS_CUT`` is false in a
-    group that is left whole. A part is about half an average shuffle partition. So the cuts, which
-    are broadcast, number about twice ``spark.sql.shuffle.partitions`` at most, whatever the data.
+    group that is left whole. A part is about half an average shuffle partition, but at most
+    ``TASK_ROWS``. So the cuts, which are broadcast, number about two for each task at most.
     """
     # Groups that share a hash merely share their cuts.
     group_hash, sort_key = F.xxhash64(*group), F.struct(*order).alias("_order")
@@ -135,7 +135,7 @@ def _find_cuts(
     spacing = min(_SAMPLES_PER_PART, min_part_rows)
 
     half_partition = sizes.total / (2 * _shuffle_partitions(spark))
-    part_rows = max(min_part_rows, half_partition)
+    part_rows = max(min_part_rows, min(half_partition, _task_rows(spark)))
     if sizes.largest <= 2 * part_rows:
         return None
     position = F.struct(sort_key, F.rand().alias("_lot")).alias("_position")
