@@ -71,3 +71,23 @@ def test_a_long_age_limit_leaves_no_large_part_of_a_busy_pair_to_one_task(spark)
     with settings(spark, SMALL_TASKS | {MIN_PART_ROWS: 200}):
         assert largest_task(match_quotes(ticks, quotes, max_age=DAY)) < 600
         assert_same_rows(sweep_age_limits(ticks, quotes), expected)
+
+
+def bytes_shuffled_last(rows) -> int:
+    """Run a job and give the uncompressed size of its last shuffle, which its writers buffer."""
+    rows.collect()
+    step = rows._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    return step.metrics().apply("dataSize").value()
+
+
+@pytest.mark.parametrize("job", [interpolated_rates, quote_bands])
+def test_cutting_a_busy_pair_adds_little_to_the_shuffle(spark, job):
+    ticks, quotes = feeds(spark, 1, 6)
+    with settings(spark, SMALL_TASKS | {"spark.sql.adaptive.enabled": "false"}):
+        whole = job(ticks, quotes)
+        with settings(spark, {MIN_PART_ROWS: 200}):
+            cut = job(ticks, quotes)
+        assert 1 < bytes_shuffled_last(cut) / bytes_shuffled_last(whole) < 1.5
+        assert_same_rows(cut, whole)

@@ -119,11 +119,20 @@ class OrderedGroups:
 
     def with_totals(self, **totals: Total) -> DataFrame:
         """Add a column for each total, at the cost of one shuffle of the rows."""
+        keys = [*self._by, *self._slices]
         if not self._slices:
-            return self._windowed(self._rows, totals, self._order)
+            return self._windowed(self._dealt(self._rows, keys), totals, self._order)
         values = {name: _column(total.value) for name, total in totals.items()}
-        rows = self._rows.withColumns(values | {"_role": F.lit(_DATA)})
-        seeded = rows.unionByName(self._seeds(rows, totals), allowMissingColumns=True)
+        seeds = self._seeds(self._rows.withColumns(values), totals)
+        dealt = self._dealt(self._rows.unionByName(seeds, allowMissingColumns=True), keys)
+        # A task buffers all the rows that it deals out, so they get their values only afterward.
+        seed = F.col("_seed")
+        seeded = dealt.withColumns(
+            {
+                name: F.when(seed.isNull(), value).otherwise(seed[name])
+                for name, value in (values | {"_role": F.lit(_DATA)}).items()
+            }
+        ).drop("_seed")
         in_place = {name: replace(total, value=name) for name, total in totals.items()}
         return (
             self._windowed(seeded, in_place, ["_role", *self._order])
@@ -159,8 +168,7 @@ class OrderedGroups:
     def _windowed(
         self, rows: DataFrame, totals: Mapping[str, Total], order: Sequence[str]
     ) -> DataFrame:
-        keys = [*self._by, *self._slices]
-        rows, partition = self._dealt(rows, keys), Window.partitionBy(*keys)
+        partition = Window.partitionBy(*self._by, *self._slices)
         forward = partition.orderBy(*map(self._ascending, order))
         looking_ahead = [name for name, total in totals.items() if total.scope == "ahead"]
         first = {name: totals[name].over(forward) for name in totals if name not in looking_ahead}
@@ -175,7 +183,7 @@ class OrderedGroups:
         )
 
     def _seeds(self, rows: DataFrame, totals: Mapping[str, Total]) -> DataFrame:
-        """For each slice, one row for all the slices before it and one for all after it."""
+        """For each slice, one ``_seed`` for all the slices before it and one for all after it."""
         seeds = []
         for role, direction, scopes in (
             (_FRONT_SEED, self._ascending, {"so_far", "overall", "previous"}),
@@ -187,7 +195,7 @@ class OrderedGroups:
                 values = (totals[name].merge(name).over(others).alias(name) for name in totals)
                 seeds.append(F.struct(F.lit(role).alias("_role"), *values))
         summaries = self._summaries(rows, totals).withColumn("_seeds", F.array(*seeds))
-        return summaries.select(*self._by, *self._slices, F.inline("_seeds"))
+        return summaries.select(*self._by, *self._slices, F.explode("_seeds").alias("_seed"))
 
     def _summaries(self, rows: DataFrame, totals: Mapping[str, Total]) -> DataFrame:
         """Each slice's own totals."""
