@@ -116,6 +116,37 @@ def settings(spark, values: dict):
                 spark.conf.set(name, value)
 
 
+class Passes:
+    """The DataFrames that a job wrote or collected, each of which is one pass over its files."""
+
+    def __init__(self) -> None:
+        self.frames = []
+
+    def over(self, path_part: str) -> list[str]:
+        """The plans of the passes that read a file with this in its path."""
+        return [
+            rows._jdf.queryExecution().optimizedPlan().toString()
+            for rows in self.frames
+            if any(path_part in file for file in rows.inputFiles())
+        ]
+
+
+@contextmanager
+def recording_passes(spark):
+    passes, kind = Passes(), type(spark.range(0))
+    collect, write = kind.collect, kind.write.fget
+
+    def noted(rows):
+        passes.frames.append(rows)
+        return rows
+
+    with (
+        mock.patch.object(kind, "collect", lambda rows: collect(noted(rows))),
+        mock.patch.object(kind, "write", property(lambda rows: write(noted(rows)))),
+    ):
+        yield passes
+
+
 def rows_of(result) -> list[tuple]:
     """The rows of a DataFrame, an Arrow table or a list."""
     if isinstance(result, list):

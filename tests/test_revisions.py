@@ -6,14 +6,27 @@ import shutil
 
 import pytest
 
-from tests.support import assert_same_rows, data_files, run_sql, stopped_at
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    data_files,
+    frame,
+    recording_passes,
+    run_sql,
+    settings,
+    stopped_at,
+    write_tables,
+)
+from tickloom.operators import ordered
+from tickloom.operators.crowding import MIN_PART_ROWS, TASK_ROWS, split_crowded
 from tickloom.plans import revisions_sql
 from tickloom.plans.adjustment import INPUTS, adjust_prices
 from tickloom.plans.deviations import snapshot_deviations
-from tickloom.plans.revisions import DeviationBook, PriceBook, stored_snapshots
+from tickloom.plans.revisions import DeviationBook, PriceBook, fx_restatement, stored_snapshots
 from tickloom.sources import storage
 from tickloom.sources.stored import StoredTable
-from tickloom.sources.tables import read_table, read_tables
+from tickloom.sources.tables import SCHEMAS, read_table, read_tables
 
 
 @pytest.fixture
@@ -26,6 +39,21 @@ def revisions(spark, awkward_folder):
     return read_table(spark, awkward_folder, "snapshot_revisions")
 
 
+@pytest.fixture
+def were_cut(spark, monkeypatch):
+    """Cut groups of over 100 rows, and list for each window whether it had any."""
+    outcomes = []
+
+    def recording(*arguments):
+        parts = split_crowded(*arguments)
+        outcomes.append(parts is not None)
+        return parts
+
+    monkeypatch.setattr(ordered, "split_crowded", recording)
+    with settings(spark, {MIN_PART_ROWS: 50, TASK_ROWS: 32}):
+        yield outcomes
+
+
 def assert_fully_merged(table, folder):
     expected = run_sql(revisions_sql.SNAPSHOT_UPSERT, folder)
     assert_same_rows(table.read().select(expected.column_names), expected)
@@ -99,6 +127,50 @@ def test_restated_prices_equal_a_full_run_even_after_a_stop(spark, awkward_folde
     assert_same_rows(logged, run_sql(revisions_sql.FX_RESTATEMENT, awkward_folder))
 
 
+def test_prices_are_restated_in_one_pass_over_the_stored_prices_and_quotes(spark, awkward_folder):
+    with recording_passes(spark) as passes:
+        fx_restatement(spark, awkward_folder)
+    (restating,) = passes.over("/quotes/_changes/")
+    assert passes.over("/prices/") == [restating]
+    assert "LeftAnti" not in restating
+    assert len(passes.over("price_ticks.parquet")) == 2
+
+
+def test_the_newest_revision_sets_the_price_whatever_its_rate_or_delivery(spark, tmp_path):
+    folder = write_tables(
+        tmp_path / "feeds",
+        price_ticks=[(at(0.5), "s", 1.0, "p"), (at(0.5), "s", 1.0, None), (None, "s", 1.0, "p")],
+        spot_quotes=[(at(), "p", 9.0), (at(), "p", 9.0), (at(), None, 9.0)],
+        ccy_rules=[("p", True, 1.0), ("p", True, 1.0), (None, True, 1.0)],
+    )
+    book = PriceBook(spark, str(tmp_path / "book"))
+    loaded = book.load(*read_tables(spark, folder, *INPUTS))
+
+    def deliver(name, rows):
+        changed = book.revise(frame(spark, 2 * rows, SCHEMAS["spot_revisions"]), name, loaded)
+        return changed.select("previous_new_price", "new_price")
+
+    assert deliver("keyless", [(None, "p", 1.0, at(9)), (at(), None, 1.0, at(9))]).isEmpty()
+    assert_same_rows(deliver("lower", [(at(), "p", 2.0, at(2))]), 2 * [(10.0, 3.0)])
+    assert_same_rows(deliver("withdrawn", [(at(), "p", None, at(3))]), 2 * [(3.0, None)])
+    book.compact()
+    assert deliver("overtaken", [(at(), "p", 7.0, at(1))]).isEmpty()
+
+
+@pytest.mark.parametrize(("n_rules", "n_revisions"), [(1, 150), (15, 1)])
+def test_prices_are_cut_where_revisions_or_rules_crowd_them(
+    spark, tmp_path, were_cut, n_rules, n_revisions
+):
+    folder = write_tables(
+        tmp_path,
+        price_ticks=[(at(seconds=20 * n), "s", 1.0, "p") for n in range(10)],
+        ccy_rules=[("p", True, 1.0 + n) for n in range(n_rules)],
+        spot_revisions=[(at(seconds=n), "p", float(n), at(24)) for n in range(n_revisions)],
+    )
+    assert_matches_sql(fx_restatement(spark, folder), revisions_sql.FX_RESTATEMENT, folder)
+    assert were_cut[-1]
+
+
 def test_restated_deviations_equal_a_full_run(spark, tmp_path, snapshots, revisions):
     book = DeviationBook(spark, str(tmp_path))
     book.load(snapshots)

fx_restatement: restate in one pass over the stored prices and quotes

Symptom: Applying revised quotes went over the exposed prices three times and resolved the revised quote table twice.
Evidence: On 0.10 GB, 2.88M prices were copied to disk and read back twice, once only to size the as-of join, and each of those two reads shuffled all 1.54M quotes for an anti join.
Fix: PriceBook.load returns the sizes it sampled and revise can take them, so only the revisions are sampled; without them, or if a cell is crowded, it copies and samples as before. The as-of join's own sort now picks each quote's newest version.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 978 -> 908 s, shuffle 3.92 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 3.16 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4317 -> 3556 s, shuffle 26.14 -> 23.65 GB, spill 4.57 -> 2.47 GB, read 32.64 -> 17.39 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 979 -> 1141 MB; with hot keys, at 1 GB of input CPU 947 -> 894 s, shuffle 4.01 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 3.17 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -16,6 +16,7 @@ from tickloom.functions.nulls import present
 from tickloom.functions.times import DAY, MICROSECOND, interval, period_start, steps_between
 from tickloom.operators.cells import CELL, cell_width, in_cells, in_reached_cells
 from tickloom.operators.checks import require_joinable, require_positive
+from tickloom.operators.crowding import GroupSizes, estimate_sizes
 from tickloom.operators.ordered import OrderedGroups, ahead, following, so_far
 
 
@@ -29,6 +30,7 @@ def asof_join(
     tolerance: timedelta | None,
     period: timedelta = DAY,
     keep_highest: str | None = None,
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """Add to each left row the columns of its key's latest right row at or before its time.
 
@@ -39,23 +41,13 @@ def asof_join(
 
     ``keep_highest`` names a left column. Left rows that share key and time, null or not, are then
     reduced to the highest in that column, within the join's own sort.
+
+    ``sizes`` that cover both sides, as ``asof_sizes`` gives them, save the join its own sample.
     """
-    require_joinable(left, right, by)
-    added = [right_time, *(name for name in right.columns if name not in (*by, right_time))]
-    probes = left.withColumn("_is_left", F.lit(True))
-    candidates = right.where(present(*by, right_time)).select(
-        *by,
-        F.col(right_time).alias(left_time),
-        F.struct(*added).alias("_match"),
-        F.lit(False).alias("_is_left"),
-    )
+    timeline = _timeline(left, right, by, left_time, right_time, tolerance)
     if tolerance is None:
         group, spread_by = by, period_start(left_time, period)
     else:
-        require_positive(tolerance=tolerance)
-        width = cell_width(tolerance)
-        probes = in_cells(probes, left_time, width)
-        candidates = in_reached_cells(candidates, left_time, width, tolerance)
         group, spread_by = [CELL, *by], None
 
     order = [left_time, "_is_left"]
@@ -68,8 +60,7 @@ def asof_join(
         totals["_next_instant"] = following(instant)
         is_kept &= ~F.equal_null("_next_instant", instant)
 
-    timeline = probes.unionByName(candidates, allowMissingColumns=True)
-    groups = OrderedGroups(timeline, group, order, spread_by=spread_by)
+    groups = OrderedGroups(timeline, group, order, spread_by=spread_by, sizes=sizes)
     matched = groups.with_totals(**totals).where(is_kept)
     if tolerance is not None:
         match = F.col("_match")
@@ -78,6 +69,46 @@ def asof_join(
     return matched.select(*left.columns, "_match.*")
 
 
+def asof_sizes(
+    left: DataFrame,
+    right: DataFrame,
+    *,
+    by: Sequence[str],
+    left_time: str,
+    right_time: str,
+    tolerance: timedelta,
+) -> GroupSizes:
+    """Sample the groups that ``asof_join`` would sort, so that several joins can share a sample."""
+    timeline = _timeline(left, right, by, left_time, right_time, tolerance)
+    return estimate_sizes(timeline, [CELL, *by])
+
+
+def _timeline(
+    left: DataFrame,
+    right: DataFrame,
+    by: Sequence[str],
+    left_time: str,
+    right_time: str,
+    tolerance: timedelta | None,
+) -> DataFrame:
+    """The rows of both sides together; with a tolerance, each in the cells that it reaches."""
+    require_joinable(left, right, by)
+    added = [right_time, *(name for name in right.columns if name not in (*by, right_time))]
+    probes = left.withColumn("_is_left", F.lit(True))
+    candidates = right.where(present(*by, right_time)).select(
+        *by,
+        F.col(right_time).alias(left_time),
+        F.struct(*added).alias("_match"),
+        F.lit(False).alias("_is_left"),
+    )
+    if tolerance is not None:
+        require_positive(tolerance=tolerance)
+        width = cell_width(tolerance)
+        probes = in_cells(probes, left_time, width)
+        candidates = in_reached_cells(candidates, left_time, width, tolerance)
+    return probes.unionByName(candidates, allowMissingColumns=True)
+
+
 def interpolate(
     probes: DataFrame,
     points: DataFrame,

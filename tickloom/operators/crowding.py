@@ -39,6 +39,10 @@ class GroupSizes:
     total: int
     largest: int
 
+    def __add__(self, other: GroupSizes) -> GroupSizes:
+        """A bound for both sets of rows together, whose largest groups may be the same one."""
+        return GroupSizes(self.total + other.total, self.largest + other.largest)
+
 
 def estimate_sizes(rows: DataFrame, group: Sequence[str]) -> GroupSizes:
     """Estimate the sizes from a sample, at the cost of one narrow scan."""
@@ -62,6 +66,11 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int | None:
     return tasks if tasks > given else None
 
 
+def is_crowded(spark: SparkSession, sizes: GroupSizes) -> bool:
+    """Whether some group must be cut, for which the rows are read several times."""
+    return sizes.largest > 2 * _part_rows(spark, sizes)
+
+
 def split_crowded(
     rows: DataFrame,
     group: Sequence[str],
@@ -102,6 +111,11 @@ def split_crowded(
     return parts.select(*rows.columns, PART, IS_CUT)
 
 
+def _part_rows(spark: SparkSession, sizes: GroupSizes) -> float:
+    half_partition = sizes.total / (2 * _shuffle_partitions(spark))
+    return max(_min_part_rows(spark), min(half_partition, _task_rows(spark)))
+
+
 def _min_part_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_PART_ROWS, str(_DEFAULT_MIN_PART_ROWS)))
 
@@ -131,13 +145,9 @@ def _find_cuts(
 ) -> DataFrame | None:
     """The sorted ``_cuts`` of each large ``_group``, or None if the groups are small enough."""
     spark = rows.sparkSession
-    min_part_rows = _min_part_rows(spark)
-    spacing = min(_SAMPLES_PER_PART, min_part_rows)
-
-    half_partition = sizes.total / (2 * _shuffle_partitions(spark))
-    part_rows = max(min_part_rows, min(half_partition, _task_rows(spark)))
-    if sizes.largest <= 2 * part_rows:
+    if not is_crowded(spark, sizes):
         return None
+    spacing, part_rows = min(_SAMPLES_PER_PART, _min_part_rows(spark)), _part_rows(spark, sizes)
     position = F.struct(sort_key, F.rand().alias("_lot")).alias("_position")
     return materialize(
         rows.sample(spacing / part_rows, seed=2)

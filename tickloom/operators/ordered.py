@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.operators.checks import require_positive
-from tickloom.operators.crowding import IS_CUT, PART, estimate_sizes, split_crowded, tasks_for
+from tickloom.operators.crowding import (
+    IS_CUT,
+    PART,
+    GroupSizes,
+    estimate_sizes,
+    split_crowded,
+    tasks_for,
+)
 from tickloom.operators.series import Series
 
 Merge = Callable[[Column | str], Column]
@@ -84,7 +91,7 @@ class OrderedGroups:
     ``spread_by`` is a coarse form of the first order column, such as the day of a time, by which
     every group is spread over tasks. Whatever is then still too large is cut further, and more
     rows get more tasks. Finding that out runs a sampling job here, so materialize rows that are
-    costly to compute.
+    costly to compute. A caller that knows the ``sizes``, or a bound on them, saves that job.
     """
 
     def __init__(
@@ -95,6 +102,7 @@ class OrderedGroups:
         *,
         spread_by: Column | None = None,
         nulls_last: bool = False,
+        sizes: GroupSizes | None = None,
     ) -> None:
         self._by = list(by)
         self._order = list(order)
@@ -110,7 +118,7 @@ class OrderedGroups:
         if nulls_last:
             sort_key = [key for name in order for key in (F.isnull(name), name)]
         group = [*by, *self._slices]
-        sizes = estimate_sizes(rows, group)
+        sizes = sizes or estimate_sizes(rows, group)
         self._tasks = tasks_for(rows.sparkSession, sizes.total)
         parts = split_crowded(rows, group, sort_key, sizes)
         if parts is not None:

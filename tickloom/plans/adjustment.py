@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.conversion import Conversion
 from tickloom.functions.nulls import present
 from tickloom.functions.times import DAY, HOUR, elapsed_seconds
-from tickloom.operators.asof import asof_join
+from tickloom.operators.asof import asof_join, asof_sizes
+from tickloom.operators.crowding import GroupSizes
 from tickloom.sources.delimited import read_csv, read_report, write_csv
 from tickloom.sources.parquet import read_parquet
 from tickloom.sources.storage import materialize, new_work_folder
@@ -34,26 +36,45 @@ def match_quotes(
     time: str = "timestamp",
     max_age: timedelta | None = QUOTE_LIFE,
     keep_highest: str | None = None,
+    rank_by: Sequence[str] = (),
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """Add ``quote_time`` and ``spot_mid_rate`` from the pair's latest quote below ``max_age``.
 
     The latest quote wins even if its rate is null; of simultaneous quotes, the highest rate does.
+    The quotes' ``rank_by`` columns are compared before the rate, and are added too. ``sizes`` from
+    ``match_sizes`` save a sample.
     """
     return asof_join(
         rows,
-        quotes.selectExpr("ccy_pair", "timestamp AS quote_time", "spot_mid_rate"),
+        quotes.selectExpr("ccy_pair", "timestamp AS quote_time", *rank_by, "spot_mid_rate"),
         by=["ccy_pair"],
         left_time=time,
         right_time="quote_time",
         tolerance=max_age,
         keep_highest=keep_highest,
+        sizes=sizes,
     )
 
 
-def quoted_prices(ticks: DataFrame, quotes: DataFrame) -> DataFrame:
+def match_sizes(rows: DataFrame, quotes: DataFrame) -> GroupSizes:
+    """The sizes for matching these rows, or some of them, with their live quotes."""
+    return asof_sizes(
+        rows.select("ccy_pair", "timestamp"),
+        quotes.selectExpr("ccy_pair", "timestamp AS quote_time"),
+        by=["ccy_pair"],
+        left_time="timestamp",
+        right_time="quote_time",
+        tolerance=QUOTE_LIFE,
+    )
+
+
+def quoted_prices(
+    ticks: DataFrame, quotes: DataFrame, sizes: GroupSizes | None = None
+) -> DataFrame:
     """One row per pair and instant, nulls included, with its highest price and its quote."""
     prices = ticks.select("ccy_pair", "timestamp", "price")
-    return match_quotes(prices, quotes, keep_highest="price")
+    return match_quotes(prices, quotes, keep_highest="price", sizes=sizes)
 
 
 def attach_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from tickloom.functions.nulls import present
 from tickloom.functions.times import DAY, HOUR, MICROSECOND, widen_days
 from tickloom.operators.asof import asof_join
 from tickloom.operators.cells import CELL, in_cells, in_reached_cells
+from tickloom.operators.crowding import GroupSizes, is_crowded
 from tickloom.operators.rolling import DEFAULT_WINDOW
 from tickloom.plans.adjustment import (
     ADJUSTED_PRICES,
@@ -22,6 +23,7 @@ from tickloom.plans.adjustment import (
     QUOTE_LIFE,
     attach_rules,
     match_quotes,
+    match_sizes,
     quoted_prices,
 )
 from tickloom.plans.deviations import SIDES, STDEVS, snapshot_deviations
@@ -113,14 +115,24 @@ class PriceBook:
         key = ["ccy_pair", "timestamp", "convert_price", "conversion_factor"]
         self.prices = DayTable(spark, f"{path}/prices", schema, "timestamp", "price_date", key)
 
-    def load(self, ticks: DataFrame, quotes: DataFrame, rules: DataFrame) -> None:
-        """Store the quotes, and adjust the ticks' days in full."""
+    def load(self, ticks: DataFrame, quotes: DataFrame, rules: DataFrame) -> GroupSizes:
+        """Store the quotes, adjust the ticks' days in full, and return the sizes for ``revise``."""
         self.quotes.load(quotes)
-        ruled = attach_rules(quoted_prices(ticks, self.quotes.read()), rules)
+        stored = self.quotes.read()
+        # A price is stored once for each rule of its pair, so that is how often it counts.
+        sizes = match_sizes(attach_rules(ticks, rules), stored)
+        ruled = attach_rules(quoted_prices(ticks, stored, sizes), rules)
         self.prices.replace_partitions(ruled.select("*", *Conversion().outcome()))
+        return sizes
 
-    def revise(self, revisions: DataFrame, delivery: str) -> DataFrame:
-        """Apply revised quotes, update the prices, and return those that changed."""
+    def revise(
+        self, revisions: DataFrame, delivery: str, loaded: GroupSizes | None = None
+    ) -> DataFrame:
+        """Apply revised quotes, update the prices, and return those that changed.
+
+        If one ``load`` filled the book, pass its result as ``loaded``. That saves copying and
+        sampling the prices, and changes no result.
+        """
         self.quotes.revise(revisions, delivery)
         self.prices.finish_compaction()
 
@@ -129,7 +141,7 @@ class PriceBook:
         hours = materialize(reached.select("ccy_pair", CELL).distinct())
         days = list_days(hours, CELL)
         depends_on_rate = "convert_price AND conversion_factor IS NOT NULL"
-        exposed = materialize(
+        exposed = (
             in_cells(self.prices.read(days).where(depends_on_rate), "timestamp", QUOTE_LIFE)
             .join(hours, ["ccy_pair", CELL], "left_semi")
             .selectExpr(
@@ -139,8 +151,13 @@ class PriceBook:
                 "error_message AS previous_message",
             )
         )
+        sizes = loaded + match_sizes(exposed.limit(0), revised) if loaded else None
+        if sizes is None or is_crowded(self.spark, sizes):
+            # The join must find the crowded cells itself, and so reads the prices more than once.
+            exposed, sizes = materialize(exposed), None
+        quotes = self.quotes.read_versions(widen_days(days, QUOTE_REACH_DAYS))
         changed = materialize(
-            match_quotes(exposed, self.quotes.read(widen_days(days, QUOTE_REACH_DAYS)))
+            match_quotes(exposed, quotes, rank_by=["version"], sizes=sizes)
             .select("*", *Conversion().outcome())
             .where("NOT (new_price <=> previous_new_price AND error_message = previous_message)")
         )
@@ -219,8 +236,8 @@ def snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def fx_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """Store the adjusted prices, apply the revised quotes, and list the prices that change."""
     book = PriceBook(spark, new_work_folder(spark, "price-book"))
-    book.load(*read_tables(spark, folder, *INPUTS))
-    return book.revise(read_table(spark, folder, "spot_revisions"), "revisions")
+    loaded = book.load(*read_tables(spark, folder, *INPUTS))
+    return book.revise(read_table(spark, folder, "spot_revisions"), "revisions", loaded)
 
 
 def rolling_stdev_restatement(spark: SparkSession, folder: str) -> DataFrame:

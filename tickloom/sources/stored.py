@@ -58,6 +58,15 @@ class StoredTable:
             rows = rows.unionByName(changes)
         return rows.selectExpr(self._partition, *self.columns)
 
+    def read_versions(self, partitions: Iterable[object]) -> DataFrame:
+        """All rows of some partitions, replaced ones too, which unlike ``read`` takes no join.
+
+        A key's current rows have its highest ``version``. Null is lowest, and marks compacted rows.
+        """
+        wanted = set(map(str, partitions))
+        changes = self._open(f"{self.path}/_changes", self._history()[1], wanted)
+        return self._open(self.path, [self.path], wanted).unionByName(changes)
+
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that the given rows fall in."""
         partitions = rows.selectExpr(f"string({self._derived[self._partition]})").distinct()
