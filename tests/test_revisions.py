@@ -23,10 +23,16 @@ from tickloom.operators.crowding import MIN_PART_ROWS, TASK_ROWS, split_crowded
 from tickloom.plans import revisions_sql
 from tickloom.plans.adjustment import INPUTS, adjust_prices
 from tickloom.plans.deviations import snapshot_deviations
-from tickloom.plans.revisions import DeviationBook, PriceBook, fx_restatement, stored_snapshots
+from tickloom.plans.revisions import (
+    DeviationBook,
+    PriceBook,
+    fx_restatement,
+    rolling_stdev_restatement,
+    stored_snapshots,
+)
 from tickloom.sources import storage
-from tickloom.sources.stored import StoredTable
-from tickloom.sources.tables import SCHEMAS, read_table, read_tables
+from tickloom.sources.stored import DayTable, StoredTable
+from tickloom.sources.tables import QUOTES, SCHEMAS, read_table, read_tables
 
 
 @pytest.fixture
@@ -178,3 +184,36 @@ def test_restated_deviations_equal_a_full_run(spark, tmp_path, snapshots, revisi
         book.revise(revisions, "all")
         stored = book.deviations.read().drop("snap_date")
         assert_same_rows(stored, snapshot_deviations(book.snapshots.read()))
+
+
+def test_deviations_are_restated_in_one_pass_over_the_stored_tables(spark, awkward_folder):
+    with recording_passes(spark) as passes:
+        rolling_stdev_restatement(spark, awkward_folder)
+    (restating,) = passes.over("/snapshots/_changes/")
+    assert passes.over("/deviations/") == [restating]
+
+
+@pytest.mark.parametrize("seconds_apart", [0, 1])
+def test_windows_are_cut_where_revisions_crowd_them(spark, tmp_path, were_cut, seconds_apart):
+    hourly = [(at(hour), "s", 1.0, float(hour % 3), None) for hour in range(-25, 25)]
+    keyless = [(None, "s", 1.0, 1.0, 1.0), (at(), None, 1.0, 1.0, 1.0)]
+    late = [(at(seconds=n * seconds_apart), "s", 1.0, 7.0, 2.0) for n in range(150)]
+    folder = write_tables(
+        tmp_path,
+        price_snapshots=2 * hourly + keyless,
+        snapshot_revisions=[(*row, None) for row in late + keyless],
+    )
+    restated = rolling_stdev_restatement(spark, folder)
+    assert_matches_sql(restated, revisions_sql.ROLLING_STDEV_RESTATEMENT, folder)
+    # Copies of one revision are stored as one snapshot, so they crowd only the last step, the join.
+    assert were_cut == [False, seconds_apart > 0, True]
+
+
+def test_a_narrowed_read_gives_the_newest_rows_of_the_chosen_keys(spark, tmp_path):
+    table = DayTable(spark, str(tmp_path), QUOTES, "timestamp", "quote_date", ["ccy_pair"])
+    table.replace_partitions(frame(spark, [(at(), pair, 9.0) for pair in ("p", "q", None)], QUOTES))
+    for rate in (2.0, 1.0):
+        table.upsert(frame(spark, [(at(), pair, rate) for pair in ("p", "p", "q", None)], QUOTES))
+        chosen = table.read(narrow=lambda rows: rows.where("ccy_pair IS DISTINCT FROM 'q'"))
+        expected = [("p", rate), ("p", rate), (None, 9.0)]
+        assert_same_rows(chosen.select("ccy_pair", "spot_mid_rate"), expected)

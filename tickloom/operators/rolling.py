@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import DAY, HOUR, period_start
 from tickloom.operators.cells import CELL, cell_width, in_reached_cells
 from tickloom.operators.checks import require_positive
+from tickloom.operators.crowding import GroupSizes, estimate_sizes
 from tickloom.operators.moments import RollingMoments
 from tickloom.operators.ordered import OrderedGroups, Trailing
 from tickloom.operators.series import Series
@@ -31,16 +32,18 @@ def with_recent(
     compute: Trailing,
     *,
     sort: bool = False,
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """Let ``compute`` add columns that look back over at most ``size`` rows and ``reach`` in time.
 
     The first order column is the time. A window may lack rows that are older than ``reach``.
     ``sort`` returns the rows ordered by key and time, which the window's own shuffle then provides.
+    ``sizes`` that cover the rows, as ``recent_sizes`` gives them, save the window its own sample.
     """
     time = order[0]
     group = [*by, CELL]
     spread = in_reached_cells(rows, time, cell_width(reach), reach)
-    cells = OrderedGroups(spread, group, order, nulls_last=True)
+    cells = OrderedGroups(spread, group, order, nulls_last=True, sizes=sizes)
     computed = cells.with_trailing(size, compute, by_range=sort)
     own_rows = computed.where(f"`{time}` IS NULL OR `{time}` >= {CELL}")
     if sort:
@@ -48,6 +51,11 @@ def with_recent(
     return own_rows.drop(CELL)
 
 
+def recent_sizes(rows: DataFrame, by: Sequence[str], time: str, reach: timedelta) -> GroupSizes:
+    """Sample the groups that ``with_recent`` would sort, for several steps to share."""
+    return estimate_sizes(in_reached_cells(rows, time, cell_width(reach), reach), [*by, CELL])
+
+
 def with_contiguous_stdevs(
     rows: DataFrame,
     series: Series,
@@ -73,6 +81,7 @@ def contiguous_rolling_stdev(
     step: timedelta = HOUR,
     *,
     sort: bool = False,
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """Add the sample standard deviation of each value over gap-free windows of ``size`` rows.
 
@@ -80,7 +89,8 @@ def contiguous_rolling_stdev(
     """
     require_positive(window=size, step=step)
     compute = partial(with_contiguous_stdevs, time=time, values=values, size=size, step=step)
-    return with_recent(rows, by, [time, *values], size, (size - 1) * step, compute, sort=sort)
+    reach = (size - 1) * step
+    return with_recent(rows, by, [time, *values], size, reach, compute, sort=sort, sizes=sizes)
 
 
 def rolling_stdev(

@@ -18,9 +18,11 @@ from tickloom.functions.times import (
     time_literal,
 )
 from tickloom.operators.checks import require_positive
+from tickloom.operators.crowding import GroupSizes
 from tickloom.operators.rolling import (
     DEFAULT_WINDOW,
     contiguous_rolling_stdev,
+    recent_sizes,
     with_contiguous_stdevs,
     with_recent,
 )
@@ -70,15 +72,24 @@ def read_snapshots(
 
 
 def snapshot_deviations(
-    snapshots: DataFrame, window: int = DEFAULT_WINDOW, *, sort: bool = False
+    snapshots: DataFrame,
+    window: int = DEFAULT_WINDOW,
+    *,
+    sort: bool = False,
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """For every snapshot, the deviations over its last ``window`` rows if they have no gap."""
     deviations = contiguous_rolling_stdev(
-        snapshots, ["security_id"], "snap_time", SIDES, window, sort=sort
+        snapshots, ["security_id"], "snap_time", SIDES, window, sort=sort, sizes=sizes
     )
     return deviations.select("security_id", "snap_time", "is_contiguous", *STDEVS)
 
 
+def deviation_sizes(snapshots: DataFrame) -> GroupSizes:
+    """The sizes for the default window's deviations over these snapshots, or some of them."""
+    return recent_sizes(snapshots, ["security_id"], "snap_time", (DEFAULT_WINDOW - 1) * HOUR)
+
+
 def _checked_range(
     start: str | datetime, end: str | datetime, lookback_days: int, window: int
 ) -> tuple[datetime, datetime, timedelta]:

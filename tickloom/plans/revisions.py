@@ -26,7 +26,7 @@ from tickloom.plans.adjustment import (
     match_sizes,
     quoted_prices,
 )
-from tickloom.plans.deviations import SIDES, STDEVS, snapshot_deviations
+from tickloom.plans.deviations import SIDES, STDEVS, deviation_sizes, snapshot_deviations
 from tickloom.plans.incremental import QUOTE_REACH_DAYS, deviation_table
 from tickloom.sources.storage import materialize, new_work_folder
 from tickloom.sources.stored import DayTable, StoredTable
@@ -179,16 +179,26 @@ class DeviationBook:
     """Stored ``snapshots`` and their rolling ``deviations``, kept in step under revisions."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
         self.snapshots = stored_snapshots(spark, f"{path}/snapshots")
         self.deviations = deviation_table(spark, f"{path}/deviations")
 
-    def load(self, snapshots: DataFrame) -> None:
-        """Store the snapshots, and compute all deviations."""
+    def load(self, snapshots: DataFrame) -> GroupSizes:
+        """Store the snapshots, compute all deviations, and return the sizes for ``revise``."""
         self.snapshots.load(snapshots)
-        self.deviations.replace_partitions(snapshot_deviations(self.snapshots.read()))
+        stored = self.snapshots.read()
+        sizes = deviation_sizes(stored)
+        self.deviations.replace_partitions(snapshot_deviations(stored, sizes=sizes))
+        return sizes
+
+    def revise(
+        self, revisions: DataFrame, delivery: str, loaded: GroupSizes | None = None
+    ) -> DataFrame:
+        """Apply revised snapshots, and return every window that they touch, before and after.
 
-    def revise(self, revisions: DataFrame, delivery: str) -> DataFrame:
-        """Apply revised snapshots, and return every window that they touch, before and after."""
+        If one ``load`` filled the book, pass its result as ``loaded``. That saves copying and
+        sampling the snapshots, and changes no result.
+        """
         self.snapshots.revise(revisions, delivery)
         self.deviations.finish_compaction()
 
@@ -198,19 +208,30 @@ class DeviationBook:
         nearby = materialize(reached.select("security_id", CELL).distinct())
         days = list_days(nearby, CELL)
 
-        def near_revisions(table: DayTable) -> DataFrame:
-            rows = in_cells(table.read(days), "snap_time", DAY)
-            return rows.join(nearby, ["security_id", CELL], "left_semi").drop(CELL)
+        def near_revisions(rows: DataFrame) -> DataFrame:
+            placed = in_cells(rows, "snap_time", DAY)
+            return placed.join(nearby, ["security_id", CELL], "left_semi").drop(CELL)
+
+        history = self.snapshots.read(days, narrow=near_revisions)
+        delivered = deviation_sizes(revised)
+        sizes = loaded + delivered if loaded else None
+        if sizes is None or is_crowded(self.spark, sizes):
+            history = materialize(history)
+            sizes = deviation_sizes(history)
+        windows = snapshot_deviations(history, sizes=sizes)
 
+        # The join sorts the same rows and the revisions, in cells as wide as those of the windows.
+        sizes += delivered
         touched = asof_join(
-            materialize(snapshot_deviations(materialize(near_revisions(self.snapshots)))),
+            materialize(windows) if is_crowded(self.spark, sizes) else windows,
             revised.withColumnRenamed("snap_time", "revised_time"),
             by=["security_id"],
             left_time="snap_time",
             right_time="revised_time",
             tolerance=reach + MICROSECOND,
+            sizes=sizes,
         ).where(present("revised_time"))
-        before = near_revisions(self.deviations).selectExpr(
+        before = self.deviations.read(days, narrow=near_revisions).selectExpr(
             *key, "is_contiguous AS was_contiguous", "mid_stdev AS old_mid_stdev"
         )
         restated = materialize(
@@ -243,5 +264,5 @@ def fx_restatement(spark: SparkSession, folder: str) -> DataFrame:
 def rolling_stdev_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """Store the deviations, apply the revised snapshots, and list the windows they touch."""
     book = DeviationBook(spark, new_work_folder(spark, "deviation-book"))
-    book.load(read_table(spark, folder, "price_snapshots"))
-    return book.revise(read_table(spark, folder, "snapshot_revisions"), "revisions")
+    loaded = book.load(read_table(spark, folder, "price_snapshots"))
+    return book.revise(read_table(spark, folder, "snapshot_revisions"), "revisions", loaded)

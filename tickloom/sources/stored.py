@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickloom.functions.nulls import present
 from tickloom.functions.times import Day, epoch_hour_sql
 from tickloom.sources import storage
 from tickloom.sources.parquet import no_rows
@@ -45,17 +46,27 @@ class StoredTable:
         self._derived = dict(zip(column_names(", ".join(derived)), derived.values()))
         self._partition = next(iter(self._derived))
 
-    def read(self, partitions: Iterable[object] | None = None, where: str = "true") -> DataFrame:
-        """The current rows, or those of some partitions, the partition column first."""
+    def read(
+        self,
+        partitions: Iterable[object] | None = None,
+        where: str = "true",
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The current rows, or those of some partitions, the partition column first.
+
+        ``narrow`` may leave out whole keys, before the rows are shuffled to meet their changes.
+        """
         wanted = None if partitions is None else set(map(str, partitions))
-        rows = self._open(self.path, [self.path], wanted).where(where)
+        rows = narrow(self._open(self.path, [self.path], wanted).where(where))
         if pending := self._history()[1]:
             changes = self._open(f"{self.path}/_changes", pending, wanted).where(where)
             if self.key:
                 newest = changes.groupBy(*self.key).agg(F.max("version").alias("version"))
                 rows = rows.join(newest, self.key, "left_anti")
-                changes = changes.join(newest, newest.columns, "left_semi")
-            rows = rows.unionByName(changes)
+                changes = changes.where(present(*self.key))
+                if len(pending) > 1:
+                    changes = changes.join(newest, newest.columns, "left_semi")
+            rows = rows.unionByName(narrow(changes))
         return rows.selectExpr(self._partition, *self.columns)
 
     def read_versions(self, partitions: Iterable[object]) -> DataFrame:
