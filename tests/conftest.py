@@ -7,7 +7,8 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
 from tests.support import settings, write_tables
-from tickloom.operators.crowding import MIN_PART_ROWS
+from tickloom.operators import ordered
+from tickloom.operators.crowding import MIN_PART_ROWS, TASK_ROWS, split_crowded
 from tickloom.sources import storage
 
 
@@ -67,3 +68,18 @@ def crowded(spark):
     tiny_tasks = {MIN_PART_ROWS: 7, "spark.sql.shuffle.partitions": 256}
     with settings(spark, tiny_tasks):
         yield
+
+
+@pytest.fixture
+def were_cut(spark, monkeypatch):
+    """Cut groups of over 100 rows, and list for each window whether it had any."""
+    outcomes = []
+
+    def recording(*arguments):
+        parts = split_crowded(*arguments)
+        outcomes.append(parts is not None)
+        return parts
+
+    monkeypatch.setattr(ordered, "split_crowded", recording)
+    with settings(spark, {MIN_PART_ROWS: 50, TASK_ROWS: 32}):
+        yield outcomes

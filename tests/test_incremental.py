@@ -11,6 +11,7 @@ from tests.support import (
     at,
     data_files,
     frame,
+    recording_passes,
     rows_of,
     stopped_at,
     write_tables,
@@ -22,6 +23,7 @@ from tickloom.plans.incremental import (
     adjusted_price_table,
     backfill_deviations,
     deviation_table,
+    fx_incremental_runs,
 )
 from tickloom.sources.stored import StoredTable
 from tickloom.sources.tables import RULES, SCHEMAS, table_path
@@ -123,3 +125,31 @@ def test_a_rerun_empties_a_day_whose_ticks_were_withdrawn(spark, tmp_path):
     stored = spark.read.parquet(table).selectExpr("unix_date(price_date)", "price")
     assert rows_of(stored) == [(TOMORROW, 2.0)]
     assert rows_of(spark.read.parquet(f"{table}/_set_aside/ticks")) == ticks[2:]
+
+
+def test_all_runs_share_one_sample_of_the_feeds(spark, tmp_path):
+    days = [at(24 * day) for day in range(3)]
+    folder = write_tables(
+        tmp_path / "feeds",
+        price_ticks=[(time, "s", 1.0, "p") for time in days],
+        spot_quotes=[(time, "p", 0.5) for time in days],
+    )
+    table = str(tmp_path / "prices")
+    for n_passes in (len(days) + 1, 0):
+        with recording_passes(spark) as passes:
+            adjust_new_days(spark, folder, table, through=Day.of(days[-1]), days_per_run=1)
+        assert len(passes.over("spot_quotes.parquet")) == n_passes
+
+
+@pytest.mark.parametrize("busy_pair", ["p", None])
+def test_only_the_run_with_the_crowded_day_is_cut(spark, tmp_path, were_cut, busy_pair):
+    quiet = [(at(), "s", 1.0, "p"), (at(), None, None, None), (None, "s", 3.0, "p")]
+    folder = write_tables(
+        tmp_path,
+        price_ticks=2 * quiet + 150 * [(at(12), "s", 2.0, busy_pair)],
+        spot_quotes=[(at(11.5), "p", 0.5), (at(11.5), None, 0.5), (None, "p", 0.5)],
+        ccy_rules=2 * [("p", True, 1.0)],
+    )
+    prices = fx_incremental_runs(spark, folder)
+    assert_matches_sql(prices, incremental_sql.FX_INCREMENTAL_RUNS, folder)
+    assert were_cut == [False, True]

@@ -14,12 +14,9 @@ from tests.support import (
     frame,
     recording_passes,
     run_sql,
-    settings,
     stopped_at,
     write_tables,
 )
-from tickloom.operators import ordered
-from tickloom.operators.crowding import MIN_PART_ROWS, TASK_ROWS, split_crowded
 from tickloom.plans import revisions_sql
 from tickloom.plans.adjustment import INPUTS, adjust_prices
 from tickloom.plans.deviations import snapshot_deviations
@@ -45,21 +42,6 @@ def revisions(spark, awkward_folder):
     return read_table(spark, awkward_folder, "snapshot_revisions")
 
 
-@pytest.fixture
-def were_cut(spark, monkeypatch):
-    """Cut groups of over 100 rows, and list for each window whether it had any."""
-    outcomes = []
-
-    def recording(*arguments):
-        parts = split_crowded(*arguments)
-        outcomes.append(parts is not None)
-        return parts
-
-    monkeypatch.setattr(ordered, "split_crowded", recording)
-    with settings(spark, {MIN_PART_ROWS: 50, TASK_ROWS: 32}):
-        yield outcomes
-
-
 def assert_fully_merged(table, folder):
     expected = run_sql(revisions_sql.SNAPSHOT_UPSERT, folder)
     assert_same_rows(table.read().select(expected.column_names), expected)

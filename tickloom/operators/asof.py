@@ -77,10 +77,11 @@ def asof_sizes(
     left_time: str,
     right_time: str,
     tolerance: timedelta,
+    by_day: bool = False,
 ) -> GroupSizes:
     """Sample the groups that ``asof_join`` would sort, so that several joins can share a sample."""
     timeline = _timeline(left, right, by, left_time, right_time, tolerance)
-    return estimate_sizes(timeline, [CELL, *by])
+    return estimate_sizes(timeline, [CELL, *by], day_of=CELL if by_day else None)
 
 
 def _timeline(

@@ -10,7 +10,7 @@ never what comes out.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -34,21 +34,41 @@ _SAMPLES_PER_PART = 32
 
 @dataclass(frozen=True)
 class GroupSizes:
-    """About how many rows there are in all, and in the largest group."""
+    """About how many rows there are in all and in the largest group, and on request ``by_day``."""
 
     total: int
     largest: int
+    by_day: Mapping[int, GroupSizes] | None = None
+
+    @classmethod
+    def of_days(cls, by_day: Mapping[int, GroupSizes]) -> GroupSizes:
+        """The sizes of several days together. No group spans two days."""
+        total = sum(sizes.total for sizes in by_day.values())
+        return cls(total, max((sizes.largest for sizes in by_day.values()), default=0), by_day)
+
+    def on(self, days: Iterable[int]) -> GroupSizes:
+        """The sizes of only some of the days."""
+        return self.of_days({day: self.by_day[day] for day in days if day in self.by_day})
 
     def __add__(self, other: GroupSizes) -> GroupSizes:
         """A bound for both sets of rows together, whose largest groups may be the same one."""
         return GroupSizes(self.total + other.total, self.largest + other.largest)
 
 
-def estimate_sizes(rows: DataFrame, group: Sequence[str]) -> GroupSizes:
-    """Estimate the sizes from a sample, at the cost of one narrow scan."""
+def estimate_sizes(rows: DataFrame, group: Sequence[str], day_of: str | None = None) -> GroupSizes:
+    """Estimate the sizes from a sample, at the cost of one narrow scan.
+
+    ``day_of`` names a time among the group's columns, by whose day the sizes are then given too.
+    """
     spark = rows.sparkSession
     share = min(1.0, _SAMPLES_PER_PART / min(_min_part_rows(spark), _task_rows(spark)))
-    sampled = rows.sample(share, seed=1).select(F.xxhash64(*group).alias("_group"))
+    sampled = rows.sample(share, seed=1).withColumn("_group", F.xxhash64(*group))
+    if day_of is not None:
+        groups = sampled.groupBy(F.expr(f"unix_date(date(`{day_of}`)) AS _day"), "_group").count()
+        days = groups.groupBy("_day").agg(F.sum("count"), F.max("count")).collect()
+        return GroupSizes.of_days(
+            {day: GroupSizes(round(n / share), round(most / share)) for day, n, most in days}
+        )
     # The two highest counts of a rollup are those of all rows and of the largest group.
     highest = sampled.rollup("_group").count().orderBy(F.desc("count")).take(2)
     total, largest = [round(size / share) for _, size in highest] or (0, 0)

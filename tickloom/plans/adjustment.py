@@ -57,7 +57,7 @@ def match_quotes(
     )
 
 
-def match_sizes(rows: DataFrame, quotes: DataFrame) -> GroupSizes:
+def match_sizes(rows: DataFrame, quotes: DataFrame, *, by_day: bool = False) -> GroupSizes:
     """The sizes for matching these rows, or some of them, with their live quotes."""
     return asof_sizes(
         rows.select("ccy_pair", "timestamp"),
@@ -66,6 +66,7 @@ def match_sizes(rows: DataFrame, quotes: DataFrame) -> GroupSizes:
         left_time="timestamp",
         right_time="quote_time",
         tolerance=QUOTE_LIFE,
+        by_day=by_day,
     )
 
 
@@ -87,14 +88,20 @@ def attach_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def adjust_prices(
-    ticks: DataFrame, quotes: DataFrame, rules: DataFrame, *, keep_duplicates: bool = False
+    ticks: DataFrame,
+    quotes: DataFrame,
+    rules: DataFrame,
+    *,
+    keep_duplicates: bool = False,
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """Convert the highest price of each pair and instant, and say why where that fails.
 
-    ``keep_duplicates`` converts every price instead of only the highest.
+    ``keep_duplicates`` converts every price instead of only the highest. ``sizes`` from
+    ``match_sizes`` save a sample.
     """
-    quoted = match_quotes(ticks, quotes) if keep_duplicates else quoted_prices(ticks, quotes)
-    ruled = attach_rules(quoted, rules)
+    quote = match_quotes if keep_duplicates else quoted_prices
+    ruled = attach_rules(quote(ticks, quotes, sizes=sizes), rules)
     return ruled.select("ccy_pair", "timestamp", "price", *Conversion().outcome())
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,17 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import DAY, HOUR, Day, interval, on_days, widen_days
 from tickloom.operators.checks import require_positive
 from tickloom.operators.rolling import DEFAULT_WINDOW
-from tickloom.plans.adjustment import ADJUSTED_PRICES, QUOTE_LIFE, adjust_prices
+from tickloom.plans.adjustment import ADJUSTED_PRICES, QUOTE_LIFE, adjust_prices, match_sizes
 from tickloom.plans.deviations import DEVIATIONS, snapshot_deviations
 from tickloom.sources.storage import new_work_folder
 from tickloom.sources.stored import DayTable
-from tickloom.sources.tables import list_feed_days, read_feed_days, read_table, read_undated
+from tickloom.sources.tables import (
+    is_partitioned,
+    list_feed_days,
+    read_feed_days,
+    read_table,
+    read_undated,
+)
 
 # How many later days a quote or a snapshot can have an effect on.
 QUOTE_REACH_DAYS = math.ceil(QUOTE_LIFE / DAY)
@@ -51,21 +58,24 @@ def _days_followed_by_another(days: set[Day]) -> set[Day]:
 def _fill(
     table: DayTable,
     available: Iterable[Day],
-    compute: Callable[[list[Day]], DataFrame],
+    compute: Callable[[list[list[Day]]], Iterator[DataFrame]],
     through: Day | None,
     rerun: Iterable[Day],
     days_per_run: int | None,
 ) -> list[Day]:
-    """Work through the unfinished days in runs, and return the days that were written."""
+    """Work through the unfinished days in runs, and return the days that were written.
+
+    ``compute`` is given the days of all runs, and yields the rows of one run at a time.
+    """
     due = {day for day in available if through is None or day <= through}
     complete = due if through is not None else _days_followed_by_another(due)
     pending = sorted((due - table.finished_days()) | set(rerun))
     if days_per_run is None:  # Then a stop costs half of the work at most.
         days_per_run = max(1, min(_MOST_DAYS_PER_RUN, math.ceil(len(pending) / 2)))
     require_positive(days_per_run=days_per_run)
-    for start in range(0, len(pending), days_per_run):
-        days = pending[start : start + days_per_run]
-        table.fill_days(days, compute(days), complete)
+    runs = [pending[start : start + days_per_run] for start in range(0, len(pending), days_per_run)]
+    for days, rows in zip(runs, compute(runs)):
+        table.fill_days(days, rows, complete)
     return pending
 
 
@@ -85,10 +95,18 @@ def adjust_new_days(
     """
     rules = read_table(spark, folder, "ccy_rules")
 
-    def adjust(days: list[Day]) -> DataFrame:
+    def feeds(days: list[Day]) -> tuple[DataFrame, DataFrame]:
         ticks = read_feed_days(spark, folder, "price_ticks", days)
         quotes = read_feed_days(spark, folder, "spot_quotes", widen_days(days, QUOTE_REACH_DAYS))
-        return adjust_prices(ticks, quotes_live_on(quotes, days), rules)
+        return ticks, quotes_live_on(quotes, days)
+
+    def adjust(runs: list[list[Day]]) -> Iterator[DataFrame]:
+        sizes = None
+        if not any(is_partitioned(spark, folder, feed) for feed in ("price_ticks", "spot_quotes")):
+            # Each run's own sample would scan the whole feeds, so one sample serves all runs.
+            sizes = match_sizes(*feeds([day for days in runs for day in days]), by_day=True)
+        for days in runs:
+            yield adjust_prices(*feeds(days), rules, sizes=sizes.on(days) if sizes else None)
 
     undated = read_undated(spark, folder, "price_ticks")
     undated.write.parquet(f"{table}/_set_aside/ticks", mode="overwrite")
@@ -118,7 +136,8 @@ def backfill_deviations(
         return snapshot_deviations(history).where(on_days("snap_time", days))
 
     available = list_feed_days(spark, folder, "price_snapshots")
-    return _fill(deviation_table(spark, table), available, compute, through, rerun, days_per_run)
+    deviations = deviation_table(spark, table)
+    return _fill(deviations, available, partial(map, compute), through, rerun, days_per_run)
 
 
 def fx_incremental_runs(spark: SparkSession, folder: str) -> DataFrame:

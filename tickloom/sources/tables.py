@@ -71,6 +71,12 @@ def read_undated(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     return read_parquet(spark, path, SCHEMAS[feed], subfolders).where(F.isnull(time))
 
 
+def is_partitioned(spark: SparkSession, folder: str, feed: str) -> bool:
+    """Whether a feed is partitioned by date, so that reading some days does not scan them all."""
+    _, partition = _CALENDARS[feed]
+    return bool(list_day_folders(spark, table_path(folder, feed), partition))
+
+
 def list_feed_days(spark: SparkSession, folder: str, feed: str) -> list[Day]:
     """The days on which a feed has rows, in order. A feed partitioned by date is not scanned."""
     time, partition = _CALENDARS[feed]
